@@ -156,7 +156,8 @@ def sink_jdbc_batched(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_skip_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load payments and reviews before any order: all are orphans, so no table is even created."""
     store = ParquetStore(spark, scratch_folder(spark, "store").path)
-    audits = load_exports(store, export_files(Dataset(spark, data_dir), CHILDREN), numbered=True)
+    paths = export_files(Dataset(spark, data_dir), CHILDREN)
+    audits = load_exports(store, paths, numbered=True, keep_going=True)
     return audit_frame(store, audits).select(
         "entity",
         "outcome",
