@@ -1,10 +1,7 @@
-"""Cut CSV text into records and fields. The functions take column names.
+"""Cut CSV text that is held in a column into records and fields.
 
 The dialect: commas; LF or CRLF; a leading byte order mark and empty lines are skipped; a field that
 starts with a quote may hold commas, line breaks and doubled quotes; backslash is ordinary.
-
-Spark's CSV source cannot serve a strict load: it binds all files by one header, rewrites CRLF
-inside quotes, and reports neither a file cut off inside a quote nor surplus empty fields.
 """
 
 from collections.abc import Sequence
@@ -25,9 +22,9 @@ def split_records(text: str) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def ends_in_open_quote(records: str) -> Column:
-    """True if the last of the records stops inside a quoted field."""
-    return F.expr(f"coalesce(try_element_at({records}, -1) RLIKE r'{_OPEN_RECORD}', false)")
+def stops_in_quotes(record: Column) -> Column:
+    """True if the text of a record ends inside a quoted field."""
+    return F.coalesce(record.rlike(_OPEN_RECORD), F.lit(False))
 
 
 def header_names(records: str) -> Column:

@@ -17,9 +17,10 @@ MISSING_TOKENS = (
 
 _TOKEN_LIST = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?"
-_TIME = rf"(?!0000)\d\d\d\d-\d\d-\d\d(?:[ T]{_CLOCK})?"
-_NUMBER = r"[+-]?\d{1,18}(?:\.\d+)?"
-_WHOLE_NUMBER = r"[+-]?\d{1,18}(?:\.0+)?"
+_TIME = rf" *(?!0000)\d\d\d\d-\d\d-\d\d(?:[ T]{_CLOCK})? *"
+_USUAL_TIME = r"[12]\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d"
+_NUMBER = r" *[+-]?\d{1,18}(?:\.\d+)? *"
+_WHOLE_NUMBER = r" *[+-]?\d{1,18}(?:\.0+)? *"
 
 
 def is_missing(name: str) -> Column:
@@ -37,28 +38,29 @@ def parse_time(name: str) -> Column:
     text = f"trim(`{name}`)"
     rounds_up = f"substr({text}, 20, 2) BETWEEN '.5' AND '.9'"
     carry = f"IF({rounds_up}, INTERVAL 1 SECOND, INTERVAL 0 SECOND)"
-    return _if_shaped(name, _TIME, f"try_cast(left({text}, 19) AS timestamp_ntz) + {carry}")
+    rounded = f"try_cast(left({text}, 19) AS timestamp_ntz) + {carry}"
+    return _by_shape(name, {_USUAL_TIME: f"try_cast(`{name}` AS timestamp_ntz)", _TIME: rounded})
 
 
 def parse_date(name: str) -> Column:
     """The calendar date of an ISO date or time; the time of day is dropped, not rounded."""
-    return _if_shaped(name, _TIME, f"try_cast(left(trim(`{name}`), 10) AS date)")
+    return _by_shape(name, {_TIME: f"try_cast(left(trim(`{name}`), 10) AS date)"})
 
 
 def parse_integer(name: str) -> Column:
     """A whole number as bigint: `2.0` is one and `3.5` is not."""
     digits = f"substring_index(trim(`{name}`), '.', 1)"
-    return _if_shaped(name, _WHOLE_NUMBER, f"try_cast({digits} AS bigint)")
+    return _by_shape(name, {_WHOLE_NUMBER: f"try_cast({digits} AS bigint)"})
 
 
 def parse_amount(name: str) -> Column:
     """A number rounded half away from zero to cents, from its digits, so `1.005` gives 1.01."""
-    return _if_shaped(name, _NUMBER, f"try_cast(trim(`{name}`) AS decimal(21,2))")
+    return _by_shape(name, {_NUMBER: f"try_cast(`{name}` AS decimal(21,2))"})
 
 
 def parse_double(name: str) -> Column:
     """A number as written, not rounded to cents."""
-    return _if_shaped(name, _NUMBER, f"try_cast(trim(`{name}`) AS double)")
+    return _by_shape(name, {_NUMBER: f"try_cast(`{name}` AS double)"})
 
 
 def has_fraction(name: str, places: int = 0) -> Column:
@@ -71,5 +73,7 @@ def has_time_of_day(name: str) -> Column:
     return F.col(name).rlike(r"\d[ T][0:.]*[1-9]")
 
 
-def _if_shaped(name: str, shape: str, value: str) -> Column:
-    return F.expr(rf"CASE WHEN `{name}` RLIKE r'\A *{shape} *\z' THEN {value} END")
+def _by_shape(name: str, values: dict[str, str]) -> Column:
+    """The value for the first pattern that matches the whole field; null if none does."""
+    cases = (rf"WHEN `{name}` RLIKE r'\A{shape}\z' THEN {value}" for shape, value in values.items())
+    return F.expr(f"CASE {' '.join(cases)} END")

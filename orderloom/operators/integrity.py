@@ -1,11 +1,12 @@
 """The store's rules, which Parquet cannot enforce itself: required columns, limits and keys."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.fields import is_missing
-from orderloom.operators.cleaning import fault, is_over_limit
-from orderloom.operators.profile import per_column
+from orderloom.operators.cleaning import any_of, fault, is_over_limit
 from orderloom.operators.skew import HotKeys, flag_matches
 from orderloom.session import union_all
 from orderloom.tables import ROW_POS, Table
@@ -43,6 +44,11 @@ def with_fate(
     return rows.select(*firsts.columns, HAS_ORDER, fate.alias("fate"))
 
 
+def unknown_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each `order_id` of the rows that is null or not among the orders, with its `count` of rows."""
+    return rows.groupBy("order_id").count().join(orders, "order_id", "left_anti")
+
+
 def violations(
     rows: DataFrame,
     table: Table,
@@ -54,40 +60,25 @@ def violations(
     `not_null`, `limit` and `repeated_key` are always checked; `stored_key` if the rows are to be
     added to `stored`; and `foreign_key` if the table has a parent and `orders` is given.
     """
-    checks = [_value_violations(rows, table), _key_violations(rows, table, stored)]
-    if table.parent and orders is not None:
-        checks.append(_foreign_key_violations(rows, orders))
-    return union_all(checks).select("rule", "column_name", "violations")
-
-
-def _value_violations(rows: DataFrame, table: Table) -> DataFrame:
-    no_rule = F.lit(None).cast("bigint")
-    counts = per_column(
-        rows,
-        table.fields,
-        lambda field: {
-            "not_null": F.count_if(F.isnull(field.name)) if field.required else no_rule,
-            "limit": F.count_if(is_over_limit(field)) if field.has_limit else no_rule,
-        },
-    )
-    return counts.unpivot("column_name", None, "rule", "violations").dropna()
-
-
-def _key_violations(rows: DataFrame, table: Table, stored: DataFrame | None) -> DataFrame:
-    keys = rows.groupBy(*table.key).count()
-    counts = [F.zeroifnull(F.sum(F.col("count") - 1)).alias("repeated_key")]
+    broken = {("not_null", name): F.isnull(name) for name in table.required_columns}
+    broken |= {("limit", f.name): is_over_limit(f) for f in table.fields if f.has_limit}
+    faulty = rows.where(any_of(broken.values()))
+    checks = [_counted(faulty, {rule: F.count_if(applies) for rule, applies in broken.items()})]
+
+    keys, key_name = rows.groupBy(*table.key).count(), ",".join(table.key)
+    key_rules = {("repeated_key", key_name): F.expr("nvl(sum(count - 1), 0)")}
     if stored is not None:
-        taken = stored.select(*table.key, F.lit(True).alias("is_stored"))
-        keys = keys.join(taken, list(table.key), "left")
-        counts.append(F.count("is_stored").alias("stored_key"))
-    totals = keys.agg(F.lit(",".join(table.key)).alias("column_name"), *counts)
-    return totals.unpivot("column_name", None, "rule", "violations")
-
-
-def _foreign_key_violations(rows: DataFrame, orders: DataFrame) -> DataFrame:
-    needed = rows.where(F.isnotnull("order_id")).groupBy("order_id").count()
-    return needed.join(orders, "order_id", "left_anti").agg(
-        F.lit("order_id").alias("column_name"),
-        F.lit("foreign_key").alias("rule"),
-        F.zeroifnull(F.sum("count")).alias("violations"),
-    )
+        keys = keys.join(stored.selectExpr(*table.key, "true AS is_stored"), list(table.key), "left")
+        key_rules["stored_key", key_name] = F.count("is_stored")
+    checks.append(_counted(keys, key_rules))
+
+    if table.parent and orders is not None:
+        unknown = unknown_orders(rows.where(F.isnotnull("order_id")), orders)
+        checks.append(_counted(unknown, {("foreign_key", "order_id"): F.expr("nvl(sum(count), 0)")}))
+    return union_all(checks)
+
+
+def _counted(rows: DataFrame, counts: Mapping[tuple[str, str], Column]) -> DataFrame:
+    cells = ", ".join(f"'{rule}', '{column}', counts[{n}]" for n, (rule, column) in enumerate(counts))
+    totals = rows.agg(F.array(*counts.values()).alias("counts"))
+    return totals.selectExpr(f"stack({len(counts)}, {cells}) AS (rule, column_name, violations)")

@@ -4,11 +4,13 @@ Adaptive execution splits a skewed join only in some plan shapes, and never in a
 hottest keys are found with a sketch and salted; all other keys join as usual.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_ROWS_SETTING = "spark.orderloom.hotKey.sliceRows"
@@ -25,6 +27,14 @@ class HotKeys:
     key: tuple[str, ...]
     slices_by_hash: dict[int, int]
 
+    @classmethod
+    def from_sketch(cls, spark: SparkSession, key: Sequence[str], sketch: Row) -> HotKeys:
+        """The keys in a `key_sketch` that have more rows than one task should take."""
+        total, heaviest = sketch
+        least = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        per_slice = max(least, total / MAX_SLICES)
+        return cls(tuple(key), {item: ceil(n / per_slice) for item, n in heaviest if n > per_slice})
+
     def __bool__(self) -> bool:
         return bool(self.slices_by_hash)
 
@@ -34,17 +44,16 @@ class HotKeys:
         return F.expr(f"CASE {_key_hash(self.key)} {cases} ELSE 1 END") if self else F.lit(1)
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
-    """Scan the key columns once for keys with more rows than one task should take.
+def key_sketch(key: Sequence[str]) -> Column:
+    """An aggregate of fixed size: the row count, and the most frequent keys with their counts."""
+    heaviest = f"approx_top_k({_key_hash(key)}, {MAX_HOT_KEYS}, {SKETCH_COUNTERS})"
+    return F.expr(f"struct(count(*), {heaviest})")
 
-    Only a fixed-size sketch leaves each task. The outcome affects balance, never results.
-    """
-    sketch = f"approx_top_k({_key_hash(key)}, {MAX_HOT_KEYS}, {SKETCH_COUNTERS})"
-    [(total, heaviest)] = rows.selectExpr("count(*)", sketch).collect()
-    least = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    slice_rows = max(least, total / MAX_SLICES)
-    slices = {key_hash: ceil(n / slice_rows) for key_hash, n in heaviest if n > slice_rows}
-    return HotKeys(tuple(key), slices)
+
+def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
+    """Scan the key columns once for hot keys. The outcome affects balance, never results."""
+    [(sketch,)] = rows.agg(key_sketch(key)).collect()
+    return HotKeys.from_sketch(rows.sparkSession, key, sketch)
 
 
 def lookup(

@@ -59,7 +59,7 @@ def _load_table(store: ParquetStore, table: Table, records: DataFrame, batch: st
         rejected = quarantine.stage(others.select("raw.*", reason.alias("reason")))
 
     written = (spark.read.schema(f"{ROW_POS} bigint").parquet(part.path) for part in (loaded, rejected))
-    read, appended, quarantined = side_by_side(spark, lambda rows: rows.count(), [records, *written])
+    read, appended, quarantined = side_by_side(spark, lambda rows: rows.count(), [records, *written]).values()
     summary = f"{table.name}: {read} rows read, {appended} appended, {quarantined} quarantined"
     if read != appended + quarantined:
         raise RuntimeError(f"{summary}; is {ROW_POS} unique?")
@@ -78,7 +78,7 @@ def replay_parked_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     add_new_orders(store, data.resent(ORDERS), "resent")
     states = side_by_side(spark, lambda table: release_parked(store, table, "retry"), CHILDREN)
-    return per_entity(lambda table: states[CHILDREN.index(table)], CHILDREN)
+    return per_entity(states.get, CHILDREN)
 
 
 def parking(store: ParquetStore, table: Table) -> ParquetTable:

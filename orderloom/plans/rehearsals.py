@@ -20,7 +20,7 @@ from orderloom.sources.dataset import Dataset
 from orderloom.sources.folders import scratch_folder
 from orderloom.sources.sql_store import JdbcSettings, SqlStore
 from orderloom.sources.store import ParquetStore, Store
-from orderloom.tables import ORDERS, PAYMENTS, REVIEWS, TABLES, TEXT, Field, Table
+from orderloom.tables import ORDERS, PAYMENTS, REVIEWS, ROW_POS, TABLES, TEXT, Field, Table
 
 
 class _Stopped(Exception):
@@ -30,15 +30,19 @@ class _Stopped(Exception):
 def export_files(data: Dataset, tables: Sequence[Table] = TABLES) -> dict[Table, str]:
     """Write export tables as CSV files with their `row_pos`, and return the folders."""
     root = scratch_folder(data.spark, "export")
-    paths = {table: (root / table.name).path for table in tables}
-    side_by_side(data.spark, lambda table: write_csv(data.export(table), paths[table]), tables)
-    return paths
+
+    def write(table: Table) -> str:
+        path = (root / table.name).path
+        write_csv(data.export(table).select(*table.columns, ROW_POS), path)
+        return path
+
+    return side_by_side(data.spark, write, tables)
 
 
 def copy_stored_rows(data: Dataset, store: Store) -> None:
     """Fill a new store with a data folder's stored rows, unchanged, committing the parent first."""
     staged = side_by_side(data.spark, lambda table: store.stage(table, data.stored(table)), TABLES)
-    for table, rows in zip(TABLES, staged, strict=True):
+    for table, rows in staged.items():
         store.commit(table, rows, "initial-copy", {})
 
 
@@ -80,7 +84,8 @@ def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole load, parent first, and return each table's outcome and row counts."""
     data = Dataset(spark, data_dir)
     store = data.clone_store()
-    return audit_frame(store, load_exports(store, export_files(data), numbered=True)).select(
+    audits = load_exports(store, export_files(data), numbered=True, preview=True)
+    return audit_frame(store, audits).select(
         "entity",
         "outcome",
         "rows_read",
@@ -136,14 +141,14 @@ def etl_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(
         store.read(table).agg(
             F.lit(table.name).alias("entity"),
-            F.lit(at_stop).cast("bigint").alias("rows_at_stop"),
+            F.lit(rows_at_stop[table]).cast("bigint").alias("rows_at_stop"),
             F.lit(0 if audit.committed_earlier else audit.rows_appended)
             .cast("bigint")
             .alias("rows_appended_on_restart"),
             F.count("*").alias("rows_stored"),
             F.count_distinct(*table.key).alias("distinct_keys"),
         )
-        for table, at_stop, audit in zip(TABLES, rows_at_stop, audits, strict=True)
+        for table, audit in zip(TABLES, audits, strict=True)
     )
 
 

@@ -21,7 +21,6 @@ from orderloom.operators.profile import per_entity
 from orderloom.operators.skew import find_hot_keys
 from orderloom.plans.load import append_checked, audit_frame, load_exports
 from orderloom.plans.rehearsals import export_files, new_database, new_sql_store
-from orderloom.session import cached
 from orderloom.sources.csv_files import read_csv
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.folders import scratch_folder
@@ -187,6 +186,5 @@ def _known_orders(data: Dataset) -> DataFrame:
 
 
 def _appended_orders(data: Dataset, store: Store) -> DataFrame:
-    with cached(_firsts(data, ORDERS)) as orders:
-        append_checked(store, ORDERS, orders, "export")
+    append_checked(store, ORDERS, _firsts(data, ORDERS), "export")
     return store.read(ORDERS)

@@ -29,11 +29,11 @@ def build_session(name: str = "orderloom") -> SparkSession:
 
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+) -> dict[Item, Result]:
     """Run a few independent Spark actions at once, so the tail of one leaves no cores idle."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in running]
+        running = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
+        return {item: future.result() for item, future in running.items()}
 
 
 @contextmanager

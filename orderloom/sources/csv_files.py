@@ -1,39 +1,49 @@
 """Read and write a table's export as headed CSV files.
 
-Every file binds its columns by its own header. Small files are parsed whole, many to a task and with
-no shuffle. Longer ones are read in splits by many tasks, also when quoted text spans lines.
+Spark's CSV source binds all files by one header, overlooks a file that is cut off inside a quote, and
+cannot split a file whose quoted text spans lines. So a pass over the raw lines first sorts the files
+into layouts and rejects the broken ones. Each layout is then read in the fastest way that suits it.
 """
 
-from dataclasses import dataclass
+import re
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions import csv_text
 from orderloom.operators.cleaning import has_bad_number
 from orderloom.operators.running import BLOCK, total_before, with_running
-from orderloom.operators.skew import find_hot_keys, lookup
+from orderloom.session import union_all
 from orderloom.sources.folders import materialize
 from orderloom.tables import ROW_POS, Table
 
 FAULT = "csv_fault"
-WHOLE_FILE_BYTES = 32 << 20
+RECORD_FAULTS = ("long_record", "bad_number")
+ONE_TASK_BYTES = 256 << 20
 MAX_RECORD_BYTES = 64 << 20
 BLOCK_LINE_BITS = 18
-RECORDS_PER_FILE = 50_000
+RECORDS_PER_FILE = 200_000
+
+# An explicit line separator stops Spark from rewriting CRLF inside quotes.
+_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_IS_BLANK = r"text IN ('', '\r')"
 
 
 class UnreadableExport(Exception):
-    """The files cannot be cut into records at all; the message names the fault."""
+    """A file cannot be cut into records: it is `absent`, or has `bad_encoding`, `no_header`, an
+    `open_quote` or a `bad_header`."""
+
+    def __init__(self, fault: str, path: str):
+        super().__init__(f"{fault}: {path}")
+        self.fault = fault
 
 
 def write_csv(records: DataFrame, path: str) -> None:
     """Write a new folder of headed CSV files of bounded length that keep every character."""
     records.write.options(
-        header=True,
-        escape='"',
-        lineSep="\n",
+        **_DIALECT,
         quoteAll=True,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -47,139 +57,159 @@ def read_csv(
     path: str,
     table: Table,
     numbered: bool = False,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    one_task_bytes: int = ONE_TASK_BYTES,
 ) -> DataFrame:
     """The records in a file, folder or glob as raw text fields, with `row_pos` and `csv_fault`.
 
-    `row_pos` orders records by file name and then by place in the file. If `numbered`, the files
-    carry it as a column of their own. `csv_fault` is null, or tells why the record's file is
-    unreadable: `bad_encoding`, `open_quote`, `no_header`, `bad_header`, `long_record` or
-    `bad_number`. An unreadable file without records gives one row, to carry its fault.
+    Every file binds its columns by its own header, and one longer than `one_task_bytes` is read by
+    many tasks. `row_pos` orders records by file name and then by place in the file; if `numbered`,
+    the files carry it as a column of their own. `csv_fault` is null, `long_record` or `bad_number`.
+    Raises `UnreadableExport` for a fault of a whole file.
     """
     position_column = [ROW_POS] if numbered else []
-    rule = _HeaderRule(position_column + table.columns, position_column + table.required_columns)
-    has_long_files = _longest_file(spark, path) > whole_file_bytes
-    is_long = F.col("_metadata.file_size") > whole_file_bytes
-    pieces = _whole_files(spark.read.text(path, wholetext=True).where(~is_long), rule)
-    if has_long_files:
-        lines = spark.read.text(path, lineSep="\n").where(is_long)
-        pieces = pieces.unionByName(_split_files(lines, rule))
-
-    records = (
-        pieces.select("*", F.posexplode_outer("records").alias("number", "record"))
-        .where(F.isnotnull("record") | F.isnotnull(FAULT))
-        .withColumn("fields", csv_text.split_fields("record"))
-        .withColumns(csv_text.bind("fields", "places", rule.allowed))
-    )
-    in_file_order = F.struct("file", BLOCK, "line", "number")
-    position = F.col(ROW_POS).try_cast("bigint") if numbered else in_file_order
-    too_long = F.size("fields") > F.col("width")
+    allowed = position_column + table.columns
+    parts = []
+    for layout in _layouts(spark, path, allowed, position_column + table.required_columns, one_task_bytes):
+        paths = [_as_glob(file) for file in layout.files]
+        if layout.reader == "joined_lines":
+            part = _read_joined_lines(spark, paths, layout.header)
+        else:
+            part = _read_with_spark(spark, paths, layout.header, layout.reader == "whole_files")
+        absent = {name: F.lit(None).cast("string") for name in allowed if name not in layout.header}
+        parts.append(part.withColumns(absent))
+
+    position = F.col(ROW_POS).try_cast("bigint") if numbered else F.struct("file", "split", "line")
     bad_number = has_bad_number(table.fields) | position.isNull()
-    fault = F.coalesce(FAULT, F.when(too_long, "long_record").when(bad_number, "bad_number"))
-    return records.select(position.alias(ROW_POS), *table.columns, fault.alias(FAULT))
-
-
-@dataclass(frozen=True)
-class _HeaderRule:
-    allowed: list[str]
-    required: list[str]
-
-    def apply(self, texts: DataFrame) -> DataFrame:
-        """Add the `width`, `places` and `header_fault` of the first of each row's `records`."""
-        is_bad = csv_text.header_is_bad("header", self.allowed, self.required)
-        return texts.withColumn("header", csv_text.header_names("records")).withColumns(
-            {
-                "width": F.size("header"),
-                "places": csv_text.header_places("header", self.allowed),
-                "header_fault": F.when(F.isnull("header"), "no_header").when(is_bad, "bad_header"),
-            }
-        )
+    fault = F.when(F.col("is_long"), "long_record").when(bad_number, "bad_number")
+    return union_all(parts).select(position.alias(ROW_POS), *table.columns, fault.alias(FAULT))
 
 
-def _longest_file(spark: SparkSession, path: str) -> int:
+def _layouts(
+    spark: SparkSession, path: str, allowed: list[str], required: list[str], one_task_bytes: int
+) -> list[Row]:
+    """The `files` of each `header` and `reader`. Only names are collected, as for any file scan."""
     try:
-        files = spark.read.format("binaryFile").load(path)
+        lines = _lines(spark, [path])
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
-            raise UnreadableExport("absent") from error
+            raise UnreadableExport("absent", path) from error
         raise
-    [(longest,)] = files.agg(F.max("length")).collect()
-    if not longest:
-        raise UnreadableExport("no_header")
-    return longest
-
-
-def _whole_files(files: DataFrame, rule: _HeaderRule) -> DataFrame:
-    return _pieces(rule.apply(_with_records(_located(files))), csv_text.after_header("records"))
-
-
-def _split_files(lines: DataFrame, rule: _HeaderRule) -> DataFrame:
-    """One piece per record. The lines are saved first: their numbers differ from scan to scan."""
+    # Grouping by the few lines that could be a header keeps all text out of the aggregation buffers.
+    possible_header = F.expr(f"IF(contains(text, '{required[-1]}'), text, NULL) AS text")
+    is_opening = (F.col("odd_quotes") == 1) & csv_text.stops_in_quotes(F.col("text"))
     measures = {
-        "odd_quotes": F.expr("""(octet_length(text) - octet_length(replace(text, '"'))) % 2"""),
-        "bytes": F.octet_length("text"),
+        "is_large": (F.max, F.col("size") > one_task_bytes),
+        "is_utf8": (F.min, F.is_valid_utf8("text")),
+        "first_line": (F.min, F.expr("IF(split = 0, line, NULL)")),
+        "first_record": (F.min, F.expr(f"IF(split = 0 AND NOT {_IS_BLANK}, line, NULL)")),
+        "odd_lines": (F.sum, F.col("odd_quotes")),
+        "opening_lines": (F.sum, is_opening.cast("int")),
     }
-    lines = materialize(_located(lines).withColumns(measures), "csv-lines")
-    header_lines = (
-        lines.where((F.col(BLOCK).split == 0) & F.col("text").rlike(r"[^\r]"))
+    files = (
+        lines.groupBy("file", possible_header)
+        .agg(*(combine(value).alias(name) for name, (combine, value) in measures.items()))
         .groupBy("file")
-        .agg(F.min("line").alias("line"))
-        .join(lines.where(F.col(BLOCK).split == 0), ["file", "line"])
+        .agg(
+            F.min_by("text", "first_record").alias("text"),
+            *(combine(name).alias(name) for name, (combine, _) in measures.items()),
+        )
+        .withColumn("records", csv_text.split_records("text"))
+        .withColumn("header", csv_text.header_names("records"))
     )
-    headers = rule.apply(_with_records(header_lines)).select(
-        "file", F.col("line").alias("header_line"), "width", "places", "header_fault"
+    fault = (
+        F.when(~F.col("is_utf8"), "bad_encoding")
+        .when(F.isnull("first_record"), "no_header")
+        .when(F.expr("odd_lines % 2 = 1 AND 2 * opening_lines > odd_lines"), "open_quote")
+        .when(F.isnull("header") | csv_text.header_is_bad("header", allowed, required), "bad_header")
+    )
+    reader = """CASE WHEN first_line < first_record OR (is_large AND opening_lines > 0)
+                THEN 'joined_lines' WHEN is_large THEN 'splits' ELSE 'whole_files' END"""
+    layouts = files.groupBy(fault.alias("fault"), "header", F.expr(reader).alias("reader"))
+    layouts = layouts.agg(F.collect_list("file").alias("files")).collect()
+    if not layouts:
+        raise UnreadableExport("no_header", path)
+    for layout in layouts:
+        if layout.fault:
+            raise UnreadableExport(layout.fault, min(layout.files))
+    return layouts
+
+
+def _read_with_spark(
+    spark: SparkSession, paths: list[str], header: list[str], whole_files: bool
+) -> DataFrame:
+    """Spark gives a record of the wrong width as `ragged` too, and leaves a CR on the last field."""
+    schema = ", ".join(f"{name} string" for name in [*header, "ragged"])
+    options = {**_DIALECT, "multiLine": whole_files, "columnNameOfCorruptRecord": "ragged"}
+    records = spark.read.schema(schema).options(**options).csv(paths).select("*", *_place())
+
+    def without_line_end(name: str) -> Column:
+        may_be_last = "true" if name == header[-1] else "ragged IS NOT NULL"
+        shortened = f"left({name}, length({name}) - 1)"
+        return F.expr(rf"IF({may_be_last} AND endswith({name}, '\r'), {shortened}, {name}) {name}")
+
+    # This filter names every column, as Spark does not check the width of a partly read record.
+    is_blank = rf"ragged <=> '' AND concat_ws('', {', '.join(header)}) = '\r'"
+    is_long = F.array_size(csv_text.split_fields("ragged")) > len(header)
+    return records.where(f"NOT ({is_blank})").select(
+        "file", "split", "line", is_long.alias("is_long"), *map(without_line_end, header)
     )
-    texts = lines if lines.where("odd_quotes = 1").isEmpty() else _join_continued_lines(lines)
-    texts = lookup(texts, headers, ["file"], "line", "inner", find_hot_keys(lines, ["file"]))
-    # The line break in front keeps a record that starts with U+FEFF from passing as a file's start.
-    texts = texts.where("line != header_line").withColumn("text", F.concat(F.lit("\n"), "text"))
-    return _pieces(_with_records(texts), F.col("records"))
 
 
-def _join_continued_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record that has a quoted line break.
+def _read_joined_lines(spark: SparkSession, paths: list[str], header: list[str]) -> DataFrame:
+    """Read files line by line in any number of tasks, and join the lines of multi-line records.
 
-    Exactly its first and last line hold an odd number of quotes, so a running count of such lines
-    numbers these records without any task seeing more than one block of the file.
+    Exactly the first and the last line of such a record hold an odd number of quotes, so a running
+    count of those lines numbers the records. The lines are saved first, as the count reads them
+    twice and their numbers could differ from scan to scan.
     """
-    counted = with_running(lines, ["file"], "line", odd_before=total_before(F.col("odd_quotes")))
+    block = F.struct("split", F.shiftright("line", BLOCK_LINE_BITS).alias("run"))
+    lines = _lines(spark, paths).withColumns({BLOCK: block, "bytes": F.octet_length("text")})
+    counted = with_running(
+        materialize(lines, "csv-lines"),
+        ["file"],
+        "line",
+        odd_before=total_before(F.col("odd_quotes")),
+        filled_before=total_before(F.expr(f"int(NOT {_IS_BLANK})")),
+    )
     is_continued = F.expr("odd_quotes = 1 OR odd_before % 2 = 1")
-    records = counted.where(is_continued).groupBy("file", F.expr("odd_before div 2"))
-    sizes = records.agg(F.sum("bytes").alias("bytes"))
-    if not sizes.where(F.col("bytes") > MAX_RECORD_BYTES).isEmpty():
-        raise UnreadableExport("open_quote")
-    parts = records.agg(F.sort_array(F.collect_list(F.struct(BLOCK, "line", "text"))).alias("parts"))
-    joined = parts.selectExpr(
-        "file",
-        f"parts[0].{BLOCK} AS {BLOCK}",
-        "parts[0].line AS line",
-        r"array_join(parts.text, '\n') AS text",
+    continued = counted.where(is_continued).groupBy("file", F.expr("odd_before div 2"))
+    runaway = continued.agg(F.sum("bytes").alias("bytes")).where(F.col("bytes") > MAX_RECORD_BYTES).first()
+    if runaway:
+        raise UnreadableExport("open_quote", runaway.file)
+
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
+    joined = continued.agg(in_order.alias("parts")).selectExpr(
+        "file", "parts[0].split AS split", "parts[0].line AS line", r"array_join(parts.text, '\n') AS text"
+    )
+    single = counted.where(~is_continued).where(f"filled_before > 0 AND NOT {_IS_BLANK}")
+    return (
+        joined.union(single.select(joined.columns))
+        .withColumn("text", F.expr(r"trim(TRAILING '\r' FROM text)"))
+        .withColumn("fields", csv_text.split_fields("text"))
+        .withColumn("places", F.lit(list(range(len(header)))))
+        .withColumns(csv_text.bind("fields", "places", header))
+        .select("file", "split", "line", (F.size("fields") > len(header)).alias("is_long"), *header)
     )
-    return counted.where(~is_continued).select(joined.columns).union(joined)
 
 
-def _located(texts: DataFrame) -> DataFrame:
-    """Each text with its `file`, and a `block` and `line` that ascend within the file."""
-    numbered = texts.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
+def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    return spark.read.text(paths, lineSep="\n").select(
+        *_place(),
+        F.col("_metadata.file_size").alias("size"),
         F.col("value").alias("text"),
+        F.expr(f"({quotes}) % 2").alias("odd_quotes"),
     )
-    block = F.struct("split", F.shiftright("line", BLOCK_LINE_BITS).alias("run"))
-    return numbered.select("file", block.alias(BLOCK), "line", "text")
 
 
-def _with_records(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("records", csv_text.split_records("text"))
+def _place() -> list[Column]:
+    """A row's `file`, its `split` of that file, and a `line` number that ascends within the split."""
+    return [
+        F.expr("_metadata.file_path AS file"),
+        F.expr("_metadata.file_block_start AS split"),
+        F.expr("monotonically_increasing_id() AS line"),
+    ]
 
 
-def _pieces(texts: DataFrame, data_records: Column) -> DataFrame:
-    fault = (
-        F.when(~F.is_valid_utf8("text"), "bad_encoding")
-        .when(csv_text.ends_in_open_quote("records"), "open_quote")
-        .otherwise(F.col("header_fault"))
-    )
-    return texts.select(
-        "file", BLOCK, "line", "width", "places", data_records.alias("records"), fault.alias(FAULT)
-    )
+def _as_glob(file_uri: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file_uri))

@@ -29,7 +29,7 @@ def split_files(files: DataFrame) -> DataFrame:
             "delivery_id",
             "entity",
             csv_text.header_names("records").alias("header"),
-            csv_text.ends_in_open_quote("records").alias("open_quote"),
+            csv_text.stops_in_quotes(F.expr("try_element_at(records, -1)")).alias("open_quote"),
             F.expr(f"transform(sequence(0, {last_chunk}), n -> {one_chunk})").alias("chunks"),
         )
         .select("*", F.posexplode_outer("chunks").alias("chunk", "records"))
