@@ -1,9 +1,11 @@
-"""Calendar and money arithmetic that is exact and independent of the session's time zone."""
+"""Calendar, money and score arithmetic that is exact and independent of the session's time zone."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY_TOTAL = "decimal(20,2)"
+IS_RATED = "review_score BETWEEN 1 AND 5"
+IS_LOW = "review_score BETWEEN 1 AND 2"
 
 
 def day_of(name: str) -> Column:

@@ -3,47 +3,49 @@
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.measures import day_of, days_between, delivery_days
-from orderloom.models.features import CUTOFF, damped, order_features, with_payment_facts
+from orderloom.models.features import CUTOFF, damped, features, linear_score, with_facts
 from orderloom.session import cached
 from orderloom.sources.dataset import Dataset
 from orderloom.tables import ORDERS, PAYMENTS
 
 
 def predict_delivery_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the days to delivery of each order bought from April 2018 on, beside the actual ones."""
+    """Predict the days to delivery of each order bought from April 2018 on, beside the actual."""
     data = Dataset(spark, data_dir)
     return expected_delivery_days(data.stored(ORDERS), data.stored(PAYMENTS))
 
 
-def expected_delivery_days(orders: DataFrame, payments: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
+def expected_delivery_days(
+    orders: DataFrame, payments: DataFrame, cutoff: date = CUTOFF
+) -> DataFrame:
     """Fit a linear regression on orders bought before the cutoff, and predict the later ones.
 
-    It sees only the purchase time, the promised date and the payments. It is fitted to the logarithm
-    of the days, which aims at the typical delivery and not at a mean that lost parcels pull up. With
-    nothing to learn from, the prediction is the promise.
+    It sees only the purchase time, the promised date and the payments. It is fitted to the
+    logarithm of the days, so it aims at the typical delivery and not at a mean that lost parcels
+    pull up. With nothing to learn from, the prediction is the promise.
     """
     purchased = day_of("order_purchase_timestamp")
     promised = damped(days_between("order_purchase_timestamp", "order_estimated_delivery_date"))
     weekdays = {f"weekday {day}": F.weekday(purchased) == day for day in range(1, 7)}
     in_order = F.expr("order_delivered_customer_date >= order_purchase_timestamp")
-    described = with_payment_facts(orders, payments).select(
-        "order_id",
-        F.when(in_order, delivery_days()).alias("actual_days"),
-        (purchased < cutoff).alias("is_early"),
-        promised.alias("promised"),
-        order_features({"promised days": promised, **weekdays}),
+    described = with_facts(orders, payments, {"promised days": promised, **weekdays})
+    described = described.withColumn("actual_days", F.when(in_order, delivery_days()))
+    examples = described.where((purchased < cutoff) & in_order)
+    estimate = _learned_log_days(examples.select(features(), F.log1p("actual_days").alias("label")))
+    return described.where(purchased >= cutoff).select(
+        "order_id", "actual_days", F.expm1(F.coalesce(estimate, promised)).alias("predicted_days")
     )
-    examples = described.where("is_early AND actual_days IS NOT NULL")
-    later = described.where("NOT is_early")
-    with cached(examples.select("features", F.log1p("actual_days").alias("label"))) as examples:
+
+
+def _learned_log_days(examples: DataFrame) -> Column:
+    """The fitted label, kept within the range seen in training; null without examples."""
+    with cached(examples):
         [(shortest, longest)] = examples.agg(F.min("label"), F.max("label")).collect()
         if shortest == longest:
-            estimate = F.col("promised") if shortest is None else F.lit(shortest)
-        else:
-            later = LinearRegression(solver="normal", regParam=0.001).fit(examples).transform(later)
-            estimate = F.least(F.greatest("prediction", F.lit(shortest)), F.lit(longest))
-    return later.select("order_id", "actual_days", F.expm1(estimate).alias("predicted_days"))
+            return F.lit(shortest)
+        model = LinearRegression(solver="normal", regParam=0.001).fit(examples)
+        return F.least(F.greatest(linear_score(model), F.lit(shortest)), F.lit(longest))

@@ -1,9 +1,11 @@
-"""What the models share: the date that ends their training data, and facts about payments."""
+"""What the models share: the date that ends their training data, and the numbers about an order."""
 
 from collections.abc import Mapping
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,26 +14,34 @@ PAYMENT_METHODS = ("card", "slip", "voucher", "debit", "transfer", "wallet")
 SEED = 7
 
 
-def with_payment_facts(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Add an array `payment_facts`: the order's amount, payments, installments and methods.
+def with_facts(orders: DataFrame, payments: DataFrame, own: Mapping[str, Column]) -> DataFrame:
+    """Add an array `facts`: an order's `own` numbers or flags, then those about its payments.
 
-    An order without payments gets zeros.
+    These are the amount, the number of payments, the most installments and a flag per method.
+    Whatever an order lacks counts as 0.
     """
-    facts = {
-        "amount": damped(F.sum("payment_value")),
-        "payments": damped(F.count("*")),
-        "installments": damped(F.max("payment_installments")),
-        **{method: F.expr(f"max(double(payment_type = '{method}'))") for method in PAYMENT_METHODS},
-    }
-    paid = payments.groupBy("order_id").agg(F.array(*facts.values()).alias("payment_facts"))
-    unpaid = F.array_repeat(F.lit(0.0), len(facts))
-    return orders.join(paid, "order_id", "left").withColumn("payment_facts", F.coalesce("payment_facts", unpaid))
-
-
-def order_features(own: Mapping[str, Column]) -> Column:
-    """A `features` vector of an order's own named numbers or flags and its `payment_facts`."""
-    numbers = F.array(*(F.zeroifnull(value.cast("double")) for value in own.values()))
-    return array_to_vector(F.concat(numbers, "payment_facts")).alias("features")
+    about_payments = [
+        damped(F.sum("payment_value")),
+        damped(F.count("*")),
+        damped(F.max("payment_installments")),
+        *(F.expr(f"max(double(payment_type = '{method}'))") for method in PAYMENT_METHODS),
+    ]
+    paid = payments.groupBy("order_id").agg(F.array(*about_payments).alias("facts"))
+    payment_facts = F.coalesce("facts", F.array_repeat(F.lit(0.0), len(about_payments)))
+    own_facts = F.array(*(F.zeroifnull(value.cast("double")) for value in own.values()))
+    described = orders.join(paid, "order_id", "left")
+    return described.withColumn("facts", F.concat(own_facts, payment_facts))
+
+
+def features() -> Column:
+    """The `facts` as the vector that a learner takes."""
+    return array_to_vector(F.col("facts")).alias("features")
+
+
+def linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """A fitted model's weighted sum of the `facts`, as plain arithmetic that ships no model."""
+    terms = (f"{weight:e} * facts[{index}]" for index, weight in enumerate(model.coefficients))
+    return F.expr(" + ".join([f"{model.intercept:e}", *terms]))
 
 
 def damped(number: Column) -> Column:

@@ -3,14 +3,12 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.measures import day_of, days_late, delivery_days
-from orderloom.models.features import CUTOFF, damped, order_features, with_payment_facts
+from orderloom.functions.measures import IS_LOW, IS_RATED, day_of, days_late, delivery_days
+from orderloom.models.features import CUTOFF, damped, features, linear_score, with_facts
 from orderloom.operators.skew import lookup
-from orderloom.plans.satisfaction import IS_LOW, IS_RATED
 from orderloom.session import cached
 from orderloom.sources.dataset import Dataset
 from orderloom.tables import TABLES
@@ -26,37 +24,39 @@ def low_review_chances(
 ) -> DataFrame:
     """Fit a logistic regression on orders bought before the cutoff, and score the later ones.
 
-    Every order weighs the same in training, shared among its reviews, so that one much-reviewed
-    order cannot set the model. Reviews supply only the label. With nothing to learn from, it is 0.5.
+    Reviews supply only the label. Every order weighs the same in training, shared among its
+    reviews, so that one much-reviewed order cannot set the model.
     """
     rated = reviews.where(IS_RATED).selectExpr("review_id", "order_id", f"{IS_LOW} AS is_low")
-    features = order_features(
-        {
-            "never arrived": F.isnull("order_delivered_customer_date"),
-            "never shipped": F.isnull("order_delivered_carrier_date"),
-            "marked delivered": F.col("order_status") == "delivered",
-            "late": days_late() > 0,
-            "days late": damped(days_late()),
-            "days on the way": damped(delivery_days()),
-        }
-    )
-    is_early = (day_of("order_purchase_timestamp") < cutoff).alias("is_early")
-    described = with_payment_facts(orders, payments).select("order_id", is_early, features)
+    own_facts = {
+        "never arrived": F.isnull("order_delivered_customer_date"),
+        "never shipped": F.isnull("order_delivered_carrier_date"),
+        "marked delivered": F.col("order_status") == "delivered",
+        "late": days_late() > 0,
+        "days late": damped(days_late()),
+        "days on the way": damped(delivery_days()),
+    }
+    described = with_facts(orders, payments, own_facts)
+    is_early = day_of("order_purchase_timestamp") < cutoff
+    both_labels = F.expr("stack(2, 1D, low_share, 0D, 1 - low_share) AS (label, weight)")
     examples = (
         rated.groupBy("order_id")
         .agg(F.expr("avg(int(is_low)) AS low_share"))
-        .join(described.where("is_early"), "order_id")
-        .selectExpr("features", "stack(2, 1D, low_share, 0D, 1 - low_share) AS (label, weight)")
+        .join(described.where(is_early), "order_id")
+        .select(features(), both_labels)
         .where("weight > 0")
     )
-    later = described.where("NOT is_early")
+    chance = _learned_chance(examples).alias("low_probability")
+    chances = described.where(~is_early).select("order_id", chance)
+    scored = lookup(rated, chances, ["order_id"], "review_id", "inner")
+    return scored.select(*rated.columns, "low_probability")
+
+
+def _learned_chance(examples: DataFrame) -> Column:
+    """With examples of one class only, the chance is that class; with none, it is even."""
     with cached(examples):
         [(lowest, highest)] = examples.agg(F.min("label"), F.max("label")).collect()
         if lowest == highest:
-            chance = F.lit(0.5 if lowest is None else lowest)
-        else:
-            learner = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=30, tol=1e-4)
-            later = learner.fit(examples).transform(later)
-            chance = vector_to_array("probability")[1]
-    chances = later.select("order_id", chance.alias("low_probability"))
-    return lookup(rated, chances, ["order_id"], "review_id", "inner").select(*rated.columns, "low_probability")
+            return F.lit(0.5 if lowest is None else lowest)
+        learner = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=30, tol=1e-3)
+        return 1 / (1 + F.exp(-linear_score(learner.fit(examples))))

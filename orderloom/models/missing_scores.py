@@ -8,9 +8,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.measures import IS_RATED
 from orderloom.functions.text import review_text, words
 from orderloom.models.features import CUTOFF
-from orderloom.plans.satisfaction import IS_RATED
 from orderloom.sources.dataset import Dataset
 from orderloom.tables import REVIEWS
 

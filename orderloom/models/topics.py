@@ -6,10 +6,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.measures import IS_LOW
 from orderloom.functions.text import words
 from orderloom.models.features import SEED
 from orderloom.operators.ranking import most_frequent
-from orderloom.plans.satisfaction import IS_LOW
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.folders import materialize
 from orderloom.tables import REVIEWS

@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _join_within_tasks(links: DataFrame) -> DataFrame:
     """Link each node to the lowest one that the links of its partition connect it with."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if not batches:
             return
@@ -52,7 +52,7 @@ def _join_within_tasks(links: DataFrame) -> DataFrame:
         linked = np.flatnonzero(root != np.arange(len(ids)))
         yield pa.record_batch({"node": ids.take(linked), "root": ids.take(root[linked])})
 
-    return links.mapInArrow(contract, "node string, root string")
+    return links.mapInArrow(join_up, "node string, root string")
 
 
 def _skip_to_lower_roots(links: DataFrame) -> DataFrame:

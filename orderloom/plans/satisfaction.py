@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderloom.functions.measures import days_late, mean_score
+from orderloom.functions.measures import IS_LOW, IS_RATED, days_late, mean_score
 from orderloom.functions.text import review_text, words
 from orderloom.operators.ranking import top_per_group
 from orderloom.sources.dataset import Dataset
 from orderloom.tables import ORDERS, REVIEWS
 
-IS_RATED = "review_score BETWEEN 1 AND 5"
-IS_LOW = "review_score BETWEEN 1 AND 2"
 ROLLING_DAYS = 30
 TOP_WORDS = 20
 MIN_WORD_LENGTH = 4

@@ -26,8 +26,8 @@ MAX_RECORD_BYTES = 64 << 20
 BLOCK_LINE_BITS = 18
 RECORDS_PER_FILE = 200_000
 
-# An explicit line separator stops Spark from rewriting CRLF inside quotes.
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+# Without the last two options, Spark rewrites CRLF and drops NUL characters inside quotes.
+_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "charToEscapeQuoteEscaping": '"'}
 _IS_BLANK = r"text IN ('', '\r')"
 
 
@@ -84,6 +84,15 @@ def read_csv(
     return union_all(parts).select(position.alias(ROW_POS), *table.columns, fault.alias(FAULT))
 
 
+def number_records(records: DataFrame) -> DataFrame:
+    """Replace the `row_pos` of records read from unnumbered files by 1, 2, 3 and so on."""
+    place = F.col(ROW_POS)
+    block = F.struct(place.file, place.split, F.shiftright(place.line, BLOCK_LINE_BITS))
+    saved = materialize(records, "csv-records").withColumn(BLOCK, block)
+    counted = with_running(saved, [], ROW_POS, earlier=total_before(F.lit(1)))
+    return counted.withColumn(ROW_POS, F.col("earlier") + 1).select(records.columns)
+
+
 def _layouts(
     spark: SparkSession, path: str, allowed: list[str], required: list[str], one_task_bytes: int
 ) -> list[Row]:

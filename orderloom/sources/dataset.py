@@ -1,21 +1,26 @@
 """The folder of Parquet tables on which a named job runs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderloom.sources.csv_files import FAULT, UnreadableExport, number_records, read_csv
 from orderloom.sources.folders import Location, scratch_folder
+from orderloom.sources.parquet_table import ParquetTable
 from orderloom.sources.store import ParquetStore
-from orderloom.tables import TABLES, Table
+from orderloom.tables import ORDERS, TABLES, Table
 
 INBOX_SCHEMA = "file_id bigint, delivery_id bigint, entity string, content string"
 
 
 class Dataset:
-    """A data folder. A job needs only the tables that it reads.
+    """A data folder. A job needs only the tables that it reads, and changes none of them.
 
     `stored_<table>.parquet`  typed rows left by earlier loads
     `export_<table>.parquet`  the next export as raw text fields with their `row_pos`
     `resent_<table>.parquet`  a later, unvetted export with corrections; a higher `row_pos` is newer
     `inbox_files.parquet`     whole CSV files as senders delivered them
+
+    The root of a `ParquetStore` is a data folder too: its tables are then the stored ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -23,10 +28,7 @@ class Dataset:
         self.folder = Location(spark, folder)
 
     def stored(self, table: Table) -> DataFrame:
-        """The stored rows. The root folder of a `ParquetStore` serves as their source too."""
-        if self._is_store():
-            return ParquetStore(self.spark, self.folder.path).read(table)
-        return self._read(f"stored_{table.name}", table.schema)
+        return self._stored_table(table).read()
 
     def export(self, table: Table) -> DataFrame:
         return self._read(f"export_{table.name}", table.raw_schema)
@@ -38,12 +40,24 @@ class Dataset:
         return self._read("inbox_files", INBOX_SCHEMA)
 
     def clone_store(self) -> ParquetStore:
-        """A fresh, writable copy of the stored tables. It shares their files, so it costs nothing."""
-        base = {table: self._path(f"stored_{table.name}") for table in TABLES}
+        """A fresh, writable copy of the stored tables, made by sharing their files."""
+        base = {table: self._stored_table(table).paths() for table in TABLES}
         return ParquetStore(self.spark, scratch_folder(self.spark, "store").path, base)
 
-    def _is_store(self) -> bool:
-        return (self.folder / "orders" / "_staging").exists()
+    def import_csv(self, path: str, table: Table, role: str) -> None:
+        """Add CSV files as the folder's `export` or `resent` table, which must not exist yet.
+
+        Bad numbers stay, for the checks to find. A record with surplus fields cannot be kept whole.
+        """
+        records = number_records(read_csv(self.spark, path, table))
+        if not records.where(F.col(FAULT) == "long_record").isEmpty():
+            raise UnreadableExport("long_record", path)
+        records.drop(FAULT).write.parquet(self._path(f"{role}_{table.name}"))
+
+    def _stored_table(self, table: Table) -> ParquetTable:
+        is_store = (self.folder / ORDERS.name).exists()
+        base = [] if is_store else [self._path(f"stored_{table.name}")]
+        return ParquetTable(self.folder / table.name, table.schema, base)
 
     def _path(self, name: str) -> str:
         return (self.folder / f"{name}.parquet").path

@@ -9,6 +9,7 @@ batches harmless. Nothing is ever deleted. A table needs a single writer, and a
 renames folders atomically, as HDFS and object stores with a hierarchical namespace do.
 """
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -21,9 +22,9 @@ FIRST_VERSION = "v000000"
 
 
 class ParquetTable:
-    """The table in `root`. With `base`, it starts as a copy-on-write clone of that Parquet path."""
+    """The table in `root`. With `base`, it starts as a copy-on-write clone of those files."""
 
-    def __init__(self, root: Location, schema: str, base: str | None = None):
+    def __init__(self, root: Location, schema: str, base: Sequence[str] = ()):
         self.root = root
         self.schema = schema
         self.base = base
@@ -36,14 +37,16 @@ class ParquetTable:
         """The folder that holds the batches of the current version."""
         return self.root / self._current_version()
 
-    def read(self, without: str | None = None) -> DataFrame:
-        """The rows published so far, optionally leaving out one batch."""
+    def paths(self, without: str | None = None) -> list[str]:
+        """Where the rows published so far lie, optionally leaving out one batch."""
         version = self._current_version()
         folder = self.root / version
-        paths = [(folder / batch).path for batch in folder.names() if batch != without]
-        if self.base and version == FIRST_VERSION:
-            paths.append(self.base)
-        return self._read(paths, self.schema)
+        batches = [(folder / batch).path for batch in folder.names() if batch != without]
+        return [*self.base, *batches] if version == FIRST_VERSION else batches
+
+    def read(self, without: str | None = None) -> DataFrame:
+        """The rows in `paths`. Later batches do not change the DataFrame."""
+        return self._read(self.paths(without), self.schema)
 
     def read_batches(self, batches: list[str], extra_schema: str | None = None) -> DataFrame:
         """The rows of the named batches, with any extra columns that were written beside them."""
@@ -57,7 +60,7 @@ class ParquetTable:
 
     def find(self, batch: str) -> Location | None:
         """The folder of a batch that was ever published."""
-        folders = (self.root / version / batch for version in reversed(self.root.names()))
+        folders = (self.root / version / _checked(batch) for version in self.root.names())
         return next((folder for folder in folders if folder.exists()), None)
 
     def stage(self, rows: DataFrame) -> Location:

@@ -1,7 +1,7 @@
 """The store: the orders, payments and reviews tables that loads append to."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,13 +37,15 @@ class ParquetStore:
     With `base`, the store is a writable clone of existing Parquet tables, which it never changes.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: Mapping[Table, str] | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, base: Mapping[Table, Sequence[str]] | None = None
+    ):
         self.spark = spark
         self.root = Location(spark, root)
         self._base = base or {}
 
     def table(self, table: Table) -> ParquetTable:
-        return ParquetTable(self.root / table.name, table.schema, self._base.get(table))
+        return ParquetTable(self.root / table.name, table.schema, self._base.get(table, ()))
 
     def side_table(self, name: str, schema: str) -> ParquetTable:
         """A table that a job keeps beside the three, such as a quarantine or a summary."""

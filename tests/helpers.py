@@ -65,3 +65,13 @@ def order(order_id, status="delivered", purchased="2018-01-02 10:00:00", custome
 def review(review_id, order_id, score="5", created="2018-01-10"):
     """The fields of a sound review record."""
     return review_id, order_id, score, None, None, created, None
+
+
+def parquet_rows(data_dir, name) -> list[tuple]:
+    """The rows of one table of a data folder, read without Spark."""
+    with duckdb_over(data_dir) as connection:
+        return connection.table(name).fetchall()
+
+
+def physical_plan(frame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
