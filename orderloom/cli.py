@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.jobs import named_jobs
 from orderloom.plans.load import audit_frame, load_exports
 from orderloom.plans.reports import standard_reports
-from orderloom.session import build_session
+from orderloom.session import session_builder
 from orderloom.sources.csv_files import UnreadableExport
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.sql_store import SETTINGS_PREFIX, JdbcSettings, SqlStore
@@ -31,7 +31,7 @@ def _load(options: argparse.Namespace) -> int:
     if options.database and options.jdbc:
         raise SystemExit("--database names a Parquet store in the catalog, so it needs --store")
     paths = _csv_paths(options)
-    store = _store(build_session(), options)
+    store = _store(_session(), options)
     audits = load_exports(
         store, paths, options.run_id, numbered=options.numbered, preview=options.preview
     )
@@ -42,12 +42,12 @@ def _load(options: argparse.Namespace) -> int:
 
 
 def _report(options: argparse.Namespace) -> int:
-    return _deliver(standard_reports(_store(build_session(), options)), options)
+    return _deliver(standard_reports(_store(_session(), options)), options)
 
 
 def _import(options: argparse.Namespace) -> int:
     paths = _csv_paths(options)
-    data = Dataset(build_session(), options.data_dir)
+    data = Dataset(_session(), options.data_dir)
     try:
         for table, path in paths.items():
             data.import_csv(path, table, options.role)
@@ -61,7 +61,7 @@ def _run(options: argparse.Namespace) -> int:
     job = named_jobs().get(options.job)
     if job is None:
         raise SystemExit(f"there is no job {options.job!r}; `orderloom list` shows them all")
-    return _deliver(job(build_session(), options.data_dir), options)
+    return _deliver(job(_session(), options.data_dir), options)
 
 
 def _list(options: argparse.Namespace) -> int:
@@ -70,6 +70,10 @@ def _list(options: argparse.Namespace) -> int:
     return 0
 
 
+def _session() -> SparkSession:
+    return session_builder().getOrCreate()
+
+
 def _csv_paths(options: argparse.Namespace) -> dict[Table, str]:
     paths = {table: path for table in TABLES if (path := getattr(options, table.name))}
     if not paths:
@@ -113,7 +117,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command(_load, "append CSV exports to a store, each all or nothing", files, target)
     load.add_argument("--run-id", help="repeat the id of a stopped run to resume it")
-    load.add_argument("--database", help="register the Parquet store in the catalog under this name")
+    load.add_argument("--database", help="register the Parquet store in the catalog by this name")
     load.add_argument("--numbered", action="store_true", help="the files have a row_pos column")
     load.add_argument(
         "--no-preview", dest="preview", action="store_false", help="log no profile or first records"

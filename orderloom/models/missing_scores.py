@@ -19,29 +19,34 @@ MIDDLE_SCORE = 3.0
 
 
 def predict_missing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict a score from the text of each review that is unscored or written from April 2018 on."""
+    """Predict a score from the text of each review that is unscored or from April 2018 on."""
     return scores_from_text(Dataset(spark, data_dir).stored(REVIEWS))
 
 
 def scores_from_text(reviews: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """Fit naive Bayes on scored reviews from before the cutoff, and predict all others with text.
 
-    The terms are the words and word pairs of the whole title and message, each counted once so that
-    a repetitive text is not over-confident. They are hashed, so training takes one pass and needs no
-    vocabulary. The prediction is the expected score; with nothing to learn from, it is 3.
+    The prediction is the expected score. With nothing to learn from, it is 3.
     """
     texts = reviews.where("review_comment_title IS NOT NULL OR review_comment_message IS NOT NULL")
     is_example = F.expr(IS_RATED) & (F.col("review_creation_date") < cutoff)
-    scores = sorted(score for (score,) in texts.where(is_example).select("review_score").distinct().collect())
-    if not scores:
-        return texts.select("review_id", "review_score", F.lit(MIDDLE_SCORE).alias("predicted_score"))
-
-    terms = NGram(inputCol="words", outputCol="pairs").transform(texts.withColumn("words", words(F.upper(review_text()))))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
-    described = hashing.transform(terms.withColumn("terms", F.concat("words", "pairs")))
-    model = NaiveBayes(labelCol="review_score", smoothing=0.05).fit(described.where(is_example))
-    chances = vector_to_array("probability")
-    expected = sum(score * chances[index] for index, score in enumerate(scores))
-    return model.transform(described.where(~is_example)).select(
-        "review_id", "review_score", F.round(expected, 6).alias("predicted_score")
-    )
+    examples, others = texts.where(is_example), texts.where(~is_example)
+    [(scores,)] = examples.agg(F.sort_array(F.collect_set("review_score"))).collect()
+    predicted = F.lit(MIDDLE_SCORE)
+    if scores:
+        model = NaiveBayes(labelCol="review_score", smoothing=0.05).fit(_with_features(examples))
+        others = model.transform(_with_features(others))
+        others = others.withColumn("chances", vector_to_array("probability"))
+        predicted = F.round(sum(score * F.get("chances", n) for n, score in enumerate(scores)), 6)
+    return others.select("review_id", "review_score", predicted.alias("predicted_score"))
+
+
+def _with_features(reviews: DataFrame) -> DataFrame:
+    """Hash the words and word pairs of the whole text, so that training needs no vocabulary.
+
+    Each term counts once, which keeps the model from being over-confident on a repetitive text.
+    """
+    split = reviews.withColumn("words", words(F.upper(review_text())))
+    paired = NGram(inputCol="words", outputCol="pairs").transform(split)
+    hashing = HashingTF(numFeatures=HASHED_TERMS, binary=True, inputCol="all", outputCol="features")
+    return hashing.transform(paired.withColumn("all", F.concat("words", "pairs")))

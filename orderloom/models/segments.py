@@ -23,11 +23,10 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def buying_habits(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per customer: days from their last purchase to the shop's, their orders, and what they paid."""
+    """Per customer: days from their last purchase to the shop's, their orders, and their total."""
     last_purchase = F.max(day_of("order_purchase_timestamp")).alias("last_purchase")
-    customers = with_paid_total(orders, payments).groupBy("customer_id").agg(
-        last_purchase, F.count("*").alias("orders"), money_total("paid_total").alias("paid_total")
-    )
+    totals = F.count("*").alias("orders"), money_total("paid_total").alias("paid_total")
+    customers = with_paid_total(orders, payments).groupBy("customer_id").agg(last_purchase, *totals)
     recency = F.datediff(orders.agg(last_purchase).scalar(), "last_purchase")
     return customers.withColumn("recency_days", recency).select("customer_id", *HABITS)
 
@@ -37,7 +36,9 @@ def segment_customers(habits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     habits = materialize(habits, "buying-habits")
     logs = [damped(F.col(name)) for name in HABITS]
     [spreads] = habits.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).collect()
-    standardised = [(log - mean) / deviation for log, (mean, deviation) in zip(logs, spreads) if deviation]
+    standardised = [
+        (log - mean) / deviation for log, (mean, deviation) in zip(logs, spreads) if deviation
+    ]
     if not standardised:
         return habits.withColumn("segment", F.lit(0))
     points = habits.withColumn("features", array_to_vector(F.array(*standardised)))

@@ -15,6 +15,7 @@ from orderloom.sources.folders import materialize
 from orderloom.tables import REVIEWS
 
 TOPICS = 10
+LANGUAGE = "portuguese"
 WORDS_PER_TOPIC = 5
 MIN_WORD_LENGTH = 3
 MAX_VOCABULARY = 10_000
@@ -28,40 +29,41 @@ def complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_topics(Dataset(spark, data_dir).stored(REVIEWS).where(IS_LOW))
 
 
-def find_topics(reviews: DataFrame, topics: int = TOPICS, language: str = "portuguese") -> DataFrame:
+def find_topics(reviews: DataFrame, topics: int = TOPICS, language: str = LANGUAGE) -> DataFrame:
     """One row per review with a message: its main `topic`, that topic's words, and its share.
 
     A message often mixes several complaints, so the model is latent Dirichlet allocation and not a
     clustering. A message without any recurring word has no topic.
     """
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords(language))), " ")
-    terms = F.array_except(words(F.col("review_comment_message"), MIN_WORD_LENGTH), stop_words)
-    messages = reviews.where(F.isnotnull("review_comment_message"))
-    # Training passes over the messages many times, so they are first spread over all cores.
-    tasks = max(messages.rdd.getNumPartitions(), reviews.sparkSession.sparkContext.defaultParallelism)
-    messages = messages.select("review_id", "order_id", "review_score", terms.alias("terms"))
-    messages = materialize(messages.repartition(tasks, "review_id").sortWithinPartitions("review_id"), "messages")
+    messages = _with_terms(reviews.where(F.isnotnull("review_comment_message")), language)
     total = messages.count()
-    counts = most_frequent(messages.select(F.explode("terms").alias("word")), "word", "n", MAX_VOCABULARY)
-    vocabulary = [word for word, n in counts.collect() if n >= max(2, MIN_WORD_SHARE * total)]
+    uses = messages.select(F.explode("terms").alias("word"))
+    frequent = most_frequent(uses, "word", "messages", MAX_VOCABULARY).collect()
+    vocabulary = [row.word for row in frequent if row.messages >= max(2, MIN_WORD_SHARE * total)]
     if not vocabulary:
         return _main_topics(messages.withColumn("shares", F.lit(None).cast("array<double>")), [""])
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     described = counter.transform(messages)
-    model = LDA(
-        k=topics,
-        seed=SEED,
-        maxIter=UPDATES,
-        subsamplingRate=min(1.0, max(1 / UPDATES, MESSAGES_PER_UPDATE / total)),
-        learningOffset=1.0,
-    ).fit(described)
+    # The mini-batches add up to at least one pass over all messages.
+    share = min(1.0, max(1 / UPDATES, MESSAGES_PER_UPDATE / total))
+    learner = LDA(k=topics, seed=SEED, maxIter=UPDATES, subsamplingRate=share, learningOffset=1.0)
+    model = learner.fit(described)
     leading_words = model.describeTopics(WORDS_PER_TOPIC).orderBy("topic").collect()
     names = [", ".join(vocabulary[index] for index in row.termIndices) for row in leading_words]
     mixed = model.transform(described).withColumn("shares", vector_to_array("topicDistribution"))
     return _main_topics(mixed, names)
 
 
+def _with_terms(reviews: DataFrame, language: str) -> DataFrame:
+    """Save each message's distinct words, spread over all cores, as training is compute-bound."""
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords(language))), " ")
+    terms = F.array_except(words(F.col("review_comment_message"), MIN_WORD_LENGTH), stop_words)
+    messages = reviews.select("review_id", "order_id", "review_score", terms.alias("terms"))
+    spread = messages.repartition(reviews.sparkSession.sparkContext.defaultParallelism, "review_id")
+    return materialize(spread.sortWithinPartitions("review_id"), "messages")
+
+
 def _main_topics(messages: DataFrame, names: list[str]) -> DataFrame:
     share = F.nullif(F.array_max("shares"), F.lit(0.0))
     topic = (F.array_position("shares", share) - 1).cast("int")

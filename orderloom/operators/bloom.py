@@ -11,7 +11,6 @@ from orderloom.operators.skew import lookup
 
 IDS_PER_BLOCK = 16
 WORDS = ("word0", "word1", "word2", "word3")
-SCHEMA = ", ".join(f"{name} bigint" for name in ("blocks", "block", *WORDS))
 
 
 def build_filter(rows: DataFrame, column: str) -> DataFrame:
@@ -40,7 +39,7 @@ def _block(column: str, blocks: int) -> Column:
 
 
 def _bits(column: str, word: str) -> str:
-    """A word's two bits, from twelve bits of a second hash; a shift uses only its lowest six."""
-    shift = 12 * WORDS.index(word)
-    bits = (f"shiftleft(1L, int(shiftright(xxhash64(1, {column}), {shift + n}) & 63))" for n in (0, 6))
-    return f"({' | '.join(bits)})"
+    """The two bits that an id sets in a word, each chosen by six bits of a second hash."""
+    starts = (12 * WORDS.index(word) + offset for offset in (0, 6))
+    places = (f"int(shiftright(xxhash64(1, {column}), {start}) & 63)" for start in starts)
+    return "(" + " | ".join(f"shiftleft(1L, {place})" for place in places) + ")"

@@ -2,9 +2,9 @@
 
 A batch is refused if an earlier batch that was itself accepted claims one of its keys, so each fate
 can depend on a chain of earlier ones. Only keys with several claimants matter. Their claims are cut
-into ranges of consecutive batches, and each task settles its range in order, leaving open what hangs
-on an earlier range. A pass always settles the first range and every batch that has no earlier rival,
-so further passes are needed only for chains that cross ranges.
+into ranges of consecutive batches, and each task settles its range in order, leaving open what
+hangs on an earlier range. A pass always settles the first range and every batch without an earlier
+rival, so further passes are needed only for chains that cross ranges.
 """
 
 from collections.abc import Iterator
@@ -20,9 +20,9 @@ from orderloom.session import union_all
 from orderloom.sources.folders import materialize
 
 
-def refused_batches(claims: DataFrame) -> DataFrame:
+def refused_batches(claims: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The refused `batch` numbers, given distinct (`batch` bigint, `key` string) claims."""
-    hot = find_hot_keys(claims, ["key"])
+    hot = find_hot_keys(claims, ["key"]) if hot is None else hot
     claims = claims.withColumn("verdict", F.lit("open"))
     refused = []
     while True:

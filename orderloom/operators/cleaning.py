@@ -85,12 +85,8 @@ def blank_missing(records: DataFrame, table: Table) -> DataFrame:
 
 def as_read(records: DataFrame, table: Table) -> DataFrame:
     """Type every raw field, but neither fill in missing numbers nor round amounts."""
-    return records.withColumns(
-        {
-            field.name: fields.parse_double(field.name) if field.data_type == AMOUNT else parsed(field)
-            for field in table.fields
-        }
-    )
+    parsers = _PARSERS | {AMOUNT: fields.parse_double}
+    return records.withColumns({f.name: parsers[f.data_type](f.name) for f in table.fields})
 
 
 def with_raw(records: DataFrame, table: Table) -> DataFrame:

@@ -40,8 +40,8 @@ def parsed(field: Field) -> str:
         return f"({moment} + to_seconds(({fraction} >= '5')::INT))"
     whole, fraction = number_part(name, 1), number_part(name, 2)
     if field.data_type == AMOUNT:
-        mills = f"TRY_CAST(nullif({whole}, '') || '.' || left({fraction} || '000', 3) AS DECIMAL(22,3))"
-        return f"CAST(round({mills}, 2) AS DECIMAL(21,2))"
+        mills = f"nullif({whole}, '') || '.' || left({fraction} || '000', 3)"
+        return f"CAST(round(TRY_CAST({mills} AS DECIMAL(22,3)), 2) AS DECIMAL(21,2))"
     return f"CASE WHEN trim({fraction}, '0') = '' THEN TRY_CAST({whole} AS BIGINT) END"
 
 

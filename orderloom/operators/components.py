@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = links.where("node != root")
+    links = materialize(links.where("node != root").distinct(), "components")
     hot_nodes = find_hot_keys(links, ["node"])
     while True:
         by_node = links.repartition("node", F.pmod(F.hash("root"), hot_nodes.slices()))
@@ -46,7 +46,8 @@ def _join_within_tasks(links: DataFrame) -> DataFrame:
         high, low = (pc.index_in(table[end], ids).to_numpy() for end in ("node", "root"))
         root = np.arange(len(ids))
         while (root[high] != root[low]).any():
-            np.minimum.at(root, np.maximum(root[high], root[low]), np.minimum(root[high], root[low]))
+            lower, higher = np.sort([root[high], root[low]], axis=0)
+            np.minimum.at(root, higher, lower)
             while (root[root] != root).any():
                 root = root[root]
         linked = np.flatnonzero(root != np.arange(len(ids)))

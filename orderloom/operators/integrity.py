@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.fields import is_missing
 from orderloom.operators.cleaning import any_of, fault, is_over_limit
-from orderloom.operators.skew import HotKeys, flag_matches
+from orderloom.operators.skew import HotKeys, find_hot_keys, flag_matches
 from orderloom.session import union_all
 from orderloom.tables import ROW_POS, Table
 
 HAS_ORDER = "has_order"
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def known_orders(stored_orders: DataFrame, exported_orders: DataFrame) -> DataFrame:
@@ -25,6 +26,18 @@ def flag_orders(rows: DataFrame, orders: DataFrame, hot: HotKeys | None = None)
     return flag_matches(rows, orders.select("order_id"), HAS_ORDER, ROW_POS, hot)
 
 
+def narrow_to(stored: DataFrame, batch: DataFrame, column: str, batch_rows: int) -> DataFrame:
+    """Before a join with a batch, drop stored rows whose id the batch cannot have.
+
+    A batch of few rows broadcasts 8 bytes per id, which spares a huge table its shuffle. For a
+    larger batch the table is returned as it is, and the join shuffles its keys.
+    """
+    if batch_rows > MAX_BROADCAST_IDS:
+        return stored
+    hashes = F.broadcast(batch.selectExpr(f"xxhash64({column}) AS id_hash"))
+    return stored.join(hashes, F.expr(f"xxhash64({column}) = id_hash"), "left_semi")
+
+
 def with_fate(
     firsts: DataFrame,
     table: Table,
@@ -36,16 +49,25 @@ def with_fate(
 
     The fate is the row's own fault, else `orphan`, else `already_stored`, else `loaded`.
     """
-    taken = stored.select(*table.key, F.lit(True).alias("is_stored"))
-    rows = firsts.join(taken, list(table.key), "left")
-    rows = flag_orders(rows, orders, hot) if table.parent else rows.withColumn(HAS_ORDER, F.lit(True))
+    rows = flag_stored(firsts, stored, table)
+    if table.parent:
+        hot = find_hot_keys(firsts, table.parent.key) if hot is None else hot
+        rows = flag_orders(rows, orders, hot)
+    else:
+        rows = rows.withColumn(HAS_ORDER, F.lit(True))
     conflict = F.when(~F.col(HAS_ORDER), "orphan").when(F.col("is_stored"), "already_stored")
     fate = F.coalesce(fault(table), conflict, F.lit("loaded"))
     return rows.select(*firsts.columns, HAS_ORDER, fate.alias("fate"))
 
 
+def flag_stored(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """Add `is_stored` to rows with distinct primary keys: whether the table has the key."""
+    found = rows.join(stored.selectExpr(*table.key, "true AS is_stored"), list(table.key), "left")
+    return found.withColumn("is_stored", F.isnotnull("is_stored"))
+
+
 def unknown_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each `order_id` of the rows that is null or not among the orders, with its `count` of rows."""
+    """Each `order_id` of the rows that is null or not among the orders, with its row `count`."""
     return rows.groupBy("order_id").count().join(orders, "order_id", "left_anti")
 
 
@@ -68,17 +90,18 @@ def violations(
     keys, key_name = rows.groupBy(*table.key).count(), ",".join(table.key)
     key_rules = {("repeated_key", key_name): F.expr("nvl(sum(count - 1), 0)")}
     if stored is not None:
-        keys = keys.join(stored.selectExpr(*table.key, "true AS is_stored"), list(table.key), "left")
-        key_rules["stored_key", key_name] = F.count("is_stored")
+        keys = flag_stored(keys, stored, table)
+        key_rules["stored_key", key_name] = F.count_if("is_stored")
     checks.append(_counted(keys, key_rules))
 
     if table.parent and orders is not None:
         unknown = unknown_orders(rows.where(F.isnotnull("order_id")), orders)
-        checks.append(_counted(unknown, {("foreign_key", "order_id"): F.expr("nvl(sum(count), 0)")}))
+        orphans = F.expr("nvl(sum(count), 0)")
+        checks.append(_counted(unknown, {("foreign_key", "order_id"): orphans}))
     return union_all(checks)
 
 
 def _counted(rows: DataFrame, counts: Mapping[tuple[str, str], Column]) -> DataFrame:
-    cells = ", ".join(f"'{rule}', '{column}', counts[{n}]" for n, (rule, column) in enumerate(counts))
+    cells = ", ".join(f"'{rule}', '{name}', counts[{n}]" for n, (rule, name) in enumerate(counts))
     totals = rows.agg(F.array(*counts.values()).alias("counts"))
     return totals.selectExpr(f"stack({len(counts)}, {cells}) AS (rule, column_name, violations)")

@@ -1,4 +1,4 @@
-"""Merge resent rows into a table: the newest sound version of a key wins, and nothing is deleted."""
+"""Merge resent rows into a table: the newest sound version of a key wins; nothing is deleted."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

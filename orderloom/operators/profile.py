@@ -13,16 +13,12 @@ def per_column(
     rows: DataFrame, fields: Iterable[Field], measure: Callable[[Field], Mapping[str, Column]]
 ) -> DataFrame:
     """One row per field, also for empty input: its `column_name` and its named aggregates."""
-    measured = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            *(value.alias(name) for name, value in measure(field).items()),
-        )
-        for field in fields
-    ]
-    return rows.agg(F.array(*measured).alias("columns")).select(F.inline("columns"))
+    measured = {field.name: measure(field) for field in fields}
+    columns = (F.struct(F.lit(name), *values.values()) for name, values in measured.items())
+    result = rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return result.toDF("column_name", *next(iter(measured.values())))
 
 
 def per_entity(build: Callable[[Table], DataFrame], tables: Iterable[Table] = TABLES) -> DataFrame:
     """The rows that `build` gives for each table, under a leading `entity` column."""
-    return union_all(build(table).select(F.lit(table.name).alias("entity"), "*") for table in tables)
+    return union_all(build(table).selectExpr(f"'{table.name}' AS entity", "*") for table in tables)

@@ -5,7 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.sources.folders import materialize
+
 BUCKET_BITS = 14
+MAX_BROADCAST_RANKS = 500_000
 
 
 def most_frequent(rows: DataFrame, label: str, count: str, places: int) -> DataFrame:
@@ -31,8 +34,8 @@ def exact_percentiles(
     """Each group's `count`, `total` and nearest-rank percentiles of a non-null bigint column.
 
     A first pass counts values in coarse buckets, which tells the bucket of each wanted rank. A
-    second pass counts single values in those buckets only. Both shuffle nothing but counts. Meant
-    for few, large groups, such as months, with values of a moderate range, such as durations.
+    second pass counts single values in those buckets only. Unless the groups are too many to
+    broadcast, both shuffle nothing but counts. Meant for values of a moderate range, as durations.
     """
     bucketed = rows.select(*group, value, F.shiftright(value, BUCKET_BITS).alias("bucket"))
     whole = Window.partitionBy(*group)
@@ -53,9 +56,12 @@ def exact_percentiles(
         .where(F.col("rank").between(1, F.col("n")))
         .drop("n", "below")
     )
+    wanted = materialize(wanted, "percentile-buckets")
+    if wanted.count() <= MAX_BROADCAST_RANKS:
+        wanted = F.broadcast(wanted)
     up_to_value = Window.partitionBy(*group, "percent").orderBy(value)
     at_or_above_rank = (
-        bucketed.join(F.broadcast(wanted), [*group, "bucket"])
+        bucketed.join(wanted, [*group, "bucket"])
         .groupBy(*group, "count", "total", "percent", "rank", value)
         .agg(F.count("*").alias("n"))
         .withColumn("reached", F.sum("n").over(up_to_value))

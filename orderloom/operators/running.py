@@ -65,13 +65,17 @@ def with_running(rows: DataFrame, key: Sequence[str], order: str, **columns: Run
     return rows.withColumns(near).join(other_blocks, block, "left").withColumns(both).drop("_far")
 
 
+def with_blocks(rows: DataFrame, order: str, blocks: int, only: Column | None = None) -> DataFrame:
+    """Add a `block` that cuts rows evenly at quantiles of a non-null number; null unless `only`."""
+    only = F.lit(True) if only is None else only
+    shares = [n / blocks for n in range(blocks)]
+    cuts = rows.where(only).approxQuantile(order, shares, 0.25 / blocks) or [0.0]
+    ranges = Bucketizer(splits=[-inf, *sorted(set(cuts)), inf], inputCol=order, outputCol=BLOCK)
+    return ranges.transform(rows).withColumn(BLOCK, F.when(only, F.col(BLOCK).cast("int")))
+
+
 def with_hot_blocks(rows: DataFrame, hot: HotKeys, order: str) -> DataFrame:
-    """Add a `block` that cuts hot keys at quantiles of a non-null number; null for other keys."""
+    """Add a `block` that cuts the hot keys only, and costs nothing if there are none."""
     if not hot:
         return rows.withColumn(BLOCK, F.lit(None).cast("int"))
-    is_hot = hot.slices() > 1
-    blocks = sum(hot.slices_by_hash.values())
-    shares = [i / blocks for i in range(blocks)]
-    cuts = rows.where(is_hot).approxQuantile(order, shares, 0.5 / blocks) or [0.0]
-    ranges = Bucketizer(splits=[-inf, *sorted(set(cuts)), inf], inputCol=order, outputCol=BLOCK)
-    return ranges.transform(rows).withColumn(BLOCK, F.when(is_hot, F.col(BLOCK).cast("int")))
+    return with_blocks(rows, order, sum(hot.slices_by_hash.values()), only=hot.slices() > 1)

@@ -7,6 +7,7 @@ from orderloom.functions.fields import is_missing
 from orderloom.functions.text import fold
 from orderloom.operators.cleaning import clean, has_bad_number, is_over_limit
 from orderloom.operators.dedup import key_counts
+from orderloom.operators.integrity import flag_stored
 from orderloom.operators.profile import per_column, per_entity
 from orderloom.operators.skew import find_hot_keys, lookup
 from orderloom.sources.dataset import Dataset
@@ -58,17 +59,16 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     def clashes(table: Table) -> DataFrame:
         readable = data.resent(table).where(~has_bad_number(map(table.field, table.key)))
         keys = key_counts(clean(readable, table).dropna(subset=table.key), table.key)
-        stored = data.stored(table).select(*table.key, F.lit(True).alias("is_stored"))
         sequence = F.col("payment_sequential") if table is PAYMENTS else F.lit(None)
         return (
-            keys.join(stored, list(table.key), "left")
+            flag_stored(keys, data.stored(table), table)
             .where("copies > 1 OR is_stored")
             .select(
                 "first_row_pos",
                 F.col(table.key[0]).alias("key_id"),
                 sequence.cast("bigint").alias("payment_sequential"),
                 F.col("copies").alias("batch_rows"),
-                F.isnotnull("is_stored").alias("already_stored"),
+                F.col("is_stored").alias("already_stored"),
             )
         )
 
@@ -82,7 +82,7 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     children = per_entity(lambda table: data.resent(table).select("order_id", ROW_POS), CHILDREN)
-    resent = data.resent(ORDERS).select("order_id", F.lit(True).alias("is_resent")).distinct()
+    resent = data.resent(ORDERS).select("order_id").distinct().withColumn("is_resent", F.lit(True))
     return (
         key_counts(children.where(~is_missing("order_id")), ["entity", "order_id"])
         .join(data.stored(ORDERS), "order_id", "left_anti")

@@ -14,9 +14,10 @@ from orderloom.tables import CHILDREN, ORDERS, PAYMENTS, REVIEWS, TABLES, Table
 
 def _primary_key(table: Table) -> str:
     bad_key = " OR ".join(unreadable(table.field(name)) for name in table.key)
+    sequence = "payment_sequential" if table is PAYMENTS else "NULL"
     return f"""
         SELECT '{table.name}' AS entity, min(row_pos) AS first_row_pos, {table.key[0]} AS key_id,
-               {"payment_sequential" if table is PAYMENTS else "NULL"}::BIGINT AS payment_sequential,
+               {sequence}::BIGINT AS payment_sequential,
                count(*) AS batch_rows, count(is_stored) > 0 AS already_stored
         FROM {cleaned("resent", table)}
         LEFT JOIN (SELECT {key(table)}, true AS is_stored FROM stored_{table.name})
@@ -30,7 +31,8 @@ def _folded_keys(table: Table) -> str:
     return f"""
         SELECT '{table.name}' AS entity, key_id, min(key_id) OVER alike AS group_id,
                count(*) OVER alike AS spellings, is_stored, batch_rows
-        FROM (SELECT key_id, bool_or(NOT resent) AS is_stored, count(*) FILTER (resent) AS batch_rows
+        FROM (SELECT key_id, bool_or(NOT resent) AS is_stored,
+                     count(*) FILTER (resent) AS batch_rows
               FROM (SELECT {key(table)} AS key_id, false AS resent FROM stored_{table.name}
                     UNION ALL SELECT {key(table)}, true FROM resent_{table.name}
                     WHERE {key(table)} NOT IN {TOKENS})

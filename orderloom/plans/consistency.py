@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.measures import day_of
+from orderloom.functions.measures import MONEY_TOTAL, day_of
 from orderloom.operators.cleaning import any_of, blank_missing
 from orderloom.operators.components import connected_components
 from orderloom.operators.skew import find_hot_keys, lookup
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.folders import materialize
-from orderloom.tables import ORDERS, PAYMENTS, REVIEWS
+from orderloom.tables import ORDERS, PAYMENTS, REVIEWS, ROW_POS
 
 SEQUENCE_BLOCK_BITS = 12
 LIFECYCLE = (
@@ -23,10 +23,9 @@ LIFECYCLE = (
 def order_consistency_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """List stored orders whose times, status, payments or reviews contradict each other."""
     data = Dataset(spark, data_dir)
-    paid = data.stored(PAYMENTS).select("order_id", F.lit(True).alias("is_paid")).distinct()
-    reviewed = data.stored(REVIEWS).groupBy("order_id").agg(
-        F.min("review_creation_date").alias("first_review")
-    )
+    paid = data.stored(PAYMENTS).select("order_id").distinct().withColumn("is_paid", F.lit(True))
+    first_review = F.min("review_creation_date").alias("first_review")
+    reviewed = data.stored(REVIEWS).groupBy("order_id").agg(first_review)
     purchased, status = day_of("order_purchase_timestamp"), F.col("order_status")
     has_arrived = F.isnotnull("order_delivered_customer_date")
     faults = {
@@ -82,19 +81,35 @@ def payment_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def double_charge_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List equal charges that one order has under several sequence numbers, with the excess.
+
+    Deduplication by key cannot see them. Vouchers are left out, as equal ones are ordinary.
+    """
+    return (
+        Dataset(spark, data_dir)
+        .stored(PAYMENTS)
+        .where("payment_value > 0 AND payment_type != 'voucher'")
+        .groupBy("order_id", "payment_type", "payment_installments", "payment_value")
+        .agg(F.count("*").alias("charges"), F.min("payment_sequential").alias("first_sequence"))
+        .where("charges > 1")
+        .withColumn("excess_value", F.expr("(charges - 1) * payment_value").cast(MONEY_TOTAL))
+    )
+
+
 def linked_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the orders tied together by shared review ids, a link that a load erases.
 
     A review links each of its orders to its first one, never every order to every other.
     """
     records = blank_missing(Dataset(spark, data_dir).export(REVIEWS), REVIEWS)
-    pairs = records.select("review_id", "order_id").dropna()
+    pairs = records.select(ROW_POS, "review_id", "order_id").dropna()
     reviews = pairs.groupBy("review_id").agg(
-        F.min("order_id").alias("node"), (F.min("order_id") < F.max("order_id")).alias("is_shared")
+        F.min("order_id").alias("node"), F.expr("min(order_id) < max(order_id) AS is_shared")
     )
-    reviews = materialize(reviews, "review-anchors")
-    hot = find_hot_keys(pairs, ["review_id"])
-    links = lookup(pairs.distinct(), reviews.where("is_shared"), ["review_id"], "order_id", "inner", hot)
+    reviews = materialize(reviews, "first-orders")
+    hot = find_hot_keys(pairs, REVIEWS.key)
+    links = lookup(pairs, reviews.where("is_shared"), REVIEWS.key, ROW_POS, "inner", hot)
     members = connected_components(links.select("order_id", "node"))
     groups = (
         members.join(reviews.groupBy("node").count(), "node", "left")

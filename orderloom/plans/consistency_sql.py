@@ -37,6 +37,13 @@ FROM (SELECT order_id,
       FROM stored_payments WHERE payment_sequential > 0)
 WHERE gap_start <= gap_end"""
 
+DOUBLE_CHARGE_SUSPECTS = """
+SELECT order_id, payment_type, payment_installments, payment_value, count(*) AS charges,
+       min(payment_sequential) AS first_sequence,
+       (sum(payment_value) - min(payment_value))::DECIMAL(20,2) AS excess_value
+FROM stored_payments WHERE payment_value > 0 AND payment_type != 'voucher'
+GROUP BY ALL HAVING count(*) > 1"""
+
 LINKED_ORDER_GROUPS = f"""
 WITH RECURSIVE pairs AS (
     SELECT DISTINCT review_id, order_id FROM export_reviews

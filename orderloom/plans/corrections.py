@@ -80,11 +80,9 @@ def order_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     changed = changes(data.stored(ORDERS), newest_versions(data.resent(ORDERS), ORDERS), ORDERS)
     names = [name for name in ORDERS.columns if name not in ORDERS.key]
     cells = ", ".join(f"'{name}', string(previous.{name}), string({name})" for name in names)
-    return (
-        changed.where(F.isnotnull("previous"))
-        .selectExpr("order_id", f"stack({len(names)}, {cells}) AS (column_name, old_value, new_value)")
-        .where("old_value IS DISTINCT FROM new_value")
-    )
+    one_per_field = f"stack({len(names)}, {cells}) AS (column_name, old_value, new_value)"
+    fields = changed.where(F.isnotnull("previous")).selectExpr("order_id", one_per_field)
+    return fields.where("old_value IS DISTINCT FROM new_value")
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +95,7 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_periods(stored: DataFrame, resent: DataFrame) -> DataFrame:
-    """Number the runs of equal status. An order resent very often is cut into blocks of versions."""
+    """Number the runs of equal status. The versions of a hot order are cut into blocks."""
     versions = sound_rows(resent, ORDERS, ROW_POS).select("order_id", "order_status", ROW_POS)
     seen = versions.union(stored.select("order_id", "order_status", F.lit(None)))
     seen = seen.withColumn("seen_at", F.coalesce(ROW_POS, F.lit(BEFORE_ANY_RECORD)))
@@ -124,7 +122,7 @@ def status_periods(stored: DataFrame, resent: DataFrame) -> DataFrame:
 
 
 def reports_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the counts behind the reports, then bring them up to date from the changed rows alone."""
+    """Save the counts behind the reports, then update them from the changed rows alone."""
     data = Dataset(spark, data_dir)
     summary = ParquetTable(scratch_folder(spark, "report-counts"), SUMMARY_SCHEMA)
     save_counts(summary, {table: data.stored(table) for table in TABLES}, "stored")
@@ -167,16 +165,14 @@ def _totals(*entries: DataFrame) -> DataFrame:
 
 
 def monthly_folders_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep orders in a folder per purchase month, and merge by rewriting only the touched months."""
+    """Keep orders in a folder per purchase month, and merge by rewriting only touched months."""
     data = Dataset(spark, data_dir)
     folders = MonthlyOrders(scratch_folder(spark, "monthly") / ORDERS.name)
     folders.create(data.stored(ORDERS))
     counts = folders.read().groupBy(MONTH).agg(F.count("*").alias("rows_before"))
     before = materialize(counts, "month-sizes")
     rewritten = folders.refresh(newest_versions(data.resent(ORDERS), ORDERS), "resent")
-    after = folders.read().groupBy(MONTH).agg(
-        F.count("*").alias("rows_after"),
-        F.count_if(F.col("order_status") == "delivered").alias("delivered_after"),
-    )
+    delivered = F.expr("count_if(order_status = 'delivered') AS delivered_after")
+    after = folders.read().groupBy(MONTH).agg(F.count("*").alias("rows_after"), delivered)
     months = before.join(after, MONTH, "full").fillna(0)
     return months.withColumn("rewritten", F.col(MONTH).cast("string").isin(rewritten))

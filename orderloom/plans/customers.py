@@ -1,9 +1,9 @@
 """Whether customers come back: by the month they first bought, and after a review."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.measures import day_of, money_total, purchase_month
+from orderloom.functions.measures import day_of, days_between, money_total, purchase_month
 from orderloom.operators.skew import lookup
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.folders import materialize
@@ -28,9 +28,7 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("orders"), F.sum("paid_total").alias("paid_total"))
         .withColumn("cohort_month", F.min("purchase_month").over(Window.partitionBy("customer_id")))
     )
-    months_since = F.expr(
-        "12 * (year(purchase_month) - year(cohort_month)) + month(purchase_month) - month(cohort_month)"
-    )
+    months_since = _month_number("purchase_month") - _month_number("cohort_month")
     cohorts = active_months.groupBy("cohort_month", months_since.alias("months_since")).agg(
         F.count("*").alias("customers"),
         F.sum("orders").alias("orders"),
@@ -43,28 +41,28 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_order_after_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each review to its customer's first purchase on a later day, if there is one.
 
-    A customer's orders and reviews are reduced to one timeline entry per day, so the busiest customer
-    costs no more than the calendar, and no review is paired with every later order.
+    A customer's orders and reviews are reduced to one timeline entry per day, so the busiest
+    customer costs no more than the calendar, and no review is paired with every later order.
     """
     data = Dataset(spark, data_dir)
     orders = data.stored(ORDERS).withColumn("day", day_of("order_purchase_timestamp"))
-    reviews = lookup(
-        data.stored(REVIEWS), orders.select("order_id", "customer_id"), ["order_id"], "review_id", "inner"
-    ).selectExpr("review_id", "review_score", "customer_id", "review_creation_date AS day")
+    buyers = orders.select("order_id", "customer_id")
+    reviews = lookup(data.stored(REVIEWS), buyers, ORDERS.key, "review_id", "inner").selectExpr(
+        "review_id", "review_score", "customer_id", "review_creation_date AS day"
+    )
     reviews = materialize(reviews, "customer-reviews")
 
     customer_day = ["customer_id", "day"]
     purchase = F.struct("order_purchase_timestamp", "order_id").alias("purchase")
-    later_days = (
-        Window.partitionBy("customer_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    latest_first = Window.partitionBy("customer_id").orderBy(F.desc("day"))
+    later_days = latest_first.rowsBetween(Window.unboundedPreceding, -1)
     next_purchases = (
         orders.select(*customer_day, purchase)
         .unionByName(reviews.select(*customer_day), allowMissingColumns=True)
         .groupBy(*customer_day)
-        .agg(F.min("purchase").alias("purchase"), F.bool_or(F.isnull("purchase")).alias("is_reviewed"))
-        .withColumn("next", F.min("purchase").over(later_days))
-        .where("is_reviewed AND next IS NOT NULL")
+        .agg(F.min("purchase").alias("first"), F.bool_or(F.isnull("purchase")).alias("has_review"))
+        .withColumn("next", F.min("first").over(later_days))
+        .where("has_review AND next IS NOT NULL")
         .select(*customer_day, "next.*")
     )
     return lookup(reviews, next_purchases, customer_day, "review_id").select(
@@ -72,5 +70,9 @@ def next_order_after_review(spark: SparkSession, data_dir: str) -> DataFrame:
         "review_score",
         "customer_id",
         F.col("order_id").alias("next_order_id"),
-        F.datediff(day_of("order_purchase_timestamp"), "day").alias("days_to_next"),
+        days_between("day", "order_purchase_timestamp").alias("days_to_next"),
     )
+
+
+def _month_number(name: str) -> Column:
+    return 12 * F.year(name) + F.month(name)

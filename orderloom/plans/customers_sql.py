@@ -12,7 +12,8 @@ SELECT cohort_month, date_diff('month', cohort_month, purchase_month)::INT AS mo
        count(DISTINCT customer_id) AS customers, count(DISTINCT order_id) AS orders,
        coalesce(sum(payment_value), 0)::DECIMAL(20,2) AS paid_total,
        count(DISTINCT customer_id) / min(size) AS retention
-FROM dated JOIN sizes USING (cohort_month) LEFT JOIN stored_payments USING (order_id) GROUP BY ALL"""
+FROM dated JOIN sizes USING (cohort_month) LEFT JOIN stored_payments USING (order_id)
+GROUP BY ALL"""
 
 NEXT_ORDER_AFTER_REVIEW = """
 WITH first_of_day AS (

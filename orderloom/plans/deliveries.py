@@ -1,17 +1,19 @@
-"""Jobs on the inbox of delivered CSV files: check them, read them, and load their backlog in order."""
+"""Jobs on the inbox of delivered CSV files: check them, read them, and load their backlog."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.claims import refused_batches
 from orderloom.operators.cleaning import as_read, clean, fault, to_stored_types
 from orderloom.operators.dedup import keep_first
 from orderloom.operators.profile import per_entity
-from orderloom.operators.skew import find_hot_keys, flag_matches, lookup
-from orderloom.session import cached
+from orderloom.operators.skew import HotKeys, key_sketch, lookup
+from orderloom.session import cached, side_by_side
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.folders import materialize
-from orderloom.sources.inbox import READABLE, file_verdicts, readable_records, split_files
+from orderloom.sources.inbox import IS_READABLE, file_verdicts, readable_records, split_files
 from orderloom.sources.store import ParquetStore
 from orderloom.tables import ORDERS, PAYMENTS, REVIEWS, ROW_POS, TABLES, Table
 
@@ -27,17 +29,23 @@ def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered orders files, whose headers differ, into one typed table."""
-    return _read_inbox(Dataset(spark, data_dir), ORDERS)
+    return typed_records(Dataset(spark, data_dir).inbox(), ORDERS)
 
 
 def csv_read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered payments files; a bad number fails its file instead of becoming zero."""
-    return _read_inbox(Dataset(spark, data_dir), PAYMENTS)
+    return typed_records(Dataset(spark, data_dir).inbox(), PAYMENTS)
 
 
 def csv_read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the delivered reviews files, keeping the quotes, commas and line breaks in their text."""
-    return _read_inbox(Dataset(spark, data_dir), REVIEWS)
+    """Read the delivered reviews files, keeping the quotes, commas and line breaks in the text."""
+    return typed_records(Dataset(spark, data_dir).inbox(), REVIEWS)
+
+
+def typed_records(files: DataFrame, table: Table) -> DataFrame:
+    """All records in a table's readable files, typed, with nothing filled in or removed."""
+    chunks = split_files(files.where(F.col("entity") == table.name))
+    return as_read(readable_records(chunks, file_verdicts(chunks), table), table).drop(DELIVERY)
 
 
 def etl_inbox_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,80 +58,101 @@ def load_backlog(store: ParquetStore, files: DataFrame, batch: str) -> DataFrame
     """Load many deliveries with the result of one strict load after another, by `delivery_id`.
 
     No delivery gets a job of its own. The fate of orders depends only on earlier orders, that of
-    payments on those and on earlier payments, and so on. So each table is settled for all deliveries
-    at once and appended as one batch. Calling again with the same `batch` resumes.
+    payments on those and on earlier payments, and so on. So each table is settled for all
+    deliveries at once and appended as one batch. Calling again with the same `batch` resumes.
     """
-    outcomes = {}
     with cached(split_files(files)) as chunks:
         verdicts = materialize(file_verdicts(chunks), "file-verdicts")
-        deliveries = verdicts.select(DELIVERY, F.lit(True).alias("is_running")).distinct()
-        for table in TABLES:
-            readable = verdicts.where((F.col("entity") == table.name) & F.col("verdict").isin(*READABLE))
-            rows = _rows_to_append(store, table, readable_records(chunks, verdicts, table), batch)
-            deliveries = deliveries.join(readable.select(DELIVERY, "verdict"), DELIVERY, "left")
-            outcomes[table] = _settle(store, table, rows, deliveries, batch)
-            is_running = F.col("outcome").isin("loaded", "empty").alias("is_running")
-            deliveries = outcomes[table].select(DELIVERY, is_running)
+        delivered = side_by_side(
+            store.spark,
+            lambda table: _Delivered.of(readable_records(chunks, verdicts, table), table),
+            TABLES,
+        )
+    outcomes = {}
+    deliveries = verdicts.select(DELIVERY).distinct().withColumn("is_running", F.lit(True))
+    for table in TABLES:
+        readable = verdicts.where(F.col("entity") == table.name).where(IS_READABLE)
+        deliveries = deliveries.join(readable.select(DELIVERY, "verdict"), DELIVERY, "left")
+        outcomes[table] = _load_table(store, table, delivered[table], deliveries, batch)
+        goes_on = "outcome IN ('loaded', 'empty') AS is_running"
+        deliveries = outcomes[table].selectExpr(DELIVERY, goes_on)
     return per_entity(outcomes.get).select(DELIVERY, "entity", "outcome", "rows_appended")
 
 
-def _rows_to_append(store: ParquetStore, table: Table, records: DataFrame, batch: str) -> DataFrame:
-    """Each delivery's rows without duplicates and orphans, flagged if they `break_a_rule` alone."""
-    numbered = records.drop("file_id").withColumnRenamed("record_number", ROW_POS)
-    place = F.struct(DELIVERY, ROW_POS)
-    with cached(keep_first(clean(numbered, table), [DELIVERY, *table.key])) as firsts:
-        rows = firsts
-        if table.parent:
-            rows = lookup(rows, _order_arrivals(store, batch), ["order_id"], place, "inner")
-            rows = rows.where(f"arrived_with IS NULL OR arrived_with <= {DELIVERY}")
-        stored = store.table(table).read(without=batch).select(*table.key)
-        rows = flag_matches(rows, stored, "is_stored", place, find_hot_keys(firsts, table.key))
-        rows = rows.withColumn("break_a_rule", fault(table).isNotNull() | F.col("is_stored"))
-        return materialize(to_stored_types(rows, table, DELIVERY, "break_a_rule"), "delivered-rows")
+@dataclass(frozen=True)
+class _Delivered:
+    """A table's first row per delivery and `key`, and the hot values of the columns it joins on."""
 
+    rows: DataFrame
+    hot: dict[str, HotKeys]
 
-def _order_arrivals(store: ParquetStore, batch: str) -> DataFrame:
-    """Each order with the delivery it `arrived_with`; null if it was stored before the backlog."""
-    orders = store.table(ORDERS)
-    delivered = orders.read_batches([batch], f"{DELIVERY} bigint")
-    earlier = orders.read(without=batch).select("order_id", F.lit(None))
-    return delivered.select("order_id", F.col(DELIVERY).alias("arrived_with")).union(earlier)
+    @classmethod
+    def of(cls, records: DataFrame, table: Table) -> "_Delivered":
+        numbered = records.drop("file_id").withColumnRenamed("record_number", ROW_POS)
+        firsts = keep_first(clean(numbered, table), [DELIVERY, *table.key])
+        firsts = firsts.withColumns({"key": _key(table), "fault": fault(table)})
+        typed = to_stored_types(firsts, table, DELIVERY, "key", "fault")
+        rows = materialize(typed, "delivered-rows")
+        joined_on = (DELIVERY, "key", "order_id")
+        sketches = rows.agg(*(key_sketch([name]).alias(name) for name in joined_on)).first()
+        spark = rows.sparkSession
+        return cls(rows, {on: HotKeys.from_sketch(spark, [on], sketches[on]) for on in joined_on})
+
+    def join(self, rows: DataFrame, by_key: DataFrame, on: str, how: str) -> DataFrame:
+        return lookup(rows, by_key, [on], F.struct(DELIVERY, "key"), how, self.hot[on])
 
 
-def _settle(
-    store: ParquetStore, table: Table, rows: DataFrame, deliveries: DataFrame, batch: str
+def _load_table(
+    store: ParquetStore, table: Table, delivered: _Delivered, deliveries: DataFrame, batch: str
 ) -> DataFrame:
     """Decide one table's outcome in every delivery, and append the rows of those that load."""
+    target, rows = store.table(table), delivered.rows
+    if table.parent:
+        rows = delivered.join(rows, _order_arrivals(store, batch), "order_id", "inner")
+        rows = rows.where(f"arrived_with IS NULL OR arrived_with <= {DELIVERY}")
+    stored = target.read(without=batch).select(_key(table), F.lit(True)).toDF("key", "is_stored")
+    rows = delivered.join(rows, stored, "key", "left")
+
+    def rows_that_load(outcomes: DataFrame) -> DataFrame:
+        return delivered.join(rows, outcomes.where("outcome = 'loaded'"), DELIVERY, "left_semi")
+
+    with cached(rows), cached(_outcomes_without_rivals(rows, deliveries)) as alone:
+        claims = rows_that_load(alone).selectExpr(f"{DELIVERY} AS batch", "key")
+        beaten = refused_batches(claims, delivered.hot["key"])
+        outcomes = (
+            alone.join(beaten, F.col("batch") == F.col(DELIVERY), "left")
+            .withColumn("outcome", F.expr("IF(batch IS NULL, outcome, 'refused')"))
+            .selectExpr(DELIVERY, "outcome", "IF(outcome = 'loaded', rows, 0) AS rows_appended")
+        )
+        outcomes = materialize(outcomes, "outcomes")
+        target.append(rows_that_load(outcomes).select(*table.columns, DELIVERY), batch)
+    return outcomes
+
+
+def _outcomes_without_rivals(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each delivery's `rows`, and its `outcome` unless an earlier one takes one of its keys."""
     sizes = rows.groupBy(DELIVERY).agg(
-        F.count("*").alias("rows"), F.bool_or("break_a_rule").alias("break_a_rule")
+        F.count("*").alias("rows"),
+        F.expr("bool_or(fault IS NOT NULL OR is_stored) AS breaks_rule"),
     )
-    on_its_own = (
+    outcome = (
         F.when(~F.col("is_running"), "not_run")
         .when(F.isnull("verdict"), "unreadable")
         .when(F.isnull("rows"), "empty")
-        .when(F.col("break_a_rule"), "refused")
+        .when(F.col("breaks_rule"), "refused")
         .otherwise("loaded")
     )
-    hot = find_hot_keys(rows, [DELIVERY])
-
-    def loaded_rows(outcomes: DataFrame) -> DataFrame:
-        loaded = outcomes.where("outcome = 'loaded'").select(DELIVERY)
-        return lookup(rows, loaded, [DELIVERY], F.struct(*table.key), "left_semi", hot)
-
-    hopes = deliveries.join(sizes, DELIVERY, "left").select(DELIVERY, "rows", on_its_own.alias("outcome"))
-    with cached(hopes):
-        claims = loaded_rows(hopes).select(DELIVERY, F.concat_ws(":", *table.key)).toDF("batch", "key")
-        too_late = refused_batches(claims).select(F.col("batch").alias(DELIVERY), F.lit(True).alias("lost"))
-        outcomes = materialize(
-            hopes.join(too_late, DELIVERY, "left")
-            .withColumn("outcome", F.expr("IF(lost, 'refused', outcome)"))
-            .selectExpr(DELIVERY, "outcome", "IF(outcome = 'loaded', rows, 0) AS rows_appended"),
-            "outcomes",
-        )
-    store.table(table).append(loaded_rows(outcomes).select(*table.columns, DELIVERY), batch)
-    return outcomes
+    return deliveries.join(sizes, DELIVERY, "left").withColumn("outcome", outcome)
 
 
-def _read_inbox(data: Dataset, table: Table) -> DataFrame:
-    chunks = split_files(data.inbox().where(F.col("entity") == table.name))
-    return as_read(readable_records(chunks, file_verdicts(chunks), table), table).drop(DELIVERY)
+def _order_arrivals(store: ParquetStore, batch: str) -> DataFrame:
+    """Each order with the delivery it `arrived_with`; null if it was stored before the backlog."""
+    orders = store.table(ORDERS)
+    delivered = orders.read_batches([batch], f"{DELIVERY} bigint")
+    earlier = orders.read(without=batch).selectExpr("order_id", "NULL")
+    return delivered.selectExpr("order_id", f"{DELIVERY} AS arrived_with").union(earlier)
+
+
+def _key(table: Table) -> Column:
+    """The primary key as one text. It is unambiguous, as only its first part can hold a colon."""
+    return F.expr(" || ':' || ".join(table.key))

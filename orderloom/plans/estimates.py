@@ -23,7 +23,7 @@ HEAVY_KEY_COUNTERS = 10_000
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct values of every export column, as a cheap look at keys before a load."""
+    """Estimate the distinct values of every export column, a cheap look at keys before a load."""
     data = Dataset(spark, data_dir)
     return per_entity(
         lambda table: per_column(
@@ -51,7 +51,8 @@ def customer_sketches(orders: DataFrame) -> DataFrame:
     Ids are hashed first, as the sketch would pass over an empty string.
     """
     sketch = F.hll_sketch_agg(F.xxhash64("customer_id"), HLL_REGISTER_BITS)
-    return orders.groupBy(purchase_month()).agg(F.count("*").alias("orders"), sketch.alias("sketch"))
+    months = orders.groupBy(purchase_month())
+    return months.agg(F.count("*").alias("orders"), sketch.alias("sketch"))
 
 
 def customers_from_sketches(sketches: DataFrame) -> DataFrame:
@@ -76,9 +77,8 @@ def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("payment_type")
         .agg(F.count("*").alias("payments"), estimates.alias("estimates"))
         .select("*", F.explode(by_percentile).alias("percentile", "cents"))
-        .selectExpr(
-            "payment_type", "percentile", "payments", f"CAST(cents * 0.01 AS {AMOUNT}) value_estimate"
-        )
+        .withColumn("value_estimate", F.expr("cents * 0.01").cast(AMOUNT))
+        .select("payment_type", "percentile", "payments", "value_estimate")
     )
 
 

@@ -51,8 +51,9 @@ def delivery_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("seconds >= 0")
     )
     percents = {"median_seconds": 50, "p90_seconds": 90}
-    return exact_percentiles(durations, ["purchase_month", "stage"], "seconds", percents).selectExpr(
-        "purchase_month", "stage", "count AS orders", "double(total) / count AS mean_seconds", *percents
+    group = ["purchase_month", "stage"]
+    return exact_percentiles(durations, group, "seconds", percents).selectExpr(
+        *group, "count AS orders", "double(total) / count AS mean_seconds", *percents
     )
 
 
@@ -94,9 +95,10 @@ def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     so_far = Window.orderBy("day")
     all_days = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    day_before_next = F.lead("day").over(so_far) - 1
     levels = changes.select(
         F.greatest("day", F.min("purchase_day").over(all_days)).alias("first_day"),
-        F.least(F.lead("day").over(so_far) - 1, F.max("purchase_day").over(all_days)).alias("last_day"),
+        F.least(day_before_next, F.max("purchase_day").over(all_days)).alias("last_day"),
         F.sum("opened").over(so_far).alias("open_orders"),
         F.sum("lapsed").over(so_far).alias("overdue_orders"),
     )

@@ -30,17 +30,18 @@ def surplus_rows(records: DataFrame, table: Table) -> DataFrame:
         F.count("*").alias("copies"),
         (F.min(was_filled) != F.max(was_filled)).alias("joins_two_keys"),
     )
+    without_id = f"sum(copies) FILTER (WHERE {table.key[0]} IS NULL)"
     return keys.selectExpr(
         "nvl(sum(copies), 0) AS rows_read",
         "nvl(sum(copies - 1), 0) - count_if(joins_two_keys) AS duplicates_before",
         "nvl(sum(copies - 1), 0) AS duplicates_removed",
         "count(*) AS rows_kept",
-        f"nvl(greatest(sum(IF({table.key[0]} IS NULL, copies, 0)) - 1, 0), 0) AS null_id_duplicates",
+        f"greatest({without_id} - 1, 0) AS null_id_duplicates",
     )
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every record of a repeated key, with the columns in which it contradicts the kept one."""
+    """List every record of a repeated key, and the columns where it contradicts the kept one."""
     data = Dataset(spark, data_dir)
     return per_entity(lambda table: repeated_records(data.export(table), table))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions import fields
 from orderloom.operators.cleaning import blank_missing, cleaned, is_unreadable, parsed
 from orderloom.operators.profile import per_column, per_entity
+from orderloom.operators.running import greatest_before, with_blocks, with_running
 from orderloom.session import union_all
 from orderloom.sources.dataset import Dataset
 from orderloom.tables import (
@@ -25,6 +26,7 @@ from orderloom.tables import (
 )
 
 HEAD_ROWS = 5
+ROWS_PER_BLOCK = 50_000_000
 READ_TYPES = {INT: "bigint", TINYINT: "bigint", AMOUNT: "double"}
 FIELD_KINDS = ("null", "token", "bad", "rounded", "intact")
 DRIFT_COLUMNS = {
@@ -75,7 +77,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_kind_counts(records: DataFrame, table: Table) -> DataFrame:
-    """Per column, what cleaning does to its raw fields. Each field counts under exactly one kind."""
+    """Per column, what cleaning does to its raw fields. Each counts under exactly one kind."""
     kinds = records.select(*(_field_kind(field).alias(field.name) for field in table.fields))
     return per_column(
         kinds,
@@ -95,14 +97,17 @@ def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
 
     def values(rows: DataFrame, is_stored: bool) -> DataFrame:
-        texts = rows.selectExpr(*(f"string({name}) AS {name}" for name in rows.columns))
-        return texts.unpivot(F.lit(is_stored).alias("is_stored"), rows.columns, "column_name", "value")
+        texts = (f"string({name}) AS {name}" for name in rows.columns)
+        flagged = rows.selectExpr(f"{is_stored} AS is_stored", *texts)
+        return flagged.unpivot("is_stored", None, "column_name", "value")
+
+    def usable(field: Field) -> Column:
+        return F.when(~is_unreadable(field), cleaned(field)).alias(field.name)
 
     sides = []
     for table, names in DRIFT_COLUMNS.items():
-        usable = (F.when(~is_unreadable(f), cleaned(f)).alias(f.name) for f in map(table.field, names))
-        sides.append(values(data.stored(table).select(*names), is_stored=True))
-        sides.append(values(data.export(table).select(*usable), is_stored=False))
+        exported = data.export(table).select(*(usable(table.field(name)) for name in names))
+        sides += [values(data.stored(table).select(*names), True), values(exported, False)]
     counts = (
         union_all(sides)
         .where(F.isnotnull("value"))
@@ -119,6 +124,23 @@ def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the exported orders by how many days they trail the newest purchase before them.
+
+    The tail tells how long a day's figures keep changing, and so when they can be called final.
+    """
+    records = Dataset(spark, data_dir).export(ORDERS)
+    purchased = fields.parse_date("order_purchase_timestamp").alias("purchased")
+    tasks = max(spark.sparkContext.defaultParallelism, records.count() // ROWS_PER_BLOCK)
+    dated = with_blocks(records.select(ROW_POS, purchased), ROW_POS, tasks)
+    return (
+        with_running(dated, [], ROW_POS, newest=greatest_before(F.col("purchased")))
+        .where(F.isnotnull("purchased"))
+        .groupBy(F.expr("greatest(datediff(newest, purchased), 0) AS days_behind"))
+        .agg(F.count("*").alias("records"), F.min(ROW_POS).alias("first_row_pos"))
+    )
+
+
 def _field_kind(field: Field) -> Column:
     kind = F.when(F.isnull(field.name), "null").when(fields.is_missing(field.name), "token")
     if field.data_type != TEXT:

@@ -60,8 +60,8 @@ _DRIFT_VALUES = union(
     f"""SELECT '{field.name}' AS column_name, {field.name}::VARCHAR AS value, true AS is_stored
         FROM stored_{table.name}
         UNION ALL
-        SELECT '{field.name}', coalesce({parsed(field)}, {0 if field.is_number else "NULL"})::VARCHAR,
-               false
+        SELECT '{field.name}',
+               coalesce({parsed(field)}, {0 if field.is_number else "NULL"})::VARCHAR, false
         FROM export_{table.name} WHERE NOT {unreadable(field)}"""
     for table, names in DRIFT_COLUMNS.items()
     for field in map(table.field, names)
@@ -74,3 +74,12 @@ FROM (SELECT column_name, value, count(*) FILTER (is_stored) AS stored_rows,
              count(*) FILTER (NOT is_stored) AS export_rows
       FROM ({_DRIFT_VALUES}) WHERE value IS NOT NULL GROUP BY ALL)
 WINDOW by_column AS (PARTITION BY column_name)"""
+
+EXPORT_LATENESS = f"""
+WITH dated AS (
+    SELECT row_pos, {parsed(Field("order_purchase_timestamp", DATE))} AS purchased
+    FROM export_orders)
+SELECT days_behind, count(*) AS records, min(row_pos) AS first_row_pos
+FROM (SELECT row_pos, (max(purchased) OVER (ORDER BY row_pos) - purchased)::INT AS days_behind
+      FROM dated WHERE purchased IS NOT NULL)
+GROUP BY days_behind"""

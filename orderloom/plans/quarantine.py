@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.cleaning import BAD_NUMBER, clean, fault, to_stored_types, with_raw
 from orderloom.operators.dedup import keep_first
-from orderloom.operators.integrity import HAS_ORDER, flag_orders, known_orders, with_fate
+from orderloom.operators.integrity import HAS_ORDER, known_orders, with_fate
 from orderloom.operators.profile import per_entity
-from orderloom.operators.skew import find_hot_keys
+from orderloom.operators.skew import find_hot_keys, lookup
 from orderloom.plans.corrections import add_new_orders
 from orderloom.session import cached, side_by_side
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.parquet_table import ParquetTable
 from orderloom.sources.store import ParquetStore
-from orderloom.tables import CHILDREN, ORDERS, ROW_POS, TABLES, Table
+from orderloom.tables import CHILDREN, GENERATIONS, ORDERS, ROW_POS, TABLES, Table
+
+_POSITION = f"{ROW_POS} bigint"
 
 log = logging.getLogger(__name__)
 
@@ -24,46 +26,51 @@ log = logging.getLogger(__name__)
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load what is good in the resent export, quarantine the rest, and return each row's fate."""
     data = Dataset(spark, data_dir)
-    return load_good_rows(data.clone_store(), {table: data.resent(table) for table in TABLES}, "resent")
+    exports = {table: data.resent(table) for table in TABLES}
+    return load_good_rows(data.clone_store(), exports, "resent")
 
 
-def load_good_rows(store: ParquetStore, exports: Mapping[Table, DataFrame], batch: str) -> DataFrame:
+def load_good_rows(
+    store: ParquetStore, exports: Mapping[Table, DataFrame], batch: str
+) -> DataFrame:
     """Append every raw record that breaks no rule, parent first, and quarantine the others.
 
     A record's `fate` is the first that applies of `bad_number`, `null_required`, `over_limit`,
     `duplicate` (of an earlier sound record), `orphan`, `already_stored` and `loaded`. Calling again
     with the same `batch` resumes.
     """
-    tables = [table for table in TABLES if table in exports]
-    for table in tables:
-        if not store.table(table).find(batch):
+
+    def load(table: Table) -> None:
+        if table in exports and not store.table(table).find(batch):
             _load_table(store, table, exports[table], batch)
 
     def fates(table: Table) -> DataFrame:
-        loaded = store.table(table).read_batches([batch], f"{ROW_POS} bigint")
-        rejected = store.quarantine(table).read_batches([batch])
-        return loaded.selectExpr(ROW_POS, "'loaded' AS fate").union(rejected.select(ROW_POS, "reason"))
+        loaded = store.table(table).read_batches([batch], _POSITION)
+        rejected = store.quarantine(table).read_batches([batch]).select(ROW_POS, "reason")
+        return loaded.selectExpr(ROW_POS, "'loaded' AS fate").union(rejected)
 
-    return per_entity(fates, tables)
+    for generation in GENERATIONS:
+        side_by_side(store.spark, load, generation)
+    return per_entity(fates, exports)
 
 
 def _load_table(store: ParquetStore, table: Table, records: DataFrame, batch: str) -> None:
     spark, target, quarantine = store.spark, store.table(table), store.quarantine(table)
     firsts = keep_first(clean(records, table).where(fault(table).isNull()), table.key)
-    hot = find_hot_keys(records, table.parent.key) if table.parent else None
+    hot = find_hot_keys(records, ORDERS.key) if table.parent else None
     with cached(with_fate(firsts, table, target.read(), store.read(ORDERS), hot)) as judged:
         loaded = target.stage(to_stored_types(judged.where("fate = 'loaded'"), table, ROW_POS))
+        # Records meet their fate by their unique position, so a much-repeated key causes no skew.
         others = records.join(judged.select(ROW_POS, "fate"), ROW_POS, "left")
         others = clean(with_raw(others.where("fate IS DISTINCT FROM 'loaded'"), table), table)
         reason = F.coalesce("fate", fault(table), F.lit("duplicate"))
         rejected = quarantine.stage(others.select("raw.*", reason.alias("reason")))
 
-    written = (spark.read.schema(f"{ROW_POS} bigint").parquet(part.path) for part in (loaded, rejected))
-    read, appended, quarantined = side_by_side(spark, lambda rows: rows.count(), [records, *written]).values()
-    summary = f"{table.name}: {read} rows read, {appended} appended, {quarantined} quarantined"
-    if read != appended + quarantined:
-        raise RuntimeError(f"{summary}; is {ROW_POS} unique?")
-    log.info(summary)
+    read = records.count()
+    written = spark.read.schema(_POSITION).parquet(loaded.path, rejected.path).count()
+    if read != written:
+        raise RuntimeError(f"{table.name}: {read} rows read, but {written} appended or quarantined")
+    log.info("%s: all %d rows read are appended or quarantined", table.name, read)
     if not quarantine.find(batch):
         quarantine.publish(rejected, batch)
     target.publish(loaded, batch)
@@ -74,8 +81,11 @@ def replay_parked_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = data.clone_store()
     orders = known_orders(data.stored(ORDERS), data.export(ORDERS))
-    side_by_side(spark, lambda table: park_orphans(store, table, data.export(table), orders, "export"), CHILDREN)
 
+    def first_run(table: Table) -> None:
+        park_orphans(store, table, data.export(table), orders, "export")
+
+    side_by_side(spark, first_run, CHILDREN)
     add_new_orders(store, data.resent(ORDERS), "resent")
     states = side_by_side(spark, lambda table: release_parked(store, table, "retry"), CHILDREN)
     return per_entity(states.get, CHILDREN)
@@ -89,12 +99,13 @@ def parking(store: ParquetStore, table: Table) -> ParquetTable:
 def park_orphans(
     store: ParquetStore, table: Table, records: DataFrame, orders: DataFrame, batch: str
 ) -> None:
-    """Park the first readable record of each key if it names an order that is not among `orders`."""
+    """Park each key's first readable record if it names an order that is not among `orders`."""
     parked = parking(store, table)
     rows = clean(with_raw(records, table), table)
-    firsts = keep_first(rows.where(~F.col(BAD_NUMBER)).select(*{*table.key, "order_id"}, ROW_POS, "raw"), table.key)
-    named = firsts.where(F.isnotnull("order_id"))
-    orphans = flag_orders(named, orders, find_hot_keys(rows, ["order_id"])).where(~F.col(HAS_ORDER))
+    readable = rows.where(~F.col(BAD_NUMBER)).select(ROW_POS, *table.linking_columns, "raw")
+    firsts = keep_first(readable, table.key).where(F.isnotnull("order_id"))
+    hot = find_hot_keys(rows, ORDERS.key)
+    orphans = lookup(firsts, orders, ORDERS.key, ROW_POS, "left_anti", hot)
     new = orphans.join(clean(parked.read(), table), list(table.key), "left_anti")
     parked.append(new.select("raw.*"), batch)
 
@@ -102,20 +113,22 @@ def park_orphans(
 def release_parked(store: ParquetStore, table: Table, batch: str) -> DataFrame:
     """Append the parked records whose order is stored by now, and return each record's `state`.
 
-    It is `released`, `waiting`, or `rejected` to the quarantine for breaking another rule. The states
-    are saved before any table changes, so calling again with the same `batch` resumes.
+    It is `released`, `waiting`, or `rejected` to the quarantine for breaking another rule. The
+    states are saved before any table changes, so calling again with the same `batch` resumes.
     """
     parked = parking(store, table)
-    attempts = store.side_table(f"retried_{table.name}", f"{table.raw_schema}, fate string, state string")
     rows = clean(with_raw(parked.read(), table), table)
-    state = F.when(~F.col(HAS_ORDER), "waiting").when(F.col("fate") == "loaded", "released")
     judged = with_fate(rows, table, store.read(table), store.read(ORDERS))
-    attempts.append(judged.select("raw.*", "fate", state.otherwise("rejected").alias("state")), batch)
-
-    tried = attempts.read_batches([batch])
-    released = to_stored_types(clean(tried.where("state = 'released'"), table), table)
-    rejected = tried.where("state = 'rejected'").drop("state").withColumnRenamed("fate", "reason")
-    store.table(table).append(released, batch)
-    store.quarantine(table).append(rejected, batch)
-    parked.replace(tried.where("state = 'waiting'").drop("fate", "state"), batch)
-    return tried.select(ROW_POS, "order_id", "state")
+    state = F.when(~F.col(HAS_ORDER), "waiting").when(F.col("fate") == "loaded", "released")
+    judged = judged.withColumns({"reason": F.col("fate"), "state": state.otherwise("rejected")})
+    schema = f"{table.raw_schema}, reason string, state string"
+    attempts = store.side_table(f"retried_{table.name}", schema)
+    attempts.append(judged.select("raw.*", "reason", "state"), batch)
+
+    def in_state(name: str) -> DataFrame:
+        return attempts.read_batches([batch]).where(F.col("state") == name).drop("state")
+
+    store.table(table).append(to_stored_types(clean(in_state("released"), table), table), batch)
+    store.quarantine(table).append(in_state("rejected"), batch)
+    parked.replace(in_state("waiting").drop("reason"), batch)
+    return attempts.read_batches([batch]).select(ROW_POS, "order_id", "state")

@@ -4,8 +4,8 @@ A rehearsal takes the same path as a real load, from CSV files to committed tabl
 that load would leave behind without touching the data folder.
 """
 
-from collections.abc import Sequence
-from contextlib import suppress
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ from orderloom.plans.reports import standard_reports
 from orderloom.session import side_by_side, small_frame, union_all
 from orderloom.sources.csv_files import write_csv
 from orderloom.sources.dataset import Dataset
-from orderloom.sources.folders import scratch_folder
+from orderloom.sources.folders import materialize, scratch_folder
 from orderloom.sources.sql_store import JdbcSettings, SqlStore
 from orderloom.sources.store import ParquetStore, Store
 from orderloom.tables import ORDERS, PAYMENTS, REVIEWS, ROW_POS, TABLES, TEXT, Field, Table
@@ -28,15 +28,8 @@ class _Stopped(Exception):
 
 
 def export_files(data: Dataset, tables: Sequence[Table] = TABLES) -> dict[Table, str]:
-    """Write export tables as CSV files with their `row_pos`, and return the folders."""
-    root = scratch_folder(data.spark, "export")
-
-    def write(table: Table) -> str:
-        path = (root / table.name).path
-        write_csv(data.export(table).select(*table.columns, ROW_POS), path)
-        return path
-
-    return side_by_side(data.spark, write, tables)
+    """Write export tables, unchanged, as CSV files with their `row_pos`, and return the folders."""
+    return _as_csv({table: data.export(table).select(*table.columns, ROW_POS) for table in tables})
 
 
 def copy_stored_rows(data: Dataset, store: Store) -> None:
@@ -138,33 +131,58 @@ def etl_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         load_exports(store, reached, run_id, numbered=True, before_commit=stop_at_payments)
     rows_at_stop = side_by_side(spark, lambda table: store.read(table).count(), TABLES)
     audits = load_exports(store, paths, run_id, numbered=True)
-    return union_all(
-        store.read(table).agg(
-            F.lit(table.name).alias("entity"),
-            F.lit(rows_at_stop[table]).cast("bigint").alias("rows_at_stop"),
-            F.lit(0 if audit.committed_earlier else audit.rows_appended)
-            .cast("bigint")
-            .alias("rows_appended_on_restart"),
-            F.count("*").alias("rows_stored"),
-            F.count_distinct(*table.key).alias("distinct_keys"),
+    appended = {a.entity: 0 if a.committed_earlier else a.rows_appended for a in audits}
+    return per_entity(
+        lambda table: store.read(table).selectExpr(
+            f"{rows_at_stop[table]}L AS rows_at_stop",
+            f"{appended[table.name]}L AS rows_appended_on_restart",
+            "count(*) AS rows_stored",
+            f"count(DISTINCT {', '.join(table.key)}) AS distinct_keys",
         )
-        for table, audit in zip(TABLES, audits, strict=True)
     )
 
 
+def backup_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back the stored tables up as CSV, restore them by a load, and count the rows that survive.
+
+    A row does not if it is an orphan, or has a text that reads as missing, such as the title `NA`.
+    """
+    stored = {table: Dataset(spark, data_dir).stored(table) for table in TABLES}
+    restored = ParquetStore(spark, scratch_folder(spark, "store").path)
+    outcomes = {audit.entity: audit.outcome for audit in load_exports(restored, _as_csv(stored))}
+
+    def compared(table: Table) -> DataFrame:
+        whole_row = F.struct(*table.columns).alias("row")
+        copies = restored.read(table).select(whole_row, F.lit(True).alias("is_restored"))
+        both = stored[table].select(whole_row).join(copies, "row", "left")
+        return both.selectExpr(
+            f"'{outcomes[table.name]}' AS outcome",
+            "count(*) AS rows_stored",
+            "count(is_restored) AS rows_restored_exactly",
+        )
+
+    return per_entity(compared)
+
+
 def etl_to_sql_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole load into an SQL database, and return control totals of what it gives back."""
     data = Dataset(spark, data_dir)
-    store = new_sql_store(spark)
-    copy_stored_rows(data, store)
-    load_exports(store, export_files(data), numbered=True)
-    return per_entity(lambda table: control_totals(store.read(table), table))
+    with temporary_sql_store(spark) as store:
+        copy_stored_rows(data, store)
+        load_exports(store, export_files(data), numbered=True)
+        totals = per_entity(lambda table: control_totals(store.read(table), table))
+        return materialize(totals, "control-totals")
 
 
-def new_sql_store(spark: SparkSession) -> SqlStore:
+@contextmanager
+def temporary_sql_store(spark: SparkSession) -> Iterator[SqlStore]:
     """New, uniquely named tables in the session's database, or else in an embedded one."""
     settings = JdbcSettings.from_session(spark) or JdbcSettings.embedded(spark)
-    return SqlStore(spark, settings, prefix=f"rehearsal_{uuid4().hex[:12]}_")
+    store = SqlStore(spark, settings, prefix=f"rehearsal_{uuid4().hex[:12]}_")
+    try:
+        yield store
+    finally:
+        store.drop_created_tables()
 
 
 def control_totals(rows: DataFrame, table: Table) -> DataFrame:
@@ -190,10 +208,19 @@ def control_totals(rows: DataFrame, table: Table) -> DataFrame:
             F.sum("value").cast("decimal(38,2)").alias("control_total"),
         )
     )
-    columns = small_frame(rows.sparkSession, [[name] for name in table.columns], "column_name string")
+    names = [[name] for name in table.columns]
+    columns = small_frame(rows.sparkSession, names, "column_name string")
     return columns.join(totals, "column_name", "left").fillna(0)
 
 
+def _as_csv(rows: Mapping[Table, DataFrame]) -> dict[Table, str]:
+    spark = next(iter(rows.values())).sparkSession
+    root = scratch_folder(spark, "csv")
+    paths = {table: (root / table.name).path for table in rows}
+    side_by_side(spark, lambda table: write_csv(rows[table], paths[table]), rows)
+    return paths
+
+
 def _control_value(field: Field) -> Column:
     if field.is_number:
         return F.col(field.name)

@@ -70,7 +70,8 @@ def _controlled(table: Table, field: Field) -> str:
     return f"""
         SELECT '{table.name}' AS entity, '{name}' AS column_name, count(*) AS row_count,
                count({name}) AS filled_rows, count(DISTINCT {name}) AS distinct_values,
-               coalesce(sum({name if field.is_number else value}), 0)::DECIMAL(38,2) AS control_total
+               coalesce(sum({name if field.is_number else value}), 0)::DECIMAL(38,2)
+                   AS control_total
         FROM after_{table.name}"""
 
 
@@ -108,3 +109,20 @@ SELECT entity, rows_stored - IF(entity = 'orders', 0, rows_appended) AS rows_at_
 FROM after_audit"""
 
 ETL_TO_SQL_DATABASE = _AFTER_LOAD + union(_controlled(table, field) for table, field in ALL_FIELDS)
+
+_BACKUP_AS_EXPORT = ", ".join(
+    f"""clean_{table.name} AS (
+            WITH backup_{table.name} AS (
+                SELECT row_number() OVER () AS row_pos, COLUMNS(*)::VARCHAR
+                FROM stored_{table.name})
+            FROM {cleaned("backup", table)})"""
+    for table in TABLES
+)
+
+BACKUP_ROUND_TRIP = f"WITH {_BACKUP_AS_EXPORT}, {_EMPTY_TABLES}, {_load('empty', 'after')}" + union(
+    f"""SELECT entity, outcome, (SELECT count(*) FROM stored_{table.name}) AS rows_stored,
+               (SELECT count(*) FROM (FROM stored_{table.name} INTERSECT FROM after_{table.name}))
+                   AS rows_restored_exactly
+        FROM after_audit_{table.name}"""
+    for table in TABLES
+)

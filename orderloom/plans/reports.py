@@ -90,10 +90,11 @@ def reports_folded_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     only the few distinct labels are folded.
     """
     data = Dataset(spark, data_dir)
-    spellings = union_all(
-        data.stored(table).groupBy(F.lit(name).alias("column_name"), F.col(name).alias("label")).count()
+    labels = union_all(
+        data.stored(table).selectExpr(f"'{name}' AS column_name", f"{name} AS label")
         for table, name in ((ORDERS, "order_status"), (PAYMENTS, "payment_type"))
     )
+    spellings = labels.groupBy("column_name", "label").count()
     return (
         spellings.groupBy("column_name", fold(F.col("label")).alias("folded"))
         .agg(

@@ -52,7 +52,7 @@ FROM spellings GROUP BY column_name, lower(strip_accents(spelling))"""
 
 TOP_THREE_BY_MONTH = union(
     f"""SELECT purchase_month, '{report}' AS report,
-               (row_number() OVER (PARTITION BY purchase_month ORDER BY n DESC, item))::INT AS place,
+               row_number() OVER (PARTITION BY purchase_month ORDER BY n DESC, item)::INT AS place,
                item::VARCHAR AS label, n AS row_count
         FROM (SELECT {PURCHASE_MONTH} AS purchase_month, {item} AS item, count(*) AS n
               FROM {table} JOIN stored_orders USING (order_id) GROUP BY ALL)

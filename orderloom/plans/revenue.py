@@ -1,7 +1,7 @@
 """Money: per order, by month, status and method, and as it falls due.
 
-Payments and reviews are aggregated per order before they meet it. So one standing order with a large
-share of the payments reaches each join as a few rows, and reviews never multiply payments.
+Payments and reviews are aggregated per order before they meet it. So an order with a large share of
+the payments reaches each join as a few rows, and reviews never multiply payments.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -60,15 +60,17 @@ def summarize_orders(orders: DataFrame, payments: DataFrame, reviews: DataFrame)
 def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total payments by purchase month, status and method; null marks a column that is summed over.
 
-    An order counts once in a subtotal over methods, through its first method. That needs no distinct
-    count, and the cube expands the few finished totals instead of the payments.
+    An order counts once in a subtotal over methods, through its first method. That needs no
+    distinct count, and the cube expands the few finished totals instead of the payments.
     """
     data = Dataset(spark, data_dir)
     dimensions = ["purchase_month", "order_status", "payment_type"]
-    is_first_method = F.row_number().over(Window.partitionBy("order_id").orderBy("payment_type")) == 1
+    methods_of_order = Window.partitionBy("order_id").orderBy("payment_type")
     finest = (
-        _per_order_and_method(data.stored(PAYMENTS))
-        .withColumn("is_first_method", is_first_method)
+        data.stored(PAYMENTS)
+        .groupBy("order_id", "payment_type")
+        .agg(F.count("*").alias("payments"), F.sum("payment_value").alias("paid_total"))
+        .withColumn("is_first_method", F.row_number().over(methods_of_order) == 1)
         .join(data.stored(ORDERS).select("order_id", purchase_month(), "order_status"), "order_id")
         .groupBy(*dimensions)
         .agg(
@@ -86,7 +88,7 @@ def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which combinations of payment methods, such as `card+voucher`, buyers use in one order."""
+    """Show which combinations of payment methods, such as `card+voucher`, pay for one order."""
     orders = (
         Dataset(spark, data_dir)
         .stored(PAYMENTS)
@@ -135,9 +137,3 @@ def installments_due_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.add_months("purchase_month", "offset").alias("due_month"), "payment_type")
         .agg(F.sum("payments").alias("installments"), money_total("amount").alias("amount_due"))
     )
-
-
-def _per_order_and_method(payments: DataFrame) -> DataFrame:
-    return payments.groupBy("order_id", "payment_type").agg(
-        F.count("*").alias("payments"), F.sum("payment_value").alias("paid_total")
-    )

@@ -1,11 +1,11 @@
 """What reviews say: scores by delivery delay and over time, and the words used with each score."""
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderloom.functions.measures import IS_LOW, IS_RATED, days_late, mean_score
+from orderloom.functions.measures import IS_LOW, IS_RATED, days_late, mean_score, seconds_between
 from orderloom.functions.text import review_text, words
-from orderloom.operators.ranking import top_per_group
+from orderloom.operators.ranking import exact_percentiles, top_per_group
 from orderloom.sources.dataset import Dataset
 from orderloom.tables import ORDERS, REVIEWS
 
@@ -27,9 +27,11 @@ def score_by_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rated_reviews = F.expr(f"sum(IF({IS_RATED}, count, 0))")
     rated_points = F.expr(f"sum(IF({IS_RATED}, count * review_score, 0))")
-    per_order_and_score = data.stored(REVIEWS).groupBy("order_id", "review_score").count()
     return (
-        per_order_and_score.join(data.stored(ORDERS).select("order_id", band.alias("delay_band")), "order_id")
+        data.stored(REVIEWS)
+        .groupBy("order_id", "review_score")
+        .count()
+        .join(data.stored(ORDERS).select("order_id", band.alias("delay_band")), "order_id")
         .groupBy("delay_band")
         .agg(
             F.sum("count").alias("reviews"),
@@ -55,7 +57,7 @@ def rolling_review_score(spark: SparkSession, data_dir: str) -> DataFrame:
     to_date = Window.orderBy(F.unix_date("review_creation_date"))
     recent = to_date.rangeBetween(1 - ROLLING_DAYS, 0)
 
-    def mean_over(window: WindowSpec):
+    def mean_over(window: WindowSpec) -> Column:
         return mean_score(F.sum("points").over(window), F.sum("reviews").over(window))
 
     return days.select(
@@ -67,6 +69,24 @@ def rolling_review_score(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def review_answer_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give per score the exact median and 90th percentile of the seconds until a review's answer.
+
+    They count from the start of the creation date. If some scores come later than others, the mean
+    score of the last few days is biased.
+    """
+    waits = (
+        Dataset(spark, data_dir)
+        .stored(REVIEWS)
+        .withColumn("created", F.col("review_creation_date").cast("timestamp_ntz"))
+        .withColumn("seconds", seconds_between("created", "review_answer_timestamp"))
+        .where("seconds >= 0")
+    )
+    percents = {"median_seconds": 50, "p90_seconds": 90}
+    by_score = exact_percentiles(waits, ["review_score"], "seconds", percents)
+    return by_score.selectExpr("review_score", "count AS answered", *percents)
+
+
 def review_words_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the twenty words of four or more letters that most reviews of each score use."""
     distinct_words = F.array_distinct(words(review_text(), MIN_WORD_LENGTH))

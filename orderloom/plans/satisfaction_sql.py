@@ -21,11 +21,21 @@ SELECT review_creation_date, reviews, reviews_30d,
 FROM (SELECT DISTINCT review_creation_date,
              count(*) OVER (PARTITION BY review_creation_date) AS reviews,
              count(*) OVER recent AS reviews_30d, sum(review_score) OVER recent AS points_30d,
-             count(*) OVER so_far AS reviews_to_date, sum(review_score) OVER so_far AS points_to_date
+             count(*) OVER so_far AS reviews_to_date,
+             sum(review_score) OVER so_far AS points_to_date
       FROM stored_reviews
       WINDOW so_far AS (ORDER BY review_creation_date),
              recent AS (ORDER BY review_creation_date RANGE INTERVAL 29 DAY PRECEDING))"""
 
+REVIEW_ANSWER_TIMES = """
+SELECT review_score, n AS answered, sorted[(n + 1) // 2] AS median_seconds,
+       sorted[(9 * n + 9) // 10] AS p90_seconds
+FROM (SELECT review_score, count(*) AS n,
+             list_sort(list(date_sub('second', review_creation_date, review_answer_timestamp)))
+                 AS sorted
+      FROM stored_reviews WHERE review_answer_timestamp >= review_creation_date
+      GROUP BY review_score)"""
+
 REVIEW_WORDS_BY_SCORE = r"""
 WITH texts AS (
     SELECT review_id, review_score, unnest([review_comment_title, review_comment_message]) AS text

@@ -7,25 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.fields import is_missing
-from orderloom.operators.cleaning import (
-    BAD_NUMBER,
-    as_read,
-    blank_missing,
-    clean,
-    cleaned,
-    sound_rows,
-)
+from orderloom.operators.cleaning import BAD_NUMBER, as_read, blank_missing, clean, sound_rows
 from orderloom.operators.dedup import keep_first
 from orderloom.operators.integrity import HAS_ORDER, flag_orders, known_orders, violations
 from orderloom.operators.profile import per_entity
 from orderloom.operators.skew import find_hot_keys
 from orderloom.plans.load import append_checked, audit_frame, load_exports
-from orderloom.plans.rehearsals import export_files, new_database, new_sql_store
+from orderloom.plans.rehearsals import export_files, new_database, temporary_sql_store
 from orderloom.sources.csv_files import read_csv
 from orderloom.sources.dataset import Dataset
-from orderloom.sources.folders import scratch_folder
+from orderloom.sources.folders import materialize, scratch_folder
 from orderloom.sources.store import ParquetStore, Store
-from orderloom.tables import CHILDREN, ORDERS, PAYMENTS, REVIEWS, ROW_POS, TIME, Field, Table
+from orderloom.tables import CHILDREN, ORDERS, PAYMENTS, REVIEWS, ROW_POS, TIME, Table
 
 
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +30,9 @@ def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each spelling of "no value" occurs in each column of the export."""
     data = Dataset(spark, data_dir)
-    cells = per_entity(lambda table: data.export(table).unpivot([], table.columns, "column_name", "token"))
+    cells = per_entity(
+        lambda table: data.export(table).unpivot([], table.columns, "column_name", "token")
+    )
     tokens = cells.where(F.isnotnull("token") & is_missing("token"))
     return tokens.groupBy("entity", "column_name", "token").agg(F.count("*").alias("fields"))
 
@@ -49,19 +44,19 @@ def normalize_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the five times of each exported order, zone-less and in seconds; a bad time is null."""
-    times = [field for field in ORDERS.fields if field.data_type == TIME]
-    return _cleaned_fields(Dataset(spark, data_dir), ORDERS, times)
+    times = [field.name for field in ORDERS.fields if field.data_type == TIME]
+    return _cleaned_fields(Dataset(spark, data_dir), ORDERS, *times)
 
 
 def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the creation date of each exported review without its time of day; a bad one is null."""
-    return _cleaned_fields(Dataset(spark, data_dir), REVIEWS, [REVIEWS.field("review_creation_date")])
+    return _cleaned_fields(Dataset(spark, data_dir), REVIEWS, "review_creation_date")
 
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the three numbers of each exported payment, with 0 for a missing one."""
-    numbers = [field for field in PAYMENTS.fields if field.is_number]
-    return _cleaned_fields(Dataset(spark, data_dir), PAYMENTS, numbers)
+    numbers = [field.name for field in PAYMENTS.fields if field.is_number]
+    return _cleaned_fields(Dataset(spark, data_dir), PAYMENTS, *numbers)
 
 
 def cast_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +99,7 @@ def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def fk_semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the exported payments and reviews whose order is stored or exported."""
     data = Dataset(spark, data_dir)
-    children = per_entity(lambda table: _cleaned_fields(data, table, [table.field("order_id")]), CHILDREN)
+    children = per_entity(lambda table: _cleaned_fields(data, table, "order_id"), CHILDREN)
     return flag_orders(children, _known_orders(data)).where(HAS_ORDER).select(children.columns)
 
 
@@ -120,9 +115,10 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
 
     def counts(table: Table) -> DataFrame:
-        records = clean(data.export(table), table).select(ROW_POS, *dict.fromkeys([*table.key, "order_id"]))
+        records = clean(data.export(table), table).select(ROW_POS, *table.linking_columns)
         firsts = keep_first(records, table.key, F.count("*").alias("copies"))
-        return flag_orders(firsts, _known_orders(data), find_hot_keys(records, ["order_id"])).selectExpr(
+        hot = find_hot_keys(records, ORDERS.key)
+        return flag_orders(firsts, _known_orders(data), hot).selectExpr(
             "nvl(sum(copies), 0) AS rows_read",
             "count(*) AS rows_distinct",
             f"count_if({HAS_ORDER}) AS rows_with_order",
@@ -138,7 +134,9 @@ def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     store, _ = new_database(spark)
-    return per_entity(lambda table: violations(data.stored(table), table, store.read(table), data.stored(ORDERS)))
+    return per_entity(
+        lambda table: violations(data.stored(table), table, store.read(table), data.stored(ORDERS))
+    )
 
 
 def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +147,8 @@ def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_jdbc_batched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the exported orders to a new SQL table, 5,000 rows per batch, and read it back."""
-    return _appended_orders(Dataset(spark, data_dir), new_sql_store(spark))
+    with temporary_sql_store(spark) as store:
+        return materialize(_appended_orders(Dataset(spark, data_dir), store), "read-back")
 
 
 def sink_skip_empty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,8 +171,8 @@ def post_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_entity(lambda table: data.stored(table).agg(F.count("*").alias("rows_stored")))
 
 
-def _cleaned_fields(data: Dataset, table: Table, fields: list[Field]) -> DataFrame:
-    return data.export(table).select(ROW_POS, *(cleaned(field).alias(field.name) for field in fields))
+def _cleaned_fields(data: Dataset, table: Table, *names: str) -> DataFrame:
+    return clean(data.export(table), table).select(ROW_POS, *names)
 
 
 def _firsts(data: Dataset, table: Table) -> DataFrame:

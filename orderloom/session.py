@@ -1,6 +1,6 @@
 """Session settings and small helpers for composing Spark work."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
@@ -12,27 +12,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# No result depends on these settings. The first two let adaptive execution split every skewed join
+# and size cached batches, and so the files written from them. The others shorten planning.
+TUNING = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def build_session(name: str = "orderloom") -> SparkSession:
-    """The session for command-line runs. Master, sizes and folders come from `spark-submit`."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .getOrCreate()
-    )
+def session_builder() -> SparkSession.Builder:
+    """A builder with the library's tuning. Master, sizes and folders come from `spark-submit`."""
+    builder = SparkSession.builder.appName("orderloom").config("spark.ui.enabled", "false")
+    return builder.config(map=TUNING)
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
     """Run a few independent Spark actions at once, so the tail of one leaves no cores idle."""
+    in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
+        running = {item: pool.submit(in_callers_job_group(work), item) for item in items}
         return {item: future.result() for item, future in running.items()}
 
 
@@ -47,7 +69,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of DataFrames that have the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+    return reduce(lambda rows, more: rows.unionByName(more), frames)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

@@ -1,11 +1,10 @@
 """Read and write a table's export as headed CSV files.
 
-Spark's CSV source binds all files by one header, overlooks a file that is cut off inside a quote, and
-cannot split a file whose quoted text spans lines. So a pass over the raw lines first sorts the files
-into layouts and rejects the broken ones. Each layout is then read in the fastest way that suits it.
+Spark's CSV source binds all files by one header, overlooks a file that is cut off inside a quote,
+and cannot split a file whose quoted text spans lines. So a pass over the raw lines first sorts the
+files into layouts and rejects the broken ones. Each layout is then read in the way that suits it.
 """
 
-import re
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -16,7 +15,7 @@ from orderloom.functions import csv_text
 from orderloom.operators.cleaning import has_bad_number
 from orderloom.operators.running import BLOCK, total_before, with_running
 from orderloom.session import union_all
-from orderloom.sources.folders import materialize
+from orderloom.sources.folders import as_glob, materialize
 from orderloom.tables import ROW_POS, Table
 
 FAULT = "csv_fault"
@@ -32,8 +31,7 @@ _IS_BLANK = r"text IN ('', '\r')"
 
 
 class UnreadableExport(Exception):
-    """A file cannot be cut into records: it is `absent`, or has `bad_encoding`, `no_header`, an
-    `open_quote` or a `bad_header`."""
+    """A whole file's `fault`: absent, bad_encoding, no_header, open_quote or bad_header."""
 
     def __init__(self, fault: str, path: str):
         super().__init__(f"{fault}: {path}")
@@ -67,21 +65,19 @@ def read_csv(
     Raises `UnreadableExport` for a fault of a whole file.
     """
     position_column = [ROW_POS] if numbered else []
-    allowed = position_column + table.columns
-    parts = []
-    for layout in _layouts(spark, path, allowed, position_column + table.required_columns, one_task_bytes):
-        paths = [_as_glob(file) for file in layout.files]
-        if layout.reader == "joined_lines":
-            part = _read_joined_lines(spark, paths, layout.header)
-        else:
-            part = _read_with_spark(spark, paths, layout.header, layout.reader == "whole_files")
-        absent = {name: F.lit(None).cast("string") for name in allowed if name not in layout.header}
-        parts.append(part.withColumns(absent))
+    allowed, required = position_column + table.columns, position_column + table.required_columns
+    files = _file_facts(spark, path, required[-1])
+    layouts = _layouts(files, allowed, required, one_task_bytes)
+    if not layouts:
+        raise UnreadableExport("no_header", path)
+    if broken := next((layout for layout in layouts if layout.fault), None):
+        raise UnreadableExport(broken.fault, min(broken.files))
+    records = union_all(_read_layout(spark, layout, allowed) for layout in layouts)
 
     position = F.col(ROW_POS).try_cast("bigint") if numbered else F.struct("file", "split", "line")
     bad_number = has_bad_number(table.fields) | position.isNull()
     fault = F.when(F.col("is_long"), "long_record").when(bad_number, "bad_number")
-    return union_all(parts).select(position.alias(ROW_POS), *table.columns, fault.alias(FAULT))
+    return records.select(position.alias(ROW_POS), *table.columns, fault.alias(FAULT))
 
 
 def number_records(records: DataFrame) -> DataFrame:
@@ -93,60 +89,69 @@ def number_records(records: DataFrame) -> DataFrame:
     return counted.withColumn(ROW_POS, F.col("earlier") + 1).select(records.columns)
 
 
-def _layouts(
-    spark: SparkSession, path: str, allowed: list[str], required: list[str], one_task_bytes: int
-) -> list[Row]:
-    """The `files` of each `header` and `reader`. Only names are collected, as for any file scan."""
+def _file_facts(spark: SparkSession, path: str, header_word: str) -> DataFrame:
+    """One row per non-empty file: its `header`, null unless it has that word, and line counts."""
     try:
         lines = _lines(spark, [path])
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise UnreadableExport("absent", path) from error
         raise
-    # Grouping by the few lines that could be a header keeps all text out of the aggregation buffers.
-    possible_header = F.expr(f"IF(contains(text, '{required[-1]}'), text, NULL) AS text")
     is_opening = (F.col("odd_quotes") == 1) & csv_text.stops_in_quotes(F.col("text"))
-    measures = {
-        "is_large": (F.max, F.col("size") > one_task_bytes),
-        "is_utf8": (F.min, F.is_valid_utf8("text")),
-        "first_line": (F.min, F.expr("IF(split = 0, line, NULL)")),
-        "first_record": (F.min, F.expr(f"IF(split = 0 AND NOT {_IS_BLANK}, line, NULL)")),
-        "odd_lines": (F.sum, F.col("odd_quotes")),
-        "opening_lines": (F.sum, is_opening.cast("int")),
+    facts = {
+        "size": ("max", "size"),
+        "is_utf8": ("min", "is_valid_utf8(text)"),
+        "first_line": ("min", "IF(split = 0, line, NULL)"),
+        "first_record": ("min", f"IF(split = 0 AND NOT {_IS_BLANK}, line, NULL)"),
+        "odd_lines": ("sum", "odd_quotes"),
+        "opening_lines": ("sum", "int(is_opening)"),
     }
-    files = (
-        lines.groupBy("file", possible_header)
-        .agg(*(combine(value).alias(name) for name, (combine, value) in measures.items()))
+    # Grouping by the few lines that could be a header keeps text out of the aggregation buffers.
+    return (
+        lines.withColumn("is_opening", is_opening)
+        .groupBy("file", F.expr(f"IF(contains(text, '{header_word}'), text, NULL) AS candidate"))
+        .agg(*(F.expr(f"{how}({value}) AS {name}") for name, (how, value) in facts.items()))
         .groupBy("file")
         .agg(
-            F.min_by("text", "first_record").alias("text"),
-            *(combine(name).alias(name) for name, (combine, _) in measures.items()),
+            F.expr("min_by(candidate, first_record) AS first_text"),
+            *(F.expr(f"{how}({name}) AS {name}") for name, (how, _) in facts.items()),
         )
-        .withColumn("records", csv_text.split_records("text"))
+        .withColumn("records", csv_text.split_records("first_text"))
         .withColumn("header", csv_text.header_names("records"))
     )
-    fault = (
-        F.when(~F.col("is_utf8"), "bad_encoding")
-        .when(F.isnull("first_record"), "no_header")
-        .when(F.expr("odd_lines % 2 = 1 AND 2 * opening_lines > odd_lines"), "open_quote")
-        .when(F.isnull("header") | csv_text.header_is_bad("header", allowed, required), "bad_header")
-    )
-    reader = """CASE WHEN first_line < first_record OR (is_large AND opening_lines > 0)
-                THEN 'joined_lines' WHEN is_large THEN 'splits' ELSE 'whole_files' END"""
-    layouts = files.groupBy(fault.alias("fault"), "header", F.expr(reader).alias("reader"))
-    layouts = layouts.agg(F.collect_list("file").alias("files")).collect()
-    if not layouts:
-        raise UnreadableExport("no_header", path)
-    for layout in layouts:
-        if layout.fault:
-            raise UnreadableExport(layout.fault, min(layout.files))
-    return layouts
+
+
+def _layouts(
+    files: DataFrame, allowed: list[str], required: list[str], one_task_bytes: int
+) -> list[Row]:
+    """The `files` of each `header`, `reader` and `fault`: just names, as in any file listing."""
+    bad_header = F.isnull("header") | csv_text.header_is_bad("header", allowed, required)
+    fault = """CASE WHEN NOT is_utf8 THEN 'bad_encoding'
+                    WHEN first_record IS NULL THEN 'no_header'
+                    WHEN odd_lines % 2 = 1 AND 2 * opening_lines > odd_lines THEN 'open_quote'
+                    WHEN bad_header THEN 'bad_header' END AS fault"""
+    reader = f"""CASE WHEN first_line < first_record THEN 'joined_lines'
+                      WHEN size <= {one_task_bytes} THEN 'whole_files'
+                      WHEN opening_lines = 0 THEN 'splits' ELSE 'joined_lines' END AS reader"""
+    judged = files.withColumn("bad_header", bad_header).selectExpr("file", "header", reader, fault)
+    layouts = judged.groupBy("header", "reader", "fault")
+    return layouts.agg(F.collect_list("file").alias("files")).collect()
+
+
+def _read_layout(spark: SparkSession, layout: Row, allowed: list[str]) -> DataFrame:
+    paths = [as_glob(unquote(file)) for file in layout.files]
+    if layout.reader == "joined_lines":
+        records = _read_joined_lines(spark, paths, layout.header)
+    else:
+        records = _read_with_spark(spark, paths, layout.header, layout.reader == "whole_files")
+    absent = (f"string(NULL) AS {name}" for name in allowed if name not in layout.header)
+    return records.selectExpr("*", *absent)
 
 
 def _read_with_spark(
     spark: SparkSession, paths: list[str], header: list[str], whole_files: bool
 ) -> DataFrame:
-    """Spark gives a record of the wrong width as `ragged` too, and leaves a CR on the last field."""
+    """Spark gives a record of the wrong width as `ragged` too, and leaves CR on a last field."""
     schema = ", ".join(f"{name} string" for name in [*header, "ragged"])
     options = {**_DIALECT, "multiLine": whole_files, "columnNameOfCorruptRecord": "ragged"}
     records = spark.read.schema(schema).options(**options).csv(paths).select("*", *_place())
@@ -182,13 +187,17 @@ def _read_joined_lines(spark: SparkSession, paths: list[str], header: list[str])
     )
     is_continued = F.expr("odd_quotes = 1 OR odd_before % 2 = 1")
     continued = counted.where(is_continued).groupBy("file", F.expr("odd_before div 2"))
-    runaway = continued.agg(F.sum("bytes").alias("bytes")).where(F.col("bytes") > MAX_RECORD_BYTES).first()
+    sizes = continued.agg(F.sum("bytes").alias("bytes"))
+    runaway = sizes.where(F.col("bytes") > MAX_RECORD_BYTES).first()
     if runaway:
         raise UnreadableExport("open_quote", runaway.file)
 
     in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
     joined = continued.agg(in_order.alias("parts")).selectExpr(
-        "file", "parts[0].split AS split", "parts[0].line AS line", r"array_join(parts.text, '\n') AS text"
+        "file",
+        "parts[0].split AS split",
+        "parts[0].line AS line",
+        r"array_join(parts.text, '\n') AS text",
     )
     single = counted.where(~is_continued).where(f"filled_before > 0 AND NOT {_IS_BLANK}")
     return (
@@ -212,13 +221,9 @@ def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def _place() -> list[Column]:
-    """A row's `file`, its `split` of that file, and a `line` number that ascends within the split."""
+    """A row's `file`, its `split` of that file, and a `line` that ascends within the split."""
     return [
         F.expr("_metadata.file_path AS file"),
         F.expr("_metadata.file_block_start AS split"),
         F.expr("monotonically_increasing_id() AS line"),
     ]
-
-
-def _as_glob(file_uri: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file_uri))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from orderloom.sources.csv_files import FAULT, UnreadableExport, number_records, read_csv
 from orderloom.sources.folders import Location, scratch_folder
-from orderloom.sources.parquet_table import ParquetTable
 from orderloom.sources.store import ParquetStore
 from orderloom.tables import ORDERS, TABLES, Table
 
@@ -26,9 +25,12 @@ class Dataset:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Location(spark, folder)
+        self._store = ParquetStore(spark, folder)
 
     def stored(self, table: Table) -> DataFrame:
-        return self._stored_table(table).read()
+        if self._is_store(table):
+            return self._store.read(table)
+        return self._read(f"stored_{table.name}", table.schema)
 
     def export(self, table: Table) -> DataFrame:
         return self._read(f"export_{table.name}", table.raw_schema)
@@ -41,7 +43,7 @@ class Dataset:
 
     def clone_store(self) -> ParquetStore:
         """A fresh, writable copy of the stored tables, made by sharing their files."""
-        base = {table: self._stored_table(table).paths() for table in TABLES}
+        base = {table: self._stored_paths(table) for table in TABLES}
         return ParquetStore(self.spark, scratch_folder(self.spark, "store").path, base)
 
     def import_csv(self, path: str, table: Table, role: str) -> None:
@@ -54,10 +56,14 @@ class Dataset:
             raise UnreadableExport("long_record", path)
         records.drop(FAULT).write.parquet(self._path(f"{role}_{table.name}"))
 
-    def _stored_table(self, table: Table) -> ParquetTable:
-        is_store = (self.folder / ORDERS.name).exists()
-        base = [] if is_store else [self._path(f"stored_{table.name}")]
-        return ParquetTable(self.folder / table.name, table.schema, base)
+    def _stored_paths(self, table: Table) -> list[str]:
+        if self._is_store(table):
+            return self._store.table(table).paths()
+        return [self._path(f"stored_{table.name}")]
+
+    def _is_store(self, table: Table) -> bool:
+        has_snapshot = Location(self.spark, self._path(f"stored_{table.name}")).exists()
+        return not has_snapshot and self._store.table(ORDERS).root.exists()
 
     def _path(self, name: str) -> str:
         return (self.folder / f"{name}.parquet").path

@@ -1,7 +1,8 @@
-"""Folders on any Hadoop file system, and scratch space in the cluster's shared checkpoint folder."""
+"""Folders on any Hadoop file system, and scratch space in the shared checkpoint folder."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 from functools import cached_property
 from uuid import uuid4
@@ -22,6 +23,10 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -36,6 +41,16 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_match(self, pattern: str) -> Location | None:
+        """The last path, in name order, that matches a glob below the folder."""
+        escaped = Location(self.spark, as_glob(self.path)) / pattern
+        matches = self._file_system.globStatus(escaped._hadoop_path)
+        return Location(self.spark, matches[-1].getPath().toString()) if matches else None
+
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def move_to(self, target: Location) -> None:
         """Rename to a path that must not exist yet. Readers see everything there or nothing."""
         if target.exists():
@@ -69,6 +84,11 @@ class Location:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+def as_glob(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """Make a new folder under `spark.checkpoint.dir` that lasts until the application ends."""
     folder = (Location(spark, _shared_root(spark)) / f"{purpose}-{uuid4().hex}").make()

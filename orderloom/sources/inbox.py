@@ -12,7 +12,7 @@ from orderloom.operators.cleaning import any_of, has_bad_number
 from orderloom.tables import TABLES, Table
 
 CHUNK_RECORDS = 2_000
-READABLE = ("ok", "header_only")
+IS_READABLE = "verdict IN ('ok', 'header_only')"
 
 _NUMBER_FIELDS = [field for table in TABLES for field in table.fields if field.is_number]
 
@@ -75,7 +75,7 @@ def file_verdicts(chunks: DataFrame) -> DataFrame:
 def readable_records(chunks: DataFrame, verdicts: DataFrame, table: Table) -> DataFrame:
     """The raw records in a table's readable files, with `record_number` from 1 in each file."""
     is_of_table = F.col("entity") == table.name
-    unreadable = verdicts.where(is_of_table & ~F.col("verdict").isin(*READABLE)).select(
+    unreadable = verdicts.where(is_of_table & ~F.expr(IS_READABLE)).select(
         "file_id", F.explode(F.sequence(F.lit(0), "last_chunk")).alias("chunk")
     )
     readable = chunks.where(is_of_table).join(unreadable, ["file_id", "chunk"], "left_anti")

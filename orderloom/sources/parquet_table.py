@@ -1,12 +1,12 @@
 """A Parquet table that changes by whole, named batches: write aside, then publish by one rename.
 
-    root/_staging/<id>/      being written, or left by a stopped job; no reader looks here
-    root/v000000/<batch>/    published batches
-    root/v000001/<batch>/    a replacement of everything before it, and the batches appended since
+    root/_staging/<id>/        being written, or left by a stopped job; no reader looks here
+    root/v00000000/<batch>/    published batches
+    root/v00000001/<batch>/    a replacement of everything before it, and the batches added since
 
-The batch's name is the durable record that it was committed, which makes reruns and replayed stream
-batches harmless. Nothing is ever deleted. A table needs a single writer, and a file system that
-renames folders atomically, as HDFS and object stores with a hierarchical namespace do.
+The batch's name is the durable record that it was committed, which makes reruns and replayed
+stream batches harmless. Nothing is ever deleted. A table needs a single writer, and a file system
+that renames folders atomically, as HDFS and object stores with a hierarchical namespace do.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from orderloom.session import small_frame
 from orderloom.sources.folders import Location
 
-FIRST_VERSION = "v000000"
+FIRST_VERSION = "v00000000"
 
 
 class ParquetTable:
@@ -60,8 +60,7 @@ class ParquetTable:
 
     def find(self, batch: str) -> Location | None:
         """The folder of a batch that was ever published."""
-        folders = (self.root / version / _checked(batch) for version in self.root.names())
-        return next((folder for folder in folders if folder.exists()), None)
+        return self.root.last_match(f"v*/{_checked(batch)}")
 
     def stage(self, rows: DataFrame) -> Location:
         """Write rows where readers do not see them."""
@@ -83,17 +82,20 @@ class ParquetTable:
         if not self.find(batch):
             staged = self._new_staging_folder()
             rows.write.parquet((staged / _checked(batch)).path)
-            staged.move_to(self.root / f"v{int(self._current_version()[1:]) + 1:06d}")
+            staged.move_to(self.root / f"v{int(self._current_version()[1:]) + 1:08d}")
 
     def _current_version(self) -> str:
-        return max(self.root.names(), key=lambda name: int(name[1:]), default=FIRST_VERSION)
+        newest = self.root.last_match("v*")
+        return newest.name if newest else FIRST_VERSION
 
     def _new_staging_folder(self) -> Location:
         return self.root / "_staging" / uuid4().hex
 
     def _read(self, paths: list[str], schema: str) -> DataFrame:
         spark = self.root.spark
-        return spark.read.schema(schema).parquet(*paths) if paths else small_frame(spark, [], schema)
+        if not paths:
+            return small_frame(spark, [], schema)
+        return spark.read.schema(schema).parquet(*paths)
 
 
 def _checked(batch: str) -> str:

@@ -46,9 +46,11 @@ class JdbcSettings:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> JdbcSettings:
-        """Spark's bundled Derby, in memory. Only local mode can use it: no other process sees it."""
+        """Spark's bundled Derby, in memory. It needs local mode: no other process sees it."""
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"set {SETTINGS_PREFIX}.url to a database that all executors reach")
+        # Derby would otherwise write its log into the working directory.
+        spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
         return cls("jdbc:derby:memory:orderloom;create=true", connections=4)
 
     @property
@@ -68,6 +70,7 @@ class SqlStore:
         self.spark = spark
         self.settings = settings
         self.prefix = prefix
+        self._created: list[str] = []
         runs = "run_id VARCHAR(200) NOT NULL, entity VARCHAR(20) NOT NULL, audit VARCHAR(4000)"
         self._create_if_absent(prefix + RUNS_TABLE, f"{runs}, PRIMARY KEY (run_id, entity)")
         for table in TABLES:
@@ -114,6 +117,11 @@ class SqlStore:
         audit = self._value(query, run_id, table.name)
         return json.loads(audit) if audit else None
 
+    def drop_created_tables(self) -> None:
+        """Drop the tables that this very object created, children first."""
+        while self._created:
+            self._execute(f"DROP TABLE {self._created.pop()}")
+
     def _create_if_absent(self, name: str, definition: str) -> None:
         with self._transaction() as connection:
             catalog = connection.getMetaData()
@@ -121,6 +129,7 @@ class SqlStore:
             place = connection.getCatalog(), connection.getSchema()
             if not catalog.getTables(*place, stored_name, None).next():
                 _prepared(connection, f"CREATE TABLE {name} ({definition})").execute()
+                self._created.append(name)
 
     def _execute(self, statement: str) -> None:
         with self._transaction() as connection:

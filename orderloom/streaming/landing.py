@@ -9,10 +9,10 @@ from orderloom.operators.profile import per_entity
 from orderloom.session import cached, side_by_side
 from orderloom.sources.dataset import INBOX_SCHEMA, Dataset
 from orderloom.sources.folders import Location, scratch_folder
-from orderloom.sources.inbox import READABLE, file_verdicts, readable_records, split_files
+from orderloom.sources.inbox import IS_READABLE, file_verdicts, readable_records, split_files
 from orderloom.sources.parquet_table import ParquetTable
 from orderloom.streaming.replay import replay
-from orderloom.streaming.runner import Schedule, start
+from orderloom.streaming.runner import Batch, StreamOptions, start
 from orderloom.tables import TABLES, Table
 
 
@@ -21,36 +21,46 @@ class LandingZone:
 
     def __init__(self, root: Location):
         self.root = root
-        self.verdicts = ParquetTable(root / "verdicts", "file_id bigint, entity string, verdict string")
         self.set_aside = ParquetTable(root / "set_aside", f"{INBOX_SCHEMA}, reason string")
+        self.verdicts = ParquetTable(
+            root / "verdicts", "file_id bigint, entity string, verdict string, last_chunk int"
+        )
 
     def landed(self, table: Table) -> ParquetTable:
         """A table's records as text, with missing fields null, and the file they came from."""
         fields = ", ".join(f"{name} string" for name in table.columns)
-        return ParquetTable(self.root / table.name, f"file_id bigint, record_number bigint, {fields}")
+        schema = f"file_id bigint, delivery_id bigint, record_number bigint, {fields}"
+        return ParquetTable(self.root / table.name, schema)
 
-    def start(self, files: DataFrame, schedule: Schedule) -> StreamingQuery:
+    def start(self, files: DataFrame, options: StreamOptions) -> StreamingQuery:
         """Land every readable file of a stream of whole files exactly once."""
-        return start(files, self._write_batch, schedule)
+        return start(files, self._write, options)
 
     def summary(self) -> DataFrame:
         """Per entity with a file: its files by verdict, and the records and orders landed."""
-        files = self.verdicts.read().groupBy("entity").agg(
-            F.count("*").alias("files"),
-            F.count_if(~F.col("verdict").isin(*READABLE)).alias("unreadable_files"),
-            F.count_if(F.col("verdict") == "header_only").alias("empty_files"),
+        files = (
+            self.verdicts.read()
+            .groupBy("entity")
+            .agg(
+                F.count("*").alias("files"),
+                F.expr(f"count_if(NOT {IS_READABLE}) AS unreadable_files"),
+                F.expr("count_if(verdict = 'header_only') AS empty_files"),
+            )
         )
         totals = "count(*) AS records_landed", "count(DISTINCT order_id) AS distinct_orders"
-        return files.join(per_entity(lambda table: self.landed(table).read().selectExpr(*totals)), "entity")
+        records = per_entity(lambda table: self.landed(table).read().selectExpr(*totals))
+        return files.join(records, "entity")
 
-    def _write_batch(self, files: DataFrame, name: str) -> None:
-        with cached(split_files(files)) as chunks, cached(file_verdicts(chunks)) as verdicts:
-            self.verdicts.append(verdicts.select(self.verdicts.columns), name)
-            reasons = verdicts.where(~F.col("verdict").isin(*READABLE)).selectExpr("file_id", "verdict AS reason")
-            outputs = {self.set_aside: files.join(reasons, "file_id")}
+    def _write(self, batch: Batch) -> None:
+        with cached(split_files(batch.rows)) as chunks:
+            self.verdicts.append(file_verdicts(chunks), batch.name)
+            verdicts = self.verdicts.read_batches([batch.name])
+            reasons = verdicts.where(f"NOT {IS_READABLE}").selectExpr("file_id", "verdict reason")
+            rows = {self.set_aside: batch.rows.join(reasons, "file_id")}
             for table in TABLES:
-                outputs[self.landed(table)] = blank_missing(readable_records(chunks, verdicts, table), table)
-            side_by_side(files.sparkSession, lambda to: to.append(outputs[to].select(to.columns), name), outputs)
+                records = readable_records(chunks, verdicts, table)
+                rows[self.landed(table)] = blank_missing(records, table)
+            side_by_side(self.root.spark, lambda to: to.append(rows[to], batch.name), rows)
 
 
 def stream_inbox_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reports that are rewritten after every batch from that batch's changes, never by a recount."""
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,43 +9,72 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.measures import mean_score
 from orderloom.operators.cleaning import clean, sound_rows
 from orderloom.operators.dedup import keep_latest
+from orderloom.operators.integrity import narrow_to
 from orderloom.operators.ranking import top_per_group
 from orderloom.plans.reports import PLACES, status_counts
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.folders import Location, scratch_folder
 from orderloom.sources.parquet_table import ParquetTable
 from orderloom.streaming.replay import replay
-from orderloom.streaming.runner import BatchWriter, Schedule, first_arrivals, matching, start
+from orderloom.streaming.runner import Batch, StreamOptions, first_arrivals, start
 from orderloom.tables import ORDERS, PAYMENTS, REVIEWS, ROW_POS
 
 
-class DailyOrders:
-    """Orders per purchase day and status, each counted once, however late or often it comes."""
+class LiveReport(ABC):
+    """A small `report` table that each batch replaces by its old rows combined with new entries."""
+
+    schema: str
 
     def __init__(self, root: Location):
-        self.report = ParquetTable(
-            root,
-            "purchase_day date, order_status string, orders bigint, "
-            "first_purchase timestamp_ntz, last_purchase timestamp_ntz",
-        )
+        self.report = ParquetTable(root / "report", self.schema)
+
+    def start(self, records: DataFrame, options: StreamOptions) -> StreamingQuery:
+        """Keep the report current from a stream."""
+        return start(self._entries(records), self._write, options)
+
+    def replayed(self, records: DataFrame) -> DataFrame:
+        """The report after a whole table has gone through the stream."""
+        replay(self.start, records)
+        return self.report.read()
+
+    @abstractmethod
+    def _entries(self, records: DataFrame) -> DataFrame:
+        """The stream of what each batch contributes."""
+
+    @abstractmethod
+    def _combine(self, entries: DataFrame) -> DataFrame:
+        """The report, from its previous rows and a batch's entries."""
+
+    def _write(self, batch: Batch) -> None:
+        self._add(batch.rows, batch.name)
 
-    def start(self, records: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Count a stream of raw order records."""
+    def _add(self, entries: DataFrame, name: str) -> None:
+        previous = self.report.read().select(entries.columns)
+        self.report.replace(self._combine(previous.union(entries)), name)
+
+
+class DailyOrders(LiveReport):
+    """Raw order records per purchase day and status, each order once, however late it comes."""
+
+    schema = (
+        "purchase_day date, order_status string, orders bigint, "
+        "first_purchase timestamp_ntz, last_purchase timestamp_ntz"
+    )
+
+    def _entries(self, records: DataFrame) -> DataFrame:
         orders = clean(records, ORDERS).selectExpr(
             ROW_POS, "order_id", "order_status", "order_purchase_timestamp AS purchased"
         )
-        firsts = first_arrivals(orders.where(F.isnotnull("order_id")), ORDERS.key).dropna()
-        entries = firsts.selectExpr(
+        complete_firsts = first_arrivals(orders, ORDERS.key).dropna()
+        return complete_firsts.selectExpr(
             "date(purchased) AS purchase_day",
             "order_status",
             "1L AS orders",
             "purchased AS first_purchase",
             "purchased AS last_purchase",
         )
-        return start(entries, _folding_into(self.report, self._combine), schedule)
 
-    @staticmethod
-    def _combine(entries: DataFrame) -> DataFrame:
+    def _combine(self, entries: DataFrame) -> DataFrame:
         return entries.groupBy("purchase_day", "order_status").agg(
             F.sum("orders").alias("orders"),
             F.min("first_purchase").alias("first_purchase"),
@@ -53,46 +82,36 @@ class DailyOrders:
         )
 
 
-class PaymentReports:
-    """The three most used methods and the three orders with the most payments.
+class PaymentReports(LiveReport):
+    """The three most used methods and the three orders with the most of a stream's payments.
 
     The stream's state holds every label's count. Counts only grow, so the new top three are among
     the old top three and the labels that the batch touched.
     """
 
-    def __init__(self, root: Location):
-        self.report = ParquetTable(root, "report string, place int, label string, payment_count bigint")
+    schema = "report string, place int, label string, payment_count bigint"
 
-    def start(self, payments: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Count a stream of stored payments."""
-        labels = payments.selectExpr(
-            "stack(2, 'top_payment_types', payment_type, 'top_orders_by_payments', order_id)"
-        ).toDF("report", "label")
-        counts = labels.groupBy("report", "label").agg(F.count("*").alias("payment_count"))
-        return start(counts, _folding_into(self.report, self._combine), schedule)
+    def _entries(self, records: DataFrame) -> DataFrame:
+        both = "stack(2, 'top_payment_types', payment_type, 'top_orders_by_payments', order_id)"
+        labels = records.selectExpr(f"{both} AS (report, label)")
+        return labels.groupBy("report", "label").agg(F.count("*").alias("payment_count"))
 
-    @staticmethod
-    def _combine(counts: DataFrame) -> DataFrame:
-        latest = counts.groupBy("report", "label").agg(F.max("payment_count").alias("payment_count"))
-        return top_per_group(latest, ["report"], "label", "payment_count", PLACES)
+    def _combine(self, entries: DataFrame) -> DataFrame:
+        latest = F.max("payment_count").alias("payment_count")
+        counts = entries.groupBy("report", "label").agg(latest)
+        return top_per_group(counts, ["report"], "label", "payment_count", PLACES)
 
 
-class ReviewReports:
-    """All scores by frequency, with the overall mean, counting each sound review once."""
+class ReviewReports(LiveReport):
+    """The scores of raw review records by frequency, with their mean, each sound review once."""
 
-    def __init__(self, root: Location):
-        self.report = ParquetTable(
-            root, "review_score tinyint, reviews bigint, place int, overall_average decimal(7,4)"
-        )
+    schema = "review_score tinyint, reviews bigint, place int, overall_average decimal(7,4)"
 
-    def start(self, records: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Count a stream of raw review records."""
+    def _entries(self, records: DataFrame) -> DataFrame:
         scores = sound_rows(records, REVIEWS, ROW_POS).select(ROW_POS, "review_id", "review_score")
-        entries = first_arrivals(scores, REVIEWS.key).selectExpr("review_score", "1L AS reviews")
-        return start(entries, _folding_into(self.report, self._combine), schedule)
+        return first_arrivals(scores, REVIEWS.key).selectExpr("review_score", "1L AS reviews")
 
-    @staticmethod
-    def _combine(entries: DataFrame) -> DataFrame:
+    def _combine(self, entries: DataFrame) -> DataFrame:
         """The windows see one row per score, which is 256 at most."""
         ranking = Window.orderBy(F.desc("reviews"), "review_score")
         everything = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -105,78 +124,66 @@ class ReviewReports:
         )
 
 
-class StatusReport:
-    """Orders per status under corrections that arrive in any order.
+class StatusReport(LiveReport):
+    """Stored orders per status, under raw corrections that arrive in any order.
 
-    The stream's state knows each order's newest version. `moves` logs every change of status, and the
-    report follows the log: one order less for the status left, one more for the status entered.
+    The stream's state knows each order's newest version. `moves` logs every change of status, and
+    the report follows the log: one order less for the status left, one more for the one entered.
     """
 
+    schema = "order_status string, status_count bigint"
+
     def __init__(self, root: Location, stored_orders: DataFrame):
-        self.stored_orders = stored_orders
-        self.report = ParquetTable(root / "report", "order_status string, status_count bigint")
-        self.moves = ParquetTable(
-            root / "moves", f"order_id string, {ROW_POS} bigint, order_status string, old_status string"
-        )
+        super().__init__(root)
+        self.stored = stored_orders.select("order_id", "order_status")
+        move = f"order_id string, {ROW_POS} bigint, order_status string, old_status string"
+        self.moves = ParquetTable(root / "moves", move)
 
-    def start(self, records: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Apply a stream of raw order records to the counts of the stored orders."""
-        self.report.replace(status_counts(self.stored_orders), "stored")
+    def start(self, records: DataFrame, options: StreamOptions) -> StreamingQuery:
+        self.report.replace(status_counts(self.stored), "stored")
+        return super().start(records, options)
+
+    def _entries(self, records: DataFrame) -> DataFrame:
         versions = sound_rows(records, ORDERS, ROW_POS).select("order_id", ROW_POS, "order_status")
-        return start(keep_latest(versions, ORDERS.key), self._write_batch, schedule)
+        return keep_latest(versions, ORDERS.key)
 
-    def _write_batch(self, newest: DataFrame, name: str) -> None:
-        stored = self.stored_orders.select("order_id", "order_status")
-        history = self.moves.read().unionByName(stored, allowMissingColumns=True)
+    def _combine(self, entries: DataFrame) -> DataFrame:
+        counts = entries.groupBy("order_status").agg(F.sum("status_count").alias("status_count"))
+        return counts.where("status_count > 0")
+
+    def _write(self, batch: Batch) -> None:
+        history = self.moves.read().unionByName(self.stored, allowMissingColumns=True)
+        history = narrow_to(history, batch.rows, "order_id", batch.count)
         # In a struct, the stored row's null position sorts first instead of being skipped.
         old_status = F.max_by("order_status", F.struct(ROW_POS)).alias("old_status")
-        before = matching(history, newest, ORDERS.key).groupBy("order_id").agg(old_status)
-        moved = before.join(newest, "order_id", "right").where("old_status IS DISTINCT FROM order_status")
-        self.moves.append(moved, name)
-        entries = self.moves.read_batches([name]).selectExpr(
+        both = history.groupBy("order_id").agg(old_status).join(batch.rows, "order_id", "right")
+        self.moves.append(both.where("old_status IS DISTINCT FROM order_status"), batch.name)
+        entries = self.moves.read_batches([batch.name]).selectExpr(
             "stack(2, order_status, 1L, old_status, -1L) AS (order_status, status_count)"
         )
-        _folding_into(self.report, self._combine)(entries.dropna(), name)
-
-    @staticmethod
-    def _combine(entries: DataFrame) -> DataFrame:
-        counts = entries.groupBy("order_status").agg(F.sum("status_count").alias("status_count"))
-        return counts.where("status_count > 0")
-
-
-def _folding_into(report: ParquetTable, combine: Callable[[DataFrame], DataFrame]) -> BatchWriter:
-    """A writer that replaces a report by `combine` of its rows and a batch's entries."""
-
-    def write_batch(entries: DataFrame, name: str) -> None:
-        report.replace(combine(report.read().select(entries.columns).union(entries)), name)
-
-    return write_batch
+        self._add(entries.dropna(), batch.name)
 
 
 def stream_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the orders export into live counts per purchase day and status."""
-    job = DailyOrders(scratch_folder(spark, "daily-orders"))
-    replay(job.start, Dataset(spark, data_dir).export(ORDERS))
-    return job.report.read()
+    report = DailyOrders(scratch_folder(spark, "daily-orders"))
+    return report.replayed(Dataset(spark, data_dir).export(ORDERS))
 
 
 def stream_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the resent orders into a live report of orders by status."""
     data = Dataset(spark, data_dir)
-    job = StatusReport(scratch_folder(spark, "status-report"), data.stored(ORDERS))
-    replay(job.start, data.resent(ORDERS))
-    return job.report.read()
+    report = StatusReport(scratch_folder(spark, "status-report"), data.stored(ORDERS))
+    return report.replayed(data.resent(ORDERS))
 
 
 def stream_payment_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored payments into live top lists of methods and of orders."""
-    job = PaymentReports(scratch_folder(spark, "payment-reports"))
-    replay(job.start, Dataset(spark, data_dir).stored(PAYMENTS))
-    return job.report.read()
+    report = PaymentReports(scratch_folder(spark, "payment-reports"))
+    return report.replayed(Dataset(spark, data_dir).stored(PAYMENTS))
 
 
 def stream_review_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the reviews export into a live ranking of scores with their mean."""
-    job = ReviewReports(scratch_folder(spark, "review-reports"))
-    replay(job.start, Dataset(spark, data_dir).export(REVIEWS))
-    return job.report.read()
+    report = ReviewReports(scratch_folder(spark, "review-reports"))
+    return report.replayed(Dataset(spark, data_dir).export(REVIEWS))

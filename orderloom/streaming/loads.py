@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.cleaning import clean, cleaned, has_bad_number, to_stored_types, with_raw
-from orderloom.operators.integrity import known_orders, with_fate
+from orderloom.operators.integrity import known_orders, narrow_to, with_fate
 from orderloom.operators.skew import find_hot_keys
 from orderloom.session import cached
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.store import ParquetStore
 from orderloom.streaming.replay import replay
-from orderloom.streaming.runner import Schedule, first_arrivals, matching, start
+from orderloom.streaming.runner import Batch, StreamOptions, first_arrivals, start
 from orderloom.tables import ORDERS, PAYMENTS, ROW_POS, Table
 
 
@@ -21,7 +21,7 @@ def start_load(
     store: ParquetStore,
     table: Table,
     records: DataFrame,
-    schedule: Schedule,
+    options: StreamOptions,
     orders: DataFrame | None = None,
 ) -> StreamingQuery:
     """Append a stream of raw records to a table, and quarantine those that break a rule.
@@ -29,22 +29,24 @@ def start_load(
     The first record of a key decides, even if it is rejected; one with a bad number claims no key.
     A child's order must be among the distinct `orders`, by default those stored when it arrives.
     """
-    key = [cleaned(table.field(name)).alias(name) for name in table.key]
-    own_key = F.when(has_bad_number(table.fields), F.col(ROW_POS)).alias("own_key")
-    firsts = first_arrivals(records.withColumn("key", F.struct(*key, own_key)), ["key"]).drop("key")
     target, quarantine = store.table(table), store.quarantine(table)
 
-    def write_batch(batch: DataFrame, name: str) -> None:
-        stored = matching(target.read(without=name), batch, table.key)
+    def write(batch: Batch) -> None:
+        stored = narrow_to(target.read(without=batch.name), batch.rows, table.key[0], batch.count)
         parents = hot = None
         if table.parent:
-            parents = matching(orders or store.read(table.parent), batch, table.parent.key)
-            hot = find_hot_keys(batch, table.parent.key)
-        with cached(with_fate(batch, table, stored, parents, hot)) as judged:
-            target.append(to_stored_types(judged.where("fate = 'loaded'"), table, ROW_POS), name)
-            quarantine.append(judged.where("fate != 'loaded'").selectExpr("raw.*", "fate AS reason"), name)
+            parents = store.read(table.parent) if orders is None else orders
+            parents = narrow_to(parents, batch.rows, "order_id", batch.count)
+            hot = find_hot_keys(batch.rows, ["order_id"])
+        with cached(with_fate(batch.rows, table, stored, parents, hot)) as judged:
+            loaded, rejected = judged.where("fate = 'loaded'"), judged.where("fate != 'loaded'")
+            target.append(to_stored_types(loaded, table, ROW_POS), batch.name)
+            quarantine.append(rejected.selectExpr("raw.*", "fate AS reason"), batch.name)
 
-    return start(clean(with_raw(firsts, table), table), write_batch, schedule)
+    key = [cleaned(table.field(name)).alias(name) for name in table.key]
+    own_key = F.when(has_bad_number(table.fields), F.col(ROW_POS)).alias("own_key")
+    firsts = first_arrivals(records.withColumn("key", F.struct(*key, own_key)), ["key"])
+    return start(clean(with_raw(firsts.drop("key"), table), table), write, options)
 
 
 def stream_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +57,8 @@ def stream_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_payments_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the payments export as a stream, checked against the stored and exported orders."""
     data = Dataset(spark, data_dir)
-    return _replayed_load(data, PAYMENTS, known_orders(data.stored(ORDERS), data.export(ORDERS)))
+    with cached(known_orders(data.stored(ORDERS), data.export(ORDERS))) as orders:
+        return _replayed_load(data, PAYMENTS, orders)
 
 
 def _replayed_load(data: Dataset, table: Table, orders: DataFrame | None = None) -> DataFrame:

@@ -1,23 +1,26 @@
 """Match a stream of reviews with a stream of orders, whichever of the two arrives first.
 
 A stream-to-stream join would keep all reviews of one order in one state partition, for good. Here
-the state only deduplicates, by unique ids, and each batch is matched against the saved arrivals by a
-join that spreads hot orders.
+the state only deduplicates, by unique ids, and each batch is matched against the saved arrivals by
+a join that spreads hot orders.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.operators.cleaning import clean
-from orderloom.operators.skew import lookup
+from orderloom.functions.fields import is_missing
+from orderloom.functions.measures import days_between
+from orderloom.operators.cleaning import cleaned
+from orderloom.operators.integrity import narrow_to
+from orderloom.operators.skew import HotKeys, key_sketch, lookup
 from orderloom.session import cached
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.folders import Location, scratch_folder
 from orderloom.sources.parquet_table import ParquetTable
 from orderloom.streaming.replay import replay
-from orderloom.streaming.runner import Schedule, first_arrivals, matching, start
-from orderloom.tables import ORDERS, REVIEWS, ROW_POS
+from orderloom.streaming.runner import Batch, StreamOptions, first_arrivals, start
+from orderloom.tables import ORDERS, REVIEWS, ROW_POS, Table
 
 _REVIEW = "review_id string, order_id string, review_score bigint"
 _ORDER = "customer_id string, order_status string"
@@ -28,40 +31,39 @@ class ReviewMatcher:
 
     def __init__(self, root: Location):
         self.matches = ParquetTable(root / "matches", f"{_REVIEW}, {_ORDER}, days_to_review int")
-        self.waiting = ParquetTable(root / "waiting", f"{_REVIEW}, reviewed date")
-        self.arrived = ParquetTable(root / "arrived", f"order_id string, {_ORDER}, purchased date")
-
-    def start(self, reviews: DataFrame, orders: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Write each first review once its first order is there, however long that takes."""
-        reviews = clean(reviews, REVIEWS).selectExpr(
-            ROW_POS,
-            "review_id AS id",
-            "review_id",
-            "order_id",
-            "review_score",
-            "review_creation_date AS reviewed",
+        self.waiting = ParquetTable(root / "waiting", f"{_REVIEW}, review_creation_date date")
+        self.arrived = ParquetTable(
+            root / "arrived", f"order_id string, {_ORDER}, order_purchase_timestamp timestamp_ntz"
         )
-        orders = clean(orders, ORDERS).selectExpr(
-            ROW_POS,
-            "order_id AS id",
-            "order_id",
-            "customer_id",
-            "order_status",
-            "date(order_purchase_timestamp) AS purchased",
+
+    def start(
+        self, reviews: DataFrame, orders: DataFrame, options: StreamOptions
+    ) -> StreamingQuery:
+        """Write each first review once its first order is there, however long that takes.
+
+        The state holds raw fields: a cleaned score is never null, which would change the state's
+        schema in a batch that has no orders.
+        """
+        both = _keyed(reviews, REVIEWS, self.waiting.columns).unionByName(
+            _keyed(orders, ORDERS, self.arrived.columns), allowMissingColumns=True
         )
-        both = reviews.unionByName(orders, allowMissingColumns=True).where(F.isnotnull("id"))
-        both = both.withColumn("is_review", F.isnotnull("review_id"))
-        return start(first_arrivals(both, ["is_review", "id"]), self._write_batch, schedule)
+        firsts = first_arrivals(both, ["entity", "id"])
+        return start(firsts.where(~is_missing("id")), self._write, options)
 
-    def _write_batch(self, batch: DataFrame, name: str) -> None:
-        self.arrived.append(batch.where("NOT is_review").select(self.arrived.columns), name)
-        reviews = self.waiting.read().union(batch.where("is_review").select(self.waiting.columns))
-        reviews = reviews.where(F.isnotnull("order_id"))
-        orders = matching(self.arrived.read(), reviews, ["order_id"]).withColumn("found", F.lit(True))
-        with cached(lookup(reviews, orders, ["order_id"], "review_id")) as joined:
-            matched = joined.where("found").withColumn("days_to_review", F.datediff("reviewed", "purchased"))
-            self.matches.append(matched.select(self.matches.columns), name)
-            self.waiting.replace(joined.where("found IS NULL").select(self.waiting.columns), name)
+    def _write(self, batch: Batch) -> None:
+        self.arrived.append(_cleaned(batch.rows, ORDERS, self.arrived.columns), batch.name)
+        new = _cleaned(batch.rows, REVIEWS, self.waiting.columns).where(F.isnotnull("order_id"))
+        reviews = self.waiting.read().union(new)
+        [(count, sketch)] = reviews.agg(F.count("*"), key_sketch(ORDERS.key)).collect()
+        hot = HotKeys.from_sketch(reviews.sparkSession, ORDERS.key, sketch)
+        orders = narrow_to(self.arrived.read(), reviews, "order_id", count)
+        orders = orders.withColumn("has_order", F.lit(True))
+        days = days_between("order_purchase_timestamp", "review_creation_date")
+        with cached(lookup(reviews, orders, ORDERS.key, "review_id", hot=hot)) as joined:
+            matched = joined.where("has_order").withColumn("days_to_review", days)
+            unmatched = joined.where("has_order IS NULL")
+            self.matches.append(matched.select(self.matches.columns), batch.name)
+            self.waiting.replace(unmatched.select(self.waiting.columns), batch.name)
 
 
 def stream_reviews_await_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +72,12 @@ def stream_reviews_await_orders(spark: SparkSession, data_dir: str) -> DataFrame
     matcher = ReviewMatcher(scratch_folder(spark, "review-matches"))
     replay(matcher.start, data.export(REVIEWS), data.export(ORDERS))
     return matcher.matches.read()
+
+
+def _keyed(records: DataFrame, table: Table, names: list[str]) -> DataFrame:
+    return records.selectExpr(f"'{table.name}' AS entity", f"{table.key[0]} AS id", ROW_POS, *names)
+
+
+def _cleaned(both: DataFrame, table: Table, names: list[str]) -> DataFrame:
+    records = both.where(F.col("entity") == table.name)
+    return records.select(*(cleaned(table.field(name)).alias(name) for name in names))

@@ -7,38 +7,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.session import side_by_side
-from orderloom.sources.folders import scratch_folder
-from orderloom.streaming.runner import Schedule, file_stream
+from orderloom.sources.folders import Location, scratch_folder
+from orderloom.streaming.runner import PARTITIONS_SETTING, StreamOptions, file_stream
 from orderloom.tables import ROW_POS
 
 BATCHES_SETTING = "spark.orderloom.replay.batches"
 DEFAULT_BATCHES = 3
+INPUT_BYTES_PER_PARTITION = 16 << 20
 
 
 def replay(start_job: Callable[..., StreamingQuery], *tables: DataFrame) -> None:
-    """Deliver tables as files in several batches, starting the job anew for each batch.
+    """Deliver tables as files in several batches, stopping and restarting the job between them.
 
-    `start_job` gets one stream per table and a `Schedule`. A table with a `row_pos` arrives in that
-    order, and any other in no particular order.
+    `start_job` gets one stream per table and its `StreamOptions`. A table with a `row_pos` arrives
+    in that order, and any other in no particular order.
     """
     spark = tables[0].sparkSession
     batches = int(spark.conf.get(BATCHES_SETTING, str(DEFAULT_BATCHES)))
     root = scratch_folder(spark, "replay")
-    inputs = [(rows, root / f"input-{number}") for number, rows in enumerate(tables)]
-    side_by_side(spark, lambda given: _write_batches(given[0], batches, (given[1] / "pending").path), inputs)
-    streams = [file_stream(spark, (folder / "arrived").make().path, rows.schema.toDDL()) for rows, folder in inputs]
+    inputs = {root / f"input-{number}": rows for number, rows in enumerate(tables)}
+    streams = side_by_side(spark, lambda folder: _prepare(inputs[folder], batches, folder), inputs)
+
+    useful = max(spark.sparkContext.defaultParallelism, root.size() // INPUT_BYTES_PER_PARTITION)
+    partitions = min(useful, int(spark.conf.get(PARTITIONS_SETTING)))
+    options = StreamOptions((root / "checkpoint").path, state_partitions=partitions)
     for batch in range(batches):
-        for _, folder in inputs:
+        for folder in inputs:
             pending = folder / "pending" / f"batch={batch}"
             if pending.exists():
                 pending.move_to(folder / "arrived" / f"batch-{batch}")
-        start_job(*streams, Schedule((root / "checkpoint").path)).awaitTermination()
+        start_job(*streams.values(), options).awaitTermination()
 
 
-def _write_batches(rows: DataFrame, batches: int, path: str) -> None:
+def _prepare(rows: DataFrame, batches: int, folder: Location) -> DataFrame:
+    """Write every row into one of the pending batches, and return the stream of arrived ones."""
     if ROW_POS in rows.columns:
         cuts = rows.approxQuantile(ROW_POS, [n / batches for n in range(1, batches)], 0.01)
         batch = sum(((F.col(ROW_POS) > cut).cast("int") for cut in cuts), F.lit(0))
     else:
         batch = F.pmod(F.hash(*rows.columns), F.lit(batches))
-    rows.withColumn("batch", batch).write.partitionBy("batch").parquet(path)
+    rows.withColumn("batch", batch).write.partitionBy("batch").parquet((folder / "pending").path)
+    return file_stream(rows.sparkSession, (folder / "arrived").make().path, rows.schema.toDDL())

@@ -1,7 +1,6 @@
 """What the streaming jobs share: a file source, first-arrival state and exactly-once batches."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.dedup import keep_first
-from orderloom.session import cached
+from orderloom.session import cached, settings
 
-# Keys are remembered for good, so their state must live on disk instead of the executors' heap.
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+# Keys are remembered for good, so unless the session says otherwise their state lives on disk.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,19 +20,32 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-BatchWriter = Callable[[DataFrame, str], None]
-
 
 @dataclass(frozen=True)
-class Schedule:
-    """Where a stream keeps its progress, and when it runs.
+class StreamOptions:
+    """Where a stream keeps its progress and state, and when it runs.
 
-    With an `interval`, such as "1 minute", it runs until stopped. Without one, it works through what
-    has arrived and ends, which suits a scheduler that starts it again later.
+    With an `interval`, such as "1 minute", it runs until stopped. Without one, it works through
+    what has arrived and ends, to be started again later. `state_partitions` defaults to the
+    session's shuffle partitions, and is fixed by the first start.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
+
+
+@dataclass(frozen=True)
+class Batch:
+    """A micro-batch's cached `rows` and their `count`.
+
+    A batch that is run again after a stop has the same rows and `name`, so writing to a
+    `ParquetTable` under that name happens exactly once.
+    """
+
+    rows: DataFrame
+    count: int
+    name: str
 
 
 def file_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -45,48 +59,28 @@ def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     A streaming `dropDuplicates` keeps any of a batch's rows and sends all rows of a hot key to one
     task. This aggregation does neither. A key is new if all its rows carry the same batch time.
     """
-    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    is_new = F.expr("min(batch_time) = max(batch_time) AS is_new")
     firsts = keep_first(rows.withColumn("batch_time", F.current_timestamp()), key, is_new)
     return firsts.where("is_new").select(rows.columns)
 
 
-def matching(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key occurs in a cached batch.
-
-    Spark knows the batch's size, and when that allows a broadcast, the table is not shuffled.
-    """
-    return table.join(batch.select(*key).distinct(), list(key), "left_semi")
-
-
-def start(rows: DataFrame, write_batch: BatchWriter, schedule: Schedule) -> StreamingQuery:
-    """Hand each batch of a stream, cached, to `write_batch` together with a name for its output.
-
-    A batch that is run again after a stop has the same rows and name, so writing it to a
-    `ParquetTable` under that name happens exactly once.
-    """
+def start(
+    rows: DataFrame, write: Callable[[Batch], None], options: StreamOptions
+) -> StreamingQuery:
+    """Start a query that hands each non-empty batch of a stream to `write`."""
     spark = rows.sparkSession
 
-    def run_batch(batch: DataFrame, number: int) -> None:
+    def run_batch(batch_rows: DataFrame, number: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(batch):
+        with cached(batch_rows):
             # Counting commits the stream's state even where the writer finds its work done.
-            if batch.count():
-                write_batch(batch, f"{query_id}-{number:08d}")
+            if count := batch_rows.count():
+                write(Batch(batch_rows, count, f"{query_id}-{number:08d}"))
 
-    when = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
+    at_start = {name: spark.conf.get(name, None) or value for name, value in STATE_SETTINGS.items()}
+    if options.state_partitions:
+        at_start[PARTITIONS_SETTING] = str(options.state_partitions)
+    when = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**when)
-    with _unless_set(spark, STATE_SETTINGS):
-        return writer.option("checkpointLocation", schedule.checkpoint).start()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    open_names = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_names:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in open_names:
-            spark.conf.unset(name)
+    with settings(spark, at_start):
+        return writer.option("checkpointLocation", options.checkpoint).start()

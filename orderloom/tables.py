@@ -58,6 +58,11 @@ class Table:
     def required_columns(self) -> list[str]:
         return [field.name for field in self.fields if field.required]
 
+    @property
+    def linking_columns(self) -> list[str]:
+        """The columns of the primary key and of the parent's key."""
+        return list(dict.fromkeys(self.key + (self.parent.key if self.parent else ())))
+
     @property
     def schema(self) -> str:
         """DDL of the stored rows."""
@@ -118,3 +123,6 @@ REVIEWS = Table(
 CHILDREN = (PAYMENTS, REVIEWS)
 TABLES = (ORDERS, *CHILDREN)
 """All tables in load order: the parent comes first."""
+
+GENERATIONS = ((ORDERS,), CHILDREN)
+"""The tables that can be worked on at once: children need their parent, but not each other."""

@@ -2,28 +2,24 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from orderloom.operators.skew import SLICE_ROWS_SETTING
+from orderloom.plans.rehearsals import temporary_sql_store
+from orderloom.session import session_builder, settings
 from orderloom.sources.folders import Location
 from orderloom.sources.store import ParquetStore
 from tests import odd_data
-from tests.helpers import settings
+from tests.helpers import LIKE_A_CLUSTER, UNUSUAL_SESSION
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .getOrCreate()
     )
@@ -50,21 +46,13 @@ def data_dirs(data_root, tmp_path_factory) -> dict[str, str]:
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Make small inputs take the paths of large ones: shuffled joins, many tasks and hot keys."""
-    changed = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        SLICE_ROWS_SETTING: "8",
-    }
-    with settings(spark, changed):
+    with settings(spark, LIKE_A_CLUSTER):
         yield
 
 
 @pytest.fixture
 def unusual_session(spark):
-    """A zone whose daylight saving skips midnight, and no ANSI mode."""
-    changed = {"spark.sql.session.timeZone": "America/Sao_Paulo", "spark.sql.ansi.enabled": "false"}
-    with settings(spark, changed):
+    with settings(spark, UNUSUAL_SESSION):
         yield
 
 
@@ -76,3 +64,9 @@ def folder(spark, tmp_path) -> Location:
 @pytest.fixture
 def store(spark, tmp_path) -> ParquetStore:
     return ParquetStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def sql_store(spark):
+    with temporary_sql_store(spark) as store:
+        yield store

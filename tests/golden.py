@@ -1,4 +1,4 @@
-"""A tiny export, made up for the tests, with one example of everything that a load must get right."""
+"""A tiny export, made up for the tests, with an example of all that a load must get right."""
 
 from orderloom.tables import ORDERS, PAYMENTS, REVIEWS
 

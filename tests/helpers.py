@@ -1,26 +1,26 @@
 """Comparisons and small builders that the tests share."""
 
 from collections import Counter
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 
+from orderloom.operators.skew import SLICE_ROWS_SETTING
 from orderloom.session import small_frame
 
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
-
-@contextmanager
-def settings(spark, changed):
-    before = {name: spark.conf.get(name, None) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+# Small inputs take the paths of large ones: shuffled joins, many tasks and hot keys.
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    SLICE_ROWS_SETTING: "8",
+}
+# A zone whose daylight saving skips midnight, and no ANSI mode.
+UNUSUAL_SESSION = {
+    "spark.sql.session.timeZone": "America/Sao_Paulo",
+    "spark.sql.ansi.enabled": "false",
+}
 
 
 def bag(rows) -> Counter:

@@ -1,7 +1,7 @@
 """Small data folders full of awkward rows. All ids, texts and junk here are made up for the tests.
 
-Ids come from small pools, so that keys repeat and tie, and one order and one customer hold a third of
-the rows. The stored tables keep their keys and required columns, but do contain orphans.
+Ids come from small pools, so that keys repeat and tie, and one order and one customer hold a third
+of the rows. The stored tables keep their keys and required columns, but do contain orphans.
 """
 
 import random
@@ -22,7 +22,7 @@ ARROW_TYPES = {
     "tinyint": pa.int8(),
     "decimal(10,2)": pa.decimal128(10, 2),
 }
-INBOX = {"file_id": pa.int64(), "delivery_id": pa.int64(), "entity": pa.string(), "content": pa.string()}
+INBOX = dict(file_id=pa.int64(), delivery_id=pa.int64(), entity=pa.string(), content=pa.string())
 
 MISSING = [None, None, *MISSING_TOKENS]
 STATUSES = [
@@ -45,7 +45,7 @@ BAD_TIMES = [
     "2018-01-01 10:00:60", "2018-01-01Z", "2018-01-01\n", "0000-01-01", "2018-01-01 10:00:00.",
 ]
 GOOD_INTEGERS = ["0", "1", "2", "2.0", "02", "+3", " 4 ", "-1", "5.000", "9", "127", "-128"]
-GOOD_AMOUNTS = ["1.005", "-1.005", "0.004", "10", "12.50", "12.500", " 7.1 ", "99999999.994", "+0.1"]
+GOOD_AMOUNTS = ["1.005", "-1.005", "0.004", "10", "12.5", "12.500", " 7.1 ", "99999999.994", "+0.1"]
 LARGE_NUMBERS = ["128", "2147483647", "2147483648", "-2147483649", "999999999999999999"]
 BAD_NUMBERS = ["abc", "1,5", "1e3", ".5", "5.", "--1", " ", "1 2", "١", "1" * 19, "1\t", "Infinity"]
 
@@ -63,8 +63,10 @@ def tables(seed: int, loadable: bool) -> dict[str, list[tuple]]:
     }
     for table in TABLES:
         is_faulty = not loadable and table is not ORDERS
-        made[f"export_{table.name}"] = _numbered(rng, [record(rng, table, is_faulty) for _ in range(120)])
-        made[f"resent_{table.name}"] = _numbered(rng, [_resent(rng, table, made) for _ in range(150)])
+        exported = [record(rng, table, is_faulty) for _ in range(120)]
+        made[f"export_{table.name}"] = _numbered(rng, exported)
+        resent = [_resent(rng, table, made[f"stored_{table.name}"]) for _ in range(150)]
+        made[f"resent_{table.name}"] = _numbered(rng, resent)
     return made
 
 
@@ -89,8 +91,8 @@ def record(rng, table, is_faulty=False, ids="e", pool=50) -> list:
     integer = _mostly(rng, GOOD_INTEGERS, MISSING)
     fields = {
         ORDERS: [
-            order_id, rng.choice(["c0", "c1", " ", "Ç"]), rng.choice(STATUSES), rng.choice(GOOD_TIMES),
-            *rng.choices(optional_time, k=3), rng.choice(GOOD_TIMES),
+            order_id, rng.choice(["c0", "c1", " ", "Ç"]), rng.choice(STATUSES),
+            rng.choice(GOOD_TIMES), *rng.choices(optional_time, k=3), rng.choice(GOOD_TIMES),
         ],
         PAYMENTS: [
             parent, integer, rng.choice(METHODS), _mostly(rng, GOOD_INTEGERS, MISSING),
@@ -111,22 +113,22 @@ def record(rng, table, is_faulty=False, ids="e", pool=50) -> list:
 def inbox(seed: int, deliveries: int) -> list[tuple]:
     """Deliveries whose keys overlap now and then, in files that are sometimes broken."""
     rng = random.Random(seed)
+
+    def delivered(table, delivery):
+        is_faulty, neighbour = rng.random() < 0.1, rng.choice([0] * 12 + [10, 10, -10])
+        return record(rng, table, is_faulty, ids=f"d{delivery - neighbour}-", pool=4)
+
     files = [(0, 5, "notes", "not,a\ntable")]
     for delivery in range(10, 10 * deliveries + 1, 10):
         for table in TABLES:
             if rng.random() < 0.95:
-                records = [
-                    record(rng, table, rng.random() < 0.1, ids=f"d{delivery - rng.choice(NEAR)}-", pool=4)
-                    for _ in range(rng.choice([0, 3, 4, 5, 6, 6, 6, 6]))
-                ]
+                count = rng.choice([0, 3, 4, 5, 6, 6, 6, 6])
+                records = [delivered(table, delivery) for _ in range(count)]
                 files.append((len(files), delivery, table.name, csv_text(rng, table, records)))
     rng.shuffle(files)
     return files
 
 
-NEAR = [0] * 12 + [10, 10, -10]
-
-
 def csv_text(rng, table, records, damage=0.15) -> str:
     """Records as a CSV file in a random but valid style, damaged with the given chance."""
     names = [f.name for f in table.fields if f.required or rng.random() < 0.8]
@@ -134,7 +136,8 @@ def csv_text(rng, table, records, damage=0.15) -> str:
     lines = [names] + [[fields[table.columns.index(name)] for name in names] for fields in records]
     harm = rng.randrange(7) if rng.random() < damage else None
     if harm in (0, 1, 2):
-        lines[0] = [[*names, "extra"], [*names, names[0]], [n for n in names if n != "order_id"]][harm]
+        without_id = [name for name in names if name != "order_id"]
+        lines[0] = [[*names, "extra"], [*names, names[0]], without_id][harm]
     elif harm in (3, 4):
         lines[-1] = [*lines[-1], None] if harm == 3 else lines[-1][:-1]
 
@@ -145,7 +148,8 @@ def csv_text(rng, table, records, damage=0.15) -> str:
 
     endings = ["\n", "\n", "\r\n", "\n\n", "\r\n\r\n"]
     text = "".join(",".join(map(written, line)) + rng.choice(endings) for line in lines)
-    text = rng.choice(["", "", "\ufeff", "\n", "\ufeff\r\n"]) + rng.choice([text, text.rstrip("\r\n")])
+    start = rng.choice(["", "", "\ufeff", "\n", "\ufeff\r\n"])
+    text = start + rng.choice([text, text.rstrip("\r\n")])
     return {5: text + '\n"cut ""off', 6: rng.choice(["", "\ufeff", "\r\n\n"])}.get(harm, text)
 
 
@@ -166,10 +170,10 @@ def _numbered(rng, records) -> list[tuple]:
     return [(position, *fields) for position, fields in zip(positions, records)]
 
 
-def _resent(rng, table, made) -> list:
+def _resent(rng, table, stored_rows) -> list:
     """A new record, a stored row unchanged, a correction of one, or one under a misspelt id."""
     fields = record(rng, table, is_faulty=True, ids=rng.choice("ns"), pool=12)
-    stored = [None if value is None else str(value) for value in rng.choice(made[f"stored_{table.name}"])]
+    stored = [None if value is None else str(value) for value in rng.choice(stored_rows)]
     key_width = len(table.key)
     misspelt = rng.choice([stored[0].upper(), stored[0] + "\u0301", stored[0].replace("s", "ś")])
     corrected = stored[:key_width] + fields[key_width:]
@@ -181,8 +185,8 @@ def _stored_order_id(rng) -> str:
 
 
 def _stored_order(rng, order_id) -> tuple:
-    purchased = datetime(2017, 10, 15, 0, 30) + timedelta(days=rng.choice([0, 0, 1, 17, 47, 170, 200]))
-    purchased += timedelta(hours=rng.choice([0, 0, 23]))
+    days, hours = rng.choice([0, 0, 1, 17, 47, 170, 200]), rng.choice([0, 0, 23])
+    purchased = datetime(2017, 10, 15, 0, 30) + timedelta(days=days, hours=hours)
 
     def later():
         return purchased + timedelta(hours=rng.choice([-30, 0, 1, 24, 100, 200, 400]))
@@ -196,8 +200,8 @@ def _stored_payment(rng) -> tuple:
     extremes = [-(2**31), -1, 0, 4095, 4096, 4097, 8192, 20000, 2**31 - 1]
     sequence = _mostly(rng, range(1, rng.choice([4, 40])), extremes)
     installments = rng.choice([-1, 0, 1, 1, 3, 7, 120, 121, 2**31 - 1])
-    value = Decimal(rng.choice(["0.00", "0.01", "10.00", "10.00", "-100.01", "99999999.99", "33.34"]))
-    return _stored_order_id(rng), sequence, rng.choice([*METHODS, ""]), installments, value
+    value = rng.choice(["0.00", "0.01", "10.00", "10.00", "-100.01", "99999999.99", "33.34"])
+    return _stored_order_id(rng), sequence, rng.choice([*METHODS, ""]), installments, Decimal(value)
 
 
 def _stored_review(rng, review_id) -> tuple:

@@ -1,4 +1,4 @@
-"""Slow, obvious single-machine versions of what SQL cannot state, to compare Spark's results with."""
+"""Slow, obvious single-machine versions of what SQL cannot state, to compare results with."""
 
 import re
 from datetime import datetime, timedelta
@@ -22,7 +22,9 @@ def read_field(field, text):
         if not re.fullmatch(r"[+-]?[0-9]{1,18}(\.[0-9]+)?", text):
             return BAD
         number = Decimal(text)
-        return number if field.data_type == AMOUNT else int(number) if number == int(number) else BAD
+        if field.data_type == AMOUNT:
+            return number
+        return int(number) if number == int(number) else BAD
     shape = re.sub("[0-9]", "9", text)
     if not re.fullmatch(r"9999-99-99([ T]99:99:99(\.9+)?(Z|[+-]99:99)?)?", shape):
         return None
@@ -64,10 +66,8 @@ def read_file(table, text):
         return "open_quote" if lines is None else "no_header", (None, None, None), None
     header, *records = lines
     counts = len(header), len(records), sum(len(record) < len(header) for record in records)
-    rows = [
-        tuple(read_field(field, dict(zip(header, record)).get(field.name)) for field in table.fields)
-        for record in records
-    ]
+    named = [dict(zip(header, record)) for record in records]
+    rows = [tuple(read_field(f, record.get(f.name)) for f in table.fields) for record in named]
     names = set(header)
     if len(names) < len(header) or not set(table.required_columns) <= names <= set(table.columns):
         return "bad_header", counts, None

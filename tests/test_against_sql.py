@@ -1,12 +1,17 @@
-"""Every job that has DuckDB SQL beside it returns exactly the columns, types and rows of that SQL."""
+"""Every job with DuckDB SQL beside it returns exactly the columns, types and rows of that SQL."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from orderloom.jobs import named_jobs
+from orderloom.session import settings
 from orderloom.streaming import results_sql
-from tests.helpers import assert_same_as_sql
+from tests.helpers import LIKE_A_CLUSTER, UNUSUAL_SESSION, assert_same_as_sql, physical_plan
+
+SETTINGS_BY_DATA = {"shop": {}, "odd": LIKE_A_CLUSTER, "faulty": UNUSUAL_SESSION, "empty": {}}
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def sql_beside(job):
@@ -14,24 +19,24 @@ def sql_beside(job):
     return getattr(module, job.__name__.upper(), None)
 
 
-SQL = {job: sql_beside(job) for job in named_jobs().values() if sql_beside(job)}
-
-
-@pytest.mark.parametrize("job", SQL)
-def test_on_a_shop(spark, data_dirs, job):
-    assert_same_as_sql(job(spark, data_dirs["shop"]), SQL[job], data_dirs["shop"])
-
-
-@pytest.mark.parametrize("job", SQL)
-def test_on_odd_rows_with_hot_keys(spark, data_dirs, like_a_cluster, job):
-    assert_same_as_sql(job(spark, data_dirs["odd"]), SQL[job], data_dirs["odd"])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dirs):
+    """The selected comparisons, running a few at a time, each in a session of its own."""
 
+    def compare(job, data):
+        session = spark.newSession()
+        with settings(session, SETTINGS_BY_DATA[data]):
+            result = job(session, data_dirs[data])
+            assert_same_as_sql(result, sql_beside(job), data_dirs[data])
+            assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]
 
-@pytest.mark.parametrize("job", SQL)
-def test_on_faulty_exports_in_an_unusual_session(spark, data_dirs, unusual_session, job):
-    assert_same_as_sql(job(spark, data_dirs["faulty"]), SQL[job], data_dirs["faulty"])
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {item: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", SQL)
-def test_on_empty_tables(spark, data_dirs, job):
-    assert_same_as_sql(job(spark, data_dirs["empty"]), SQL[job], data_dirs["empty"])
+@pytest.mark.parametrize("job", [job for job in named_jobs().values() if sql_beside(job)])
+@pytest.mark.parametrize("data", SETTINGS_BY_DATA)
+def test_job_equals_its_sql(request, comparisons, job, data):
+    comparisons[request.node].result()

@@ -5,13 +5,9 @@ import pytest
 from orderloom.cli import main
 from orderloom.jobs import named_jobs
 from tests.golden import write_export
-from tests.helpers import bag, settings
+from tests.helpers import bag
 
-
-@pytest.fixture(autouse=True)
-def own_settings(spark):
-    with settings(spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
-        yield
+pytestmark = pytest.mark.usefixtures("spark")
 
 
 def file_options(folder, *change):

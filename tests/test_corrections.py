@@ -18,13 +18,15 @@ from tests.helpers import bag, order, raw_records, review
 def test_updated_counts_equal_a_recount_and_merging_again_changes_nothing(spark, data_dirs):
     data = Dataset(spark, data_dirs["odd"])
     store = data.clone_store()
-    updated, recounted = (store.side_table(name, SUMMARY_SCHEMA) for name in ("updated", "recounted"))
+    updated = store.side_table("updated", SUMMARY_SCHEMA)
+    recounted = store.side_table("recounted", SUMMARY_SCHEMA)
     save_counts(updated, {table: store.read(table) for table in TABLES}, "before")
     changed = {}
     for table in TABLES:
         incoming = newest_versions(data.resent(table), table, table.parent and store.read(ORDERS))
         changed[table] = changes(store.read(table), incoming, table)
-        assert upsert(store, table, data.resent(table), "first").select("action").distinct().count() == 4
+        merged = upsert(store, table, data.resent(table), "first")
+        assert merged.select("action").distinct().count() == 4
         again = upsert(store, table, data.resent(table), "second")
         assert set(bag(again.select("action"))) == {("unchanged",), ("untouched",)}
     for _ in range(2):
@@ -64,5 +66,6 @@ def test_parked_reviews_follow_their_orders(spark, store):
     assert bag(release_parked(store, REVIEWS, "retry")) == bag(states)
     assert bag(release_parked(store, REVIEWS, "later")) == bag(states[2:])
     assert bag(store.read(REVIEWS).select("review_id")) == bag([["r1"]])
-    assert bag(store.quarantine(REVIEWS).read().select("review_id", "reason")) == bag([("r2", "null_required")])
+    reasons = store.quarantine(REVIEWS).read().select("review_id", "reason")
+    assert bag(reasons) == bag([("r2", "null_required")])
     assert bag(parking(store, REVIEWS).read().select("review_id")) == bag([["r3"]])

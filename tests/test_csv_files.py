@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.operators.cleaning import blank_missing
+from orderloom.session import settings
 from orderloom.sources import csv_files
 from orderloom.sources.csv_files import FAULT, UnreadableExport, number_records, read_csv, write_csv
 from orderloom.tables import PAYMENTS, REVIEWS, ROW_POS
 from tests import odd_data, plain_python
-from tests.helpers import bag, raw_records, settings
+from tests.helpers import bag, raw_records
 
 HEADER = ",".join(PAYMENTS.columns)
 WHOLE_OR_SPLIT = pytest.mark.parametrize("one_task_bytes", [csv_files.ONE_TASK_BYTES, 0])
@@ -23,13 +24,17 @@ def in_order(records, table):
 
 def test_written_files_give_back_every_character(spark, tmp_path):
     rng = random.Random(1)
-    alphabet = ['"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "\0", "#", "\ufeff", "\uffff", "a", "😀"]
-    fields = [["".join(rng.choices(alphabet, k=rng.randrange(5))) for _ in range(7)] for _ in range(500)]
-    records = raw_records(spark, REVIEWS, *fields)
+    alphabet = [*'",\n\r\\ \t\0#\ufeff\uffffa😀', "\r\n"]
+
+    def text():
+        return "".join(rng.choices(alphabet, k=rng.randrange(5)))
+
+    records = raw_records(spark, REVIEWS, *([text() for _ in REVIEWS.fields] for _ in range(500)))
     write_csv(records.select(*REVIEWS.columns, ROW_POS), str(tmp_path / "out"))
+    junk_score = F.when(F.isnotnull("review_score"), "bad_number")
+    expected = blank_missing(records, REVIEWS).withColumn(FAULT, junk_score)
     for limit in (csv_files.ONE_TASK_BYTES, 0):
         read = read_csv(spark, str(tmp_path / "out"), REVIEWS, numbered=True, one_task_bytes=limit)
-        expected = blank_missing(records, REVIEWS).withColumn(FAULT, F.lit(None))
         assert bag(blank_missing(read, REVIEWS)) == bag(expected)
 
 
@@ -43,7 +48,8 @@ def test_files_of_differing_styles_read_in_name_order(spark, tmp_path, table, on
         text = odd_data.csv_text(rng, table, records, damage=0)
         (tmp_path / name).write_bytes(text.encode())
         header, *lines = plain_python.split_csv(text)
-        expected += [tuple(dict(zip(header, line)).get(c) or None for c in table.columns) for line in lines]
+        named = [dict(zip(header, line)) for line in lines]
+        expected += [tuple(line.get(column) or None for column in table.columns) for line in named]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         records = read_csv(spark, str(tmp_path), table, one_task_bytes=one_task_bytes)
         assert [tuple(text or None for text in row) for row in in_order(records, table)] == expected
@@ -58,7 +64,8 @@ def test_a_record_may_span_many_splits(spark, tmp_path):
     (tmp_path / "long.csv").write_bytes("\r\n".join(lines).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         records = number_records(read_csv(spark, str(tmp_path), REVIEWS, one_task_bytes=0))
-        assert bag(records.select(ROW_POS, "review_comment_message")) == bag([(1, message), (2, "ok")])
+        messages = records.select(ROW_POS, "review_comment_message")
+        assert bag(messages) == bag([(1, message), (2, "ok")])
 
 
 @WHOLE_OR_SPLIT
@@ -95,13 +102,15 @@ def test_a_broken_file_is_unreadable(spark, tmp_path, content, fault):
 
 def test_a_runaway_quote_is_refused_before_its_lines_are_gathered(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 100)
-    (tmp_path / "payments.csv").write_text(f'{HEADER}\no1,1,"card\n' + "o2,1,card,1,5\n" * 20 + '",1,5')
+    swallowed = "o2,1,card,1,5\n" * 20
+    (tmp_path / "payments.csv").write_text(f'{HEADER}\no1,1,"card\n{swallowed}",1,5')
     with pytest.raises(UnreadableExport, match="open_quote"):
         read_csv(spark, str(tmp_path), PAYMENTS, one_task_bytes=0)
 
 
 @WHOLE_OR_SPLIT
 def test_a_compressed_file_with_a_quote_inside_a_field(spark, tmp_path, one_task_bytes):
-    (tmp_path / "payments.csv.gz").write_bytes(gzip.compress(f'{HEADER}\no1,1,5" slip,1,5\no2\n'.encode()))
+    text = f'{HEADER}\no1,1,5" slip,1,5\no2\n'
+    (tmp_path / "payments.csv.gz").write_bytes(gzip.compress(text.encode()))
     records = read_csv(spark, str(tmp_path), PAYMENTS, one_task_bytes=one_task_bytes)
     assert in_order(records, PAYMENTS) == [("o1", "1", '5" slip', "1", "5"), ("o2", *[None] * 4)]

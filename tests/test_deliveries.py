@@ -1,4 +1,4 @@
-"""The inbox jobs against a parser and a loader that take one character and one delivery at a time."""
+"""The inbox jobs against a character-by-character parser and a delivery-by-delivery loader."""
 
 from decimal import Decimal
 
@@ -76,12 +76,10 @@ def test_the_odd_inbox_has_every_verdict_and_outcome():
 
 
 def test_a_refused_delivery_frees_its_keys_and_a_rerun_changes_nothing(spark, store):
-    header = ",".join(ORDERS.required_columns)
-    files = [
-        (n, n, "orders", header + "".join(f"\no{i},c,new,2018-01-01,2018-02-01" for i in (n, n + 1)))
-        for n in range(5)
-    ]
+    header, line = ",".join(ORDERS.required_columns), "\no{},c,new,2018-01-01,2018-02-01".format
+    chain = [(n, n, "orders", header + line(n) + line(n + 1)) for n in range(5)]
+    files = small_frame(spark, chain, INBOX_SCHEMA)
     for _ in range(2):
-        outcomes = deliveries.load_backlog(store, small_frame(spark, files, INBOX_SCHEMA), "backlog")
-        assert bag(outcomes.where("outcome = 'loaded'").select("delivery_id")) == bag([[0], [2], [4]])
+        loaded = deliveries.load_backlog(store, files, "backlog").where("outcome = 'loaded'")
+        assert bag(loaded.select("delivery_id")) == bag([[0], [2], [4]])
         assert store.read(ORDERS).count() == 6

@@ -50,7 +50,7 @@ def test_payment_quantiles(spark, data_dir):
     found = estimates.approx_payment_quantiles(spark, data_dir).collect()
     assert sorted(row[:2] for row in found) == sorted((m, p) for m in values for p in (50, 90, 99))
     for method, percentile, n, estimate in found:
-        places = [place for place, value in enumerate(sorted(values[method]), 1) if value == estimate]
+        places = [at for at, value in enumerate(sorted(values[method]), 1) if value == estimate]
         assert n == len(values[method])
         assert any(abs(place - n * percentile / 100) <= 0.002 * n + 1 for place in places)
 
@@ -64,7 +64,8 @@ def test_heavy_keys(spark, data_dir):
         assert {key for key in counts if counts[key] > 0.002 * n} <= set(reported)
         for key, row in reported.items():
             assert counts[key] >= 0.001 * n
-            assert (row.table_rows, row.rows_estimate) == (n, pytest.approx(counts[key], abs=0.001 * n))
+            assert row.table_rows == n
+            assert abs(row.rows_estimate - counts[key]) <= 0.001 * n
 
 
 def test_orphan_screen(spark, data_dir):

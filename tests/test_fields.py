@@ -14,7 +14,8 @@ from orderloom.functions.text import fold, words
 from orderloom.operators.cleaning import parsed
 from orderloom.session import small_frame
 from orderloom.tables import PAYMENTS, REVIEWS
-from tests import odd_data, plain_python
+from tests import odd_data
+from tests.plain_python import BAD, read_field
 
 
 def results(spark, column, texts):
@@ -73,8 +74,8 @@ def test_fields_with_one_typo_read_as_in_plain_python(spark, field, valid):
     for text in rng.choices(valid, k=5000):
         at = rng.randrange(len(text) + 1)
         texts.add(text[:at] + rng.choice(["", *"0123569 .:-+TZ\n"]) + text[at + rng.randrange(2) :])
-    values = {text: plain_python.read_field(field, text) for text in texts}
-    expected = {text: None if value is plain_python.BAD else value for text, value in values.items()}
+    values = {text: read_field(field, text) for text in texts}
+    expected = {text: None if value is BAD else value for text, value in values.items()}
     assert results(spark, parsed(replace(field, name="text")), texts) == expected
 
 
@@ -93,8 +94,9 @@ def test_folding_ignores_case_and_accents_and_nothing_else(spark):
 
 
 def test_words_are_runs_of_letters_and_marks(spark):
-    [found] = results(spark, words(F.col("text"), 4), ["NÃO-gostei d'ÁGUA na\u0303o 12abcd"]).values()
-    assert found == ["gostei", "água", "na\u0303o", "abcd"]
+    text = "NÃO-gostei d'ÁGUA na\u0303o 12abcd"
+    found = results(spark, words(F.col("text"), 4), [text])
+    assert found[text] == ["gostei", "água", "na\u0303o", "abcd"]
 
 
 def test_means_round_exact_ties_away_from_zero(spark):

@@ -1,4 +1,4 @@
-"""The models beat a constant on held-out rows, use no forbidden facts, and cope with little data."""
+"""The models beat a constant on held-out rows, use no later facts, and cope with little data."""
 
 import random
 from collections import Counter
@@ -55,16 +55,17 @@ OUTPUTS = {
     ),
     complaint_topics: (
         ["topic", "topic_words", "topic_share"],
-        "IF(topic IS NULL, topic_words IS NULL, topic_words != '' AND topic_share BETWEEN 0.1 AND 1)",
+        """IF(topic IS NULL, topic_words IS NULL,
+              topic_words != '' AND topic_share BETWEEN 0.1 AND 1)""",
         """SELECT review_id, order_id, review_score FROM stored_reviews
            WHERE review_score IN (1, 2) AND review_comment_message IS NOT NULL""",
     ),
 }
 
 
-def sql_value(data_dir, query):
+def mean_of(data_dir, value, rows):
     with duckdb_over(data_dir) as connection:
-        return connection.sql(query).fetchall()[0][0]
+        return connection.sql(f"SELECT avg({value}) FROM {rows}").fetchall()[0][0]
 
 
 def reviews_saying(spark, scored_messages):
@@ -101,7 +102,7 @@ def test_delivery_days_beat_the_mean_from_what_is_known_at_purchase(spark, data_
     data = Dataset(spark, data_dirs["shop"])
     orders, payments = data.stored(ORDERS), data.stored(PAYMENTS)
     found = expected_delivery_days(orders, payments).orderBy("order_id").toPandas()
-    mean = sql_value(data_dirs["shop"], f"SELECT avg({ACTUAL_DAYS}) FROM stored_orders WHERE NOT {LATE}")
+    mean = mean_of(data_dirs["shop"], ACTUAL_DAYS, f"stored_orders WHERE NOT {LATE}")
     error = (found.predicted_days - found.actual_days).abs().mean()
     assert error <= 0.85 * (mean - found.actual_days).abs().mean()
 
@@ -112,15 +113,17 @@ def test_delivery_days_beat_the_mean_from_what_is_known_at_purchase(spark, data_
 
 
 def test_scores_from_text_beat_the_mean(spark, data_dirs):
-    found = predict_missing_scores(spark, data_dirs["shop"]).where("review_score BETWEEN 1 AND 5").toPandas()
-    mean = sql_value(data_dirs["shop"], f"SELECT avg(review_score) FROM stored_reviews WHERE {HAS_TEXT} AND {TRAINS}")
+    shop = data_dirs["shop"]
+    found = predict_missing_scores(spark, shop).where("review_score BETWEEN 1 AND 5").toPandas()
+    mean = mean_of(shop, "review_score", f"stored_reviews WHERE {HAS_TEXT} AND {TRAINS}")
     error = (found.predicted_score - found.review_score).abs().mean()
     assert error <= 0.75 * (mean - found.review_score).abs().mean()
 
 
 def test_scores_ignore_case_and_read_to_the_end_of_a_text(spark):
-    texts = [(1, "veio péssimo"), (5, "veio ótimo"), (0, "ÓTIMO"), (0, "ótimo"), (0, "veio " * 9000 + "péssimo")]
-    found = scores_from_text(reviews_saying(spark, [*texts, (0, "!?")])).orderBy("review_id")
+    scored = [(1, "veio péssimo"), (5, "veio ótimo")]
+    unscored = [(0, text) for text in ("ÓTIMO", "ótimo", "veio " * 9000 + "péssimo", "!?")]
+    found = scores_from_text(reviews_saying(spark, scored + unscored)).orderBy("review_id")
     shouted, quiet, long, wordless = (row.predicted_score for row in found.collect())
     assert shouted == quiet > 4
     assert (long < 2, wordless) == (True, 3)
@@ -144,7 +147,11 @@ def test_segments_are_compact(spark, data_dirs):
 
 def test_topics_keep_planted_themes_apart(spark):
     # The complaints are made up for the test.
-    themes = ["entrega atrasou prazo rastreio", "quebrou defeito peça rachada", "cobrança dobro cartão estorno"]
+    themes = [
+        "entrega atrasou prazo rastreio",
+        "quebrou defeito peça rachada",
+        "cobrança dobro cartão estorno",
+    ]
     rng = random.Random(6)
     messages = [(1, " e ".join(rng.sample(themes[n % 3].split(), 3))) for n in range(300)]
     found = find_topics(reviews_saying(spark, [*messages, (1, "???")]), topics=6).collect()

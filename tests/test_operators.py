@@ -1,6 +1,7 @@
 """The general operators against plain versions, with many tasks and with hot keys."""
 
 import random
+from math import ceil
 
 import pytest
 from hypothesis import HealthCheck, example, given, settings
@@ -42,7 +43,8 @@ def skewed(spark):
 
 
 def largest_share(rows):
-    counts = [n for _, n in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    tasks = rows.select(F.spark_partition_id().alias("task"))
+    counts = [count for _, count in tasks.groupBy("task").count().collect()]
     return max(counts) / sum(counts)
 
 
@@ -60,7 +62,8 @@ def test_the_kept_row_depends_only_on_positions(spark, keys):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_lookup_gives_the_rows_of_a_plain_join(skewed, how):
     by_key = skewed.where("key = 'hot' OR value > 0").groupBy("key").count()
-    assert bag(lookup(skewed, by_key, ["key"], "row_pos", how)) == bag(skewed.join(by_key, "key", how))
+    found = lookup(skewed, by_key, ["key"], "row_pos", how)
+    assert bag(found) == bag(skewed.join(by_key, "key", how))
 
 
 def test_a_lookup_spreads_hot_keys_over_the_tasks(skewed):
@@ -74,14 +77,18 @@ def test_running_aggregates_in_blocks_equal_plain_windows(skewed):
     blocks = with_hot_blocks(rows, find_hot_keys(rows, ["key"]), "row_pos")
     assert blocks.groupBy("key", "block").count().agg(F.max("count")).first()[0] <= 24
     value = F.col("value")
-    running = with_running(
-        blocks, ["key"], "row_pos", a=total_before(value), b=greatest_before(value), c=least_after(value)
-    )
+    asked = {"a": total_before(value), "b": greatest_before(value), "c": least_after(value)}
+    running = with_running(blocks, ["key"], "row_pos", **asked).select(*rows.columns, *asked)
     in_order = Window.partitionBy("key").orderBy("row_pos")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     after = in_order.rowsBetween(1, Window.unboundedFollowing)
-    plain = F.zeroifnull(F.sum(value).over(before)), F.max(value).over(before), F.min(value).over(after)
-    assert bag(running.select(*rows.columns, "a", "b", "c")) == bag(rows.select("*", *plain))
+    plain = rows.select(
+        "*",
+        F.zeroifnull(F.sum(value).over(before)),
+        F.max(value).over(before),
+        F.min(value).over(after),
+    )
+    assert bag(running) == bag(plain)
 
 
 @few_examples
@@ -91,7 +98,7 @@ def test_running_aggregates_in_blocks_equal_plain_windows(skewed):
 def test_percentiles_are_the_values_at_their_ranks(spark, values):
     rows = small_frame(spark, [("g", value) for value in values], "g string, value bigint")
     percents = {"p1": 1, "p50": 50, "p90": 90, "p100": 100}
-    expected = [sorted(values)[-(-len(values) * percent // 100) - 1] for percent in percents.values()]
+    expected = [sorted(values)[ceil(len(values) * p / 100) - 1] for p in percents.values()]
     found = exact_percentiles(rows, ["g"], "value", percents)
     assert bag(found) == bag([("g", len(values), sum(values), *expected)])
 
@@ -102,8 +109,9 @@ def test_components_of_a_long_chain_two_hubs_and_a_loop(spark):
     edges = [*zip(chain, chain[1:]), *zip(chain[1:9], chain), ("loop", "loop"), ("😁", "\uffee")]
     low, high = (["a", *(f"l{n}" for n in range(60))], [*(f"h{n}" for n in range(60)), "z"])
     edges += [("a", leaf) for leaf in low] + [("z", leaf) for leaf in high]
-    expected = [(node, min(nodes)) for nodes in (chain, low, high, ["😁", "\uffee"]) for node in nodes]
-    assert bag(connected_components(small_frame(spark, edges, "a string, b string"))) == bag(expected)
+    groups = chain, low, high, ["😁", "\uffee"]
+    found = connected_components(small_frame(spark, edges, "a string, b string"))
+    assert bag(found) == bag((node, min(nodes)) for nodes in groups for node in nodes)
 
 
 @pytest.mark.parametrize("shape", ["chain", "one hot key", "random"])
@@ -120,7 +128,8 @@ def test_claims_are_settled_as_if_one_batch_came_after_another(spark, shape):
         refused += [[batch]] if taken & keys else []
         taken |= set() if taken & keys else keys
     claims = [(batch, str(key)) for batch, keys in batches.items() for key in keys]
-    assert bag(refused_batches(small_frame(spark, claims, "batch bigint, key string"))) == bag(refused)
+    found = refused_batches(small_frame(spark, claims, "batch bigint, key string"))
+    assert bag(found) == bag(refused)
 
 
 def test_the_bloom_filter_knows_all_its_ids_and_few_others(spark):

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from orderloom.operators.cleaning import sound_rows
-from orderloom.plans.rehearsals import new_sql_store
+from orderloom.session import settings
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.folders import Location, scratch_folder
 from orderloom.sources.monthly_folders import MonthlyOrders
 from orderloom.sources.parquet_table import ParquetTable
 from orderloom.sources.sql_store import PASSWORD_VARIABLE, JdbcSettings, table_definition
 from orderloom.tables import ORDERS, PAYMENTS
-from tests.helpers import bag, order, raw_records, settings
+from tests.helpers import bag, order, raw_records
 
 
 def orders(spark, *records):
@@ -70,7 +70,8 @@ def test_a_clone_never_changes_its_origin(spark, store):
 
 def test_the_catalog_follows_appends_and_replacements(spark, store):
     table = store.table(ORDERS)
-    for change, name, expected in [(table.append, "a", 1), (table.append, "b", 2), (table.replace, "c", 1)]:
+    steps = [(table.append, "a", 1), (table.append, "b", 2), (table.replace, "c", 1)]
+    for change, name, expected in steps:
         change(orders(spark, order(name)), name)
         store.register("catalog_test")
         assert spark.table("catalog_test.orders").count() == expected
@@ -107,7 +108,7 @@ def test_a_refresh_rewrites_only_touched_months_even_across_a_stop(spark, folder
     assert months.refresh(incoming, "again") == []
 
 
-def test_rows_that_a_retried_task_sent_twice_never_reach_the_sql_table(spark, monkeypatch):
+def test_rows_that_a_retried_task_sent_twice_never_reach_the_table(spark, sql_store, monkeypatch):
     write, repeats = DataFrameWriter.jdbc, [2, 1]
 
     def write_repeatedly(*arguments):
@@ -115,19 +116,18 @@ def test_rows_that_a_retried_task_sent_twice_never_reach_the_sql_table(spark, mo
             write(*arguments)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_repeatedly)
-    store = new_sql_store(spark)
     rows = orders(spark, *map(order, ["!", "4000", "4000 ", "7fff", "c", "Z", "é", "😀" * 50]))
-    store.commit(ORDERS, store.stage(ORDERS, rows), "first", {"rows": 8})
-    assert bag(store.read(ORDERS)) == bag(rows)
-    assert (store.committed(ORDERS, "first"), store.committed(ORDERS, "other")) == ({"rows": 8}, None)
+    sql_store.commit(ORDERS, sql_store.stage(ORDERS, rows), "first", {"rows": 8})
+    assert bag(sql_store.read(ORDERS)) == bag(rows)
+    assert sql_store.committed(ORDERS, "first") == {"rows": 8}
+    assert sql_store.committed(ORDERS, "other") is None
 
 
-def test_sql_rows_and_their_record_commit_together(spark):
-    store = new_sql_store(spark)
-    store.commit(ORDERS, store.stage(ORDERS, orders(spark, order("o1"))), "same", {})
+def test_sql_rows_and_their_record_commit_together(spark, sql_store):
+    sql_store.commit(ORDERS, sql_store.stage(ORDERS, orders(spark, order("o1"))), "same", {})
     with pytest.raises(Exception, match="duplicate key"):
-        store.commit(ORDERS, store.stage(ORDERS, orders(spark, order("o2"))), "same", {})
-    assert store.read(ORDERS).count() == 1
+        sql_store.commit(ORDERS, sql_store.stage(ORDERS, orders(spark, order("o2"))), "same", {})
+    assert sql_store.read(ORDERS).count() == 1
 
 
 def test_mysql_tables_get_their_types_and_keys():
@@ -146,7 +146,10 @@ def test_mysql_tables_get_their_types_and_keys():
 def test_the_connection_comes_from_settings_and_hides_its_password(spark, monkeypatch):
     # The address and the login are made up for the test.
     monkeypatch.setenv(PASSWORD_VARIABLE, "made-up-password")
-    given = {"spark.orderloom.jdbc.url": "jdbc:mysql://db.example/shop", "spark.orderloom.jdbc.user": "u"}
+    given = {
+        "spark.orderloom.jdbc.url": "jdbc:mysql://db.example/shop",
+        "spark.orderloom.jdbc.user": "u",
+    }
     assert JdbcSettings.from_session(spark) is None
     with settings(spark, given):
         connection = JdbcSettings.from_session(spark)

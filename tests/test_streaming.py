@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderloom.operators.cleaning import sound_rows
+from orderloom.session import settings
 from orderloom.sources.parquet_table import ParquetTable
 from orderloom.streaming import live_reports, loads, matching, results_sql
 from orderloom.streaming.replay import BATCHES_SETTING, replay
-from orderloom.streaming.runner import STATE_SETTINGS, Schedule, file_stream
+from orderloom.streaming.runner import STATE_SETTINGS, StreamOptions, file_stream
 from orderloom.tables import ORDERS, REVIEWS
-from tests.helpers import assert_same_as_sql, bag, order, raw_records, review, settings
+from tests.helpers import assert_same_as_sql, bag, order, raw_records, review
 
 
 class Inbox:
@@ -23,7 +24,8 @@ class Inbox:
 
     def drop(self, first_position, *records):
         rows = raw_records(self.spark, self.table, *records)
-        rows.withColumn("row_pos", rows.row_pos + first_position - 1).write.parquet(self.path, "append")
+        placed = rows.withColumn("row_pos", rows.row_pos + first_position - 1)
+        placed.write.parquet(self.path, "append")
 
 
 @pytest.mark.parametrize(
@@ -35,7 +37,7 @@ class Inbox:
         live_reports.stream_daily_orders,
     ],
 )
-def test_a_stop_after_every_single_write_loses_and_repeats_nothing(spark, data_dirs, monkeypatch, job):
+def test_a_stop_after_every_write_loses_and_repeats_nothing(spark, data_dirs, monkeypatch, job):
     stops = []
 
     def stopping_after(write):
@@ -71,8 +73,8 @@ def test_a_stop_after_every_single_write_loses_and_repeats_nothing(spark, data_d
 
 def test_a_running_load_lets_a_rejected_first_record_decide(spark, store, folder):
     inbox = Inbox(folder, ORDERS)
-    schedule = Schedule((folder / "progress").path, interval="1 second")
-    query = loads.start_load(store, ORDERS, inbox.stream, schedule)
+    options = StreamOptions((folder / "progress").path, interval="1 second")
+    query = loads.start_load(store, ORDERS, inbox.stream, options)
     try:
         inbox.drop(10, order("o1", purchased="junk"), order("o2", "shipped"))
         query.processAllAvailable()
@@ -83,7 +85,8 @@ def test_a_running_load_lets_a_rejected_first_record_decide(spark, store, folder
         query.stop()
     statuses = store.read(ORDERS).select("order_id", "order_status")
     assert bag(statuses) == bag([("o2", "shipped"), ("o3", "delivered")])
-    assert bag(store.quarantine(ORDERS).read()) == bag([(10, *order("o1", purchased="junk"), "null_required")])
+    rejected = (10, *order("o1", purchased="junk"), "null_required")
+    assert bag(store.quarantine(ORDERS).read()) == bag([rejected])
     assert [spark.conf.get(name, None) for name in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)
 
 
@@ -96,19 +99,22 @@ def test_an_older_correction_that_comes_later_moves_no_order(spark, folder):
         (90, [order("o1", "created"), order("o2", "x" * 21)], {"created": 1, "approved": 1}),
     ]:
         inbox.drop(position, *records)
-        job.start(inbox.stream, Schedule((folder / "progress").path)).awaitTermination()
+        job.start(inbox.stream, StreamOptions((folder / "progress").path)).awaitTermination()
         assert dict(job.report.read().collect()) == expected
 
 
-def test_a_review_waits_for_its_order(folder):
+@pytest.mark.parametrize("reviews_first", [True, False])
+def test_a_review_and_its_order_meet_whichever_comes_first(folder, reviews_first):
     matcher = matching.ReviewMatcher(folder / "job")
+    options = StreamOptions((folder / "progress").path)
     reviews, orders = Inbox(folder, REVIEWS), Inbox(folder, ORDERS)
-
-    def run():
-        matcher.start(reviews.stream, orders.stream, Schedule((folder / "progress").path)).awaitTermination()
-        return bag(matcher.matches.read()), bag(matcher.waiting.read().select("review_id"))
-
-    reviews.drop(1, review("x", "x"), review("r2", "never"), review("r2", "x"))
-    assert run() == (bag([]), bag([["x"], ["r2"]]))
-    orders.drop(1, order("x"), order("x", "canceled"))
-    assert run() == (bag([("x", "x", 5, "c1", "delivered", 8)]), bag([["r2"]]))
+    arrivals = [
+        (reviews, [review("x", "x"), review("r2", "never"), review("r2", "x")]),
+        (orders, [order("x"), order("x", "canceled")]),
+    ]
+    for inbox, records in arrivals if reviews_first else reversed(arrivals):
+        assert matcher.matches.read().isEmpty()
+        inbox.drop(1, *records)
+        matcher.start(reviews.stream, orders.stream, options).awaitTermination()
+    assert bag(matcher.matches.read()) == bag([("x", "x", 5, "c1", "delivered", 8)])
+    assert bag(matcher.waiting.read().select("review_id")) == bag([["r2"]])
