@@ -15,10 +15,12 @@ HAS_ORDER = "has_order"
 MAX_BROADCAST_IDS = 2_000_000
 
 
-def known_orders(stored_orders: DataFrame, exported_orders: DataFrame) -> DataFrame:
-    """The distinct ids of the stored orders and of an export's order records."""
-    exported = exported_orders.where(~is_missing("order_id"))
-    return stored_orders.select("order_id").union(exported.select("order_id")).distinct()
+def known_orders(
+    stored_orders: DataFrame, exported_orders: DataFrame, spelling: str | Column = "order_id"
+) -> DataFrame:
+    """The distinct ids of stored and exported orders, as they are or in another `spelling`."""
+    exported = exported_orders.where(~is_missing("order_id")).select("order_id")
+    return stored_orders.select("order_id").union(exported).select(spelling).distinct()
 
 
 def flag_orders(rows: DataFrame, orders: DataFrame, hot: HotKeys | None = None) -> DataFrame:

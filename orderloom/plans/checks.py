@@ -11,6 +11,7 @@ from orderloom.operators.integrity import flag_stored
 from orderloom.operators.profile import per_column, per_entity
 from orderloom.operators.skew import find_hot_keys, lookup
 from orderloom.sources.dataset import Dataset
+from orderloom.sources.folders import materialize
 from orderloom.tables import CHILDREN, ORDERS, PAYMENTS, REVIEWS, ROW_POS, Table
 
 
@@ -98,27 +99,33 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_folded_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stored and resent ids that a database ignoring case and accents would take for one."""
+    """Find stored and resent ids that a database ignoring case and accents would take for one.
+
+    Of two colliding ids, at least one has a capital or an accent. Such ids are rare, and only the
+    ids that fold like one of them are looked at further.
+    """
     data = Dataset(spark, data_dir)
 
     def pooled(table: Table) -> DataFrame:
         [key] = table.key
-        stored = data.stored(table).selectExpr(f"{key} AS key_id", "true AS is_stored")
-        return stored.union(data.resent(table).where(~is_missing(key)).selectExpr(key, "false"))
+        resent = data.resent(table).where(~is_missing(key)).selectExpr(f"{key} AS key_id", ROW_POS)
+        return resent.union(data.stored(table).selectExpr(key, "NULL"))
 
-    pool = per_entity(pooled, (ORDERS, REVIEWS))
-    folded, group = fold(F.col("key_id")), ["entity", "folded"]
+    group = ["entity", "folded"]
+    pool = per_entity(pooled, (ORDERS, REVIEWS)).withColumn("folded", fold(F.col("key_id")))
+    hot = find_hot_keys(pool, group)
+    suspects = pool.where("key_id != lower(folded)").select(group).distinct()
     ids = (
-        pool.groupBy("entity", "key_id")
-        .agg(F.max("is_stored").alias("is_stored"), F.expr("count_if(!is_stored) AS batch_rows"))
-        .withColumn("folded", folded)
+        lookup(pool, suspects, group, F.struct("key_id", ROW_POS), "left_semi", hot)
+        .groupBy(*group, "key_id")
+        .agg(F.bool_or(F.isnull(ROW_POS)).alias("is_stored"), F.count(ROW_POS).alias("batch_rows"))
     )
+    ids = materialize(ids, "suspect-ids")
     colliding = (
         ids.groupBy(*group)
         .agg(F.min("key_id").alias("group_id"), F.count("*").alias("spellings"))
         .where("spellings > 1")
     )
-    hot = find_hot_keys(pool.withColumn("folded", folded), group)
     return lookup(ids, colliding, group, "key_id", "inner", hot).select(
         "entity", "key_id", "group_id", "spellings", "is_stored", "batch_rows"
     )

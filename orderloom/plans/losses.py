@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.fields import parse_text
-from orderloom.operators.cleaning import any_of, clean, cleaned, parsed
-from orderloom.operators.dedup import keep_first
-from orderloom.operators.integrity import HAS_ORDER, flag_orders, known_orders
+from orderloom.operators.cleaning import any_of, blank_missing, clean, cleaned, parsed
+from orderloom.operators.dedup import keep_first, key_counts
+from orderloom.operators.integrity import known_orders
 from orderloom.operators.profile import per_entity
 from orderloom.operators.skew import find_hot_keys, flag_matches, lookup
+from orderloom.session import side_by_side
 from orderloom.sources.dataset import Dataset
-from orderloom.tables import CHILDREN, ORDERS, PAYMENTS, REVIEWS, ROW_POS, Table
+from orderloom.sources.folders import materialize
+from orderloom.tables import CHILDREN, ORDERS, PAYMENTS, REVIEWS, ROW_POS, TABLES, Table
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,18 +44,28 @@ def surplus_rows(records: DataFrame, table: Table) -> DataFrame:
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every record of a repeated key, and the columns where it contradicts the kept one."""
     data = Dataset(spark, data_dir)
-    return per_entity(lambda table: repeated_records(data.export(table), table))
+    repeats = side_by_side(spark, lambda table: repeated_records(data.export(table), table), TABLES)
+    return per_entity(repeats.get)
 
 
 def repeated_records(records: DataFrame, table: Table) -> DataFrame:
-    """The raw records whose cleaned key repeats. The key is a struct, so that nulls match."""
+    """The raw records whose cleaned key repeats, compared with the first record of their key.
+
+    Keys alone tell which records repeat, and only those are cleaned and compared. The key is a
+    struct, in which nulls match.
+    """
+    key = F.struct(*(cleaned(table.field(name)).alias(name) for name in table.key))
+    keyed = records.withColumn("key", key)
+    hot = find_hot_keys(keyed, ["key"])
+    repeated_keys = key_counts(keyed, ["key"]).where("copies > 1")
+    repeats = clean(lookup(keyed, repeated_keys, ["key"], ROW_POS, "inner", hot), table)
+    repeats = materialize(repeats, "repeated-records")
+
     others = [name for name in table.columns if name not in table.key]
-    rows = clean(records, table).select(
-        F.struct(*table.key).alias("key"), ROW_POS, F.struct(*others).alias("own")
-    )
-    firsts = keep_first(rows, ["key"], F.count("*")).toDF("key", "first_row_pos", "kept", "copies")
-    differing = ", ".join(f"IF(own.{name} <=> kept.{name}, NULL, '{name}')" for name in others)
-    return lookup(rows, firsts.where("copies > 1"), ["key"], ROW_POS, "inner").selectExpr(
+    firsts = repeats.where(f"{ROW_POS} = first_row_pos")
+    firsts = firsts.select("key", F.struct(*others).alias("kept"))
+    differing = ", ".join(f"IF({name} <=> kept.{name}, NULL, '{name}')" for name in others)
+    return lookup(repeats, firsts, ["key"], ROW_POS, "inner", hot).selectExpr(
         ROW_POS, "first_row_pos", "copies", f"concat_ws(',', {differing}) AS differing_columns"
     )
 
@@ -64,43 +75,47 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     That is `missing_id`, `near_match` (a known id but for case or padding) or `unknown_order`.
     `hides_valid_copy` marks the first record of a review that also comes with a known order: a load
-    keeps the orphan, drops it, and so loses the review.
+    keeps the orphan, drops it, and so loses the review. The orphans are saved first, so that both
+    questions are asked about them alone.
     """
     data = Dataset(spark, data_dir)
     orders = known_orders(data.stored(ORDERS), data.export(ORDERS))
+    payments, reviews = (
+        blank_missing(data.export(table), table).selectExpr(
+            f"'{table.name}' AS entity", ROW_POS, *table.linking_columns
+        )
+        for table in CHILDREN
+    )
+    children = reviews.unionByName(payments.drop("payment_sequential"), allowMissingColumns=True)
     loose_id = F.lower(F.trim("order_id")).alias("loose_id")
-    children = per_entity(
-        lambda table: data.export(table).select(
+    orphans = lookup(children, orders, ORDERS.key, ROW_POS, "left_anti")
+    orphans = materialize(orphans.select("*", loose_id), "orphans")
+
+    asked_for = orphans.select("loose_id").distinct()
+    near_ids = known_orders(data.stored(ORDERS), data.export(ORDERS), loose_id)
+    near_ids = near_ids.join(asked_for, "loose_id", "left_semi")
+    reason = F.when(F.isnull("order_id"), "missing_id").when(F.col("is_near"), "near_match")
+    return (
+        flag_matches(orphans, near_ids, "is_near", ROW_POS)
+        .join(_hiding_reviews(orphans, reviews), ["entity", ROW_POS], "left")
+        .select(
+            "entity",
             ROW_POS,
-            parse_text("order_id").alias("order_id"),
-            (parse_text("review_id") if table is REVIEWS else F.lit(None)).alias("review_id"),
-        ),
-        CHILDREN,
-    )
-    flagged = flag_orders(children, orders)
-    hiding = (
-        flagged.where(F.isnotnull("review_id"))
-        .groupBy("entity", "review_id")
-        .agg(
-            F.min(ROW_POS).alias(ROW_POS),
-            F.min(F.when(F.col(HAS_ORDER), F.col(ROW_POS))).alias("first_valid"),
+            "order_id",
+            reason.otherwise("unknown_order").alias("reason"),
+            F.isnotnull("copies").alias("hides_valid_copy"),
         )
-        .where(F.col(ROW_POS) < F.col("first_valid"))
-    )
-    orphans = flag_matches(
-        flagged.where(~F.col(HAS_ORDER)).select("entity", ROW_POS, "order_id", loose_id),
-        orders.select(loose_id).distinct(),
-        "is_near",
-        ROW_POS,
-        find_hot_keys(children.select(loose_id), ["loose_id"]),
     )
-    reason = F.when(F.isnull("order_id"), "missing_id").when(F.col("is_near"), "near_match")
-    return orphans.join(hiding, ["entity", ROW_POS], "left").select(
-        "entity",
-        ROW_POS,
-        "order_id",
-        reason.otherwise("unknown_order").alias("reason"),
-        F.isnotnull("first_valid").alias("hides_valid_copy"),
+
+
+def _hiding_reviews(orphans: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The orphans that come first for a review of which not all `copies` are orphans."""
+    orphaned = key_counts(orphans, REVIEWS.key).toDF("review_id", "orphaned_copies", ROW_POS)
+    return (
+        key_counts(reviews, REVIEWS.key)
+        .join(orphaned, "review_id")
+        .where(f"first_row_pos = {ROW_POS} AND copies > orphaned_copies")
+        .selectExpr(f"'{REVIEWS.name}' AS entity", ROW_POS, "copies")
     )
 
 

@@ -14,6 +14,7 @@ from orderloom.operators.skew import find_hot_keys, lookup
 from orderloom.plans.corrections import add_new_orders
 from orderloom.session import cached, side_by_side
 from orderloom.sources.dataset import Dataset
+from orderloom.sources.folders import materialize
 from orderloom.sources.parquet_table import ParquetTable
 from orderloom.sources.store import ParquetStore
 from orderloom.tables import CHILDREN, GENERATIONS, ORDERS, ROW_POS, TABLES, Table
@@ -101,13 +102,15 @@ def park_orphans(
 ) -> None:
     """Park each key's first readable record if it names an order that is not among `orders`."""
     parked = parking(store, table)
-    rows = clean(with_raw(records, table), table)
-    readable = rows.where(~F.col(BAD_NUMBER)).select(ROW_POS, *table.linking_columns, "raw")
+    rows = clean(records, table)
+    readable = rows.where(~F.col(BAD_NUMBER)).select(ROW_POS, *table.linking_columns)
     firsts = keep_first(readable, table.key).where(F.isnotnull("order_id"))
     hot = find_hot_keys(rows, ORDERS.key)
     orphans = lookup(firsts, orders, ORDERS.key, ROW_POS, "left_anti", hot)
     new = orphans.join(clean(parked.read(), table), list(table.key), "left_anti")
-    parked.append(new.select("raw.*"), batch)
+    # Only keys have been shuffled so far. The few whole records are now fetched by position.
+    positions = materialize(new.select(ROW_POS), "orphan-positions")
+    parked.append(records.join(positions, ROW_POS, "left_semi"), batch)
 
 
 def release_parked(store: ParquetStore, table: Table, batch: str) -> DataFrame:

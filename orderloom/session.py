@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -12,16 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# No result depends on these settings. The first two let adaptive execution split every skewed join
-# and size cached batches, and so the files written from them. The others shorten planning.
+# No result depends on these settings. The first lets adaptive execution split every skewed join,
+# and the others shorten planning.
 TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Held while a setting is changed for a single call, so that threads do not undo each other's.
+SETTINGS_LOCK = Lock()
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -60,9 +63,16 @@ def side_by_side(
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a DataFrame on the executors for a block that runs several actions on it."""
+    """Keep a DataFrame on the executors for a block that runs several actions on it.
+
+    Its partitions are sized by its data. By default they would be as many as the session's shuffle
+    partitions, and a small batch on a large cluster would be written as thousands of tiny files.
+    """
+    resizable = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with SETTINGS_LOCK, settings(rows.sparkSession, resizable):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.dedup import keep_first
-from orderloom.session import cached, settings
+from orderloom.session import SETTINGS_LOCK, cached, settings
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -82,5 +82,5 @@ def start(
         at_start[PARTITIONS_SETTING] = str(options.state_partitions)
     when = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**when)
-    with settings(spark, at_start):
+    with SETTINGS_LOCK, settings(spark, at_start):
         return writer.option("checkpointLocation", options.checkpoint).start()
