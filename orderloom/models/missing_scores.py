@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.measures import IS_RATED
 from orderloom.functions.text import review_text, words
 from orderloom.models.features import CUTOFF
+from orderloom.session import for_sketching
 from orderloom.sources.dataset import Dataset
 from orderloom.tables import REVIEWS
 
@@ -34,7 +35,8 @@ def scores_from_text(reviews: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     [(scores,)] = examples.agg(F.sort_array(F.collect_set("review_score"))).collect()
     predicted = F.lit(MIDDLE_SCORE)
     if scores:
-        model = NaiveBayes(labelCol="review_score", smoothing=0.05).fit(_with_features(examples))
+        learner = NaiveBayes(labelCol="review_score", smoothing=0.05)
+        model = learner.fit(_with_features(for_sketching(examples)))
         others = model.transform(_with_features(others))
         others = others.withColumn("chances", vector_to_array("probability"))
         predicted = F.round(sum(score * F.get("chances", n) for n, score in enumerate(scores)), 6)

@@ -13,6 +13,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.session import for_sketching
+
 SLICE_ROWS_SETTING = "spark.orderloom.hotKey.sliceRows"
 DEFAULT_SLICE_ROWS = 20_000
 MAX_SLICES = 20_000
@@ -52,7 +54,7 @@ def key_sketch(key: Sequence[str]) -> Column:
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     """Scan the key columns once for hot keys. The outcome affects balance, never results."""
-    [(sketch,)] = rows.agg(key_sketch(key)).collect()
+    [(sketch,)] = for_sketching(rows).agg(key_sketch(key)).collect()
     return HotKeys.from_sketch(rows.sparkSession, key, sketch)
 
 

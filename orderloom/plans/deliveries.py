@@ -10,7 +10,7 @@ from orderloom.operators.cleaning import as_read, clean, fault, to_stored_types
 from orderloom.operators.dedup import keep_first
 from orderloom.operators.profile import per_entity
 from orderloom.operators.skew import HotKeys, key_sketch, lookup
-from orderloom.session import cached, side_by_side
+from orderloom.session import cached, for_sketching, side_by_side
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.folders import materialize
 from orderloom.sources.inbox import IS_READABLE, file_verdicts, readable_records, split_files
@@ -94,7 +94,8 @@ class _Delivered:
         typed = to_stored_types(firsts, table, DELIVERY, "key", "fault")
         rows = materialize(typed, "delivered-rows")
         joined_on = (DELIVERY, "key", "order_id")
-        sketches = rows.agg(*(key_sketch([name]).alias(name) for name in joined_on)).first()
+        wanted = (key_sketch([name]).alias(name) for name in joined_on)
+        [sketches] = for_sketching(rows).agg(*wanted).collect()
         spark = rows.sparkSession
         return cls(rows, {on: HotKeys.from_sketch(spark, [on], sketches[on]) for on in joined_on})
 

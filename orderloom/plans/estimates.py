@@ -8,6 +8,7 @@ from orderloom.functions.measures import purchase_month
 from orderloom.operators.bloom import build_filter, surely_absent
 from orderloom.operators.cleaning import blank_missing
 from orderloom.operators.profile import per_column, per_entity
+from orderloom.session import for_sketching
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.folders import materialize
 from orderloom.tables import AMOUNT, CHILDREN, ORDERS, PAYMENTS, REVIEWS, ROW_POS, Table
@@ -27,7 +28,7 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     return per_entity(
         lambda table: per_column(
-            blank_missing(data.export(table), table),
+            for_sketching(blank_missing(data.export(table), table)),
             table.fields,
             lambda field: {
                 "non_null_count": F.count(field.name),
@@ -51,7 +52,7 @@ def customer_sketches(orders: DataFrame) -> DataFrame:
     Ids are hashed first, as the sketch would pass over an empty string.
     """
     sketch = F.hll_sketch_agg(F.xxhash64("customer_id"), HLL_REGISTER_BITS)
-    months = orders.groupBy(purchase_month())
+    months = for_sketching(orders).groupBy(purchase_month())
     return months.agg(F.count("*").alias("orders"), sketch.alias("sketch"))
 
 
@@ -72,8 +73,7 @@ def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     estimates = F.percentile_approx(cents, [p / 100 for p in PERCENTILES], QUANTILE_ACCURACY)
     by_percentile = F.map_from_arrays(F.lit(list(PERCENTILES)), "estimates")
     return (
-        Dataset(spark, data_dir)
-        .stored(PAYMENTS)
+        for_sketching(Dataset(spark, data_dir).stored(PAYMENTS))
         .groupBy("payment_type")
         .agg(F.count("*").alias("payments"), estimates.alias("estimates"))
         .select("*", F.explode(by_percentile).alias("percentile", "cents"))
@@ -92,7 +92,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     def heavy(table: Table) -> DataFrame:
         top = f"approx_top_k({HEAVY_KEY_COLUMNS[table]}, 1000, {HEAVY_KEY_COUNTERS})"
         return (
-            data.stored(table)
+            for_sketching(data.stored(table))
             .selectExpr("count(*) AS table_rows", f"{top} AS heaviest")
             .selectExpr("table_rows", "inline(heaviest) AS (key_id, rows_estimate)")
             .where(f"rows_estimate > {HEAVY_SHARE} * table_rows")

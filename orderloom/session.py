@@ -22,6 +22,8 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+MAX_SKETCH_TASKS = 4_096
+
 # Held while a setting is changed for a single call, so that threads do not undo each other's.
 SETTINGS_LOCK = Lock()
 
@@ -77,6 +79,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The same rows in a bounded number of tasks, with no shuffle.
+
+    An aggregate's sketches are merged by one task, so their number must not grow with the data.
+    """
+    return rows.coalesce(MAX_SKETCH_TASKS)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of DataFrames that have the same column names."""
     return reduce(lambda rows, more: rows.unionByName(more), frames)

@@ -5,10 +5,11 @@ and cannot split a file whose quoted text spans lines. So a pass over the raw li
 files into layouts and rejects the broken ones. Each layout is then read in the way that suits it.
 """
 
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions import csv_text
@@ -20,10 +21,10 @@ from orderloom.tables import ROW_POS, Table
 
 FAULT = "csv_fault"
 RECORD_FAULTS = ("long_record", "bad_number")
-ONE_TASK_BYTES = 256 << 20
+ONE_TASK_BYTES = 128 << 20
 MAX_RECORD_BYTES = 64 << 20
 BLOCK_LINE_BITS = 18
-RECORDS_PER_FILE = 200_000
+RECORDS_PER_FILE = 250_000
 
 # Without the last two options, Spark rewrites CRLF and drops NUL characters inside quotes.
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "charToEscapeQuoteEscaping": '"'}
@@ -38,6 +39,17 @@ class UnreadableExport(Exception):
         self.fault = fault
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """The files that share a header, and what decides how they can be read."""
+
+    paths: list[str]
+    header: list[str]
+    longest_file: int
+    spans_lines: bool
+    starts_blank: bool
+
+
 def write_csv(records: DataFrame, path: str) -> None:
     """Write a new folder of headed CSV files of bounded length that keep every character."""
     records.write.options(
@@ -66,13 +78,9 @@ def read_csv(
     """
     position_column = [ROW_POS] if numbered else []
     allowed, required = position_column + table.columns, position_column + table.required_columns
-    files = _file_facts(spark, path, required[-1])
-    layouts = _layouts(files, allowed, required, one_task_bytes)
-    if not layouts:
-        raise UnreadableExport("no_header", path)
-    if broken := next((layout for layout in layouts if layout.fault), None):
-        raise UnreadableExport(broken.fault, min(broken.files))
-    records = union_all(_read_layout(spark, layout, allowed) for layout in layouts)
+    files = _with_fault(_file_facts(spark, path, required[-1]), allowed, required)
+    layouts = _layouts(files, path)
+    records = union_all(_read(spark, layout, allowed, one_task_bytes) for layout in layouts)
 
     position = F.col(ROW_POS).try_cast("bigint") if numbered else F.struct("file", "split", "line")
     bad_number = has_bad_number(table.fields) | position.isNull()
@@ -121,40 +129,57 @@ def _file_facts(spark: SparkSession, path: str, header_word: str) -> DataFrame:
     )
 
 
-def _layouts(
-    files: DataFrame, allowed: list[str], required: list[str], one_task_bytes: int
-) -> list[Row]:
-    """The `files` of each `header`, `reader` and `fault`: just names, as in any file listing."""
-    bad_header = F.isnull("header") | csv_text.header_is_bad("header", allowed, required)
-    fault = """CASE WHEN NOT is_utf8 THEN 'bad_encoding'
-                    WHEN first_record IS NULL THEN 'no_header'
-                    WHEN odd_lines % 2 = 1 AND 2 * opening_lines > odd_lines THEN 'open_quote'
-                    WHEN bad_header THEN 'bad_header' END AS fault"""
-    reader = f"""CASE WHEN first_line < first_record THEN 'joined_lines'
-                      WHEN size <= {one_task_bytes} THEN 'whole_files'
-                      WHEN opening_lines = 0 THEN 'splits' ELSE 'joined_lines' END AS reader"""
-    judged = files.withColumn("bad_header", bad_header).selectExpr("file", "header", reader, fault)
-    layouts = judged.groupBy("header", "reader", "fault")
-    return layouts.agg(F.collect_list("file").alias("files")).collect()
-
-
-def _read_layout(spark: SparkSession, layout: Row, allowed: list[str]) -> DataFrame:
-    paths = [as_glob(unquote(file)) for file in layout.files]
-    if layout.reader == "joined_lines":
-        records = _read_joined_lines(spark, paths, layout.header)
-    else:
-        records = _read_with_spark(spark, paths, layout.header, layout.reader == "whole_files")
-    absent = (f"string(NULL) AS {name}" for name in allowed if name not in layout.header)
-    return records.selectExpr("*", *absent)
-
-
-def _read_with_spark(
-    spark: SparkSession, paths: list[str], header: list[str], whole_files: bool
-) -> DataFrame:
+def _with_fault(files: DataFrame, allowed: list[str], required: list[str]) -> DataFrame:
+    is_bad = F.isnull("header") | csv_text.header_is_bad("header", allowed, required)
+    fault = (
+        F.when(~F.col("is_utf8"), "bad_encoding")
+        .when(F.isnull("first_record"), "no_header")
+        .when(F.expr("odd_lines % 2 = 1 AND 2 * opening_lines > odd_lines"), "open_quote")
+        .when(is_bad, "bad_header")
+    )
+    return files.withColumn("fault", fault)
+
+
+def _layouts(files: DataFrame, path: str) -> list[_Layout]:
+    """One layout per header. The files' names are fetched only if their headers differ."""
+    by_header = files.groupBy("header", "fault").agg(
+        F.min("file").alias("example"),
+        F.max("size").alias("longest_file"),
+        F.expr("bool_or(opening_lines > 0) AS spans_lines"),
+        F.expr("bool_or(first_line < first_record) AS starts_blank"),
+    )
+    kinds = by_header.collect()
+    if not kinds:
+        raise UnreadableExport("no_header", path)
+    if broken := next((kind for kind in kinds if kind.fault), None):
+        raise UnreadableExport(broken.fault, broken.example)
+    named = files.select("header", "file").collect() if len(kinds) > 1 else []
+    return [
+        _Layout(
+            [as_glob(unquote(file)) for header, file in named if header == kind.header] or [path],
+            kind.header,
+            kind.longest_file,
+            kind.spans_lines,
+            kind.starts_blank,
+        )
+        for kind in kinds
+    ]
+
+
+def _read(spark: SparkSession, layout: _Layout, names: list[str], one_task_bytes: int) -> DataFrame:
+    """A layout's records, with null for those of the `names` that its header lacks."""
+    needs_splitting = layout.spans_lines and layout.longest_file > one_task_bytes
+    reader = _read_joined_lines if needs_splitting or layout.starts_blank else _read_with_spark
+    absent = (f"string(NULL) AS {name}" for name in names if name not in layout.header)
+    return reader(spark, layout).selectExpr("*", *absent)
+
+
+def _read_with_spark(spark: SparkSession, layout: _Layout) -> DataFrame:
     """Spark gives a record of the wrong width as `ragged` too, and leaves CR on a last field."""
+    header = layout.header
     schema = ", ".join(f"{name} string" for name in [*header, "ragged"])
-    options = {**_DIALECT, "multiLine": whole_files, "columnNameOfCorruptRecord": "ragged"}
-    records = spark.read.schema(schema).options(**options).csv(paths).select("*", *_place())
+    options = {**_DIALECT, "multiLine": layout.spans_lines, "columnNameOfCorruptRecord": "ragged"}
+    records = spark.read.schema(schema).options(**options).csv(layout.paths).select("*", *_place())
 
     def without_line_end(name: str) -> Column:
         may_be_last = "true" if name == header[-1] else "ragged IS NOT NULL"
@@ -169,7 +194,7 @@ def _read_with_spark(
     )
 
 
-def _read_joined_lines(spark: SparkSession, paths: list[str], header: list[str]) -> DataFrame:
+def _read_joined_lines(spark: SparkSession, layout: _Layout) -> DataFrame:
     """Read files line by line in any number of tasks, and join the lines of multi-line records.
 
     Exactly the first and the last line of such a record hold an odd number of quotes, so a running
@@ -177,7 +202,7 @@ def _read_joined_lines(spark: SparkSession, paths: list[str], header: list[str])
     twice and their numbers could differ from scan to scan.
     """
     block = F.struct("split", F.shiftright("line", BLOCK_LINE_BITS).alias("run"))
-    lines = _lines(spark, paths).withColumns({BLOCK: block, "bytes": F.octet_length("text")})
+    lines = _lines(spark, layout.paths).withColumns({BLOCK: block, "bytes": F.octet_length("text")})
     counted = with_running(
         materialize(lines, "csv-lines"),
         ["file"],
@@ -199,6 +224,7 @@ def _read_joined_lines(spark: SparkSession, paths: list[str], header: list[str])
         "parts[0].line AS line",
         r"array_join(parts.text, '\n') AS text",
     )
+    header = layout.header
     single = counted.where(~is_continued).where(f"filled_before > 0 AND NOT {_IS_BLANK}")
     return (
         joined.union(single.select(joined.columns))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from orderloom.session import small_frame
-from orderloom.sources.folders import Location
+from orderloom.sources.folders import Location, as_glob
 
 FIRST_VERSION = "v00000000"
 
@@ -95,7 +95,7 @@ class ParquetTable:
         spark = self.root.spark
         if not paths:
             return small_frame(spark, [], schema)
-        return spark.read.schema(schema).parquet(*paths)
+        return spark.read.schema(schema).parquet(*map(as_glob, paths))
 
 
 def _checked(batch: str) -> str:

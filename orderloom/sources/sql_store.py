@@ -196,8 +196,8 @@ def _sql_type(column: Field, product: str) -> str:
     if column.data_type != TEXT:
         return column.data_type.upper()
     if product == "derby":
-        # Derby counts UTF-16 units, and takes Spark's null strings only in a CLOB.
-        return f"VARCHAR({2 * column.max_chars})" if column.required else "CLOB"
+        # Derby's lengths are not in characters, and it takes Spark's null strings only in a CLOB.
+        return "VARCHAR(32672)" if column.required else "CLOB"
     return f"VARCHAR({column.max_chars})" if column.max_chars else "TEXT"
 
 

@@ -14,7 +14,7 @@ from orderloom.functions.measures import days_between
 from orderloom.operators.cleaning import cleaned
 from orderloom.operators.integrity import narrow_to
 from orderloom.operators.skew import HotKeys, key_sketch, lookup
-from orderloom.session import cached
+from orderloom.session import cached, for_sketching
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.folders import Location, scratch_folder
 from orderloom.sources.parquet_table import ParquetTable
@@ -54,7 +54,8 @@ class ReviewMatcher:
         self.arrived.append(_cleaned(batch.rows, ORDERS, self.arrived.columns), batch.name)
         new = _cleaned(batch.rows, REVIEWS, self.waiting.columns).where(F.isnotnull("order_id"))
         reviews = self.waiting.read().union(new)
-        [(count, sketch)] = reviews.agg(F.count("*"), key_sketch(ORDERS.key)).collect()
+        totals = for_sketching(reviews).agg(F.count("*"), key_sketch(ORDERS.key))
+        [(count, sketch)] = totals.collect()
         hot = HotKeys.from_sketch(reviews.sparkSession, ORDERS.key, sketch)
         orders = narrow_to(self.arrived.read(), reviews, "order_id", count)
         orders = orders.withColumn("has_order", F.lit(True))

@@ -22,9 +22,10 @@ def in_order(records, table):
     return [tuple(row) for row in records.orderBy(ROW_POS).select(table.columns).collect()]
 
 
-def test_written_files_give_back_every_character(spark, tmp_path):
+@pytest.mark.parametrize("line_breaks", [[], ["\n", "\r\n"]])
+def test_written_files_give_back_every_character(spark, tmp_path, line_breaks):
     rng = random.Random(1)
-    alphabet = [*'",\n\r\\ \t\0#\ufeff\uffffa😀', "\r\n"]
+    alphabet = [*'",\r\\ \t\0#\ufeff\uffffa😀', *line_breaks]
 
     def text():
         return "".join(rng.choices(alphabet, k=rng.randrange(5)))
