@@ -4,7 +4,8 @@ A batch is refused if an earlier batch that was itself accepted claims one of it
 can depend on a chain of earlier ones. Only keys with several claimants matter. Their claims are cut
 into ranges of consecutive batches, and each task settles its range in order, leaving open what
 hangs on an earlier range. A pass always settles the first range and every batch without an earlier
-rival, so further passes are needed only for chains that cross ranges.
+rival, so further passes are needed only for chains that cross ranges. A task holds the contested
+keys of one batch at a time, and those of its range that are taken.
 """
 
 from collections.abc import Iterator

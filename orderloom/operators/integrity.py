@@ -12,7 +12,6 @@ from orderloom.session import union_all
 from orderloom.tables import ROW_POS, Table
 
 HAS_ORDER = "has_order"
-MAX_BROADCAST_IDS = 2_000_000
 
 
 def known_orders(
@@ -28,18 +27,6 @@ def flag_orders(rows: DataFrame, orders: DataFrame, hot: HotKeys | None = None)
     return flag_matches(rows, orders.select("order_id"), HAS_ORDER, ROW_POS, hot)
 
 
-def narrow_to(stored: DataFrame, batch: DataFrame, column: str, batch_rows: int) -> DataFrame:
-    """Before a join with a batch, drop stored rows whose id the batch cannot have.
-
-    A batch of few rows broadcasts 8 bytes per id, which spares a huge table its shuffle. For a
-    larger batch the table is returned as it is, and the join shuffles its keys.
-    """
-    if batch_rows > MAX_BROADCAST_IDS:
-        return stored
-    hashes = F.broadcast(batch.selectExpr(f"xxhash64({column}) AS id_hash"))
-    return stored.join(hashes, F.expr(f"xxhash64({column}) = id_hash"), "left_semi")
-
-
 def with_fate(
     firsts: DataFrame,
     table: Table,

@@ -1,16 +1,18 @@
 """Merge resent rows into a table: the newest sound version of a key wins; nothing is deleted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.cleaning import sound_rows
 from orderloom.operators.dedup import keep_latest
+from orderloom.operators.narrowing import narrow_to, split_by_ids
 from orderloom.operators.skew import find_hot_keys, lookup
+from orderloom.sources.folders import materialize
 from orderloom.tables import ROW_POS, Table
 
 
 def newest_versions(resent: DataFrame, table: Table, orders: DataFrame | None = None) -> DataFrame:
-    """The latest sound version of each key among raw records.
+    """The latest sound version of each key among raw records, saved for the passes of a merge.
 
     With distinct `orders`, versions without one are rejected first, so they hide no older version.
     """
@@ -18,25 +20,28 @@ def newest_versions(resent: DataFrame, table: Table, orders: DataFrame | None =
     if orders is not None:
         hot = find_hot_keys(resent, ["order_id"])
         rows = lookup(rows, orders.select("order_id"), ["order_id"], ROW_POS, "left_semi", hot)
-    return keep_latest(rows, table.key).select(table.columns)
+    return materialize(keep_latest(rows, table.key).select(table.columns), "newest-versions")
 
 
 def merge(stored: DataFrame, incoming: DataFrame, table: Table) -> DataFrame:
     """Every row of the merged table, with its `action` and its `previous` non-key values.
 
     The action is `inserted`, `updated`, `unchanged` (resent as stored) or `untouched` (not resent).
-    Both sides hold each key once, so the join cannot be skewed.
+    Both sides hold each key once, so the join cannot be skewed, and when few rows come in, most
+    stored rows bypass it.
     """
-    return _compare(stored, incoming, table, "full")
+    near, far = split_by_ids(stored, incoming, table.key[0], incoming.count())
+    bypassing = far.select(*table.columns, F.lit("untouched"), _values(table))
+    return _compare(near, incoming, table, "full").union(bypassing)
 
 
 def changes(stored: DataFrame, incoming: DataFrame, table: Table) -> DataFrame:
     """Only the `inserted` and `updated` rows of `merge`."""
-    return _compare(stored, incoming, table, "right").where("action != 'unchanged'")
+    near = narrow_to(stored, incoming, table.key[0], incoming.count())
+    return _compare(near, incoming, table, "right").where("action != 'unchanged'")
 
 
 def _compare(stored: DataFrame, incoming: DataFrame, table: Table, how: str) -> DataFrame:
-    values = F.struct(*(name for name in table.columns if name not in table.key))
     action = (
         F.when(F.isnull("resent"), "untouched")
         .when(F.isnull("previous"), "inserted")
@@ -44,9 +49,14 @@ def _compare(stored: DataFrame, incoming: DataFrame, table: Table, how: str) ->
         .otherwise("updated")
     )
     return (
-        stored.select(*table.key, values.alias("previous"))
-        .join(incoming.select(*table.key, values.alias("resent")), list(table.key), how)
+        stored.select(*table.key, _values(table).alias("previous"))
+        .join(incoming.select(*table.key, _values(table).alias("resent")), list(table.key), how)
         .withColumns({"action": action, "merged": F.coalesce("resent", "previous")})
         .select("*", "merged.*")
         .select(*table.columns, "action", "previous")
     )
+
+
+def _values(table: Table) -> Column:
+    """The non-key columns as one struct, in whose comparison null equals null."""
+    return F.struct(*(name for name in table.columns if name not in table.key))

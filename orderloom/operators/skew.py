@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderloom.session import for_sketching
 
 SLICE_ROWS_SETTING = "spark.orderloom.hotKey.sliceRows"
-DEFAULT_SLICE_ROWS = 20_000
+DEFAULT_SLICE_ROWS = 2_000
 MAX_SLICES = 20_000
 MAX_HOT_KEYS = 100
 SKETCH_COUNTERS = 3_000

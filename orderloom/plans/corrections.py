@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.cleaning import sound_rows
+from orderloom.operators.dedup import keep_latest
 from orderloom.operators.integrity import known_orders
 from orderloom.operators.merge import changes, merge, newest_versions
 from orderloom.operators.running import (
@@ -16,7 +17,7 @@ from orderloom.operators.running import (
     with_running,
 )
 from orderloom.operators.skew import find_hot_keys
-from orderloom.session import union_all
+from orderloom.session import side_by_side, union_all
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.folders import materialize, scratch_folder
 from orderloom.sources.monthly_folders import MONTH, MonthlyOrders
@@ -47,8 +48,8 @@ def upsert(
 
 def add_new_orders(store: ParquetStore, resent: DataFrame, batch: str) -> None:
     """Append the resent orders that are not stored yet, so that their children can follow."""
-    new = newest_versions(resent, ORDERS).join(store.read(ORDERS), "order_id", "left_anti")
-    store.table(ORDERS).append(new, batch)
+    latest = keep_latest(sound_rows(resent, ORDERS, ROW_POS), ORDERS.key).drop(ROW_POS)
+    store.table(ORDERS).append(latest.join(store.read(ORDERS), "order_id", "left_anti"), batch)
 
 
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,11 +130,12 @@ def reports_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     before = summary.read().withColumnRenamed("row_count", "count_before")
 
     orders = known_orders(data.stored(ORDERS), sound_rows(data.resent(ORDERS), ORDERS))
-    changed = {}
-    for table in TABLES:
+
+    def changed(table: Table) -> DataFrame:
         incoming = newest_versions(data.resent(table), table, orders if table.parent else None)
-        changed[table] = changes(data.stored(table), incoming, table)
-    update_counts(summary, changed, "resent")
+        return changes(data.stored(table), incoming, table)
+
+    update_counts(summary, side_by_side(spark, changed, TABLES), "resent")
     after = summary.read().withColumnRenamed("row_count", "count_after")
     return before.join(after, ["column_name", "value"], "full").fillna(0)
 

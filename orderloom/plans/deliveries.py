@@ -71,8 +71,9 @@ def load_backlog(store: ParquetStore, files: DataFrame, batch: str) -> DataFrame
     outcomes = {}
     deliveries = verdicts.select(DELIVERY).distinct().withColumn("is_running", F.lit(True))
     for table in TABLES:
-        readable = verdicts.where(F.col("entity") == table.name).where(IS_READABLE)
-        deliveries = deliveries.join(readable.select(DELIVERY, "verdict"), DELIVERY, "left")
+        files_of_table = verdicts.where(F.col("entity") == table.name).groupBy(DELIVERY)
+        readable = files_of_table.agg(F.bool_and(F.expr(IS_READABLE)).alias("is_readable"))
+        deliveries = deliveries.join(readable, DELIVERY, "left")
         outcomes[table] = _load_table(store, table, delivered[table], deliveries, batch)
         goes_on = "outcome IN ('loaded', 'empty') AS is_running"
         deliveries = outcomes[table].selectExpr(DELIVERY, goes_on)
@@ -88,7 +89,8 @@ class _Delivered:
 
     @classmethod
     def of(cls, records: DataFrame, table: Table) -> "_Delivered":
-        numbered = records.drop("file_id").withColumnRenamed("record_number", ROW_POS)
+        place = ["file_id", "record_number"]
+        numbered = records.withColumn(ROW_POS, F.struct(*place)).drop(*place)
         firsts = keep_first(clean(numbered, table), [DELIVERY, *table.key])
         firsts = firsts.withColumns({"key": _key(table), "fault": fault(table)})
         typed = to_stored_types(firsts, table, DELIVERY, "key", "fault")
@@ -138,7 +140,7 @@ def _outcomes_without_rivals(rows: DataFrame, deliveries: DataFrame) -> DataFram
     )
     outcome = (
         F.when(~F.col("is_running"), "not_run")
-        .when(F.isnull("verdict"), "unreadable")
+        .when(F.expr("is_readable IS NOT TRUE"), "unreadable")
         .when(F.isnull("rows"), "empty")
         .when(F.col("breaks_rule"), "refused")
         .otherwise("loaded")

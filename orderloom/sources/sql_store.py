@@ -16,7 +16,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.tables import TABLES, TEXT, TIME, TINYINT, Field, Table
+from orderloom.tables import ORDERS, TABLES, TEXT, TIME, TINYINT, Field, Table
 
 BATCH_ROWS = 5_000
 SETTINGS_PREFIX = "spark.orderloom.jdbc"
@@ -27,22 +27,30 @@ STAGING_ATTEMPTS = 3
 
 @dataclass(frozen=True)
 class JdbcSettings:
-    """How to reach a database, and how many connections it should be given at once."""
+    """How to reach a database, how many connections it takes at once, and its tables' names."""
 
     url: str
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     connections: int = 8
+    table_names: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> JdbcSettings | None:
-        """From `spark.orderloom.jdbc.{url,user,connections}` and `ORDERLOOM_JDBC_PASSWORD`."""
-        url = spark.conf.get(f"{SETTINGS_PREFIX}.url", None)
-        if not url:
+        """From the session's `spark.orderloom.jdbc.*` and the variable ORDERLOOM_JDBC_PASSWORD."""
+
+        def setting(name: str, default: str | None = None) -> str | None:
+            return spark.conf.get(f"{SETTINGS_PREFIX}.{name}", default)
+
+        if not setting("url"):
             return None
-        user = spark.conf.get(f"{SETTINGS_PREFIX}.user", None)
-        connections = int(spark.conf.get(f"{SETTINGS_PREFIX}.connections", str(cls.connections)))
-        return cls(url, user, os.environ.get(PASSWORD_VARIABLE), connections)
+        return cls(
+            url=setting("url"),
+            user=setting("user"),
+            password=os.environ.get(PASSWORD_VARIABLE),
+            connections=int(setting("connections", str(cls.connections))),
+            table_names={table.name: setting(f"table.{table.name}") for table in TABLES},
+        )
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> JdbcSettings:
@@ -64,7 +72,7 @@ class JdbcSettings:
 
 
 class SqlStore:
-    """The tables `<prefix>orders`, `<prefix>payments` and `<prefix>reviews`, created if absent."""
+    """The three tables and a log of committed runs, under a common prefix; created if absent."""
 
     def __init__(self, spark: SparkSession, settings: JdbcSettings, prefix: str = ""):
         self.spark = spark
@@ -72,17 +80,17 @@ class SqlStore:
         self.prefix = prefix
         self._created: list[str] = []
         runs = "run_id VARCHAR(200) NOT NULL, entity VARCHAR(20) NOT NULL, audit VARCHAR(4000)"
-        self._create_if_absent(prefix + RUNS_TABLE, f"{runs}, PRIMARY KEY (run_id, entity)")
+        self._create_if_absent(self._named(RUNS_TABLE), f"{runs}, PRIMARY KEY (run_id, entity)")
         for table in TABLES:
-            definition = table_definition(table, settings.product, prefix)
-            self._create_if_absent(prefix + table.name, definition)
+            definition = table_definition(table, settings.product, self._named(ORDERS.name))
+            self._create_if_absent(self._named(table.name), definition)
 
     def read(self, table: Table) -> DataFrame:
         """The table, fetched over several connections by ranges of its leading key column."""
         options = {"preferTimestampNTZ": "true", "fetchsize": str(BATCH_ROWS)}
         rows = self.spark.read.jdbc(
             self.settings.url,
-            self.prefix + table.name,
+            self._named(table.name),
             predicates=id_ranges(table.key[0], self.settings.connections),
             properties=self.settings.login | options,
         )
@@ -103,8 +111,8 @@ class SqlStore:
 
     def commit(self, table: Table, staged: str, run_id: str, audit: Mapping) -> None:
         columns = ", ".join(table.columns)
-        copy = f"INSERT INTO {self.prefix}{table.name} ({columns}) SELECT {columns} FROM {staged}"
-        record = f"INSERT INTO {self.prefix}{RUNS_TABLE} VALUES (?, ?, ?)"
+        copy = f"INSERT INTO {self._named(table.name)} ({columns}) SELECT {columns} FROM {staged}"
+        record = f"INSERT INTO {self._named(RUNS_TABLE)} VALUES (?, ?, ?)"
         try:
             with self._transaction() as connection:
                 _prepared(connection, copy).execute()
@@ -113,7 +121,7 @@ class SqlStore:
             self._execute(f"DROP TABLE {staged}")
 
     def committed(self, table: Table, run_id: str) -> dict | None:
-        query = f"SELECT audit FROM {self.prefix}{RUNS_TABLE} WHERE run_id = ? AND entity = ?"
+        query = f"SELECT audit FROM {self._named(RUNS_TABLE)} WHERE run_id = ? AND entity = ?"
         audit = self._value(query, run_id, table.name)
         return json.loads(audit) if audit else None
 
@@ -122,6 +130,9 @@ class SqlStore:
         while self._created:
             self._execute(f"DROP TABLE {self._created.pop()}")
 
+    def _named(self, name: str) -> str:
+        return self.prefix + (self.settings.table_names.get(name) or name)
+
     def _create_if_absent(self, name: str, definition: str) -> None:
         with self._transaction() as connection:
             catalog = connection.getMetaData()
@@ -157,7 +168,7 @@ class SqlStore:
             connection.close()
 
 
-def table_definition(table: Table, product: str, prefix: str = "") -> str:
+def table_definition(table: Table, product: str, parent_name: str = ORDERS.name) -> str:
     """The column and key clauses of a table's CREATE TABLE for a database product.
 
     Derby gets no keys: it ignores trailing spaces, and would refuse ids that the store keeps apart.
@@ -167,7 +178,7 @@ def table_definition(table: Table, product: str, prefix: str = "") -> str:
         clauses.append(f"PRIMARY KEY ({', '.join(table.key)})")
         if table.parent:
             key = ", ".join(table.parent.key)
-            clauses.append(f"FOREIGN KEY ({key}) REFERENCES {prefix}{table.parent.name} ({key})")
+            clauses.append(f"FOREIGN KEY ({key}) REFERENCES {parent_name} ({key})")
     return ", ".join(clauses)
 
 

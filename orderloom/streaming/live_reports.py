@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.measures import mean_score
 from orderloom.operators.cleaning import clean, sound_rows
 from orderloom.operators.dedup import keep_latest
-from orderloom.operators.integrity import narrow_to
+from orderloom.operators.narrowing import narrow_to
 from orderloom.operators.ranking import top_per_group
 from orderloom.plans.reports import PLACES, status_counts
 from orderloom.sources.dataset import Dataset

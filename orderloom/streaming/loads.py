@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.cleaning import clean, cleaned, has_bad_number, to_stored_types, with_raw
-from orderloom.operators.integrity import known_orders, narrow_to, with_fate
+from orderloom.operators.integrity import known_orders, with_fate
+from orderloom.operators.narrowing import narrow_to
 from orderloom.operators.skew import find_hot_keys
 from orderloom.session import cached
 from orderloom.sources.dataset import Dataset

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.fields import is_missing
 from orderloom.functions.measures import days_between
 from orderloom.operators.cleaning import cleaned
-from orderloom.operators.integrity import narrow_to
+from orderloom.operators.narrowing import narrow_to
 from orderloom.operators.skew import HotKeys, key_sketch, lookup
 from orderloom.session import cached, for_sketching
 from orderloom.sources.dataset import Dataset

@@ -4,6 +4,8 @@ import pytest
 
 from orderloom.cli import main
 from orderloom.jobs import named_jobs
+from orderloom.session import settings
+from orderloom.sources.sql_store import JdbcSettings
 from tests.golden import write_export
 from tests.helpers import bag
 
@@ -30,6 +32,15 @@ def test_load_report_import_and_run(spark, tmp_path, capsys):
     )
 
 
+def test_load_into_a_named_sql_table(spark, tmp_path):
+    url = JdbcSettings.embedded(spark).url
+    given = {"spark.orderloom.jdbc.url": url, "spark.orderloom.jdbc.table.orders": "shop_orders"}
+    with settings(spark, given):
+        arguments = ["load", file_options(tmp_path)[0], "--jdbc", "--no-preview", "--run-id", "a"]
+        assert [main(arguments), main(arguments)] == [0, 0]
+    assert spark.read.jdbc(url, "shop_orders").count() == 5
+
+
 def test_an_import_refuses_to_cut_a_record_short(tmp_path):
     files = file_options(tmp_path, "55.10", "55,10")
     assert main(["import", "export", str(tmp_path / "data"), files[1]]) == 1

@@ -3,8 +3,12 @@
 import pytest
 
 from orderloom.jobs import named_jobs
-from orderloom.operators import integrity, ranking
-from tests.helpers import bag, physical_plan
+from orderloom.operators import narrowing, ranking
+from orderloom.plans.corrections import upsert_payments
+from orderloom.plans.corrections_sql import UPSERT_PAYMENTS
+from orderloom.plans.rehearsals import etl_reviews
+from orderloom.plans.rehearsals_sql import ETL_REVIEWS
+from tests.helpers import assert_same_as_sql, bag, physical_plan
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -32,10 +36,20 @@ def test_a_job_shuffles_no_more_than_it_must(spark, data_dirs, name, shuffles, e
 
 def test_only_a_small_batch_broadcasts_its_ids(spark):
     stored, batch = spark.range(100), spark.range(3)
-    narrowed = integrity.narrow_to(stored, batch, "id", 3)
-    assert "Exchange hashpartitioning" not in physical_plan(narrowed)
-    assert bag(narrowed) == bag(batch)
-    assert integrity.narrow_to(stored, batch, "id", integrity.MAX_BROADCAST_IDS + 1) is stored
+    near, far = narrowing.split_by_ids(stored, batch, "id", 3)
+    assert "Exchange hashpartitioning" not in physical_plan(near.union(far))
+    assert (bag(near), bag(far)) == (bag(batch), bag(spark.range(3, 100)))
+    assert narrowing.narrow_to(stored, batch, "id", narrowing.MAX_BROADCAST_IDS + 1) is stored
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [(upsert_payments, UPSERT_PAYMENTS), (etl_reviews, ETL_REVIEWS)],
+    ids=["merge", "load"],
+)
+def test_a_batch_too_large_to_broadcast_gives_equal_rows(spark, data_dirs, monkeypatch, job, sql):
+    monkeypatch.setattr(narrowing, "MAX_BROADCAST_IDS", 0)
+    assert_same_as_sql(job(spark, data_dirs["odd"]), sql, data_dirs["odd"])
 
 
 def test_percentiles_of_too_many_groups_broadcast_nothing(spark, monkeypatch):
