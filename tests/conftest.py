@@ -10,9 +10,6 @@ from orderloom.sources.store import ParquetStore
 from tests import odd_data
 from tests.helpers import LIKE_A_CLUSTER, UNUSUAL_SESSION
 
-# The tests run thousands of tiny queries, on which the JVM's optimising compiler only costs time.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,7 +20,6 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .getOrCreate()
     )
