@@ -19,8 +19,8 @@ def days_between(start: str, end: str) -> Column:
 
 
 def seconds_between(start: str, end: str) -> Column:
-    """Clock seconds from one zone-less time to another, without daylight saving."""
-    return (F.col(end) - F.col(start)).cast("bigint")
+    """Whole clock seconds between zone-less times; null unless both exist and are in order."""
+    return F.expr(f"IF({end} >= {start}, bigint({end} - {start}), NULL)")
 
 
 def purchase_month() -> Column:

@@ -4,12 +4,12 @@ A batch is refused if an earlier batch that was itself accepted claims one of it
 can depend on a chain of earlier ones. Only keys with several claimants matter. Their claims are cut
 into ranges of consecutive batches, and each task settles its range in order, leaving open what
 hangs on an earlier range. A pass always settles the first range and every batch without an earlier
-rival, so further passes are needed only for chains that cross ranges. A task holds the contested
-keys of one batch at a time, and those of its range that are taken.
+rival, so further passes are needed only for chains that cross ranges.
 """
 
 from collections.abc import Iterator
 from itertools import groupby
+from math import ceil
 from operator import itemgetter
 
 import pyarrow as pa
@@ -17,39 +17,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.skew import HotKeys, find_hot_keys, lookup
-from orderloom.session import union_all
+from orderloom.session import small_frame
 from orderloom.sources.folders import materialize
 
+CLAIMS_PER_RANGE = 500_000
+
 
 def refused_batches(claims: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The refused `batch` numbers, given distinct (`batch` bigint, `key` string) claims."""
     hot = find_hot_keys(claims, ["key"]) if hot is None else hot
-    claims = claims.withColumn("verdict", F.lit("open"))
-    refused = []
-    while True:
-        claims = materialize(_contested(claims, hot), "claims")
-        verdicts = materialize(_settle_ranges(claims), "verdicts")
-        refused.append(verdicts.where("verdict = 'refused'").select("batch"))
-        if verdicts.where("verdict = 'open'").isEmpty():
-            return union_all(refused)
+    refused = small_frame(claims.sparkSession, [], "batch bigint")
+    claims = _contested(claims.withColumn("verdict", F.lit("open")), hot)
+    while ranges := ceil(claims.count() / CLAIMS_PER_RANGE):
+        verdicts = _settle(claims, ranges)
+        refused = refused.union(verdicts.where("verdict = 'refused'").select("batch"))
+        if ranges == 1:
+            break
         standing = verdicts.where("verdict != 'refused'")
         claims = lookup(claims.select("batch", "key"), standing, ["batch"], "key", "inner")
+        claims = _contested(claims, hot)
+    return refused
 
 
 def _contested(claims: DataFrame, hot: HotKeys) -> DataFrame:
-    """Open claims that have a rival, with the key's first claimant and whether it is taken."""
+    """Save the open claims that have a rival, with the key's first claimant and if it is taken.
+
+    Of the keys that the same two batches alone compete for, one stands for all. So a huge batch
+    that was sent twice leaves two claims.
+    """
     keys = claims.groupBy("key").agg(
         F.min("batch").alias("first_batch"),
-        F.bool_or(F.col("verdict") == "accepted").alias("is_taken"),
+        F.max("batch").alias("last_batch"),
+        F.expr("bool_or(verdict = 'accepted') AS is_taken"),
         F.count("*").alias("claimants"),
     )
+    telling_keys = (
+        keys.where("claimants > 1")
+        .groupBy("first_batch", "last_batch", "is_taken", F.expr("IF(claimants > 2, key, NULL)"))
+        .agg(F.min("key").alias("key"))
+    )
     open_claims = claims.where("verdict = 'open'")
-    contested = lookup(open_claims, keys.where("claimants > 1"), ["key"], "batch", "inner", hot)
-    return contested.select("batch", "key", "first_batch", "is_taken")
+    contested = lookup(open_claims, telling_keys, ["key"], "batch", "inner", hot)
+    return materialize(contested.select("batch", "key", "first_batch", "is_taken"), "claims")
+
 
+def _settle(claims: DataFrame, ranges: int) -> DataFrame:
+    """Save each batch's `verdict`: accepted, refused, or open if its range cannot tell."""
 
-def _settle_ranges(claims: DataFrame) -> DataFrame:
-    def settle(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def settle_range(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for part in parts for row in zip(*part.to_pydict().values()))
         taken, in_doubt, verdicts = set(), set(), {}
         for batch, its_claims in groupby(rows, itemgetter(0)):
@@ -66,5 +81,6 @@ def _settle_ranges(claims: DataFrame) -> DataFrame:
         if verdicts:
             yield pa.record_batch({"batch": list(verdicts), "verdict": list(verdicts.values())})
 
-    in_order = claims.repartitionByRange("batch").sortWithinPartitions("batch")
-    return in_order.mapInArrow(settle, "batch bigint, verdict string")
+    in_order = claims.repartitionByRange(ranges, "batch").sortWithinPartitions("batch")
+    verdicts = in_order.mapInArrow(settle_range, "batch bigint, verdict string")
+    return materialize(verdicts, "verdicts")

@@ -12,26 +12,31 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import find_hot_keys, lookup
+from orderloom.operators.skew import HotKeys, key_sketch, lookup
+from orderloom.session import for_sketching
 from orderloom.sources.folders import materialize
 
+LINKS_PER_TASK = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between the ids in two string columns, each linked `node` and its `root`.
 
     The root is the component's first id by code point. Loops link nothing.
     """
-    ends = edges.columns
+    spark, ends = edges.sparkSession, edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = materialize(links.where("node != root").distinct(), "components")
-    hot_nodes = find_hot_keys(links, ["node"])
     while True:
-        by_node = links.repartition("node", F.pmod(F.hash("root"), hot_nodes.slices()))
+        sketches = F.count("*"), key_sketch(["node"]), key_sketch(["root"])
+        [(count, nodes, roots)] = for_sketching(links).agg(*sketches).collect()
+        hot_nodes = HotKeys.from_sketch(spark, ["node"], nodes)
+        links = _skip_to_lower_roots(links, HotKeys.from_sketch(spark, ["root"], roots))
+        salt = F.pmod(F.hash("root"), hot_nodes.slices())
+        by_node = links.repartition(count // LINKS_PER_TASK + 1, "node", salt)
         links = materialize(_join_within_tasks(by_node), "components")
         if _are_stars(links):
             return links.union(links.select("root", "root").distinct())
-        hot_nodes = find_hot_keys(links, ["node"])
-        links = _skip_to_lower_roots(links)
 
 
 def _join_within_tasks(links: DataFrame) -> DataFrame:
@@ -56,9 +61,10 @@ def _join_within_tasks(links: DataFrame) -> DataFrame:
     return links.mapInArrow(join_up, "node string, root string")
 
 
-def _skip_to_lower_roots(links: DataFrame) -> DataFrame:
+def _skip_to_lower_roots(links: DataFrame, hot_roots: HotKeys) -> DataFrame:
+    """Link each node to its root's lowest root instead, where there is one."""
     lowest = links.groupBy("node").agg(F.min("root")).toDF("root", "lower")
-    skipped = lookup(links, lowest, ["root"], "node")
+    skipped = lookup(links, lowest, ["root"], "node", hot=hot_roots)
     return skipped.select("node", F.coalesce("lower", "root").alias("root"))
 
 

@@ -72,6 +72,8 @@ def lookup(
     retried task sends every row where the lost one did. Pass `hot` when `rows` is costly to compute
     and a cheaper DataFrame shows the same hot keys.
     """
+    if rows.select(*key).dtypes != by_key.select(*key).dtypes:
+        raise TypeError(f"{key} must have the same types on both sides, or their hashes differ")
     hot = find_hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(by_key, list(key), how)

@@ -48,7 +48,7 @@ def delivery_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
         .stored(ORDERS)
         .select(purchase_month(), *stages)
         .unpivot("purchase_month", None, "stage", "seconds")
-        .where("seconds >= 0")
+        .where(F.isnotnull("seconds"))
     )
     percents = {"median_seconds": 50, "p90_seconds": 90}
     group = ["purchase_month", "stage"]

@@ -80,7 +80,7 @@ def review_answer_times(spark: SparkSession, data_dir: str) -> DataFrame:
         .stored(REVIEWS)
         .withColumn("created", F.col("review_creation_date").cast("timestamp_ntz"))
         .withColumn("seconds", seconds_between("created", "review_answer_timestamp"))
-        .where("seconds >= 0")
+        .where(F.isnotnull("seconds"))
     )
     percents = {"median_seconds": 50, "p90_seconds": 90}
     by_score = exact_percentiles(waits, ["review_score"], "seconds", percents)

@@ -79,6 +79,9 @@ class SqlStore:
         self.settings = settings
         self.prefix = prefix
         self._created: list[str] = []
+        with self._transaction() as connection:
+            capitalises = connection.getMetaData().storesUpperCaseIdentifiers()
+        self._as_stored = str.upper if capitalises else str
         runs = "run_id VARCHAR(200) NOT NULL, entity VARCHAR(20) NOT NULL, audit VARCHAR(4000)"
         self._create_if_absent(self._named(RUNS_TABLE), f"{runs}, PRIMARY KEY (run_id, entity)")
         for table in TABLES:
@@ -94,11 +97,13 @@ class SqlStore:
             predicates=id_ranges(table.key[0], self.settings.connections),
             properties=self.settings.login | options,
         )
+        rows = rows.toDF(*map(str.lower, rows.columns))
         return rows.selectExpr(*(f"CAST({f.name} AS {f.data_type}) {f.name}" for f in table.fields))
 
     def stage(self, table: Table, rows: DataFrame) -> str:
         """Fill a new staging table. A task that committed and was run again spoils an attempt."""
         expected = rows.count()
+        rows = rows.toDF(*map(self._as_stored, rows.columns))
         writer = rows.write.options(batchsize=BATCH_ROWS, numPartitions=self.settings.connections)
         for _ in range(STAGING_ATTEMPTS):
             staged = f"staged_{uuid4().hex}"
@@ -135,10 +140,8 @@ class SqlStore:
 
     def _create_if_absent(self, name: str, definition: str) -> None:
         with self._transaction() as connection:
-            catalog = connection.getMetaData()
-            stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
             place = connection.getCatalog(), connection.getSchema()
-            if not catalog.getTables(*place, stored_name, None).next():
+            if not connection.getMetaData().getTables(*place, self._as_stored(name), None).next():
                 _prepared(connection, f"CREATE TABLE {name} ({definition})").execute()
                 self._created.append(name)
 

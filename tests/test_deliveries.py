@@ -21,6 +21,7 @@ def data_dir(request, data_dirs, tmp_path, monkeypatch):
         return data_dirs[request.param]
     request.getfixturevalue("like_a_cluster")
     monkeypatch.setattr(inbox, "CHUNK_RECORDS", 2)
+    monkeypatch.setattr("orderloom.operators.claims.CLAIMS_PER_RANGE", 20)
     return odd_data.write(tmp_path, inbox_files=odd_data.inbox(seed=3, deliveries=150))
 
 

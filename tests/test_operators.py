@@ -66,6 +66,11 @@ def test_a_lookup_gives_the_rows_of_a_plain_join(skewed, how):
     assert bag(found) == bag(skewed.join(by_key, "key", how))
 
 
+def test_a_lookup_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"], "id")
+
+
 def test_a_lookup_spreads_hot_keys_over_the_tasks(skewed):
     by_key = skewed.groupBy("key").agg(F.max("value").alias("most"))
     assert largest_share(skewed.join(by_key, "key")) > 0.33
@@ -103,7 +108,8 @@ def test_percentiles_are_the_values_at_their_ranks(spark, values):
     assert bag(found) == bag([("g", len(values), sum(values), *expected)])
 
 
-def test_components_of_a_long_chain_two_hubs_and_a_loop(spark):
+def test_components_of_a_long_chain_two_hubs_and_a_loop(spark, monkeypatch):
+    monkeypatch.setattr("orderloom.operators.components.LINKS_PER_TASK", 40)
     rng = random.Random(4)
     chain = [f"c{rng.random()}" for _ in range(200)] + ["\uff5e", "😀"]
     edges = [*zip(chain, chain[1:]), *zip(chain[1:9], chain), ("loop", "loop"), ("😁", "\uffee")]
@@ -115,7 +121,8 @@ def test_components_of_a_long_chain_two_hubs_and_a_loop(spark):
 
 
 @pytest.mark.parametrize("shape", ["chain", "one hot key", "random"])
-def test_claims_are_settled_as_if_one_batch_came_after_another(spark, shape):
+def test_claims_are_settled_as_if_one_batch_came_after_another(spark, monkeypatch, shape):
+    monkeypatch.setattr("orderloom.operators.claims.CLAIMS_PER_RANGE", 20)
     rng = random.Random(5)
     keys_of = {
         "chain": lambda n: {n, n + 1},
