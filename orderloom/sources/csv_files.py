@@ -130,6 +130,7 @@ def _file_facts(spark: SparkSession, path: str, header_word: str) -> DataFrame:
 
 
 def _with_fault(files: DataFrame, allowed: list[str], required: list[str]) -> DataFrame:
+    """Lines with an odd number of quotes pair up; a spare one that opens a field never closes."""
     is_bad = F.isnull("header") | csv_text.header_is_bad("header", allowed, required)
     fault = (
         F.when(~F.col("is_utf8"), "bad_encoding")

@@ -107,11 +107,11 @@ class SqlStore:
         writer = rows.write.options(batchsize=BATCH_ROWS, numPartitions=self.settings.connections)
         for _ in range(STAGING_ATTEMPTS):
             staged = f"staged_{uuid4().hex}"
-            self._execute(f"CREATE TABLE {staged} ({_columns(table, self.settings.product)})")
+            self._create_if_absent(staged, _columns(table, self.settings.product))
             writer.jdbc(self.settings.url, staged, "append", self.settings.login)
             if int(self._value(f"SELECT COUNT(*) FROM {staged}")) == expected:
                 return staged
-            self._execute(f"DROP TABLE {staged}")
+            self._drop(staged)
         raise RuntimeError(f"could not stage exactly {expected} rows of {table.name}")
 
     def commit(self, table: Table, staged: str, run_id: str, audit: Mapping) -> None:
@@ -123,7 +123,7 @@ class SqlStore:
                 _prepared(connection, copy).execute()
                 _prepared(connection, record, run_id, table.name, json.dumps(audit)).execute()
         finally:
-            self._execute(f"DROP TABLE {staged}")
+            self._drop(staged)
 
     def committed(self, table: Table, run_id: str) -> dict | None:
         query = f"SELECT audit FROM {self._named(RUNS_TABLE)} WHERE run_id = ? AND entity = ?"
@@ -132,8 +132,8 @@ class SqlStore:
 
     def drop_created_tables(self) -> None:
         """Drop the tables that this very object created, children first."""
-        while self._created:
-            self._execute(f"DROP TABLE {self._created.pop()}")
+        for name in self._created[::-1]:
+            self._drop(name)
 
     def _named(self, name: str) -> str:
         return self.prefix + (self.settings.table_names.get(name) or name)
@@ -145,9 +145,10 @@ class SqlStore:
                 _prepared(connection, f"CREATE TABLE {name} ({definition})").execute()
                 self._created.append(name)
 
-    def _execute(self, statement: str) -> None:
+    def _drop(self, created_name: str) -> None:
+        self._created.remove(created_name)
         with self._transaction() as connection:
-            _prepared(connection, statement).execute()
+            _prepared(connection, f"DROP TABLE {created_name}").execute()
 
     def _value(self, query: str, *parameters: str) -> str | None:
         with self._transaction() as connection:

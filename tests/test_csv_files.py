@@ -2,6 +2,7 @@
 
 import gzip
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +81,14 @@ def test_short_records_are_padded_and_long_ones_flagged(spark, tmp_path, method,
     assert bag(records.select(FAULT)) == bag(faults)
 
 
+def test_no_ragged_record_is_overlooked_in_a_file_of_many_read_buffers(spark, tmp_path):
+    kinds = {'o1,1,"a,\r\nb",1,5': None, 'o2,1,"a,,,\nb"': None, 'o3,1,"a\nb",1,5,': "long_record"}
+    lines = random.Random(3).choices([*kinds, ""], k=300_000)
+    (tmp_path / "payments.csv").write_bytes("\r\n".join([HEADER, *lines]).encode())
+    counts = read_csv(spark, str(tmp_path), PAYMENTS).groupBy(FAULT).count().collect()
+    assert dict(counts) == Counter(kinds[line] for line in lines if line)
+
+
 @pytest.mark.parametrize(
     "content, fault",
     [
