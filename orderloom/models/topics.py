@@ -22,6 +22,7 @@ MAX_VOCABULARY = 10_000
 MIN_WORD_SHARE = 0.005
 UPDATES = 20
 MESSAGES_PER_UPDATE = 1_000
+MESSAGES_PER_TASK = 1_000_000
 
 
 def complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +36,9 @@ def find_topics(reviews: DataFrame, topics: int = TOPICS, language: str = LANGUA
     A message often mixes several complaints, so the model is latent Dirichlet allocation and not a
     clustering. A message without any recurring word has no topic.
     """
-    messages = _with_terms(reviews.where(F.isnotnull("review_comment_message")), language)
-    total = messages.count()
+    with_message = reviews.where(F.isnotnull("review_comment_message"))
+    total = with_message.count()
+    messages = _with_terms(with_message, total, language)
     uses = messages.select(F.explode("terms").alias("word"))
     frequent = most_frequent(uses, "word", "messages", MAX_VOCABULARY).collect()
     vocabulary = [row.word for row in frequent if row.messages >= max(2, MIN_WORD_SHARE * total)]
@@ -55,12 +57,13 @@ def find_topics(reviews: DataFrame, topics: int = TOPICS, language: str = LANGUA
     return _main_topics(mixed, names)
 
 
-def _with_terms(reviews: DataFrame, language: str) -> DataFrame:
+def _with_terms(reviews: DataFrame, total: int, language: str) -> DataFrame:
     """Save each message's distinct words, spread over all cores, as training is compute-bound."""
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords(language))), " ")
     terms = F.array_except(words(F.col("review_comment_message"), MIN_WORD_LENGTH), stop_words)
     messages = reviews.select("review_id", "order_id", "review_score", terms.alias("terms"))
-    spread = messages.repartition(reviews.sparkSession.sparkContext.defaultParallelism, "review_id")
+    tasks = max(reviews.sparkSession.sparkContext.defaultParallelism, total // MESSAGES_PER_TASK)
+    spread = messages.repartition(tasks, "review_id")
     return materialize(spread.sortWithinPartitions("review_id"), "messages")
 
 

@@ -11,7 +11,7 @@ from orderloom.operators.cleaning import BAD_NUMBER, as_read, blank_missing, cle
 from orderloom.operators.dedup import keep_first
 from orderloom.operators.integrity import HAS_ORDER, flag_orders, known_orders, violations
 from orderloom.operators.profile import per_entity
-from orderloom.operators.skew import find_hot_keys
+from orderloom.operators.skew import find_hot_keys, lookup
 from orderloom.plans.load import append_checked, audit_frame, load_exports
 from orderloom.plans.rehearsals import export_files, new_database, temporary_sql_store
 from orderloom.sources.csv_files import read_csv
@@ -100,14 +100,14 @@ def fk_semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the exported payments and reviews whose order is stored or exported."""
     data = Dataset(spark, data_dir)
     children = per_entity(lambda table: _cleaned_fields(data, table, "order_id"), CHILDREN)
-    return flag_orders(children, _known_orders(data)).where(HAS_ORDER).select(children.columns)
+    return lookup(children, _known_orders(data), ORDERS.key, ROW_POS, "left_semi")
 
 
 def fk_anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the exported reviews, repeats included, whose order id is missing or unknown."""
     reviews = normalize_nulls(spark, data_dir).select(ROW_POS, "review_id", "order_id")
-    flagged = flag_orders(reviews, _known_orders(Dataset(spark, data_dir)))
-    return flagged.where(~F.col(HAS_ORDER)).select(reviews.columns)
+    orders = _known_orders(Dataset(spark, data_dir))
+    return lookup(reviews, orders, ORDERS.key, ROW_POS, "left_anti")
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

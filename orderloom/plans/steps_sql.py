@@ -83,13 +83,13 @@ TABLE_KEY_SCAN = "SELECT order_id FROM stored_orders"
 DISTINCT_KEYS = f"SELECT * FROM {KNOWN_ORDERS}"
 
 FK_SEMI_JOIN = union(
-    f"""SELECT '{table.name}' AS entity, row_pos, order_id
+    f"""SELECT order_id, '{table.name}' AS entity, row_pos
         FROM {cleaned("export", table)} SEMI JOIN {KNOWN_ORDERS} USING (order_id)"""
     for table in CHILDREN
 )
 
 FK_ANTI_JOIN = f"""
-SELECT row_pos, review_id, order_id
+SELECT order_id, row_pos, review_id
 FROM {cleaned("export", REVIEWS)} ANTI JOIN {KNOWN_ORDERS} USING (order_id)"""
 
 STAGE_ROW_COUNTS = union(

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.operators.cleaning import clean, cleaned, has_bad_number, to_stored_types, with_raw
+from orderloom.operators.cleaning import (
+    BAD_NUMBER,
+    clean,
+    cleaned,
+    fault,
+    has_bad_number,
+    to_stored_types,
+    with_raw,
+)
 from orderloom.operators.integrity import known_orders, with_fate
 from orderloom.operators.narrowing import narrow_to
 from orderloom.operators.skew import find_hot_keys
@@ -39,10 +47,13 @@ def start_load(
             parents = store.read(table.parent) if orders is None else orders
             parents = narrow_to(parents, batch.rows, "order_id", batch.count)
             hot = find_hot_keys(batch.rows, ["order_id"])
-        with cached(with_fate(batch.rows, table, stored, parents, hot)) as judged:
-            loaded, rejected = judged.where("fate = 'loaded'"), judged.where("fate != 'loaded'")
-            target.append(to_stored_types(loaded, table, ROW_POS), batch.name)
-            quarantine.append(rejected.selectExpr("raw.*", "fate AS reason"), batch.name)
+        # Records with a bad number may share a key without limit, so they stay out of the joins.
+        keyed, keyless = batch.rows.where(~F.col(BAD_NUMBER)), batch.rows.where(BAD_NUMBER)
+        with cached(with_fate(keyed, table, stored, parents, hot)) as judged:
+            loaded = to_stored_types(judged.where("fate = 'loaded'"), table, ROW_POS)
+            rejected = judged.where("fate != 'loaded'").selectExpr("raw.*", "fate AS reason")
+            target.append(loaded, batch.name)
+            quarantine.append(rejected.union(keyless.select("raw.*", fault(table))), batch.name)
 
     key = [cleaned(table.field(name)).alias(name) for name in table.key]
     own_key = F.when(has_bad_number(table.fields), F.col(ROW_POS)).alias("own_key")

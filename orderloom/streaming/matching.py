@@ -13,8 +13,8 @@ from orderloom.functions.fields import is_missing
 from orderloom.functions.measures import days_between
 from orderloom.operators.cleaning import cleaned
 from orderloom.operators.narrowing import narrow_to
-from orderloom.operators.skew import HotKeys, key_sketch, lookup
-from orderloom.session import cached, for_sketching
+from orderloom.operators.skew import lookup
+from orderloom.session import cached
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.folders import Location, scratch_folder
 from orderloom.sources.parquet_table import ParquetTable
@@ -27,11 +27,11 @@ _ORDER = "customer_id string, order_status string"
 
 
 class ReviewMatcher:
-    """Keeps its `matches`, the `waiting` reviews and the `arrived` orders in one folder."""
+    """Keeps its `matches`, the `arrived` orders, and the `parked` reviews that came too early."""
 
     def __init__(self, root: Location):
         self.matches = ParquetTable(root / "matches", f"{_REVIEW}, {_ORDER}, days_to_review int")
-        self.waiting = ParquetTable(root / "waiting", f"{_REVIEW}, review_creation_date date")
+        self.parked = ParquetTable(root / "parked", f"{_REVIEW}, review_creation_date date")
         self.arrived = ParquetTable(
             root / "arrived", f"order_id string, {_ORDER}, order_purchase_timestamp timestamp_ntz"
         )
@@ -44,27 +44,35 @@ class ReviewMatcher:
         The state holds raw fields: a cleaned score is never null, which would change the state's
         schema in a batch that has no orders.
         """
-        both = _keyed(reviews, REVIEWS, self.waiting.columns).unionByName(
+        both = _keyed(reviews, REVIEWS, self.parked.columns).unionByName(
             _keyed(orders, ORDERS, self.arrived.columns), allowMissingColumns=True
         )
         firsts = first_arrivals(both, ["entity", "id"])
         return start(firsts.where(~is_missing("id")), self._write, options)
 
+    def waiting(self) -> DataFrame:
+        """The reviews whose order has not come yet."""
+        return lookup(self.parked.read(), self.arrived.read(), ORDERS.key, "review_id", "left_anti")
+
     def _write(self, batch: Batch) -> None:
-        self.arrived.append(_cleaned(batch.rows, ORDERS, self.arrived.columns), batch.name)
-        new = _cleaned(batch.rows, REVIEWS, self.waiting.columns).where(F.isnotnull("order_id"))
-        reviews = self.waiting.read().union(new)
-        totals = for_sketching(reviews).agg(F.count("*"), key_sketch(ORDERS.key))
-        [(count, sketch)] = totals.collect()
-        hot = HotKeys.from_sketch(reviews.sparkSession, ORDERS.key, sketch)
-        orders = narrow_to(self.arrived.read(), reviews, "order_id", count)
-        orders = orders.withColumn("has_order", F.lit(True))
+        """A pair is written by the batch that brings its later half, so all tables only grow."""
+
+        def new_and_earlier(table: Table, saved: ParquetTable, flag: str) -> DataFrame:
+            new = _cleaned(batch.rows, table, saved.columns).where(F.isnotnull("order_id"))
+            earlier = narrow_to(saved.read(without=batch.name), batch.rows, "order_id", batch.count)
+            return new.withColumn(flag, F.lit(True)).union(earlier.withColumn(flag, F.lit(False)))
+
+        reviews = new_and_earlier(REVIEWS, self.parked, "new_review")
+        orders = new_and_earlier(ORDERS, self.arrived, "new_order")
         days = days_between("order_purchase_timestamp", "review_creation_date")
-        with cached(lookup(reviews, orders, ORDERS.key, "review_id", hot=hot)) as joined:
-            matched = joined.where("has_order").withColumn("days_to_review", days)
-            unmatched = joined.where("has_order IS NULL")
-            self.matches.append(matched.select(self.matches.columns), batch.name)
-            self.waiting.replace(unmatched.select(self.waiting.columns), batch.name)
+        pairs = lookup(reviews, orders, ORDERS.key, "review_id").withColumn("days_to_review", days)
+        with cached(pairs):
+            for table, rows in (
+                (self.arrived, orders.where("new_order")),
+                (self.parked, pairs.where("new_review AND new_order IS NULL")),
+                (self.matches, pairs.where("new_order OR (new_review AND new_order IS NOT NULL)")),
+            ):
+                table.append(rows.select(table.columns), batch.name)
 
 
 def stream_reviews_await_orders(spark: SparkSession, data_dir: str) -> DataFrame:

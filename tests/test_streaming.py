@@ -11,7 +11,7 @@ from orderloom.sources.parquet_table import ParquetTable
 from orderloom.streaming import live_reports, loads, matching, results_sql
 from orderloom.streaming.replay import BATCHES_SETTING, replay
 from orderloom.streaming.runner import STATE_SETTINGS, StreamOptions, file_stream
-from orderloom.tables import ORDERS, REVIEWS
+from orderloom.tables import ORDERS, PAYMENTS, REVIEWS
 from tests.helpers import assert_same_as_sql, bag, order, raw_records, review
 
 
@@ -90,6 +90,18 @@ def test_a_running_load_lets_a_rejected_first_record_decide(spark, store, folder
     assert [spark.conf.get(name, None) for name in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)
 
 
+def test_streamed_payments_are_quarantined_with_their_reason(spark, store, folder):
+    store.table(ORDERS).append(sound_rows(raw_records(spark, ORDERS, order("o1")), ORDERS), "first")
+    inbox = Inbox(folder, PAYMENTS)
+    junk = ("o1", "1", "card", "1", "made-up junk")
+    inbox.drop(1, junk, junk, ("o1", "1.0", "slip"), ("o1", "1", "card"), ("o2", "1", "card"))
+    options = StreamOptions((folder / "progress").path)
+    loads.start_load(store, PAYMENTS, inbox.stream, options).awaitTermination()
+    assert bag(store.read(PAYMENTS)) == bag([("o1", 1, "slip", 0, 0)])
+    reasons = store.quarantine(PAYMENTS).read().select("row_pos", "reason")
+    assert bag(reasons) == bag([(1, "bad_number"), (2, "bad_number"), (5, "orphan")])
+
+
 def test_an_older_correction_that_comes_later_moves_no_order(spark, folder):
     stored = sound_rows(raw_records(spark, ORDERS, order("o1", "created")), ORDERS)
     job, inbox = live_reports.StatusReport(folder / "job", stored), Inbox(folder, ORDERS)
@@ -117,4 +129,4 @@ def test_a_review_and_its_order_meet_whichever_comes_first(folder, reviews_first
         inbox.drop(1, *records)
         matcher.start(reviews.stream, orders.stream, options).awaitTermination()
     assert bag(matcher.matches.read()) == bag([("x", "x", 5, "c1", "delivered", 8)])
-    assert bag(matcher.waiting.read().select("review_id")) == bag([["r2"]])
+    assert bag(matcher.waiting().select("review_id")) == bag([["r2"]])
