@@ -9,14 +9,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.skew import HotKeys, key_sketch, lookup
 from orderloom.session import for_sketching
 from orderloom.sources.folders import materialize
 
-LINKS_PER_TASK = 500_000
+MIN_LINKS_PER_TASK = 5_000
+MAX_LINKS_PER_TASK = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,12 +34,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hot_nodes = HotKeys.from_sketch(spark, ["node"], nodes)
         links = _skip_to_lower_roots(links, HotKeys.from_sketch(spark, ["root"], roots))
         salt = F.pmod(F.hash("root"), hot_nodes.slices())
-        by_node = links.repartition(count // LINKS_PER_TASK + 1, "node", salt)
+        by_node = links.repartition(_task_count(spark, count), "node", salt)
         links = materialize(_join_within_tasks(by_node), "components")
         if _are_stars(links):
             return links.union(links.select("root", "root").distinct())
 
 
+def _task_count(spark: SparkSession, links: int) -> int:
+    """Enough tasks to bound their memory, and one per core unless they would be tiny."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, links // MIN_LINKS_PER_TASK)
+    return max(links // MAX_LINKS_PER_TASK + 1, worthwhile)
+
+
 def _join_within_tasks(links: DataFrame) -> DataFrame:
     """Link each node to the lowest one that the links of its partition connect it with."""
 

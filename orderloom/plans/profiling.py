@@ -27,6 +27,7 @@ from orderloom.tables import (
 
 HEAD_ROWS = 5
 ROWS_PER_BLOCK = 50_000_000
+BLOCKS_PER_CORE = 8
 READ_TYPES = {INT: "bigint", TINYINT: "bigint", AMOUNT: "double"}
 FIELD_KINDS = ("null", "token", "bad", "rounded", "intact")
 DRIFT_COLUMNS = {
@@ -131,8 +132,9 @@ def export_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = Dataset(spark, data_dir).export(ORDERS)
     purchased = fields.parse_date("order_purchase_timestamp").alias("purchased")
-    tasks = max(spark.sparkContext.defaultParallelism, records.count() // ROWS_PER_BLOCK)
-    dated = with_blocks(records.select(ROW_POS, purchased), ROW_POS, tasks)
+    least = BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism
+    blocks = max(least, records.count() // ROWS_PER_BLOCK)
+    dated = with_blocks(records.select(ROW_POS, purchased), ROW_POS, blocks)
     return (
         with_running(dated, [], ROW_POS, newest=greatest_before(F.col("purchased")))
         .where(F.isnotnull("purchased"))

@@ -109,7 +109,7 @@ def test_percentiles_are_the_values_at_their_ranks(spark, values):
 
 
 def test_components_of_a_long_chain_two_hubs_and_a_loop(spark, monkeypatch):
-    monkeypatch.setattr("orderloom.operators.components.LINKS_PER_TASK", 40)
+    monkeypatch.setattr("orderloom.operators.components.MAX_LINKS_PER_TASK", 40)
     rng = random.Random(4)
     chain = [f"c{rng.random()}" for _ in range(200)] + ["\uff5e", "😀"]
     edges = [*zip(chain, chain[1:]), *zip(chain[1:9], chain), ("loop", "loop"), ("😁", "\uffee")]
