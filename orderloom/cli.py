@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,8 +66,8 @@ def _run(options: argparse.Namespace) -> int:
 
 
 def _list(options: argparse.Namespace) -> int:
-    for name, job in named_jobs().items():
-        print(f"{name:29} {job.__doc__.splitlines()[0]}")
+    lines = (f"{name:29} {job.__doc__.splitlines()[0]}\n" for name, job in named_jobs().items())
+    sys.stdout.write("".join(lines))
     return 0
 
 

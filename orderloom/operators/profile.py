@@ -1,4 +1,4 @@
-"""Measure many columns in a single pass, with one result row per column."""
+"""Building blocks of profiles: the first records, and many columns measured in a single pass."""
 
 from collections.abc import Callable, Iterable, Mapping
 
@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.session import union_all
-from orderloom.tables import TABLES, Field, Table
+from orderloom.tables import ROW_POS, TABLES, Field, Table
+
+HEAD_ROWS = 5
+
+
+def first_records(records: DataFrame) -> DataFrame:
+    """The five records with the lowest `row_pos`."""
+    return records.orderBy(ROW_POS).limit(HEAD_ROWS)
 
 
 def per_column(

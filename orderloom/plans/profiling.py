@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import fields
 from orderloom.operators.cleaning import blank_missing, cleaned, is_unreadable, parsed
-from orderloom.operators.profile import per_column, per_entity
+from orderloom.operators.profile import first_records, per_column, per_entity
 from orderloom.operators.running import greatest_before, with_blocks, with_running
 from orderloom.session import union_all
 from orderloom.sources.dataset import Dataset
@@ -25,7 +25,6 @@ from orderloom.tables import (
     Table,
 )
 
-HEAD_ROWS = 5
 ROWS_PER_BLOCK = 50_000_000
 BLOCKS_PER_CORE = 8
 READ_TYPES = {INT: "bigint", TINYINT: "bigint", AMOUNT: "double"}
@@ -59,7 +58,7 @@ def head_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
 
     def head(table: Table) -> DataFrame:
-        first = blank_missing(data.export(table).orderBy(ROW_POS).limit(HEAD_ROWS), table)
+        first = blank_missing(first_records(data.export(table)), table)
         return first.unpivot(ROW_POS, table.columns, "column_name", "value")
 
     return per_entity(head)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.sources.csv_files import FAULT, UnreadableExport, number_records, read_csv
 from orderloom.sources.folders import Location, scratch_folder
+from orderloom.sources.inbox import delivered_files
 from orderloom.sources.store import ParquetStore
 from orderloom.tables import ORDERS, TABLES, Table
 
@@ -17,7 +18,8 @@ class Dataset:
     `stored_<table>.parquet`  typed rows left by earlier loads
     `export_<table>.parquet`  the next export as raw text fields with their `row_pos`
     `resent_<table>.parquet`  a later, unvetted export with corrections; a higher `row_pos` is newer
-    `inbox_files.parquet`     whole CSV files as senders delivered them
+    `inbox_files.parquet`     whole CSV files as senders delivered them, or else the files
+                              themselves as `deliveries/<delivery_id>/<table>.csv`
 
     The root of a `ParquetStore` is a data folder too: its tables are then the stored ones.
     """
@@ -39,6 +41,8 @@ class Dataset:
         return self._read(f"resent_{table.name}", table.raw_schema)
 
     def inbox(self) -> DataFrame:
+        if (self.folder / "deliveries").exists():
+            return delivered_files(self.spark.read, (self.folder / "deliveries").path)
         return self._read("inbox_files", INBOX_SCHEMA)
 
     def clone_store(self) -> ParquetStore:

@@ -27,6 +27,10 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 

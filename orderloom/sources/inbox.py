@@ -4,8 +4,9 @@ Each file is judged on its own, and an unreadable one gives no records. Files ar
 length, so their records are dealt out in fixed-size chunks before any field is parsed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from orderloom.functions import csv_text
 from orderloom.operators.cleaning import any_of, has_bad_number
@@ -17,6 +18,20 @@ IS_READABLE = "verdict IN ('ok', 'header_only')"
 _NUMBER_FIELDS = [field for table in TABLES for field in table.fields if field.is_number]
 
 
+def delivered_files(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+    """The files `<root>/<delivery_id>/<entity>.csv` as rows, by `spark.read` or `readStream`."""
+    names = [table.name for table in TABLES]
+    place = F.split("_metadata.file_path", "/")
+    files = reader.text(f"{root}/*/*.csv", wholetext=True).select(
+        F.element_at(place, -2).try_cast("bigint").alias("delivery_id"),
+        F.regexp_replace(F.element_at(place, -1), r"\.csv$", "").alias("entity"),
+        F.col("value").alias("content"),
+    )
+    file_id = F.col("delivery_id") * len(names) + F.array_position(F.lit(names), F.col("entity"))
+    known = files.where(F.isnotnull("delivery_id") & F.col("entity").isin(names))
+    return known.select(file_id.alias("file_id"), "*")
+
+
 def split_files(files: DataFrame) -> DataFrame:
     """Cut files of a known entity into chunks of `records`; every file has at least `chunk` 0."""
     last_chunk = f"int(greatest(size(records) - 2, 0) div {CHUNK_RECORDS})"

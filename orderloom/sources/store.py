@@ -73,7 +73,9 @@ class ParquetStore:
         """Create a catalog database over the tables, with their rules; repeat it after a change."""
         if self._base:
             raise ValueError("a clone's rows lie in two places, which a catalog table cannot name")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(self.root)}")
+        # The database gets a folder of its own, so that dropping it cannot take the rows along.
+        own_folder = _quoted(self.root / "_database")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {own_folder}")
         for table in TABLES:
             name = f"`{database}`.{table.name}"
             folder = _quoted(self.table(table).current_folder().make())
@@ -100,4 +102,4 @@ def _rules(table: Table) -> dict[str, str]:
 
 
 def _quoted(location: Location) -> str:
-    return "'" + location.path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "'" + location.qualified().replace("\\", "\\\\").replace("'", "\\'") + "'"

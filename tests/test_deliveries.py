@@ -8,9 +8,11 @@ from orderloom.plans import deliveries
 from orderloom.session import small_frame
 from orderloom.sources import inbox
 from orderloom.sources.dataset import INBOX_SCHEMA, Dataset
-from orderloom.streaming.landing import stream_inbox_landing
+from orderloom.streaming.landing import LandingZone, stream_inbox_landing
+from orderloom.streaming.runner import StreamOptions
 from orderloom.tables import ORDERS, TABLES
 from tests import odd_data
+from tests.golden import write_export
 from tests.helpers import bag, parquet_rows
 from tests.plain_python import BY_NAME, load_in_order, read_file
 
@@ -84,3 +86,19 @@ def test_a_refused_delivery_frees_its_keys_and_a_rerun_changes_nothing(spark, st
         loaded = deliveries.load_backlog(store, files, "backlog").where("outcome = 'loaded'")
         assert bag(loaded.select("delivery_id")) == bag([[0], [2], [4]])
         assert store.read(ORDERS).count() == 6
+
+
+def test_files_in_a_watched_folder_land_once_or_are_set_aside(spark, folder, tmp_path):
+    zone, options = LandingZone(folder / "zone"), StreamOptions((folder / "progress").path)
+    for delivery, change in [("7", ()), ("8", ("55.10", "junk")), ("drafts", ())]:
+        (tmp_path / "deliveries" / delivery).mkdir(parents=True)
+        write_export(tmp_path / "deliveries" / delivery, *change)
+        files = inbox.delivered_files(spark.readStream, str(tmp_path / "deliveries"))
+        zone.start(files, options).awaitTermination()
+    assert bag(zone.summary()) == bag(
+        [("orders", 2, 0, 0, 12, 5), ("payments", 2, 1, 0, 11, 5), ("reviews", 2, 0, 0, 24, 8)]
+    )
+    [aside] = zone.set_aside.read().collect()
+    assert (aside.delivery_id, aside.entity, aside.reason) == (8, "payments", "bad_number")
+    checked = deliveries.csv_file_check(spark, str(tmp_path)).where("verdict != 'ok'")
+    assert bag(checked.select("file_id")) == bag([[aside.file_id]])

@@ -1,5 +1,6 @@
 """All-or-nothing tables, the catalog, month folders, the SQL store and scratch space."""
 
+import os
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,6 +16,7 @@ from orderloom.sources.folders import Location, scratch_folder
 from orderloom.sources.monthly_folders import MonthlyOrders
 from orderloom.sources.parquet_table import ParquetTable
 from orderloom.sources.sql_store import PASSWORD_VARIABLE, JdbcSettings, table_definition
+from orderloom.sources.store import ParquetStore
 from orderloom.tables import ORDERS, PAYMENTS
 from tests.helpers import bag, order, raw_records
 
@@ -68,13 +70,16 @@ def test_a_clone_never_changes_its_origin(spark, store):
     assert [each.read(ORDERS).first().order_id for each in (store, clone)] == ["o1", "o3"]
 
 
-def test_the_catalog_follows_appends_and_replacements(spark, store):
+def test_the_catalog_follows_a_store_without_owning_it(spark, tmp_path):
+    store = ParquetStore(spark, os.path.relpath(tmp_path / "the shop's"))
     table = store.table(ORDERS)
     steps = [(table.append, "a", 1), (table.append, "b", 2), (table.replace, "c", 1)]
     for change, name, expected in steps:
         change(orders(spark, order(name)), name)
         store.register("catalog_test")
         assert spark.table("catalog_test.orders").count() == expected
+    spark.sql("DROP DATABASE catalog_test CASCADE")
+    assert table.read().count() == 1
 
 
 def test_a_refresh_rewrites_only_touched_months_even_across_a_stop(spark, folder, monkeypatch):
