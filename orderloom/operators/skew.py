@@ -1,6 +1,6 @@
 """Joins that stay balanced when one order, customer or null id holds a large share of the rows.
 
-Adaptive execution splits a skewed join only in some plan shapes, and never in a stream. So the
+Adaptive execution splits a skewed join only in some plan shapes and above a size threshold. So the
 hottest keys are found with a sketch and salted; all other keys join as usual.
 """
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from uuid import uuid4
 
@@ -100,6 +102,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     return folder
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
+    """Make a new scratch folder and remove it after the block, for work that repeats endlessly."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        folder._file_system.delete(folder._hadoop_path, True)
+        folder._file_system.cancelDeleteOnExit(folder._hadoop_path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 

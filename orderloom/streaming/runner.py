@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.dedup import keep_first
-from orderloom.session import SETTINGS_LOCK, cached, settings
+from orderloom.session import SETTINGS_LOCK, settings
+from orderloom.sources.folders import short_lived_folder
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -37,7 +38,7 @@ class StreamOptions:
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch's cached `rows` and their `count`.
+    """A micro-batch's saved `rows` and their `count`.
 
     A batch that is run again after a stop has the same rows and `name`, so writing to a
     `ParquetTable` under that name happens exactly once.
@@ -67,15 +68,21 @@ def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def start(
     rows: DataFrame, write: Callable[[Batch], None], options: StreamOptions
 ) -> StreamingQuery:
-    """Start a query that hands each non-empty batch of a stream to `write`."""
+    """Start a query that hands each non-empty batch of a stream to `write`.
+
+    The batch is saved first, which runs and commits the stream's state exactly once. A cache would
+    not do: Spark misses it where a plan uses the batch twice.
+    """
     spark = rows.sparkSession
 
     def run_batch(batch_rows: DataFrame, number: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(batch_rows):
-            # Counting commits the stream's state even where the writer finds its work done.
-            if count := batch_rows.count():
-                write(Batch(batch_rows, count, f"{query_id}-{number:08d}"))
+        with short_lived_folder(spark, "batch") as folder:
+            path = (folder / "rows").path
+            batch_rows.write.parquet(path)
+            saved = spark.read.schema(batch_rows.schema).parquet(path)
+            if count := saved.count():
+                write(Batch(saved, count, f"{query_id}-{number:08d}"))
 
     at_start = {name: spark.conf.get(name, None) or value for name, value in STATE_SETTINGS.items()}
     if options.state_partitions:
