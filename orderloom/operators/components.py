@@ -21,9 +21,9 @@ MAX_LINKS_PER_TASK = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges between the ids in two string columns, each linked `node` and its `root`.
+    """For edges between the ids in two columns of one type, each linked `node` and its `root`.
 
-    The root is the component's first id by code point. Loops link nothing.
+    The root is the component's lowest id; text sorts by code point. Loops link nothing.
     """
     spark, ends = edges.sparkSession, edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
@@ -65,7 +65,7 @@ def _join_within_tasks(links: DataFrame) -> DataFrame:
         linked = np.flatnonzero(root != np.arange(len(ids)))
         yield pa.record_batch({"node": ids.take(linked), "root": ids.take(root[linked])})
 
-    return links.mapInArrow(join_up, "node string, root string")
+    return links.mapInArrow(join_up, links.schema.toNullable())
 
 
 def _skip_to_lower_roots(links: DataFrame, hot_roots: HotKeys) -> DataFrame:
