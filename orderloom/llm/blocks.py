@@ -18,6 +18,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from orderloom.llm.arrays import equal_runs
@@ -97,6 +98,18 @@ class Layout:
     def among(self, parcels: DataFrame) -> DataFrame:
         return parcels.where(F.col("kind") == self.kind)
 
+    def add_up(self, parcels: DataFrame) -> Records:
+        """The total of each field over all records of this kind."""
+
+        def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for records in map(self.unpack, batches):
+                yield pa.record_batch({name: getattr(records, name) for name in self.fields})
+
+        types = [(name, pa.from_numpy_dtype(dtype)) for name, dtype in self.fields.items()]
+        rows = self.among(parcels).mapInArrow(as_rows, from_arrow_schema(pa.schema(types)))
+        [totals] = rows.agg(*map(F.sum, self.fields)).collect()
+        return Records(**{name: total or 0 for name, total in zip(self.fields, totals)})
+
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """The shard that owns each 64-bit hash. It ascends with the hash."""

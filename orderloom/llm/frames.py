@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from orderloom.session import SETTINGS_LOCK, settings
 from orderloom.sources.folders import scratch_folder
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 

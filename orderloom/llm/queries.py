@@ -6,17 +6,40 @@
 `pages.parquet`      page_id, url, html
 """
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.llm import bpe
+from orderloom.llm.batches import sliced_udf
+from orderloom.llm.decontamination import find_contamination
+from orderloom.llm.frames import in_fold
+from orderloom.llm.html_extraction import extract_main_text
+from orderloom.llm.language_id import identify_languages, learn_languages
+from orderloom.llm.language_model import score_documents
+from orderloom.llm.near_dedup import group_near_duplicates
+from orderloom.llm.quality_classifier import classify_documents
+from orderloom.llm.quality_rules import judge_quality
 from orderloom.llm.substring_dedup import remove_repeated_passages
 from orderloom.llm.suffix_dedup import remove_repeated_bytes
+from orderloom.llm.vocabulary import Vocabulary
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's languages, learned from four fifths of them so that the rest can be checked."""
+    held_out = in_fold(5, 0)
+    model = learn_languages(read_table(spark, data_dir, "documents").where(~held_out))
+    return identify_languages(_texts(spark, data_dir), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages"
+    )
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur more than once."""
     return remove_repeated_bytes(_texts(spark, data_dir), window=200).select(
@@ -35,5 +58,63 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the rules, weighed by their estimated accuracy, keep each document, and why not."""
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    judged = judge_quality(_texts(spark, data_dir), keep=["doc_id"])
+    return judged.select("doc_id", *counts, "base_failed", "kept", "quality", "objections")
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good and to be toxic; it is `kept` if good and not toxic.
+
+    Documents have no URL, so the source stands for the host and the language for its section.
+    """
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    site = F.col("source"), F.col("lang")
+    scored = classify_documents(docs, labels, *site, targets=["quality", "toxic"], keep=["doc_id"])
+    good, toxic = F.col("quality_probability") >= 0.5, F.col("toxic_probability") > 0.5
+    verdicts = good.alias("is_good"), toxic.alias("is_toxic"), (good & ~toxic).alias("kept")
+    return scored.select("doc_id", *verdicts, *scored.columns[1:])
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by four-word shingles and a similarity of 0.8."""
+    return group_near_duplicates(_texts(spark, data_dir), shingle_words=4, percent=80).drop("text")
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids, as little-endian 32-bit integers, and of their bytes."""
+
+    def digests(lists: pa.Array) -> pa.Array:
+        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
+        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+
+    vocabulary = Vocabulary.load()
+    return bpe.decode(bpe.encode(_texts(spark, data_dir), vocabulary), vocabulary).select(
+        "doc_id",
+        "n_tokens",
+        sliced_udf(digests, "string")(F.col("token_ids")).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark passage, even a reworded one, and where."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return find_contamination(_texts(spark, data_dir), benchmark).drop("text")
+
+
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a language model learned from six sevenths of them."""
+    return score_documents(_texts(spark, data_dir), held_out=in_fold(7, 2)).drop("text")
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, as plain text."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
