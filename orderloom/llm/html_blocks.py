@@ -156,7 +156,7 @@ class _BlockReader(HTMLParser):
         at.link = parent.link and tag not in ENDED_BY or tag == "a" and "href" in attrs
         at.article = parent.article or tag == "article" or attrs.get("itemprop") == "articleBody"
         at.main = parent.main or tag == "main" or attrs.get("role") == "main"
-        at.holds_title = tag == "main" or tag == "h1" and not parent.header
+        at.holds_title = tag == "main" or tag == "h1" and (at.article or not parent.header)
         hidden = "hidden" in attrs or bool(HIDING_STYLE.search(attrs.get("style") or ""))
         inline_furniture = at.furniture and tag in ("ins", "small", "span")
         at.unseen = parent.unseen or tag in UNSEEN_TAGS or hidden or inline_furniture
