@@ -87,9 +87,9 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(MAX_SKETCH_TASKS)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of DataFrames that have the same column names."""
-    return reduce(lambda rows, more: rows.unionByName(more), frames)
+def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
+    """All rows of DataFrames with the same column names; with `fill`, absent columns are null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=fill), frames)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

@@ -6,11 +6,14 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_ENCLOSING_FOLDER: ContextVar[Location | None] = ContextVar("enclosing_folder", default=None)
+
 
 class Location:
     """A file or folder that all executors can reach."""
@@ -47,12 +50,6 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def last_match(self, pattern: str) -> Location | None:
-        """The last path, in name order, that matches a glob below the folder."""
-        escaped = Location(self.spark, as_glob(self.path)) / pattern
-        matches = self._file_system.globStatus(escaped._hadoop_path)
-        return Location(self.spark, matches[-1].getPath().toString()) if matches else None
-
     def size(self) -> int:
         """The bytes in all files below the folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
@@ -65,9 +62,9 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self} to {target}")
 
-    def write_text(self, text: str) -> None:
-        """Create a small file, which must not exist yet."""
-        stream = self._file_system.create(self._hadoop_path, False)
+    def write_text(self, text: str, overwrite: bool = False) -> None:
+        """Create a small file, which must not exist yet unless `overwrite` is set."""
+        stream = self._file_system.create(self._hadoop_path, overwrite)
         try:
             stream.write(text.encode())
         finally:
@@ -96,8 +93,14 @@ def as_glob(path: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """Make a new folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    folder = (Location(spark, _shared_root(spark)) / f"{purpose}-{uuid4().hex}").make()
+    """Make a new folder under `spark.checkpoint.dir`.
+
+    It lasts until the application ends, or as long as a `short_lived_folder` around the call.
+    """
+    name = f"{purpose}-{uuid4().hex}"
+    if enclosing := _ENCLOSING_FOLDER.get():
+        return (enclosing / name).make()
+    folder = (Location(spark, _shared_root(spark)) / name).make()
     folder._file_system.deleteOnExit(folder._hadoop_path)
     return folder
 
@@ -106,9 +109,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
 def short_lived_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
     """Make a new scratch folder and remove it after the block, for work that repeats endlessly."""
     folder = scratch_folder(spark, purpose)
+    entered = _ENCLOSING_FOLDER.set(folder)
     try:
         yield folder
     finally:
+        _ENCLOSING_FOLDER.reset(entered)
         folder._file_system.delete(folder._hadoop_path, True)
         folder._file_system.cancelDeleteOnExit(folder._hadoop_path)
 

@@ -3,12 +3,15 @@
     root/_staging/<id>/        being written, or left by a stopped job; no reader looks here
     root/v00000000/<batch>/    published batches
     root/v00000001/<batch>/    a replacement of everything before it, and the batches added since
+    root/v00000002/_kept       the names of the earlier batches that a compaction left as they were
+    root/_versions/<batch>     the version that holds a batch, once a newer version exists
 
 The batch's name is the durable record that it was committed, which makes reruns and replayed
 stream batches harmless. Nothing is ever deleted. A table needs a single writer, and a file system
 that renames folders atomically, as HDFS and object stores with a hierarchical namespace do.
 """
 
+from bisect import bisect
 from collections.abc import Sequence
 from uuid import uuid4
 
@@ -18,7 +21,8 @@ from pyspark.sql.types import StructType
 from orderloom.session import small_frame
 from orderloom.sources.folders import Location, as_glob
 
-FIRST_VERSION = "v00000000"
+MAX_BATCHES = 24
+BASE = "_base"
 
 
 class ParquetTable:
@@ -28,6 +32,7 @@ class ParquetTable:
         self.root = root
         self.schema = schema
         self.base = base
+        self._seen_version = 0
 
     @property
     def columns(self) -> list[str]:
@@ -35,20 +40,18 @@ class ParquetTable:
 
     def current_folder(self) -> Location:
         """The folder that holds the batches of the current version."""
-        return self.root / self._current_version()
+        return self._version_folder(self._current_version())
 
     def paths(self, without: str | None = None) -> list[str]:
         """Where the rows published so far lie, optionally leaving out one batch."""
-        version = self._current_version()
-        folder = self.root / version
-        batches = [(folder / batch).path for batch in folder.names() if batch != without]
-        return [*self.base, *batches] if version == FIRST_VERSION else batches
+        batches = [folder.path for folder in self._batch_folders() if folder.name != without]
+        return [*self.base, *batches] if BASE in self._kept() else batches
 
     def read(self, without: str | None = None) -> DataFrame:
         """The rows in `paths`. Later batches do not change the DataFrame."""
         return self._read(self.paths(without), self.schema)
 
-    def read_batches(self, batches: list[str], extra_schema: str | None = None) -> DataFrame:
+    def read_batches(self, batches: Sequence[str], extra_schema: str | None = None) -> DataFrame:
         """The rows of the named batches, with any extra columns that were written beside them."""
         folders = filter(None, map(self.find, batches))
         schema = f"{self.schema}, {extra_schema}" if extra_schema else self.schema
@@ -56,11 +59,14 @@ class ParquetTable:
 
     def batches(self) -> list[str]:
         """The names of the batches that make up the current version."""
-        return self.current_folder().names()
+        return [folder.name for folder in self._batch_folders()]
 
     def find(self, batch: str) -> Location | None:
         """The folder of a batch that was ever published."""
-        return self.root.last_match(f"v*/{_checked(batch)}")
+        folder, note = self.current_folder() / _checked(batch), self.root / "_versions" / batch
+        if folder.exists():
+            return folder
+        return self.root / note.read_text() / batch if note.exists() else None
 
     def stage(self, rows: DataFrame) -> Location:
         """Write rows where readers do not see them."""
@@ -80,13 +86,61 @@ class ParquetTable:
     def replace(self, rows: DataFrame, batch: str) -> None:
         """Swap all rows for new ones, unless a batch of that name was published before."""
         if not self.find(batch):
-            staged = self._new_staging_folder()
-            rows.write.parquet((staged / _checked(batch)).path)
-            staged.move_to(self.root / f"v{int(self._current_version()[1:]) + 1:08d}")
+            self._start_version(rows, batch, kept=[])
+
+    def compact(self, extra_schema: str | None = None) -> None:
+        """Merge the smaller batches into one if there are too many, keeping any extra columns.
+
+        A batch larger than all smaller ones together stays, so a row is seldom rewritten.
+        """
+        folders = self._batch_folders()
+        if len(folders) <= MAX_BATCHES:
+            return
+        sizes, names = zip(*sorted((folder.size(), folder.name) for folder in folders))
+        merged = len(folders) // 2 + 1
+        while merged < len(sizes) and sizes[merged] <= sum(sizes[:merged]):
+            merged += 1
+        kept = [*names[merged:], *{BASE}.intersection(self._kept())]
+        rows = self.read_batches(names[:merged], extra_schema)
+        self._start_version(rows, f"merged-{uuid4().hex}", kept)
+
+    def gather(self) -> None:
+        """Bring all rows into `current_folder`, if a compaction left some in earlier versions."""
+        if set(self._kept()) - {BASE}:
+            self.replace(self.read(), f"merged-{uuid4().hex}")
+
+    def _start_version(self, rows: DataFrame, batch: str, kept: Sequence[str]) -> None:
+        staged, current = self._new_staging_folder(), self.current_folder().make()
+        rows.write.parquet((staged / _checked(batch)).path)
+        (staged / "_kept").write_text(" ".join(kept))
+        for name in current.names():
+            (self.root / "_versions" / name).write_text(current.name, overwrite=True)
+        staged.move_to(self._version_folder(self._current_version() + 1))
+
+    def _kept(self) -> list[str]:
+        version = self._current_version()
+        note = self._version_folder(version) / "_kept"
+        return note.read_text().split() if note.exists() else [] if version else [BASE]
+
+    def _batch_folders(self) -> list[Location]:
+        current, kept = self.current_folder(), (name for name in self._kept() if name != BASE)
+        return [*map(self.find, kept), *(current / name for name in current.names())]
+
+    def _current_version(self) -> int:
+        """Versions have no gaps, so a search finds the newest without listing them all."""
+
+        def is_absent(version: int) -> bool:
+            return not self._version_folder(version).exists()
+
+        step = 1
+        while not is_absent(self._seen_version + step):
+            step *= 2
+        newer = range(self._seen_version + 1, self._seen_version + step)
+        self._seen_version = newer.start - 1 + bisect(newer, False, key=is_absent)
+        return self._seen_version
 
-    def _current_version(self) -> str:
-        newest = self.root.last_match("v*")
-        return newest.name if newest else FIRST_VERSION
+    def _version_folder(self, version: int) -> Location:
+        return self.root / f"v{version:08d}"
 
     def _new_staging_folder(self) -> Location:
         return self.root / "_staging" / uuid4().hex

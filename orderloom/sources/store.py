@@ -78,6 +78,7 @@ class ParquetStore:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {own_folder}")
         for table in TABLES:
             name = f"`{database}`.{table.name}"
+            self.table(table).gather()
             folder = _quoted(self.table(table).current_folder().make())
             rules = ", ".join(f"'{rule}' = '{value}'" for rule, value in _rules(table).items())
             self.spark.sql(
