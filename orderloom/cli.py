@@ -11,7 +11,7 @@ from orderloom.jobs import named_jobs
 from orderloom.plans.load import audit_frame, load_exports
 from orderloom.plans.reports import standard_reports
 from orderloom.session import session_builder
-from orderloom.sources.csv_files import UnreadableExport
+from orderloom.sources.csv_records import UnreadableExport
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.sql_store import SETTINGS_PREFIX, JdbcSettings, SqlStore
 from orderloom.sources.store import ParquetStore, Store
@@ -34,7 +34,12 @@ def _load(options: argparse.Namespace) -> int:
     paths = _csv_paths(options)
     store = _store(_session(), options)
     audits = load_exports(
-        store, paths, options.run_id, numbered=options.numbered, preview=options.preview
+        store,
+        paths,
+        options.run_id,
+        numbered=options.numbered,
+        time_pattern=options.time_pattern,
+        preview=options.preview,
     )
     if options.database:
         store.register(options.database)
@@ -51,7 +56,7 @@ def _import(options: argparse.Namespace) -> int:
     data = Dataset(_session(), options.data_dir)
     try:
         for table, path in paths.items():
-            data.import_csv(path, table, options.role)
+            data.import_csv(path, table, options.role, options.time_pattern)
     except UnreadableExport as error:
         logging.getLogger(__name__).error("%s", error)
         return 1
@@ -103,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     files, target, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     for table in TABLES:
         files.add_argument(f"--{table.name}", metavar="CSV", help="a file, folder or glob")
+    files.add_argument("--time-pattern", help="a layout besides ISO, as in 'dd/MM/yyyy[ HH:mm]'")
     either = target.add_mutually_exclusive_group(required=True)
     either.add_argument("--store", metavar="DIR", help="the root of a Parquet store")
     either.add_argument("--jdbc", action="store_true", help=f"the database in {SETTINGS_PREFIX}.*")

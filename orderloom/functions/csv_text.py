@@ -1,12 +1,13 @@
 """Cut CSV text that is held in a column into records and fields.
 
 The dialect: commas; LF or CRLF; a leading byte order mark and empty lines are skipped; a field that
-starts with a quote may hold commas, line breaks and doubled quotes; backslash is ordinary.
+starts with a quote may hold commas, line breaks and doubled quotes; backslash is ordinary, and so
+is a quote anywhere else.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Every repetition is possessive, which keeps matching linear and its stack flat on long texts.
@@ -14,7 +15,8 @@ _QUOTED_SO_FAR = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_QUOTED_SO_FAR}"?)?+[^,\r\n]*+'
 _QUOTELESS_RECORD = r'[^"\r\n]++(?!")'
 _RECORD = rf"(?!\A\x{{FEFF}})(?:{_QUOTELESS_RECORD}|(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+)"
-_OPEN_RECORD = rf"\A(?:{_FIELD},)*+{_QUOTED_SO_FAR}\z"
+_STRAY_QUOTE = r'(?<=[^,\r\n])"'
+_UNCLOSED_QUOTE = rf'\A(?:[^"]++|{_STRAY_QUOTE}|{_QUOTED_SO_FAR}")*+"'
 
 
 def split_records(text: str) -> Column:
@@ -22,9 +24,14 @@ def split_records(text: str) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def stops_in_quotes(record: Column) -> Column:
-    """True if the text of a record ends inside a quoted field."""
-    return F.coalesce(record.rlike(_OPEN_RECORD), F.lit(False))
+def first_record(text: Column) -> Column:
+    """The first of `split_records`; empty if there is none."""
+    return F.regexp_extract(text, _RECORD, 0)
+
+
+def stops_in_quotes(text: Column) -> Column:
+    """True if a text that starts with a record ends inside a quoted field."""
+    return F.coalesce(text.rlike(_UNCLOSED_QUOTE), F.lit(False))
 
 
 def header_names(records: str) -> Column:
@@ -44,22 +51,20 @@ def header_is_bad(header: str, allowed: Sequence[str], required: Sequence[str])
     return F.expr(f"size({known}) < size({header}) OR size({absent}) > 0")
 
 
-def header_places(header: str, names: Sequence[str]) -> Column:
-    """Where each name stands in the header, from 0; -1 for an absent one."""
-    return F.expr(f"transform({_array(names)}, name -> int(array_position({header}, name)) - 1)")
-
-
-def split_fields(record: str) -> Column:
-    """The fields of one record, still in their quotes."""
-    return F.expr(_fields(record))
-
-
-def bind(fields: str, places: str, names: Sequence[str]) -> dict[str, Column]:
-    """Each named column's text, given its `header_places`; null where the record lacks it."""
-    return {
-        name: F.expr(_unquoted(f"get({fields}, {places}[{index}])"))
-        for index, name in enumerate(names)
-    }
+def bound_records(chunks: DataFrame, names: Sequence[str]) -> DataFrame:
+    """For rows of a `header` and its `records`: each `record`, its `number` and its `fields`.
+
+    Each of the `names` becomes a column of text, null where the header or the record lacks it. A
+    row without records gives one with a null `record`.
+    """
+    places = f"transform({_array(names)}, name -> int(array_position(header, name)) - 1)"
+    named = (f"{_unquoted(f'get(fields, places[{i}])')} AS {name}" for i, name in enumerate(names))
+    return (
+        chunks.selectExpr("*", f"{places} AS places")
+        .selectExpr("*", "posexplode_outer(records) AS (number, record)")
+        .selectExpr("*", f"{_fields('record')} AS fields")
+        .selectExpr("*", *named)
+    )
 
 
 def _fields(record: str) -> str:

@@ -47,6 +47,14 @@ def parse_date(name: str) -> Column:
     return _by_shape(name, {_TIME: f"try_cast(left(trim(`{name}`), 10) AS date)"})
 
 
+def to_iso(name: str, pattern: str) -> Column:
+    """A time in a Spark datetime pattern without a zone as ISO text; any other field as it is."""
+    moment = F.try_to_timestamp(F.concat(F.lit("Z "), F.trim(name)), F.lit(f"X {pattern}"))
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    iso = F.timestamp_add("MICROSECOND", F.unix_micros(moment), epoch).cast("string")
+    return F.coalesce(iso, name)
+
+
 def parse_integer(name: str) -> Column:
     """A whole number as bigint: `2.0` is one and `3.5` is not."""
     digits = f"substring_index(trim(`{name}`), '.', 1)"

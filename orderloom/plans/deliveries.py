@@ -13,7 +13,7 @@ from orderloom.operators.skew import HotKeys, key_sketch, lookup
 from orderloom.session import cached, for_sketching, side_by_side
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.folders import materialize
-from orderloom.sources.inbox import IS_READABLE, file_verdicts, readable_records, split_files
+from orderloom.sources.inbox import IS_READABLE, file_verdicts, readable_records
 from orderloom.sources.store import ParquetStore
 from orderloom.tables import ORDERS, PAYMENTS, REVIEWS, ROW_POS, TABLES, Table
 
@@ -22,52 +22,50 @@ DELIVERY = "delivery_id"
 
 def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every delivered CSV file whether it can be read, and if not, why."""
-    return file_verdicts(split_files(Dataset(spark, data_dir).inbox())).select(
+    return file_verdicts(Dataset(spark, data_dir).delivered_chunks()).select(
         "file_id", "entity", "verdict", "header_fields", "records", "short_records"
     )
 
 
 def csv_read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered orders files, whose headers differ, into one typed table."""
-    return typed_records(Dataset(spark, data_dir).inbox(), ORDERS)
+    return typed_records(Dataset(spark, data_dir).delivered_chunks([ORDERS]), ORDERS)
 
 
 def csv_read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered payments files; a bad number fails its file instead of becoming zero."""
-    return typed_records(Dataset(spark, data_dir).inbox(), PAYMENTS)
+    return typed_records(Dataset(spark, data_dir).delivered_chunks([PAYMENTS]), PAYMENTS)
 
 
 def csv_read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered reviews files, keeping the quotes, commas and line breaks in the text."""
-    return typed_records(Dataset(spark, data_dir).inbox(), REVIEWS)
+    return typed_records(Dataset(spark, data_dir).delivered_chunks([REVIEWS]), REVIEWS)
 
 
-def typed_records(files: DataFrame, table: Table) -> DataFrame:
+def typed_records(chunks: DataFrame, table: Table) -> DataFrame:
     """All records in a table's readable files, typed, with nothing filled in or removed."""
-    chunks = split_files(files.where(F.col("entity") == table.name))
     return as_read(readable_records(chunks, file_verdicts(chunks), table), table).drop(DELIVERY)
 
 
 def etl_inbox_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on the backlog of deliveries, and return each one's outcome per table."""
     data = Dataset(spark, data_dir)
-    return load_backlog(data.clone_store(), data.inbox(), "backlog")
+    return load_backlog(data.clone_store(), data.delivered_chunks(), "backlog")
 
 
-def load_backlog(store: ParquetStore, files: DataFrame, batch: str) -> DataFrame:
+def load_backlog(store: ParquetStore, chunks: DataFrame, batch: str) -> DataFrame:
     """Load many deliveries with the result of one strict load after another, by `delivery_id`.
 
     No delivery gets a job of its own. The fate of orders depends only on earlier orders, that of
     payments on those and on earlier payments, and so on. So each table is settled for all
     deliveries at once and appended as one batch. Calling again with the same `batch` resumes.
     """
-    with cached(split_files(files)) as chunks:
-        verdicts = materialize(file_verdicts(chunks), "file-verdicts")
-        delivered = side_by_side(
-            store.spark,
-            lambda table: _Delivered.of(readable_records(chunks, verdicts, table), table),
-            TABLES,
-        )
+    verdicts = materialize(file_verdicts(chunks), "file-verdicts")
+    delivered = side_by_side(
+        store.spark,
+        lambda table: _Delivered.of(readable_records(chunks, verdicts, table), table),
+        TABLES,
+    )
     outcomes = {}
     deliveries = verdicts.select(DELIVERY).distinct().withColumn("is_running", F.lit(True))
     for table in TABLES:

@@ -1,53 +1,28 @@
 """Read and write a table's export as headed CSV files.
 
-Spark's CSV source binds all files by one header, overlooks a file that is cut off inside a quote,
-and cannot split a file whose quoted text spans lines. So a pass over the raw lines first sorts the
-files into layouts and rejects the broken ones. Each layout is then read in the way that suits it.
+Spark's CSV source binds all files by one header, overlooks a file that is empty or cut off inside
+a quote, and cannot split a file whose quoted text spans lines. So files are read as lines and cut
+into records by `csv_records`, in the same way at every size.
 """
 
-from dataclasses import dataclass
-from urllib.parse import unquote
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions import csv_text
+from orderloom.functions.fields import to_iso
 from orderloom.operators.cleaning import has_bad_number
 from orderloom.operators.running import BLOCK, total_before, with_running
-from orderloom.session import union_all
-from orderloom.sources.folders import as_glob, materialize
-from orderloom.tables import ROW_POS, Table
+from orderloom.sources.csv_records import UnreadableExport, line_chunks, listed_files, record_chunks
+from orderloom.sources.folders import materialize
+from orderloom.tables import DATE, ROW_POS, TIME, Table
 
 FAULT = "csv_fault"
 RECORD_FAULTS = ("long_record", "bad_number")
-ONE_TASK_BYTES = 128 << 20
-MAX_RECORD_BYTES = 64 << 20
-BLOCK_LINE_BITS = 18
+CHUNKS_PER_BLOCK = 32
 RECORDS_PER_FILE = 250_000
 
-# Without the last two options, Spark rewrites CRLF and drops NUL characters inside quotes.
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "charToEscapeQuoteEscaping": '"'}
-_IS_BLANK = r"text IN ('', '\r')"
-
-
-class UnreadableExport(Exception):
-    """A whole file's `fault`: absent, bad_encoding, no_header, open_quote or bad_header."""
-
-    def __init__(self, fault: str, path: str):
-        super().__init__(f"{fault}: {path}")
-        self.fault = fault
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """The files that share a header, and what decides how they can be read."""
-
-    paths: list[str]
-    header: list[str]
-    longest_file: int
-    spans_lines: bool
-    starts_blank: bool
 
 
 def write_csv(records: DataFrame, path: str) -> None:
@@ -67,190 +42,53 @@ def read_csv(
     path: str,
     table: Table,
     numbered: bool = False,
-    one_task_bytes: int = ONE_TASK_BYTES,
+    time_pattern: str | None = None,
 ) -> DataFrame:
     """The records in a file, folder or glob as raw text fields, with `row_pos` and `csv_fault`.
 
-    Every file binds its columns by its own header, and one longer than `one_task_bytes` is read by
-    many tasks. `row_pos` orders records by file name and then by place in the file; if `numbered`,
-    the files carry it as a column of their own. `csv_fault` is null, `long_record` or `bad_number`.
-    Raises `UnreadableExport` for a fault of a whole file.
+    Every file binds its columns by its own header. `row_pos` orders records by file name and then
+    by place in the file; if `numbered`, the files carry it as a column of their own. Times in a
+    `time_pattern`, such as `dd/MM/yyyy[ HH:mm]`, are rewritten as ISO text. `csv_fault` is null,
+    `long_record` or `bad_number`. Raises `UnreadableExport` for a fault of a whole file.
     """
     position_column = [ROW_POS] if numbered else []
     allowed, required = position_column + table.columns, position_column + table.required_columns
-    files = _with_fault(_file_facts(spark, path, required[-1]), allowed, required)
-    layouts = _layouts(files, path)
-    records = union_all(_read(spark, layout, allowed, one_task_bytes) for layout in layouts)
-
-    position = F.col(ROW_POS).try_cast("bigint") if numbered else F.struct("file", "split", "line")
-    bad_number = has_bad_number(table.fields) | position.isNull()
-    fault = F.when(F.col("is_long"), "long_record").when(bad_number, "bad_number")
-    return records.select(position.alias(ROW_POS), *table.columns, fault.alias(FAULT))
+    file_fault = (
+        F.when(~F.col("is_utf8"), "bad_encoding")
+        .when(F.isnull("header"), "no_header")
+        .when(F.col("open_quote"), "open_quote")
+        .when(csv_text.header_is_bad("header", allowed, required), "bad_header")
+    )
+    lines = _lines(spark, path)
+    chunks = materialize(line_chunks(lines), "csv-chunks")
+    chunks = record_chunks(chunks, listed_files(lines), file_fault)
+    records = csv_text.bound_records(chunks, allowed)
+    if time_pattern:
+        times = (field.name for field in table.fields if field.data_type in (TIME, DATE))
+        records = records.withColumns({name: to_iso(name, time_pattern) for name in times})
+
+    place = F.struct("file", "split", "part", "number")
+    position = F.col(ROW_POS).try_cast("bigint") if numbered else place
+    fault = F.when(F.size("fields") > F.size("header"), "long_record")
+    fault = fault.when(has_bad_number(table.fields) | position.isNull(), "bad_number")
+    present = records.where(F.isnotnull("record"))
+    return present.select(position.alias(ROW_POS), *table.columns, fault.alias(FAULT))
 
 
 def number_records(records: DataFrame) -> DataFrame:
     """Replace the `row_pos` of records read from unnumbered files by 1, 2, 3 and so on."""
     place = F.col(ROW_POS)
-    block = F.struct(place.file, place.split, F.shiftright(place.line, BLOCK_LINE_BITS))
-    saved = materialize(records, "csv-records").withColumn(BLOCK, block)
-    counted = with_running(saved, [], ROW_POS, earlier=total_before(F.lit(1)))
+    block = F.struct(place.file, place.split, F.floor(place.part / CHUNKS_PER_BLOCK))
+    counted = with_running(
+        records.withColumn(BLOCK, block), [], ROW_POS, earlier=total_before(F.lit(1))
+    )
     return counted.withColumn(ROW_POS, F.col("earlier") + 1).select(records.columns)
 
 
-def _file_facts(spark: SparkSession, path: str, header_word: str) -> DataFrame:
-    """One row per non-empty file: its `header`, null unless it has that word, and line counts."""
+def _lines(spark: SparkSession, path: str) -> DataFrame:
     try:
-        lines = _lines(spark, [path])
+        return spark.read.text(path, lineSep="\n")
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise UnreadableExport("absent", path) from error
         raise
-    is_opening = (F.col("odd_quotes") == 1) & csv_text.stops_in_quotes(F.col("text"))
-    facts = {
-        "size": ("max", "size"),
-        "is_utf8": ("min", "is_valid_utf8(text)"),
-        "first_line": ("min", "IF(split = 0, line, NULL)"),
-        "first_record": ("min", f"IF(split = 0 AND NOT {_IS_BLANK}, line, NULL)"),
-        "odd_lines": ("sum", "odd_quotes"),
-        "opening_lines": ("sum", "int(is_opening)"),
-    }
-    # Grouping by the few lines that could be a header keeps text out of the aggregation buffers.
-    return (
-        lines.withColumn("is_opening", is_opening)
-        .groupBy("file", F.expr(f"IF(contains(text, '{header_word}'), text, NULL) AS candidate"))
-        .agg(*(F.expr(f"{how}({value}) AS {name}") for name, (how, value) in facts.items()))
-        .groupBy("file")
-        .agg(
-            F.expr("min_by(candidate, first_record) AS first_text"),
-            *(F.expr(f"{how}({name}) AS {name}") for name, (how, _) in facts.items()),
-        )
-        .withColumn("records", csv_text.split_records("first_text"))
-        .withColumn("header", csv_text.header_names("records"))
-    )
-
-
-def _with_fault(files: DataFrame, allowed: list[str], required: list[str]) -> DataFrame:
-    """Lines with an odd number of quotes pair up; a spare one that opens a field never closes."""
-    is_bad = F.isnull("header") | csv_text.header_is_bad("header", allowed, required)
-    fault = (
-        F.when(~F.col("is_utf8"), "bad_encoding")
-        .when(F.isnull("first_record"), "no_header")
-        .when(F.expr("odd_lines % 2 = 1 AND 2 * opening_lines > odd_lines"), "open_quote")
-        .when(is_bad, "bad_header")
-    )
-    return files.withColumn("fault", fault)
-
-
-def _layouts(files: DataFrame, path: str) -> list[_Layout]:
-    """One layout per header. The files' names are fetched only if their headers differ."""
-    by_header = files.groupBy("header", "fault").agg(
-        F.min("file").alias("example"),
-        F.max("size").alias("longest_file"),
-        F.expr("bool_or(opening_lines > 0) AS spans_lines"),
-        F.expr("bool_or(first_line < first_record) AS starts_blank"),
-    )
-    kinds = by_header.collect()
-    if not kinds:
-        raise UnreadableExport("no_header", path)
-    if broken := next((kind for kind in kinds if kind.fault), None):
-        raise UnreadableExport(broken.fault, broken.example)
-    named = files.select("header", "file").collect() if len(kinds) > 1 else []
-    return [
-        _Layout(
-            [as_glob(unquote(file)) for header, file in named if header == kind.header] or [path],
-            kind.header,
-            kind.longest_file,
-            kind.spans_lines,
-            kind.starts_blank,
-        )
-        for kind in kinds
-    ]
-
-
-def _read(spark: SparkSession, layout: _Layout, names: list[str], one_task_bytes: int) -> DataFrame:
-    """A layout's records, with null for those of the `names` that its header lacks."""
-    needs_splitting = layout.spans_lines and layout.longest_file > one_task_bytes
-    reader = _read_joined_lines if needs_splitting or layout.starts_blank else _read_with_spark
-    absent = (f"string(NULL) AS {name}" for name in names if name not in layout.header)
-    return reader(spark, layout).selectExpr("*", *absent)
-
-
-def _read_with_spark(spark: SparkSession, layout: _Layout) -> DataFrame:
-    """Spark gives a record of the wrong width as `ragged` too, and leaves CR on a last field."""
-    header = layout.header
-    schema = ", ".join(f"{name} string" for name in [*header, "ragged"])
-    options = {**_DIALECT, "multiLine": layout.spans_lines, "columnNameOfCorruptRecord": "ragged"}
-    records = spark.read.schema(schema).options(**options).csv(layout.paths).select("*", *_place())
-
-    def without_line_end(name: str) -> Column:
-        may_be_last = "true" if name == header[-1] else "ragged IS NOT NULL"
-        shortened = f"left({name}, length({name}) - 1)"
-        return F.expr(rf"IF({may_be_last} AND endswith({name}, '\r'), {shortened}, {name}) {name}")
-
-    # This filter names every column, as Spark does not check the width of a partly read record.
-    is_blank = rf"ragged <=> '' AND concat_ws('', {', '.join(header)}) = '\r'"
-    is_long = F.array_size(csv_text.split_fields("ragged")) > len(header)
-    return records.where(f"NOT ({is_blank})").select(
-        "file", "split", "line", is_long.alias("is_long"), *map(without_line_end, header)
-    )
-
-
-def _read_joined_lines(spark: SparkSession, layout: _Layout) -> DataFrame:
-    """Read files line by line in any number of tasks, and join the lines of multi-line records.
-
-    Exactly the first and the last line of such a record hold an odd number of quotes, so a running
-    count of those lines numbers the records. The lines are saved first, as the count reads them
-    twice and their numbers could differ from scan to scan.
-    """
-    block = F.struct("split", F.shiftright("line", BLOCK_LINE_BITS).alias("run"))
-    lines = _lines(spark, layout.paths).withColumns({BLOCK: block, "bytes": F.octet_length("text")})
-    counted = with_running(
-        materialize(lines, "csv-lines"),
-        ["file"],
-        "line",
-        odd_before=total_before(F.col("odd_quotes")),
-        filled_before=total_before(F.expr(f"int(NOT {_IS_BLANK})")),
-    )
-    is_continued = F.expr("odd_quotes = 1 OR odd_before % 2 = 1")
-    continued = counted.where(is_continued).groupBy("file", F.expr("odd_before div 2"))
-    sizes = continued.agg(F.sum("bytes").alias("bytes"))
-    runaway = sizes.where(F.col("bytes") > MAX_RECORD_BYTES).first()
-    if runaway:
-        raise UnreadableExport("open_quote", runaway.file)
-
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
-    joined = continued.agg(in_order.alias("parts")).selectExpr(
-        "file",
-        "parts[0].split AS split",
-        "parts[0].line AS line",
-        r"array_join(parts.text, '\n') AS text",
-    )
-    header = layout.header
-    single = counted.where(~is_continued).where(f"filled_before > 0 AND NOT {_IS_BLANK}")
-    return (
-        joined.union(single.select(joined.columns))
-        .withColumn("text", F.expr(r"trim(TRAILING '\r' FROM text)"))
-        .withColumn("fields", csv_text.split_fields("text"))
-        .withColumn("places", F.lit(list(range(len(header)))))
-        .withColumns(csv_text.bind("fields", "places", header))
-        .select("file", "split", "line", (F.size("fields") > len(header)).alias("is_long"), *header)
-    )
-
-
-def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    return spark.read.text(paths, lineSep="\n").select(
-        *_place(),
-        F.col("_metadata.file_size").alias("size"),
-        F.col("value").alias("text"),
-        F.expr(f"({quotes}) % 2").alias("odd_quotes"),
-    )
-
-
-def _place() -> list[Column]:
-    """A row's `file`, its `split` of that file, and a `line` that ascends within the split."""
-    return [
-        F.expr("_metadata.file_path AS file"),
-        F.expr("_metadata.file_block_start AS split"),
-        F.expr("monotonically_increasing_id() AS line"),
-    ]

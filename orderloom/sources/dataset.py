@@ -1,11 +1,14 @@
 """The folder of Parquet tables on which a named job runs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.sources.csv_files import FAULT, UnreadableExport, number_records, read_csv
-from orderloom.sources.folders import Location, scratch_folder
-from orderloom.sources.inbox import delivered_files
+from orderloom.sources.csv_files import FAULT, number_records, read_csv
+from orderloom.sources.csv_records import UnreadableExport, line_chunks, listed_files
+from orderloom.sources.folders import Location, materialize, scratch_folder
+from orderloom.sources.inbox import delivered_lines, split_delivered, split_files
 from orderloom.sources.store import ParquetStore
 from orderloom.tables import ORDERS, TABLES, Table
 
@@ -27,6 +30,7 @@ class Dataset:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Location(spark, folder)
+        self.deliveries = self.folder / "deliveries"
         self._store = ParquetStore(spark, folder)
 
     def stored(self, table: Table) -> DataFrame:
@@ -41,21 +45,32 @@ class Dataset:
         return self._read(f"resent_{table.name}", table.raw_schema)
 
     def inbox(self) -> DataFrame:
-        if (self.folder / "deliveries").exists():
-            return delivered_files(self.spark.read, (self.folder / "deliveries").path)
         return self._read("inbox_files", INBOX_SCHEMA)
 
+    def delivered_chunks(self, tables: Sequence[Table] = TABLES) -> DataFrame:
+        """The delivered files of some tables, cut into chunks of records once, and saved."""
+        is_wanted = F.col("entity").isin([table.name for table in tables])
+        if not self.deliveries.exists():
+            return materialize(split_files(self.inbox().where(is_wanted)), "csv-records")
+        lines = delivered_lines(self.spark.read, self.deliveries.path)
+        names = [f"{table.name}.csv" for table in tables]
+        chunks = line_chunks(lines.where(F.col("_metadata.file_name").isin(names)))
+        chunks = materialize(chunks, "csv-chunks")
+        return split_delivered(chunks, listed_files(lines)).where(is_wanted)
+
     def clone_store(self) -> ParquetStore:
         """A fresh, writable copy of the stored tables, made by sharing their files."""
         base = {table: self._stored_paths(table) for table in TABLES}
         return ParquetStore(self.spark, scratch_folder(self.spark, "store").path, base)
 
-    def import_csv(self, path: str, table: Table, role: str) -> None:
+    def import_csv(
+        self, path: str, table: Table, role: str, time_pattern: str | None = None
+    ) -> None:
         """Add CSV files as the folder's `export` or `resent` table, which must not exist yet.
 
         Bad numbers stay, for the checks to find. A record with surplus fields cannot be kept whole.
         """
-        records = number_records(read_csv(self.spark, path, table))
+        records = number_records(read_csv(self.spark, path, table, time_pattern=time_pattern))
         if not records.where(F.col(FAULT) == "long_record").isEmpty():
             raise UnreadableExport("long_record", path)
         records.drop(FAULT).write.parquet(self._path(f"{role}_{table.name}"))

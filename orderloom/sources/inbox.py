@@ -1,15 +1,17 @@
-"""Parse delivered CSV files that are kept as table rows: `file_id`, `entity` and `content`.
+"""Parse delivered CSV files, which lie in folders or are kept as table rows with their `content`.
 
 Each file is judged on its own, and an unreadable one gives no records. Files are of very uneven
-length, so their records are dealt out in fixed-size chunks before any field is parsed.
+length, so their records are dealt out in bounded chunks before any field is parsed.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from orderloom.functions import csv_text
 from orderloom.operators.cleaning import any_of, has_bad_number
+from orderloom.sources.csv_records import CHUNK, record_chunks
+from orderloom.sources.folders import as_glob, materialize
 from orderloom.tables import TABLES, Table
 
 CHUNK_RECORDS = 2_000
@@ -18,18 +20,35 @@ IS_READABLE = "verdict IN ('ok', 'header_only')"
 _NUMBER_FIELDS = [field for table in TABLES for field in table.fields if field.is_number]
 
 
-def delivered_files(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
-    """The files `<root>/<delivery_id>/<entity>.csv` as rows, by `spark.read` or `readStream`."""
-    names = [table.name for table in TABLES]
-    place = F.split("_metadata.file_path", "/")
-    files = reader.text(f"{root}/*/*.csv", wholetext=True).select(
-        F.element_at(place, -2).try_cast("bigint").alias("delivery_id"),
-        F.regexp_replace(F.element_at(place, -1), r"\.csv$", "").alias("entity"),
-        F.col("value").alias("content"),
+def delivered_lines(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+    """The lines of all `<root>/<delivery_id>/<entity>.csv`, by `spark.read` or `readStream`."""
+    return reader.text(f"{as_glob(root)}/*/*.csv", lineSep="\n")
+
+
+def split_delivered(chunks: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """What `split_files` gives, from the saved `line_chunks` and the listing of delivered files."""
+    cut = record_chunks(chunks)
+    if files is not None:
+        unseen = files.join(chunks.select("file").distinct(), "file", "left_anti")
+        cut = cut.unionByName(unseen, allowMissingColumns=True)
+    cut = materialize(cut.withColumn("size", F.zeroifnull(F.array_size("records"))), "csv-records")
+    in_order = Window.partitionBy("file").orderBy("split", "part")
+    place = F.struct(*CHUNK).alias("place")
+    numbers = cut.select(
+        place,
+        (F.row_number().over(in_order) - 1).alias("chunk"),
+        (F.sum("size").over(in_order) - F.col("size")).alias("records_before"),
+    )
+    names, folders = [table.name for table in TABLES], F.split("file", "/")
+    delivery_id = F.element_at(folders, -2).try_cast("bigint")
+    entity = F.regexp_replace(F.element_at(folders, -1), r"\.csv$", "")
+    known = cut.where(delivery_id.isNotNull() & entity.isin(names)).select("*", place)
+    return known.join(numbers, "place").select(
+        (delivery_id * len(names) + F.array_position(F.lit(names), entity)).alias("file_id"),
+        delivery_id.alias("delivery_id"),
+        entity.alias("entity"),
+        *("header", "open_quote", "chunk", "records", "records_before"),
     )
-    file_id = F.col("delivery_id") * len(names) + F.array_position(F.lit(names), F.col("entity"))
-    known = files.where(F.isnotnull("delivery_id") & F.col("entity").isin(names))
-    return known.select(file_id.alias("file_id"), "*")
 
 
 def split_files(files: DataFrame) -> DataFrame:
@@ -49,6 +68,7 @@ def split_files(files: DataFrame) -> DataFrame:
         )
         .select("*", F.posexplode_outer("chunks").alias("chunk", "records"))
         .drop("chunks")
+        .withColumn("records_before", F.col("chunk").cast("bigint") * CHUNK_RECORDS)
         .repartition("file_id", "chunk")
     )
 
@@ -60,7 +80,7 @@ def file_verdicts(chunks: DataFrame) -> DataFrame:
         & csv_text.header_is_bad("header", table.columns, table.required_columns)
         for table in TABLES
     )
-    records = _bound_records(
+    records = csv_text.bound_records(
         chunks.withColumns({"width": F.array_size("header"), "bad_header": bad_header}),
         [field.name for field in _NUMBER_FIELDS],
     )
@@ -95,27 +115,17 @@ def readable_records(chunks: DataFrame, verdicts: DataFrame, table: Table) -> Da
     )
     readable = chunks.where(is_of_table).join(unreadable, ["file_id", "chunk"], "left_anti")
     return (
-        _bound_records(readable, table.columns)
+        csv_text.bound_records(readable, table.columns)
         .where(F.isnotnull("record"))
         .selectExpr(
             "file_id",
             "delivery_id",
-            f"bigint(chunk) * {CHUNK_RECORDS} + number + 1 AS record_number",
+            "records_before + number + 1 AS record_number",
             *table.columns,
         )
     )
 
 
-def _bound_records(chunks: DataFrame, names: list[str]) -> DataFrame:
-    """One row per record with the named fields; a null `record` for a chunk that has none."""
-    return (
-        chunks.withColumn("places", csv_text.header_places("header", names))
-        .select("*", F.posexplode_outer("records").alias("number", "record"))
-        .withColumn("fields", csv_text.split_fields("record"))
-        .withColumns(csv_text.bind("fields", "places", names))
-    )
-
-
 def _verdict() -> Column:
     verdict = F.when(F.isnull("width"), "no_header")
     for fault in ("open_quote", "bad_header", "long_record", "bad_number"):

@@ -7,9 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.operators.cleaning import blank_missing
 from orderloom.operators.profile import per_entity
 from orderloom.session import cached, side_by_side
+from orderloom.sources.csv_records import line_chunks
 from orderloom.sources.dataset import INBOX_SCHEMA, Dataset
 from orderloom.sources.folders import Location, scratch_folder
-from orderloom.sources.inbox import IS_READABLE, file_verdicts, readable_records, split_files
+from orderloom.sources.inbox import (
+    IS_READABLE,
+    delivered_lines,
+    file_verdicts,
+    readable_records,
+    split_delivered,
+    split_files,
+)
 from orderloom.sources.parquet_table import ParquetTable
 from orderloom.streaming.replay import replay
 from orderloom.streaming.runner import Batch, StreamOptions, start
@@ -34,7 +42,16 @@ class LandingZone:
 
     def start(self, files: DataFrame, options: StreamOptions) -> StreamingQuery:
         """Land every readable file of a stream of whole files exactly once."""
-        return start(files, self._write, options)
+        return start(files, self._land_rows, options)
+
+    def watch(self, deliveries: Location, options: StreamOptions) -> StreamingQuery:
+        """The same for the files `<delivery_id>/<entity>.csv` in a folder, each read by many tasks.
+
+        An unreadable file stays where it is, so it is set aside without its content. Spark's
+        streams do not show a file of no bytes; `csv_file_check` does.
+        """
+        lines = delivered_lines(deliveries.spark.readStream, deliveries.path)
+        return start(line_chunks(lines), self._land_lines, options)
 
     def summary(self) -> DataFrame:
         """Per entity with a file: its files by verdict, and the records and orders landed."""
@@ -51,20 +68,34 @@ class LandingZone:
         records = per_entity(lambda table: self.landed(table).read().selectExpr(*totals))
         return files.join(records, "entity")
 
-    def _write(self, batch: Batch) -> None:
+    def _land_rows(self, batch: Batch) -> None:
         with cached(split_files(batch.rows)) as chunks:
-            self.verdicts.append(file_verdicts(chunks), batch.name)
-            verdicts = self.verdicts.read_batches([batch.name])
-            reasons = verdicts.where(f"NOT {IS_READABLE}").selectExpr("file_id", "verdict reason")
-            rows = {self.set_aside: batch.rows.join(reasons, "file_id")}
-            for table in TABLES:
-                records = readable_records(chunks, verdicts, table)
-                rows[self.landed(table)] = blank_missing(records, table)
-            side_by_side(self.root.spark, lambda to: to.append(rows[to], batch.name), rows)
+            self._land(batch.rows, chunks, batch.name)
+
+    def _land_lines(self, batch: Batch) -> None:
+        chunks = split_delivered(batch.rows)
+        files = chunks.where("chunk = 0").withColumn("content", F.lit(None).cast("string"))
+        self._land(files, chunks, batch.name)
+
+    def _land(self, files: DataFrame, chunks: DataFrame, batch: str) -> None:
+        self.verdicts.append(file_verdicts(chunks), batch)
+        verdicts = self.verdicts.read_batches([batch])
+        reasons = verdicts.where(f"NOT {IS_READABLE}").selectExpr("file_id", "verdict reason")
+        rows = {self.set_aside: files.join(reasons, "file_id").select(self.set_aside.columns)}
+        for table in TABLES:
+            records = readable_records(chunks, verdicts, table)
+            rows[self.landed(table)] = blank_missing(records, table)
+        side_by_side(self.root.spark, lambda to: to.append(rows[to], batch), rows)
+        for written in (self.verdicts, *rows):
+            written.compact()
 
 
 def stream_inbox_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the inbox's files into landing tables, across restarts, and summarise what landed."""
     zone = LandingZone(scratch_folder(spark, "landing"))
-    replay(zone.start, Dataset(spark, data_dir).inbox())
+    data = Dataset(spark, data_dir)
+    if data.deliveries.exists():
+        zone.watch(data.deliveries, StreamOptions((zone.root / "progress").path)).awaitTermination()
+    else:
+        replay(zone.start, data.inbox())
     return zone.summary()

@@ -1,6 +1,8 @@
 """CSV exports on disk. The damaged files in these tests are made up."""
 
+import csv
 import gzip
+import io
 import random
 from collections import Counter
 
@@ -9,14 +11,23 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.cleaning import blank_missing
 from orderloom.session import settings
-from orderloom.sources import csv_files
-from orderloom.sources.csv_files import FAULT, UnreadableExport, number_records, read_csv, write_csv
+from orderloom.sources import csv_records
+from orderloom.sources.csv_files import FAULT, number_records, read_csv, write_csv
+from orderloom.sources.csv_records import UnreadableExport
 from orderloom.tables import PAYMENTS, REVIEWS, ROW_POS
 from tests import odd_data, plain_python
-from tests.helpers import bag, raw_records
+from tests.helpers import bag, physical_plan, raw_records
 
 HEADER = ",".join(PAYMENTS.columns)
-WHOLE_OR_SPLIT = pytest.mark.parametrize("one_task_bytes", [csv_files.ONE_TASK_BYTES, 0])
+
+
+@pytest.fixture(params=["whole", "by line"])
+def chunking(request, monkeypatch):
+    """Files as one chunk, or as those of a huge export: in many chunks that are not broadcast."""
+    if request.param == "by line":
+        monkeypatch.setattr(csv_records, "CHUNK_LINES", 1)
+        monkeypatch.setattr(csv_records, "MAX_BROADCAST_BYTES", 0)
+    return request.param
 
 
 def in_order(records, table):
@@ -24,7 +35,7 @@ def in_order(records, table):
 
 
 @pytest.mark.parametrize("line_breaks", [[], ["\n", "\r\n"]])
-def test_written_files_give_back_every_character(spark, tmp_path, line_breaks):
+def test_written_files_give_back_every_character(spark, tmp_path, line_breaks, chunking):
     rng = random.Random(1)
     alphabet = [*'",\r\\ \t\0#\ufeff\uffffa😀', *line_breaks]
 
@@ -35,14 +46,12 @@ def test_written_files_give_back_every_character(spark, tmp_path, line_breaks):
     write_csv(records.select(*REVIEWS.columns, ROW_POS), str(tmp_path / "out"))
     junk_score = F.when(F.isnotnull("review_score"), "bad_number")
     expected = blank_missing(records, REVIEWS).withColumn(FAULT, junk_score)
-    for limit in (csv_files.ONE_TASK_BYTES, 0):
-        read = read_csv(spark, str(tmp_path / "out"), REVIEWS, numbered=True, one_task_bytes=limit)
-        assert bag(blank_missing(read, REVIEWS)) == bag(expected)
+    read = read_csv(spark, str(tmp_path / "out"), REVIEWS, numbered=True)
+    assert bag(blank_missing(read, REVIEWS)) == bag(expected)
 
 
-@WHOLE_OR_SPLIT
 @pytest.mark.parametrize("table", [PAYMENTS, REVIEWS], ids=lambda table: table.name)
-def test_files_of_differing_styles_read_in_name_order(spark, tmp_path, table, one_task_bytes):
+def test_files_of_differing_styles_read_in_name_order(spark, tmp_path, table, chunking):
     rng, expected = random.Random(2), []
     for name in ["a [1].csv", "b%20{x}.csv", "c+é.csv", "d.csv", "e.csv", "f.csv"]:
         records = [odd_data.record(rng, table) for _ in range(rng.choice([0, 40, 80]))]
@@ -53,10 +62,10 @@ def test_files_of_differing_styles_read_in_name_order(spark, tmp_path, table, on
         named = [dict(zip(header, line)) for line in lines]
         expected += [tuple(line.get(column) or None for column in table.columns) for line in named]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        records = read_csv(spark, str(tmp_path), table, one_task_bytes=one_task_bytes)
+        records = read_csv(spark, str(tmp_path), table)
         assert [tuple(text or None for text in row) for row in in_order(records, table)] == expected
         splits = records.select(f"{ROW_POS}.split").distinct().count()
-    assert one_task_bytes or splits > 1
+    assert splits > 1
 
 
 def test_a_record_may_span_many_splits(spark, tmp_path):
@@ -65,17 +74,16 @@ def test_a_record_may_span_many_splits(spark, tmp_path):
     lines = [",".join(REVIEWS.columns), f'r1,o1,5,,"{quoted}",2018-01-01', "r2,o1,4,,ok,2018-01-02"]
     (tmp_path / "long.csv").write_bytes("\r\n".join(lines).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        records = number_records(read_csv(spark, str(tmp_path), REVIEWS, one_task_bytes=0))
+        records = number_records(read_csv(spark, str(tmp_path), REVIEWS))
         messages = records.select(ROW_POS, "review_comment_message")
         assert bag(messages) == bag([(1, message), (2, "ok")])
 
 
-@WHOLE_OR_SPLIT
 @pytest.mark.parametrize("method", ["card", '"two\nlines"'])
-def test_short_records_are_padded_and_long_ones_flagged(spark, tmp_path, method, one_task_bytes):
+def test_short_records_are_padded_and_long_ones_flagged(spark, tmp_path, method, chunking):
     lines = [HEADER, f"o1,1,{method}", "o2,1,card,1,5,", "o3,1,card,1,5,,x", "o4,1,card,3.5,5", ""]
     (tmp_path / "payments.csv").write_bytes("\r\n".join(lines).encode())
-    records = read_csv(spark, str(tmp_path), PAYMENTS, one_task_bytes=one_task_bytes)
+    records = read_csv(spark, str(tmp_path), PAYMENTS)
     assert in_order(records, PAYMENTS)[0] == ("o1", "1", method.strip('"'), None, None)
     faults = [(None,), ("long_record",), ("long_record",), ("bad_number",)]
     assert bag(records.select(FAULT)) == bag(faults)
@@ -110,17 +118,62 @@ def test_a_broken_file_is_unreadable(spark, tmp_path, content, fault):
         read_csv(spark, str(tmp_path / "payments.csv"), PAYMENTS)
 
 
-def test_a_runaway_quote_is_refused_before_its_lines_are_gathered(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 100)
-    swallowed = "o2,1,card,1,5\n" * 20
-    (tmp_path / "payments.csv").write_text(f'{HEADER}\no1,1,"card\n{swallowed}",1,5')
+def test_stray_quotes_blank_lines_and_spaces_mean_the_same_in_any_chunks(spark, tmp_path, chunking):
+    lines = ["", HEADER, 'o1,1,tv 32" boa', 'o2,1,"a', "", '""b"', " ", 'o3,1,15" ruim', 'o4,1,5"']
+    (tmp_path / "payments.csv").write_text("\n".join(lines))
+    records = read_csv(spark, str(tmp_path), PAYMENTS)
+    assert [row[:3] for row in in_order(records, PAYMENTS)] == [
+        ("o1", "1", 'tv 32" boa'),
+        ("o2", "1", 'a\n\n"b'),
+        (" ", None, None),
+        ("o3", "1", '15" ruim'),
+        ("o4", "1", '5"'),
+    ]
+    assert records.where(F.isnotnull(FAULT)).isEmpty()
+    assert records.select(f"{ROW_POS}.part").distinct().count() == (1 if chunking == "whole" else 5)
+    assert "FileScan text" not in physical_plan(records)
+
+
+def test_random_quotes_give_the_records_of_a_sequential_parser(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "CHUNK_LINES", 3)
+    rng = random.Random(4)
+    fields = ["a", 'b"', 'c""d"', '"e,\n"', '"\n\n\n\n\n\n\n,"', '"""\r\n"",""\n"', '","', " "]
+    text = "\n".join([HEADER, *(",".join(rng.choices(fields, k=5)) for _ in range(400))])
+    (tmp_path / "payments.csv").write_bytes(text.encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        records = read_csv(spark, str(tmp_path), PAYMENTS)
+    assert in_order(records, PAYMENTS) == list(map(tuple, csv.reader(io.StringIO(text))))[1:]
+    assert records.select(f"{ROW_POS}.split").distinct().count() > 10
+
+
+def test_a_quote_that_closes_after_many_chunks_is_one_field(spark, tmp_path, chunking):
+    swallowed = "o2,1,card,1,5\n" * 200
+    (tmp_path / "payments.csv").write_text(f'{HEADER}\no1,1,"{swallowed}",1,5')
+    records = read_csv(spark, str(tmp_path), PAYMENTS)
+    assert in_order(records, PAYMENTS) == [("o1", "1", swallowed, "1", "5")]
+    (tmp_path / "payments.csv").write_text(f'{HEADER}\no1,1,"{swallowed}')
     with pytest.raises(UnreadableExport, match="open_quote"):
-        read_csv(spark, str(tmp_path), PAYMENTS, one_task_bytes=0)
+        read_csv(spark, str(tmp_path), PAYMENTS)
+
+
+def test_an_empty_file_beside_a_good_one_is_noticed(spark, tmp_path):
+    (tmp_path / "part 1.csv").write_text(f"{HEADER}\no1,1,card,1,5\n")
+    (tmp_path / "part 2.csv").touch()
+    with pytest.raises(UnreadableExport, match="^no_header: .*2.csv"):
+        read_csv(spark, str(tmp_path), PAYMENTS)
+
+
+def test_a_time_pattern_is_read_besides_iso(spark, tmp_path, unusual_session):
+    times = ["02/01/2018 10:00", "15/10/2017 00:30", "03/01/2018", "2018-01-04", "31/02/2018"]
+    lines = [",".join(REVIEWS.required_columns), *(f"r,o,5,{time}" for time in times)]
+    (tmp_path / "reviews.csv").write_text("\n".join(lines))
+    records = read_csv(spark, str(tmp_path), REVIEWS, time_pattern="dd/MM/yyyy[ HH:mm]")
+    converted = ["2018-01-02 10:00:00", "2017-10-15 00:30:00", "2018-01-03 00:00:00"]
+    assert [row[5] for row in in_order(records, REVIEWS)] == converted + times[3:]
 
 
-@WHOLE_OR_SPLIT
-def test_a_compressed_file_with_a_quote_inside_a_field(spark, tmp_path, one_task_bytes):
+def test_a_compressed_file_with_a_quote_inside_a_field(spark, tmp_path, chunking):
     text = f'{HEADER}\no1,1,5" slip,1,5\no2\n'
     (tmp_path / "payments.csv.gz").write_bytes(gzip.compress(text.encode()))
-    records = read_csv(spark, str(tmp_path), PAYMENTS, one_task_bytes=one_task_bytes)
+    records = read_csv(spark, str(tmp_path), PAYMENTS)
     assert in_order(records, PAYMENTS) == [("o1", "1", '5" slip', "1", "5"), ("o2", *[None] * 4)]

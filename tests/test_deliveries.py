@@ -5,15 +5,15 @@ from decimal import Decimal
 import pytest
 
 from orderloom.plans import deliveries
-from orderloom.session import small_frame
-from orderloom.sources import inbox
+from orderloom.session import settings, small_frame
+from orderloom.sources import csv_records, inbox
 from orderloom.sources.dataset import INBOX_SCHEMA, Dataset
 from orderloom.streaming.landing import LandingZone, stream_inbox_landing
 from orderloom.streaming.runner import StreamOptions
 from orderloom.tables import ORDERS, TABLES
 from tests import odd_data
 from tests.golden import write_export
-from tests.helpers import bag, parquet_rows
+from tests.helpers import bag, parquet_rows, physical_plan
 from tests.plain_python import BY_NAME, load_in_order, read_file
 
 
@@ -56,7 +56,8 @@ def test_backlog_equals_one_load_after_another(spark, data_dir):
     expected = load_in_order(parquet_rows(data_dir, "inbox_files"), stored)
     data = Dataset(spark, data_dir)
     store = data.clone_store()
-    assert bag(deliveries.load_backlog(store, data.inbox(), "backlog")) == bag(expected)
+    outcomes = deliveries.load_backlog(store, data.delivered_chunks(), "backlog")
+    assert bag(outcomes) == bag(expected)
     for table in TABLES:
         assert bag(store.read(table)) == bag(stored[table])
 
@@ -81,7 +82,7 @@ def test_the_odd_inbox_has_every_verdict_and_outcome():
 def test_a_refused_delivery_frees_its_keys_and_a_rerun_changes_nothing(spark, store):
     header, line = ",".join(ORDERS.required_columns), "\no{},c,new,2018-01-01,2018-02-01".format
     chain = [(n, n, "orders", header + line(n) + line(n + 1)) for n in range(5)]
-    files = small_frame(spark, chain, INBOX_SCHEMA)
+    files = inbox.split_files(small_frame(spark, chain, INBOX_SCHEMA))
     for _ in range(2):
         loaded = deliveries.load_backlog(store, files, "backlog").where("outcome = 'loaded'")
         assert bag(loaded.select("delivery_id")) == bag([[0], [2], [4]])
@@ -93,8 +94,7 @@ def test_files_in_a_watched_folder_land_once_or_are_set_aside(spark, folder, tmp
     for delivery, change in [("7", ()), ("8", ("55.10", "junk")), ("drafts", ())]:
         (tmp_path / "deliveries" / delivery).mkdir(parents=True)
         write_export(tmp_path / "deliveries" / delivery, *change)
-        files = inbox.delivered_files(spark.readStream, str(tmp_path / "deliveries"))
-        zone.start(files, options).awaitTermination()
+        zone.watch(folder / "deliveries", options).awaitTermination()
     assert bag(zone.summary()) == bag(
         [("orders", 2, 0, 0, 12, 5), ("payments", 2, 1, 0, 11, 5), ("reviews", 2, 0, 0, 24, 8)]
     )
@@ -102,3 +102,28 @@ def test_files_in_a_watched_folder_land_once_or_are_set_aside(spark, folder, tmp
     assert (aside.delivery_id, aside.entity, aside.reason) == (8, "payments", "bad_number")
     checked = deliveries.csv_file_check(spark, str(tmp_path)).where("verdict != 'ok'")
     assert bag(checked.select("file_id")) == bag([[aside.file_id]])
+
+
+def test_files_in_folders_are_split_and_read_like_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "CHUNK_LINES", 2)
+    files = [file for file in odd_data.inbox(seed=3, deliveries=25) if file[2] in BY_NAME]
+    expected_verdicts, expected_reviews = [], []
+    for _, delivery, entity, text in [*files, (0, 9_999, "reviews", "")]:
+        path = tmp_path / "deliveries" / str(delivery) / f"{entity}.csv"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes((text or "").encode())
+        file_id = 3 * delivery + TABLES.index(BY_NAME[entity]) + 1
+        verdict, counts, rows = read_file(BY_NAME[entity], text)
+        expected_verdicts.append((file_id, entity, verdict, *counts))
+        if entity == "reviews":
+            expected_reviews += [(file_id, n, *row) for n, row in enumerate(rows or [], start=1)]
+    assert expected_verdicts[-1][2] == "no_header"
+    splits = {"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.files.openCostInBytes": "0"}
+    with settings(spark, splits):
+        verdicts = deliveries.csv_file_check(spark, str(tmp_path))
+        reviews = deliveries.csv_read_reviews(spark, str(tmp_path))
+    assert (bag(verdicts), bag(reviews)) == (bag(expected_verdicts), bag(expected_reviews))
+
+
+def test_reading_cuts_the_content_only_once(spark, data_dirs):
+    assert "content" not in physical_plan(deliveries.csv_read_reviews(spark, data_dirs["shop"]))
