@@ -23,6 +23,11 @@ SETTINGS_PREFIX = "spark.orderloom.jdbc"
 PASSWORD_VARIABLE = "ORDERLOOM_JDBC_PASSWORD"
 RUNS_TABLE = "load_runs"
 STAGING_ATTEMPTS = 3
+# Without these properties, the products' connectors send a batch row by row.
+MULTI_ROW_INSERTS = {
+    "mysql": {"rewriteBatchedStatements": "true"},
+    "postgresql": {"reWriteBatchedInserts": "true"},
+}
 
 
 @dataclass(frozen=True)
@@ -70,6 +75,12 @@ class JdbcSettings:
         given = {"user": self.user, "password": self.password}
         return {name: value for name, value in given.items() if value}
 
+    @property
+    def write_options(self) -> dict[str, str]:
+        """What Spark's writer and the connections it opens need to send many rows per statement."""
+        sizes = {"batchsize": str(BATCH_ROWS), "numPartitions": str(self.connections)}
+        return self.login | sizes | MULTI_ROW_INSERTS.get(self.product, {})
+
 
 class SqlStore:
     """The three tables and a log of committed runs, under a common prefix; created if absent."""
@@ -104,11 +115,10 @@ class SqlStore:
         """Fill a new staging table. A task that committed and was run again spoils an attempt."""
         expected = rows.count()
         rows = rows.toDF(*map(self._as_stored, rows.columns))
-        writer = rows.write.options(batchsize=BATCH_ROWS, numPartitions=self.settings.connections)
         for _ in range(STAGING_ATTEMPTS):
             staged = f"staged_{uuid4().hex}"
             self._create_if_absent(staged, _columns(table, self.settings.product))
-            writer.jdbc(self.settings.url, staged, "append", self.settings.login)
+            rows.write.jdbc(self.settings.url, staged, "append", self.settings.write_options)
             if int(self._value(f"SELECT COUNT(*) FROM {staged}")) == expected:
                 return staged
             self._drop(staged)

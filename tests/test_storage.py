@@ -61,6 +61,27 @@ def test_names_that_readers_would_misread_are_refused(spark, folder, name):
         table.append(spark.range(1), name)
 
 
+def test_compaction_bounds_the_folders_and_spares_large_batches(spark, folder, monkeypatch):
+    monkeypatch.setattr("orderloom.sources.parquet_table.MAX_BATCHES", 4)
+    spark.range(-3, 0).write.parquet((folder / "base").path)
+    table = ParquetTable(folder / "t", "id bigint", [(folder / "base").path])
+    table.append(spark.range(14, 50_000), "large")
+    large = table.find("large").path
+    for number in [*range(14), 0, 7]:
+        table.append(spark.range(number, number + 1, 1, 1), f"batch-{number}")
+        table.compact()
+        assert len(table.batches()) <= 4
+    reopened = ParquetTable(table.root, table.schema, table.base)
+    assert ids(reopened) == list(range(-3, 50_000))
+    assert large in reopened.paths()
+
+
+def test_mysql_connections_send_many_rows_per_insert():
+    options = JdbcSettings("jdbc:mysql://localhost/shop").write_options
+    assert (options["rewriteBatchedStatements"], options["batchsize"]) == ("true", "5000")
+    assert "rewriteBatchedStatements" not in JdbcSettings("jdbc:derby:memory:x").write_options
+
+
 def test_a_clone_never_changes_its_origin(spark, store):
     store.table(ORDERS).append(orders(spark, order("o1")), "first")
     clone = Dataset(spark, store.root.path).clone_store()
