@@ -100,6 +100,15 @@ def clean(records: DataFrame, table: Table) -> DataFrame:
     return records.withColumns({**values, BAD_NUMBER: has_bad_number(table.fields)})
 
 
+def fill_missing(records: DataFrame, table: Table) -> DataFrame:
+    """As `clean`, but only a missing number becomes 0. An unreadable one stays null."""
+    values = {
+        f.name: F.when(~is_unreadable(f), cleaned(f)) if f.is_number else cleaned(f)
+        for f in table.fields
+    }
+    return records.withColumns({**values, BAD_NUMBER: has_bad_number(table.fields)})
+
+
 def to_stored_types(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
     """Sound, cleaned rows in the table's column order and types, followed by `extra` columns."""
     casts = (f"try_cast({f.name} AS {f.data_type}) AS {f.name}" for f in table.fields)

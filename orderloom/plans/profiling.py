@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import fields
 from orderloom.operators.cleaning import blank_missing, cleaned, is_unreadable, parsed
+from orderloom.operators.dedup import keep_first
 from orderloom.operators.profile import first_records, per_column, per_entity
 from orderloom.operators.running import greatest_before, with_blocks, with_running
 from orderloom.session import union_all
 from orderloom.sources.dataset import Dataset
+from orderloom.sources.folders import materialize
 from orderloom.tables import (
     AMOUNT,
     DATE,
@@ -128,12 +130,15 @@ def export_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the exported orders by how many days they trail the newest purchase before them.
 
     The tail tells how long a day's figures keep changing, and so when they can be called final.
+    Only an order's first record counts, as a load drops the repeats.
     """
     records = Dataset(spark, data_dir).export(ORDERS)
     purchased = fields.parse_date("order_purchase_timestamp").alias("purchased")
     least = BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism
     blocks = max(least, records.count() // ROWS_PER_BLOCK)
-    dated = with_blocks(records.select(ROW_POS, purchased), ROW_POS, blocks)
+    order_id = fields.parse_text("order_id").alias("order_id")
+    firsts = keep_first(records.select(ROW_POS, order_id, purchased), ORDERS.key).drop("order_id")
+    dated = with_blocks(materialize(firsts, "first-purchases"), ROW_POS, blocks)
     return (
         with_running(dated, [], ROW_POS, newest=greatest_before(F.col("purchased")))
         .where(F.isnotnull("purchased"))

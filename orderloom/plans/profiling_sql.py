@@ -78,7 +78,8 @@ WINDOW by_column AS (PARTITION BY column_name)"""
 EXPORT_LATENESS = f"""
 WITH dated AS (
     SELECT row_pos, {parsed(Field("order_purchase_timestamp", DATE))} AS purchased
-    FROM export_orders)
+    FROM export_orders
+    QUALIFY row_number() OVER (PARTITION BY {present("order_id")} ORDER BY row_pos) = 1)
 SELECT days_behind, count(*) AS records, min(row_pos) AS first_row_pos
 FROM (SELECT row_pos, (max(purchased) OVER (ORDER BY row_pos) - purchased)::INT AS days_behind
       FROM dated WHERE purchased IS NOT NULL)

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.fields import is_missing
-from orderloom.operators.cleaning import BAD_NUMBER, as_read, blank_missing, clean, sound_rows
+from orderloom.operators.cleaning import (
+    BAD_NUMBER,
+    as_read,
+    blank_missing,
+    clean,
+    fill_missing,
+    sound_rows,
+)
 from orderloom.operators.dedup import keep_first
 from orderloom.operators.integrity import HAS_ORDER, flag_orders, known_orders, violations
 from orderloom.operators.profile import per_entity
@@ -54,9 +61,13 @@ def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the three numbers of each exported payment, with 0 for a missing one."""
+    """Give the three numbers of each exported payment, with 0 for a missing one.
+
+    Junk is not filled: it stays null, and its record is flagged as `bad_number`.
+    """
     numbers = [field.name for field in PAYMENTS.fields if field.is_number]
-    return _cleaned_fields(Dataset(spark, data_dir), PAYMENTS, *numbers)
+    filled = fill_missing(Dataset(spark, data_dir).export(PAYMENTS), PAYMENTS)
+    return filled.select(ROW_POS, *numbers, BAD_NUMBER)
 
 
 def cast_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +93,14 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the first exported payment of each order and sequence, where a missing sequence is 0."""
-    return _firsts(Dataset(spark, data_dir), PAYMENTS)
+    """Give the first exported payment of each order and sequence, where a missing sequence is 0.
+
+    A record with a `bad_number` claims no key. Each is listed by itself, with null for the junk.
+    """
+    rows = fill_missing(Dataset(spark, data_dir).export(PAYMENTS), PAYMENTS)
+    rows = rows.withColumn("own_key", F.when(F.col(BAD_NUMBER), F.col(ROW_POS)))
+    firsts = keep_first(rows, [*PAYMENTS.key, "own_key"], F.count("*").alias("copies"))
+    return firsts.drop("own_key")
 
 
 def table_key_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,10 +150,13 @@ def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     All counts are 0 when the stored tables are fit to be moved into the new database.
     """
     data = Dataset(spark, data_dir)
-    store, _ = new_database(spark)
-    return per_entity(
-        lambda table: violations(data.stored(table), table, store.read(table), data.stored(ORDERS))
-    )
+    _, database = new_database(spark)
+
+    def broken_rules(table: Table) -> DataFrame:
+        created = spark.table(f"{database}.{table.name}").select(table.columns)
+        return violations(data.stored(table), table, created, data.stored(ORDERS))
+
+    return per_entity(broken_rules)
 
 
 def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from orderloom.operators.cleaning_sql import (
     unreadable,
 )
 from orderloom.plans.rehearsals_sql import AFTER_FIRST_LOAD
-from orderloom.tables import CHILDREN, ORDERS, PAYMENTS, REVIEWS, TABLES, Table
+from orderloom.tables import CHILDREN, ORDERS, PAYMENTS, REVIEWS, TABLES, Field, Table
 
 
 def _firsts(table: Table) -> str:
@@ -37,7 +37,16 @@ def _rules(table: Table) -> list[tuple[str, str, str]]:
     ]
 
 
+def _filled(field: Field) -> str:
+    zero_if_missing = f"IF({present(field.name)} IS NULL, 0, {parsed(field)})"
+    return f"{zero_if_missing if field.is_number else parsed(field)} AS {field.name}"
+
+
 _VALUE = PAYMENTS.field("payment_value")
+_FILLED_PAYMENTS = f"""(
+    SELECT row_pos, {", ".join(map(_filled, PAYMENTS.fields))},
+           {" OR ".join(map(unreadable, PAYMENTS.fields))} AS bad_number
+    FROM export_payments)"""
 
 CSV_SCAN_TYPED = f"""
 SELECT row_pos, {", ".join(f"{parsed(field)} AS {field.name}" for field in PAYMENTS.fields[:-1])},
@@ -62,8 +71,8 @@ SELECT * EXCLUDE (order_id, customer_id, order_status, fault) FROM {cleaned("exp
 PARSE_DATE = f"SELECT row_pos, review_creation_date FROM {cleaned('export', REVIEWS)}"
 
 FILL_DEFAULTS = f"""
-SELECT row_pos, payment_sequential, payment_installments, payment_value
-FROM {cleaned("export", PAYMENTS)}"""
+SELECT row_pos, payment_sequential, payment_installments, payment_value, bad_number
+FROM {_FILLED_PAYMENTS}"""
 
 CAST_TO_SCHEMA = f"""
 SELECT {stored_columns(PAYMENTS)}, row_pos FROM {cleaned("export", PAYMENTS)} WHERE fault IS NULL"""
@@ -76,7 +85,10 @@ FROM ({FILTER_NULL_KEYS})"""
 
 DEDUP_KEEP_FIRST = _firsts(ORDERS)
 
-DEDUP_COMPOSITE_KEY = _firsts(PAYMENTS)
+DEDUP_COMPOSITE_KEY = f"""
+SELECT *, count(*) OVER (PARTITION BY {key(PAYMENTS)}) AS copies
+FROM {_FILLED_PAYMENTS} WHERE NOT bad_number QUALIFY {is_first(PAYMENTS)}
+UNION ALL SELECT *, 1 FROM {_FILLED_PAYMENTS} WHERE bad_number"""
 
 TABLE_KEY_SCAN = "SELECT order_id FROM stored_orders"
 
