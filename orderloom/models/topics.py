@@ -1,7 +1,7 @@
 """Discover the recurring themes in the messages of low-scored reviews."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.measures import IS_LOW
 from orderloom.functions.text import words
 from orderloom.models.features import SEED
-from orderloom.operators.ranking import most_frequent
+from orderloom.operators.ranking import top_per_group
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.folders import materialize
 from orderloom.tables import REVIEWS
@@ -18,10 +18,9 @@ TOPICS = 10
 LANGUAGE = "portuguese"
 WORDS_PER_TOPIC = 5
 MIN_WORD_LENGTH = 3
-MAX_VOCABULARY = 10_000
-MIN_WORD_SHARE = 0.005
-UPDATES = 20
-MESSAGES_PER_UPDATE = 1_000
+HASH_BUCKETS = 1 << 15
+PASSES = 20
+NO_WORDS = "(no words)"
 MESSAGES_PER_TASK = 1_000_000
 
 
@@ -34,27 +33,43 @@ def find_topics(reviews: DataFrame, topics: int = TOPICS, language: str = LANGUA
     """One row per review with a message: its main `topic`, that topic's words, and its share.
 
     A message often mixes several complaints, so the model is latent Dirichlet allocation and not a
-    clustering. A message without any recurring word has no topic.
+    clustering. Words are hashed, so none is left out, and the fit makes several passes over all
+    messages. Topics count from 0. Messages without any word beyond stop words form one more, which
+    is numbered `topics` and called "(no words)".
     """
     with_message = reviews.where(F.isnotnull("review_comment_message"))
-    total = with_message.count()
-    messages = _with_terms(with_message, total, language)
-    uses = messages.select(F.explode("terms").alias("word"))
-    frequent = most_frequent(uses, "word", "messages", MAX_VOCABULARY).collect()
-    vocabulary = [row.word for row in frequent if row.messages >= max(2, MIN_WORD_SHARE * total)]
-    if not vocabulary:
-        return _main_topics(messages.withColumn("shares", F.lit(None).cast("array<double>")), [""])
+    messages = _with_terms(with_message, with_message.count(), language)
+    worded, columns = messages.where(F.size("terms") > 0), messages.drop("terms").columns
+    wordless = messages.where(F.size("terms") == 0).select(
+        *columns,
+        F.lit(topics).alias("topic"),
+        F.lit(NO_WORDS).alias("topic_words"),
+        F.lit(1.0).alias("topic_share"),
+    )
+    if worded.isEmpty():
+        return wordless
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    described = counter.transform(messages)
-    # The mini-batches add up to at least one pass over all messages.
-    share = min(1.0, max(1 / UPDATES, MESSAGES_PER_UPDATE / total))
-    learner = LDA(k=topics, seed=SEED, maxIter=UPDATES, subsamplingRate=share, learningOffset=1.0)
-    model = learner.fit(described)
-    leading_words = model.describeTopics(WORDS_PER_TOPIC).orderBy("topic").collect()
-    names = [", ".join(vocabulary[index] for index in row.termIndices) for row in leading_words]
-    mixed = model.transform(described).withColumn("shares", vector_to_array("topicDistribution"))
-    return _main_topics(mixed, names)
+    hasher = HashingTF(numFeatures=HASH_BUCKETS, inputCol="terms", outputCol="features")
+    # For the sake of rare themes, a topic's prior adds up to just one word, and a topic that few
+    # messages use is not made less likely.
+    model = LDA(
+        k=topics,
+        seed=SEED,
+        maxIter=PASSES,
+        subsamplingRate=1.0,
+        learningOffset=1e-6,
+        topicConcentration=1 / HASH_BUCKETS,
+        optimizeDocConcentration=False,
+    ).fit(hasher.transform(worded))
+    shares = vector_to_array(F.col("topicDistribution"))
+    assigned = model.transform(hasher.transform(worded)).select(
+        *messages.columns,
+        (F.array_position(shares, F.array_max(shares)) - 1).cast("int").alias("topic"),
+        F.round(F.array_max(shares), 4).alias("topic_share"),
+    )
+    assigned = materialize(assigned, "topics")
+    named = assigned.withColumn("topic_words", F.lit(_names(assigned, topics))[F.col("topic")])
+    return named.select(wordless.columns).union(wordless)
 
 
 def _with_terms(reviews: DataFrame, total: int, language: str) -> DataFrame:
@@ -67,14 +82,10 @@ def _with_terms(reviews: DataFrame, total: int, language: str) -> DataFrame:
     return materialize(spread.sortWithinPartitions("review_id"), "messages")
 
 
-def _main_topics(messages: DataFrame, names: list[str]) -> DataFrame:
-    share = F.nullif(F.array_max("shares"), F.lit(0.0))
-    topic = (F.array_position("shares", share) - 1).cast("int")
-    return messages.select(
-        "review_id",
-        "order_id",
-        "review_score",
-        topic.alias("topic"),
-        F.get(F.lit(names), topic).alias("topic_words"),
-        F.round(share, 4).alias("topic_share"),
-    )
+def _names(assigned: DataFrame, topics: int) -> list[str]:
+    """The leading words of each topic, a message counting by the topic's share of it."""
+    uses = assigned.select("topic", "topic_share", F.explode("terms").alias("word"))
+    weights = uses.groupBy("topic", "word").agg(F.round(F.sum("topic_share"), 4).alias("weight"))
+    leading = top_per_group(weights, ["topic"], "word", "weight", WORDS_PER_TOPIC).collect()
+    leading.sort(key=lambda row: row.place)
+    return [", ".join(row.word for row in leading if row.topic == topic) for topic in range(topics)]

@@ -158,7 +158,20 @@ def test_topics_keep_planted_themes_apart(spark):
     by_topic = {}
     for row in found:
         by_topic.setdefault(row.topic_words, Counter())[int(row.review_id[1:]) % 3] += 1
-    assert by_topic.pop(None).total() == 1
+    assert by_topic.pop("(no words)").total() == 1
     for topic_words, planted in by_topic.items():
         [theme] = planted
         assert topic_words.split(", ")[0] in themes[theme]
+
+
+def test_a_rare_theme_among_many_messages_gets_its_topic(spark):
+    # The complaints are made up for the test.
+    common = ["entrega atrasou prazo rastreio", "quebrou defeito peça rachada"]
+    rare = "cheiro mofo embalagem úmida"
+    rng = random.Random(7)
+    themes = [rare] * 90 + common * 10_500
+    messages = [(1, " ".join(rng.sample(theme.split(), 3))) for theme in themes]
+    found = find_topics(reviews_saying(spark, messages), topics=6).collect()
+    assert len(found) == len(themes) and all(row.topic is not None for row in found)
+    for row in found:
+        assert row.topic_words.split(", ")[0] in themes[int(row.review_id[1:])]
