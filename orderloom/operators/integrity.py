@@ -34,19 +34,25 @@ def with_fate(
     orders: DataFrame | None,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add `has_order` and the `fate` of cleaned rows with distinct keys that are loaded one by one.
-
-    The fate is the row's own fault, else `orphan`, else `already_stored`, else `loaded`.
-    """
+    """Add `has_order` and the `fate` of cleaned rows with distinct keys, loaded one by one."""
     rows = flag_stored(firsts, stored, table)
     if table.parent:
         hot = find_hot_keys(firsts, table.parent.key) if hot is None else hot
         rows = flag_orders(rows, orders, hot)
     else:
         rows = rows.withColumn(HAS_ORDER, F.lit(True))
-    conflict = F.when(~F.col(HAS_ORDER), "orphan").when(F.col("is_stored"), "already_stored")
-    fate = F.coalesce(fault(table), conflict, F.lit("loaded"))
-    return rows.select(*firsts.columns, HAS_ORDER, fate.alias("fate"))
+    return rows.select(*firsts.columns, HAS_ORDER, fate(table).alias("fate"))
+
+
+def fate(table: Table) -> Column:
+    """A flagged, cleaned row's own fault, else its `conflict`, else `loaded`."""
+    return F.coalesce(fault(table), conflict(table), F.lit("loaded"))
+
+
+def conflict(table: Table) -> Column:
+    """`orphan` for a child without `has_order`, else `already_stored` if `is_stored`, else null."""
+    is_orphan = ~F.col(HAS_ORDER) if table.parent else F.lit(False)
+    return F.when(is_orphan, "orphan").when(F.col("is_stored"), "already_stored")
 
 
 def flag_stored(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:

@@ -1,22 +1,23 @@
 """Reports that are rewritten after every batch from that batch's changes, never by a recount."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from orderloom.functions.measures import mean_score
 from orderloom.operators.cleaning import clean, sound_rows
-from orderloom.operators.dedup import keep_latest
-from orderloom.operators.narrowing import narrow_to
 from orderloom.operators.ranking import top_per_group
-from orderloom.plans.reports import PLACES, status_counts
+from orderloom.plans.reports import PLACES
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.folders import Location, scratch_folder
 from orderloom.sources.parquet_table import ParquetTable
 from orderloom.streaming.replay import replay
-from orderloom.streaming.runner import Batch, StreamOptions, first_arrivals, start
+from orderloom.streaming.runner import Batch, StreamOptions, first_arrivals, seed_stream, start
 from orderloom.tables import ORDERS, PAYMENTS, REVIEWS, ROW_POS
 
 
@@ -46,11 +47,8 @@ class LiveReport(ABC):
         """The report, from its previous rows and a batch's entries."""
 
     def _write(self, batch: Batch) -> None:
-        self._add(batch.rows, batch.name)
-
-    def _add(self, entries: DataFrame, name: str) -> None:
-        previous = self.report.read().select(entries.columns)
-        self.report.replace(self._combine(previous.union(entries)), name)
+        previous = self.report.read().select(batch.rows.columns)
+        self.report.replace(self._combine(previous.union(batch.rows)), batch.name)
 
 
 class DailyOrders(LiveReport):
@@ -127,42 +125,48 @@ class ReviewReports(LiveReport):
 class StatusReport(LiveReport):
     """Stored orders per status, under raw corrections that arrive in any order.
 
-    The stream's state knows each order's newest version. `moves` logs every change of status, and
-    the report follows the log: one order less for the status left, one more for the one entered.
+    The stream's state gets the stored statuses once, and then knows each order's newest version. A
+    change counts one order less for the status left, and one more for the one entered. This needs
+    the state both before and after a batch, which no built-in aggregate gives.
     """
 
     schema = "order_status string, status_count bigint"
 
     def __init__(self, root: Location, stored_orders: DataFrame):
         super().__init__(root)
-        self.stored = stored_orders.select("order_id", "order_status")
-        move = f"order_id string, {ROW_POS} bigint, order_status string, old_status string"
-        self.moves = ParquetTable(root / "moves", move)
+        before_all = F.lit(-(2**63)).alias(ROW_POS)
+        self.stored = stored_orders.select("order_id", before_all, "order_status")
 
     def start(self, records: DataFrame, options: StreamOptions) -> StreamingQuery:
-        self.report.replace(status_counts(self.stored), "stored")
-        return super().start(records, options)
+        versions = sound_rows(records, ORDERS, ROW_POS).select(self.stored.columns)
+        return super().start(seed_stream(self.stored, options, "statuses").union(versions), options)
 
     def _entries(self, records: DataFrame) -> DataFrame:
-        versions = sound_rows(records, ORDERS, ROW_POS).select("order_id", ROW_POS, "order_status")
-        return keep_latest(versions, ORDERS.key)
+        """Each task first reduces an order to one version, so a much-corrected one is not hot."""
+
+        def newest_only(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                yield frame.sort_values(ROW_POS).drop_duplicates("order_id", keep="last")
+
+        def moves(_, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            known = [tuple(state.get)] if state.exists else []
+            newest = max([*known, *(tuple(row[1:]) for frame in frames for row in frame.values)])
+            state.update(newest)
+            changes = [(newest[1], 1), *((status, -1) for _, status in known)]
+            yield pd.DataFrame(changes, columns=["order_status", "status_count"])
+
+        return (
+            records.mapInPandas(newest_only, records.schema.toNullable())
+            .groupBy("order_id")
+            .applyInPandasWithState(
+                moves, self.schema, f"{ROW_POS} bigint, order_status string", "update", "NoTimeout"
+            )
+        )
 
     def _combine(self, entries: DataFrame) -> DataFrame:
         counts = entries.groupBy("order_status").agg(F.sum("status_count").alias("status_count"))
         return counts.where("status_count > 0")
 
-    def _write(self, batch: Batch) -> None:
-        history = self.moves.read().unionByName(self.stored, allowMissingColumns=True)
-        history = narrow_to(history, batch.rows, "order_id", batch.count)
-        # In a struct, the stored row's null position sorts first instead of being skipped.
-        old_status = F.max_by("order_status", F.struct(ROW_POS)).alias("old_status")
-        both = history.groupBy("order_id").agg(old_status).join(batch.rows, "order_id", "right")
-        self.moves.append(both.where("old_status IS DISTINCT FROM order_status"), batch.name)
-        entries = self.moves.read_batches([batch.name]).selectExpr(
-            "stack(2, order_status, 1L, old_status, -1L) AS (order_status, status_count)"
-        )
-        self._add(entries.dropna(), batch.name)
-
 
 def stream_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the orders export into live counts per purchase day and status."""

@@ -6,25 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.operators.cleaning import (
-    BAD_NUMBER,
-    clean,
-    cleaned,
-    fault,
-    has_bad_number,
-    to_stored_types,
-    with_raw,
-)
-from orderloom.operators.integrity import known_orders, with_fate
-from orderloom.operators.narrowing import narrow_to
+from orderloom.functions.fields import parse_text
+from orderloom.operators.cleaning import clean, cleaned, has_bad_number, to_stored_types, with_raw
+from orderloom.operators.integrity import fate, flag_orders, known_orders
 from orderloom.operators.skew import find_hot_keys
-from orderloom.session import cached
+from orderloom.session import union_all
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.store import ParquetStore
 from orderloom.streaming.replay import replay
-from orderloom.streaming.runner import Batch, StreamOptions, first_arrivals, start
+from orderloom.streaming.runner import (
+    Batch,
+    StreamOptions,
+    file_stream,
+    key_states,
+    seed_stream,
+    start,
+)
 from orderloom.tables import ORDERS, PAYMENTS, ROW_POS, Table
 
+_POSITION = f"{ROW_POS} bigint"
+
 
 def start_load(
     store: ParquetStore,
@@ -36,29 +37,50 @@ def start_load(
     """Append a stream of raw records to a table, and quarantine those that break a rule.
 
     The first record of a key decides, even if it is rejected; one with a bad number claims no key.
-    A child's order must be among the distinct `orders`, by default those stored when it arrives.
+    A child's order must be among `orders`, by default those stored when it arrives. Stored keys and
+    orders go into the stream's state once, so a batch reads nothing but its own records. From its
+    first start on, the stream must be the table's only writer.
     """
     target, quarantine = store.table(table), store.quarantine(table)
 
     def write(batch: Batch) -> None:
-        stored = narrow_to(target.read(without=batch.name), batch.rows, table.key[0], batch.count)
-        parents = hot = None
+        rows = clean(with_raw(batch.rows.where("is_new"), table), table)
         if table.parent:
-            parents = store.read(table.parent) if orders is None else orders
-            parents = narrow_to(parents, batch.rows, "order_id", batch.count)
-            hot = find_hot_keys(batch.rows, ["order_id"])
-        # Records with a bad number may share a key without limit, so they stay out of the joins.
-        keyed, keyless = batch.rows.where(~F.col(BAD_NUMBER)), batch.rows.where(BAD_NUMBER)
-        with cached(with_fate(keyed, table, stored, parents, hot)) as judged:
-            loaded = to_stored_types(judged.where("fate = 'loaded'"), table, ROW_POS)
-            rejected = judged.where("fate != 'loaded'").selectExpr("raw.*", "fate AS reason")
-            target.append(loaded, batch.name)
-            quarantine.append(rejected.union(keyless.select("raw.*", fault(table))), batch.name)
+            found = batch.rows.where("key.is_order").select("key.order_id")
+            rows = flag_orders(rows, found, find_hot_keys(batch.rows, ORDERS.key))
+        judged = rows.withColumn("fate", fate(table))
+        loaded = to_stored_types(judged.where("fate = 'loaded'"), table, ROW_POS)
+        rejected = judged.where("fate != 'loaded'").selectExpr("raw.*", "fate AS reason")
+        target.append(loaded, batch.name)
+        quarantine.append(rejected, batch.name)
+        target.compact(_POSITION)
+        quarantine.compact()
 
-    key = [cleaned(table.field(name)).alias(name) for name in table.key]
     own_key = F.when(has_bad_number(table.fields), F.col(ROW_POS)).alias("own_key")
-    firsts = first_arrivals(records.withColumn("key", F.struct(*key, own_key)), ["key"])
-    return start(clean(with_raw(firsts.drop("key"), table), table), write, options)
+    key = [cleaned(table.field(name)).alias(name) for name in table.key]
+    stored = seed_stream(target.read().select(*table.key), options, "keys")
+    entries = [
+        records.select("*", F.struct(*key, own_key).alias("key")),
+        stored.select(F.struct(*table.key).alias("key"), F.lit(True).alias("stored")),
+    ]
+    if table.parent:
+        known = _order_ids(store, orders, options).withColumn("stored", F.lit(True))
+        wanted = records.select(parse_text("order_id").alias("order_id"), F.lit(False))
+        order_key = "struct(order_id, true AS is_order) AS key"
+        entries.append(known.union(wanted).selectExpr(order_key, "stored"))
+    is_stored = F.expr("count_if(stored) > 0 AS is_stored")
+    states = key_states(union_all(entries, fill=True), ["key"], is_stored)
+    needed = "is_new OR (key.is_order AND is_stored)" if table.parent else "is_new"
+    return start(states.where(needed), write, options)
+
+
+def _order_ids(store: ParquetStore, given: DataFrame | None, options: StreamOptions) -> DataFrame:
+    """The ids of the given orders, or else of those that the store has or gets later."""
+    if given is not None:
+        return seed_stream(given.select(*ORDERS.key), options, "orders")
+    orders = store.table(ORDERS)
+    published = file_stream(store.spark, orders.root.make().path, "order_id string")
+    return published.union(_order_ids(store, orders.read(), options)) if orders.base else published
 
 
 def stream_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,12 +91,11 @@ def stream_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_payments_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the payments export as a stream, checked against the stored and exported orders."""
     data = Dataset(spark, data_dir)
-    with cached(known_orders(data.stored(ORDERS), data.export(ORDERS))) as orders:
-        return _replayed_load(data, PAYMENTS, orders)
+    return _replayed_load(data, PAYMENTS, known_orders(data.stored(ORDERS), data.export(ORDERS)))
 
 
 def _replayed_load(data: Dataset, table: Table, orders: DataFrame | None = None) -> DataFrame:
     store = data.clone_store()
     replay(partial(start_load, store, table, orders=orders), data.export(table))
     target = store.table(table)
-    return target.read_batches(target.batches(), f"{ROW_POS} bigint")
+    return target.read_batches(target.batches(), _POSITION)

@@ -1,8 +1,8 @@
 """Match a stream of reviews with a stream of orders, whichever of the two arrives first.
 
 A stream-to-stream join would keep all reviews of one order in one state partition, for good. Here
-the state only deduplicates, by unique ids, and each batch is matched against the saved arrivals by
-a join that spreads hot orders.
+the state has one entry per review and one per order, which a batch's reviews look up. Reviews that
+come too early are parked in a table, which is read only when an order that one awaits has come.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,29 +12,26 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.fields import is_missing
 from orderloom.functions.measures import days_between
 from orderloom.operators.cleaning import cleaned
-from orderloom.operators.narrowing import narrow_to
 from orderloom.operators.skew import lookup
-from orderloom.session import cached
+from orderloom.session import cached, union_all
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.folders import Location, scratch_folder
 from orderloom.sources.parquet_table import ParquetTable
 from orderloom.streaming.replay import replay
-from orderloom.streaming.runner import Batch, StreamOptions, first_arrivals, start
+from orderloom.streaming.runner import Batch, StreamOptions, key_states, start
 from orderloom.tables import ORDERS, REVIEWS, ROW_POS, Table
 
 _REVIEW = "review_id string, order_id string, review_score bigint"
 _ORDER = "customer_id string, order_status string"
+_ORDER_FIELDS = ["order_id", "customer_id", "order_status", "order_purchase_timestamp"]
 
 
 class ReviewMatcher:
-    """Keeps its `matches`, the `arrived` orders, and the `parked` reviews that came too early."""
+    """Keeps its `matches`, and the `parked` reviews whose order has not come yet."""
 
     def __init__(self, root: Location):
         self.matches = ParquetTable(root / "matches", f"{_REVIEW}, {_ORDER}, days_to_review int")
         self.parked = ParquetTable(root / "parked", f"{_REVIEW}, review_creation_date date")
-        self.arrived = ParquetTable(
-            root / "arrived", f"order_id string, {_ORDER}, order_purchase_timestamp timestamp_ntz"
-        )
 
     def start(
         self, reviews: DataFrame, orders: DataFrame, options: StreamOptions
@@ -44,35 +41,35 @@ class ReviewMatcher:
         The state holds raw fields: a cleaned score is never null, which would change the state's
         schema in a batch that has no orders.
         """
-        both = _keyed(reviews, REVIEWS, self.parked.columns).unionByName(
-            _keyed(orders, ORDERS, self.arrived.columns), allowMissingColumns=True
-        )
-        firsts = first_arrivals(both, ["entity", "id"])
-        return start(firsts.where(~is_missing("id")), self._write, options)
+        entries = [
+            _keyed(reviews, REVIEWS, self.parked.columns),
+            _keyed(orders, ORDERS, _ORDER_FIELDS),
+            reviews.selectExpr(f"'{ORDERS.name}' AS entity", "order_id AS id"),
+        ]
+        came_up_before = F.expr("min(batch_time) < max(batch_time) AS came_up_before")
+        states = key_states(union_all(entries, fill=True), ["entity", "id"], came_up_before)
+        return start(states.where(~is_missing("id") & F.isnotnull(ROW_POS)), self._write, options)
 
     def waiting(self) -> DataFrame:
         """The reviews whose order has not come yet."""
-        return lookup(self.parked.read(), self.arrived.read(), ORDERS.key, "review_id", "left_anti")
+        return self.parked.read()
 
     def _write(self, batch: Batch) -> None:
-        """A pair is written by the batch that brings its later half, so all tables only grow."""
+        """Matches go first, so a batch that is run again finds the reviews still parked."""
+        orders = _cleaned(batch.rows, ORDERS, _ORDER_FIELDS)
+        reviews = _cleaned(batch.rows.where("is_new"), REVIEWS, self.parked.columns)
+        reviews = reviews.where(F.isnotnull("order_id"))
+        park = self.parked.append
+        if not batch.rows.where("is_new AND came_up_before").isEmpty():
+            reviews, park = reviews.union(self.parked.read()), self.parked.replace
 
-        def new_and_earlier(table: Table, saved: ParquetTable, flag: str) -> DataFrame:
-            new = _cleaned(batch.rows, table, saved.columns).where(F.isnotnull("order_id"))
-            earlier = narrow_to(saved.read(without=batch.name), batch.rows, "order_id", batch.count)
-            return new.withColumn(flag, F.lit(True)).union(earlier.withColumn(flag, F.lit(False)))
-
-        reviews = new_and_earlier(REVIEWS, self.parked, "new_review")
-        orders = new_and_earlier(ORDERS, self.arrived, "new_order")
         days = days_between("order_purchase_timestamp", "review_creation_date")
-        pairs = lookup(reviews, orders, ORDERS.key, "review_id").withColumn("days_to_review", days)
-        with cached(pairs):
-            for table, rows in (
-                (self.arrived, orders.where("new_order")),
-                (self.parked, pairs.where("new_review AND new_order IS NULL")),
-                (self.matches, pairs.where("new_order OR (new_review AND new_order IS NOT NULL)")),
-            ):
-                table.append(rows.select(table.columns), batch.name)
+        pairs = lookup(reviews, orders.withColumn("met", F.lit(True)), ORDERS.key, "review_id")
+        with cached(pairs.withColumn("days_to_review", days)) as pairs:
+            self.matches.append(pairs.where("met").select(self.matches.columns), batch.name)
+            park(pairs.where("met IS NULL").select(self.parked.columns), batch.name)
+        self.matches.compact()
+        self.parked.compact()
 
 
 def stream_reviews_await_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,15 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.dedup import keep_first
 from orderloom.session import SETTINGS_LOCK, settings
-from orderloom.sources.folders import short_lived_folder
+from orderloom.sources.folders import Location, as_glob, short_lived_folder
+from orderloom.sources.parquet_table import ParquetTable
+from orderloom.tables import ROW_POS
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -51,7 +53,8 @@ class Batch:
 
 def file_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The rows of the Parquet files that appear in a folder or below it."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return reader.parquet(as_glob(folder))
 
 
 def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -60,9 +63,27 @@ def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     A streaming `dropDuplicates` keeps any of a batch's rows and sends all rows of a hot key to one
     task. This aggregation does neither. A key is new if all its rows carry the same batch time.
     """
-    is_new = F.expr("min(batch_time) = max(batch_time) AS is_new")
-    firsts = keep_first(rows.withColumn("batch_time", F.current_timestamp()), key, is_new)
-    return firsts.where("is_new").select(rows.columns)
+    return key_states(rows, key).where("is_new").select(rows.columns)
+
+
+def key_states(rows: DataFrame, key: Sequence[str], *per_key: Column) -> DataFrame:
+    """Each key that a batch touches: its first row, whether that `is_new`, and any aggregates.
+
+    A row without `row_pos` is never the first. It only brings up what is known of its key, which
+    makes the state an index: a batch can look keys up without reading any table.
+    """
+    timed = rows.withColumn("batch_time", F.current_timestamp())
+    arrival = f"IF({ROW_POS} IS NULL, NULL, batch_time)"
+    is_new = F.expr(f"nvl(min({arrival}) = max(batch_time), false) AS is_new")
+    return keep_first(timed, key, is_new, *per_key).drop("batch_time")
+
+
+def seed_stream(rows: DataFrame, options: StreamOptions, name: str) -> DataFrame:
+    """A stream that brings rows, as they are at a job's first start, in its first batch."""
+    spark, schema = rows.sparkSession, rows.schema.toNullable().toDDL()
+    seed = ParquetTable(Location(spark, options.checkpoint) / "seeds" / name, schema)
+    seed.append(rows, "first-start")
+    return file_stream(spark, seed.current_folder().path, schema)
 
 
 def start(

@@ -42,7 +42,7 @@ def test_a_stop_after_every_write_loses_and_repeats_nothing(spark, data_dirs, mo
 
     def stopping_after(write):
         def write_and_stop(table, rows, batch):
-            is_new = batch != "stored" and not table.find(batch)
+            is_new = batch != "first-start" and not table.find(batch)
             write(table, rows, batch)
             if is_new:
                 stops.append(batch)
@@ -130,3 +130,58 @@ def test_a_review_and_its_order_meet_whichever_comes_first(folder, reviews_first
         matcher.start(reviews.stream, orders.stream, options).awaitTermination()
     assert bag(matcher.matches.read()) == bag([("x", "x", 5, "c1", "delivered", 8)])
     assert bag(matcher.waiting().select("review_id")) == bag([["r2"]])
+
+
+@pytest.fixture
+def tables_read(monkeypatch):
+    """The names of the tables that are read whole, in order."""
+    read, names = ParquetTable.read, []
+
+    def noting(table, without=None):
+        names.append(table.root.name)
+        return read(table, without)
+
+    monkeypatch.setattr(ParquetTable, "read", noting)
+    monkeypatch.setattr("orderloom.sources.parquet_table.MAX_BATCHES", 3)
+    return names
+
+
+def test_many_batches_of_matches_read_no_history(folder, tables_read):
+    matcher = matching.ReviewMatcher(folder / "job")
+    reviews, orders = Inbox(folder, REVIEWS), Inbox(folder, ORDERS)
+    orders.drop(0, order("o1"))
+    reviews.drop(0, review("early", "o2"), review("lost", "never"))
+    options = StreamOptions((folder / "progress").path, "0 seconds", state_partitions=2)
+    query = matcher.start(reviews.stream, orders.stream, options)
+    try:
+        for number in range(1, 8):
+            query.processAllAvailable()
+            reviews.drop(10 * number, review(f"r{number}", "o1"))
+        orders.drop(1, order("o2"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tables_read == ["parked"]
+    assert len(matcher.matches.paths()) <= 3 and matcher.matches.read().count() == 8
+    assert bag(matcher.parked.read().select("review_id")) == bag([["lost"]])
+
+
+def test_a_load_reads_stored_keys_once_and_sees_later_orders(spark, store, folder, tables_read):
+    def add(table, record):
+        store.table(table).append(sound_rows(raw_records(spark, table, record), table), record[0])
+
+    add(PAYMENTS, ("o3", "1", "card"))
+    inbox = Inbox(folder, PAYMENTS)
+    options = StreamOptions((folder / "progress").path, "0 seconds", state_partitions=2)
+    query = loads.start_load(store, PAYMENTS, inbox.stream, options)
+    try:
+        for number in range(5):
+            add(ORDERS, order(f"o{number}"))
+            inbox.drop(10 * number, (f"o{number}", "1", "slip"), (f"o{number + 1}", "2", "slip"))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tables_read == ["payments"]
+    assert len(store.table(PAYMENTS).paths()) <= 3 and store.read(PAYMENTS).count() == 5
+    reasons = store.quarantine(PAYMENTS).read().groupBy("reason").count()
+    assert dict(reasons.collect()) == {"orphan": 5, "already_stored": 1}
