@@ -7,15 +7,12 @@ hangs on an earlier range. A pass always settles the first range and every batch
 rival, so further passes are needed only for chains that cross ranges.
 """
 
-from collections.abc import Iterator
-from itertools import groupby
-from math import ceil
-from operator import itemgetter
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.running import total_before, with_blocks, with_running
 from orderloom.operators.skew import HotKeys, find_hot_keys, lookup
 from orderloom.session import small_frame
 from orderloom.sources.folders import materialize
@@ -28,10 +25,10 @@ def refused_batches(claims: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     hot = find_hot_keys(claims, ["key"]) if hot is None else hot
     refused = small_frame(claims.sparkSession, [], "batch bigint")
     claims = _contested(claims.withColumn("verdict", F.lit("open")), hot)
-    while ranges := ceil(claims.count() / CLAIMS_PER_RANGE):
-        verdicts = _settle(claims, ranges)
+    while count := claims.count():
+        verdicts = _settle(claims, count)
         refused = refused.union(verdicts.where("verdict = 'refused'").select("batch"))
-        if ranges == 1:
+        if count <= CLAIMS_PER_RANGE:
             break
         standing = verdicts.where("verdict != 'refused'")
         claims = lookup(claims.select("batch", "key"), standing, ["batch"], "key", "inner")
@@ -42,18 +39,20 @@ def refused_batches(claims: DataFrame, hot: HotKeys | None = None) -> DataFrame:
 def _contested(claims: DataFrame, hot: HotKeys) -> DataFrame:
     """Save the open claims that have a rival, with the key's first claimant and if it is taken.
 
-    Of the keys that the same two batches alone compete for, one stands for all. So a huge batch
-    that was sent twice leaves two claims.
+    Of the keys that the same batches compete for, one stands for all. So a huge batch that was
+    sent ten times leaves ten claims. A set of batches is known by its ends, size and 128-bit hash.
     """
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "batch")) for seed in (0, 1))
     keys = claims.groupBy("key").agg(
         F.min("batch").alias("first_batch"),
         F.max("batch").alias("last_batch"),
         F.expr("bool_or(verdict = 'accepted') AS is_taken"),
         F.count("*").alias("claimants"),
+        F.array(*hashes).alias("set_hash"),
     )
     telling_keys = (
         keys.where("claimants > 1")
-        .groupBy("first_batch", "last_batch", "is_taken", F.expr("IF(claimants > 2, key, NULL)"))
+        .groupBy("first_batch", "last_batch", "is_taken", "claimants", "set_hash")
         .agg(F.min("key").alias("key"))
     )
     open_claims = claims.where("verdict = 'open'")
@@ -61,26 +60,44 @@ def _contested(claims: DataFrame, hot: HotKeys) -> DataFrame:
     return materialize(contested.select("batch", "key", "first_batch", "is_taken"), "claims")
 
 
-def _settle(claims: DataFrame, ranges: int) -> DataFrame:
-    """Save each batch's `verdict`: accepted, refused, or open if its range cannot tell."""
+def _settle(claims: DataFrame, count: int) -> DataFrame:
+    """Save each batch's `verdict`: accepted, refused, or open if its range cannot tell.
+
+    No range has over `CLAIMS_PER_RANGE` claims. A batch with more than half of that joins none, and
+    is settled by an aggregate once no earlier rival of it is open.
+    """
+    if count <= CLAIMS_PER_RANGE:
+        return materialize(_settle_ranges(claims.withColumn("range", F.lit("all"))), "verdicts")
+    half = CLAIMS_PER_RANGE // 2
+    if_free = F.expr("IF(min(first_batch) = batch, 'accepted', 'open')")
+    verdict = F.when(F.bool_or("is_taken"), "refused").otherwise(if_free).alias("verdict")
+    sizes = claims.groupBy("batch").agg(F.count("*").alias("n"), verdict)
+    sizes = materialize(sizes, "claim-counts")
+    small = with_blocks(sizes.where(F.col("n") <= half), "batch", count // CLAIMS_PER_RANGE)
+    placed = with_running(small, [], "batch", earlier=total_before(F.col("n")))
+    ranges = placed.selectExpr("batch", f"earlier div {half} AS range")
+    verdicts = _settle_ranges(claims.join(ranges, "batch"))
+    return materialize(verdicts.union(sizes.where(F.col("n") > half).drop("n")), "verdicts")
+
 
-    def settle_range(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for part in parts for row in zip(*part.to_pydict().values()))
-        taken, in_doubt, verdicts = set(), set(), {}
-        for batch, its_claims in groupby(rows, itemgetter(0)):
-            _, keys, first_batches, is_taken = zip(*its_claims)
-            range_start = next(iter(verdicts), batch)
-            if any(is_taken) or not taken.isdisjoint(keys):
-                verdicts[batch] = "refused"
-            elif min(first_batches) < range_start or not in_doubt.isdisjoint(keys):
-                verdicts[batch] = "open"
-                in_doubt.update(keys)
+def _settle_ranges(claims: DataFrame) -> DataFrame:
+    def settle_range(table: pa.Table) -> pa.Table:
+        table = table.sort_by("batch")
+        batches, starts = np.unique(table["batch"].to_numpy(), return_index=True)
+        keys = table["key"].combine_chunks().dictionary_encode().indices.to_numpy()
+        taken, in_doubt = np.zeros((2, len(keys)), bool)
+        taken[keys] = table["is_taken"].to_numpy()
+        in_doubt[keys] = table["first_batch"].to_numpy() < batches[0]
+        verdicts = []
+        for own in np.split(keys, starts[1:]):
+            if taken[own].any():
+                verdicts.append("refused")
+            elif in_doubt[own].any():
+                verdicts.append("open")
+                in_doubt[own] = True
             else:
-                verdicts[batch] = "accepted"
-                taken.update(keys)
-        if verdicts:
-            yield pa.record_batch({"batch": list(verdicts), "verdict": list(verdicts.values())})
+                verdicts.append("accepted")
+                taken[own] = True
+        return pa.table({"batch": batches, "verdict": verdicts})
 
-    in_order = claims.repartitionByRange(ranges, "batch").sortWithinPartitions("batch")
-    verdicts = in_order.mapInArrow(settle_range, "batch bigint, verdict string")
-    return materialize(verdicts, "verdicts")
+    return claims.groupBy("range").applyInArrow(settle_range, "batch bigint, verdict string")
