@@ -10,6 +10,9 @@ from orderloom.operators.skew import find_hot_keys, lookup
 from orderloom.sources.folders import materialize
 from orderloom.tables import ROW_POS, Table
 
+MAX_BROADCAST_BYTES = 64 << 20
+CELL_BYTES = 16
+
 
 def newest_versions(resent: DataFrame, table: Table, orders: DataFrame | None = None) -> DataFrame:
     """The latest sound version of each key among raw records, saved for the passes of a merge.
@@ -27,12 +30,19 @@ def merge(stored: DataFrame, incoming: DataFrame, table: Table) -> DataFrame:
     """Every row of the merged table, with its `action` and its `previous` non-key values.
 
     The action is `inserted`, `updated`, `unchanged` (resent as stored) or `untouched` (not resent).
-    Both sides hold each key once, so the join cannot be skewed, and when few rows come in, most
-    stored rows bypass it.
+    Both sides hold each key once, so the join cannot be skewed. Incoming rows that are few enough
+    are broadcast into a single full scan of the stored ones, and the inserts are told from the
+    stored keys alone. Of more rows, only the ids are broadcast, or else nothing.
     """
-    near, far = split_by_ids(stored, incoming, table.key[0], incoming.count())
-    bypassing = far.select(*table.columns, F.lit("untouched"), _values(table))
-    return _compare(near, incoming, table, "full").union(bypassing)
+    row_bytes = F.octet_length(F.concat_ws("", *table.columns)) + CELL_BYTES * len(table.columns)
+    [(count, size)] = incoming.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).collect()
+    near, far = split_by_ids(stored, incoming, table.key[0], count)
+    if size > MAX_BROADCAST_BYTES:
+        bypassing = far.select(*table.columns, F.lit("untouched"), _values(table))
+        return _compare(near, incoming, table, "full").union(bypassing)
+    new = incoming.join(near, list(table.key), "left_anti")
+    inserted = new.select(*table.columns, F.lit("inserted"), F.lit(None))
+    return _compare(stored, F.broadcast(incoming), table, "left").union(inserted)
 
 
 def changes(stored: DataFrame, incoming: DataFrame, table: Table) -> DataFrame:

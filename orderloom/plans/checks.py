@@ -8,11 +8,13 @@ from orderloom.functions.text import fold
 from orderloom.operators.cleaning import clean, has_bad_number, is_over_limit
 from orderloom.operators.dedup import key_counts
 from orderloom.operators.integrity import flag_stored
+from orderloom.operators.narrowing import narrow_to
 from orderloom.operators.profile import per_column, per_entity
 from orderloom.operators.skew import find_hot_keys, lookup
+from orderloom.session import side_by_side
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.folders import materialize
-from orderloom.tables import CHILDREN, ORDERS, PAYMENTS, REVIEWS, ROW_POS, Table
+from orderloom.tables import CHILDREN, ORDERS, PAYMENTS, REVIEWS, ROW_POS, TABLES, Table
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,13 +58,15 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     Keys with a null or a bad number are the business of the other checks.
     """
     data = Dataset(spark, data_dir)
+    sizes = side_by_side(spark, lambda table: data.resent(table).count(), TABLES)
 
     def clashes(table: Table) -> DataFrame:
         readable = data.resent(table).where(~has_bad_number(map(table.field, table.key)))
         keys = key_counts(clean(readable, table).dropna(subset=table.key), table.key)
         sequence = F.col("payment_sequential") if table is PAYMENTS else F.lit(None)
+        stored = narrow_to(data.stored(table), data.resent(table), table.key[0], sizes[table])
         return (
-            flag_stored(keys, data.stored(table), table)
+            flag_stored(keys, stored, table)
             .where("copies > 1 OR is_stored")
             .select(
                 "first_row_pos",

@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.cleaning import BAD_NUMBER, clean, fault, to_stored_types, with_raw
 from orderloom.operators.dedup import keep_first
-from orderloom.operators.integrity import HAS_ORDER, known_orders, with_fate
+from orderloom.operators.integrity import (
+    HAS_ORDER,
+    conflict,
+    flag_orders,
+    flag_stored,
+    known_orders,
+    with_fate,
+)
+from orderloom.operators.narrowing import narrow_to
 from orderloom.operators.profile import per_entity
 from orderloom.operators.skew import find_hot_keys, lookup
 from orderloom.plans.corrections import add_new_orders
-from orderloom.session import cached, side_by_side
+from orderloom.session import side_by_side
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.folders import materialize
 from orderloom.sources.parquet_table import ParquetTable
@@ -57,17 +65,12 @@ def load_good_rows(
 
 def _load_table(store: ParquetStore, table: Table, records: DataFrame, batch: str) -> None:
     spark, target, quarantine = store.spark, store.table(table), store.quarantine(table)
-    firsts = keep_first(clean(records, table).where(fault(table).isNull()), table.key)
-    hot = find_hot_keys(records, ORDERS.key) if table.parent else None
-    with cached(with_fate(firsts, table, target.read(), store.read(ORDERS), hot)) as judged:
-        loaded = target.stage(to_stored_types(judged.where("fate = 'loaded'"), table, ROW_POS))
-        # Records meet their fate by their unique position, so a much-repeated key causes no skew.
-        others = records.join(judged.select(ROW_POS, "fate"), ROW_POS, "left")
-        others = clean(with_raw(others.where("fate IS DISTINCT FROM 'loaded'"), table), table)
-        reason = F.coalesce("fate", fault(table), F.lit("duplicate"))
-        rejected = quarantine.stage(others.select("raw.*", reason.alias("reason")))
-
     read = records.count()
+    reasons = materialize(_rejections(store, table, records, read), "rejections")
+    good = clean(records.join(reasons, ROW_POS, "left_anti"), table)
+    loaded = target.stage(to_stored_types(good, table, ROW_POS))
+    rejected = quarantine.stage(records.join(reasons, ROW_POS).select(quarantine.columns))
+
     written = spark.read.schema(_POSITION).parquet(loaded.path, rejected.path).count()
     if read != written:
         raise RuntimeError(f"{table.name}: {read} rows read, but {written} appended or quarantined")
@@ -77,6 +80,25 @@ def _load_table(store: ParquetStore, table: Table, records: DataFrame, batch: st
     target.publish(loaded, batch)
 
 
+def _rejections(store: ParquetStore, table: Table, records: DataFrame, count: int) -> DataFrame:
+    """The position and `reason` of each record that does not load. Only keys are shuffled for it.
+
+    Records meet their key's fate by their unique position, so a much-repeated key causes no skew.
+    """
+    judged = clean(records, table).withColumn("fault", fault(table))
+    keys = materialize(judged.select(ROW_POS, *table.linking_columns, "fault"), "keys")
+
+    def stored(which: Table) -> DataFrame:
+        return narrow_to(store.read(which), keys, which.key[0], count)
+
+    firsts = flag_stored(keep_first(keys.where("fault IS NULL"), table.key), stored(table), table)
+    if table.parent:
+        firsts = flag_orders(firsts, stored(ORDERS), find_hot_keys(keys, ORDERS.key))
+    fates = firsts.select(ROW_POS, F.coalesce(conflict(table), F.lit("loaded")).alias("fate"))
+    reason = F.coalesce("fault", "fate", F.lit("duplicate")).alias("reason")
+    return keys.join(fates, ROW_POS, "left").select(ROW_POS, reason).where("reason != 'loaded'")
+
+
 def replay_parked_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Park the export's orphans, then try them again once the resent orders have arrived."""
     data = Dataset(spark, data_dir)

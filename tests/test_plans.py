@@ -3,11 +3,13 @@
 import pytest
 
 from orderloom.jobs import named_jobs
-from orderloom.operators import narrowing, ranking
+from orderloom.operators import merge, narrowing, ranking
 from orderloom.plans.corrections import upsert_payments
 from orderloom.plans.corrections_sql import UPSERT_PAYMENTS
 from orderloom.plans.rehearsals import etl_reviews
 from orderloom.plans.rehearsals_sql import ETL_REVIEWS
+from orderloom.sources.dataset import Dataset
+from orderloom.tables import ORDERS
 from tests.helpers import assert_same_as_sql, bag, physical_plan
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -49,6 +51,7 @@ def test_only_a_small_batch_broadcasts_its_ids(spark):
 )
 def test_a_batch_too_large_to_broadcast_gives_equal_rows(spark, data_dirs, monkeypatch, job, sql):
     monkeypatch.setattr(narrowing, "MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr(merge, "MAX_BROADCAST_BYTES", 0)
     assert_same_as_sql(job(spark, data_dirs["odd"]), sql, data_dirs["odd"])
 
 
@@ -58,3 +61,16 @@ def test_percentiles_of_too_many_groups_broadcast_nothing(spark, monkeypatch):
     medians = ranking.exact_percentiles(rows, ["g"], "id", {"median": 50})
     assert "BroadcastExchange" not in physical_plan(medians)
     assert bag(medians.select("median")) == bag([[1], [4]])
+
+
+def test_a_small_merge_scans_the_stored_values_once(spark, data_dirs):
+    data = Dataset(spark, data_dirs["shop"])
+    incoming = merge.newest_versions(data.resent(ORDERS), ORDERS)
+    plan = physical_plan(merge.merge(data.stored(ORDERS), incoming, ORDERS))
+    scans = [line for line in plan.splitlines() if "stored_orders" in line]
+    assert sorted("ReadSchema: struct<order_id:string>" in scan for scan in scans) == [False, True]
+
+
+def test_a_key_check_narrows_the_stored_keys_before_their_shuffle(spark, data_dirs):
+    plan = physical_plan(named_jobs()["check_primary_key"](spark, data_dirs["shop"]))
+    assert plan.count("LeftSemi, BuildRight") == 3
