@@ -22,12 +22,13 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-# Beliefs before any data, and their weight as a share of the corpus. They keep the classes from
-# swapping or drifting on a corpus that has only good texts, or only bad ones.
+# Beliefs before any data: a rule seldom objects to a good text, and sees only its own kind of bad
+# one. They keep the classes from swapping or drifting on a small or one-sided corpus, and weigh too
+# little to bias the estimates on any other.
 PRIOR_GOOD_SHARE = 0.8
-PRIOR_ACCURACY_ON_GOOD = 0.95
-PRIOR_ACCURACY_ON_BAD = 0.3
-PRIOR_WEIGHT = 0.02
+PRIOR_ACCURACY_ON_GOOD = 0.99
+PRIOR_ACCURACY_ON_BAD = 0.25
+PRIOR_WEIGHT = 0.003
 LEAST_PRIOR_ROWS = 10
 MAX_ITERATIONS = 200
 TOLERANCE = 1e-7
