@@ -12,7 +12,7 @@ BLOCK_TAGS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p "
     "pre section summary table tbody td tfoot th thead tr ul".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
@@ -40,6 +40,7 @@ FURNITURE_NAMES = frozenset(
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar "
     "widget".split()
 )
+ARTICLE_NAMES = frozenset("article entry post story".split())
 # A class such as "has-sidebar" or "tag-cookies" says nothing about the element itself.
 DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -63,6 +64,11 @@ class Element:
     main: bool = False
     holds_title: bool = False
     chars: int = 0
+    number: int = 0
+    descendants: int = 0
+
+    def holds(self, other: Element) -> bool:
+        return 0 <= other.number - self.number <= self.descendants
 
 
 @dataclass(slots=True)
@@ -140,6 +146,7 @@ class _BlockReader(HTMLParser):
         page, *elements = self._elements
         for element in reversed(elements):
             element.parent.chars += element.chars
+            element.parent.descendants += element.descendants + 1
             element.parent.holds_title |= element.holds_title
         for element in elements:
             wraps_page = element.holds_title and 2 * element.chars > page.chars
@@ -148,11 +155,12 @@ class _BlockReader(HTMLParser):
 
     def _open(self, tag: str, attrs: dict[str, str | None]) -> None:
         parent, names = self._at, _names(attrs) if attrs and tag not in ("html", "body") else set()
-        at = Element(tag, parent)
+        at = Element(tag, parent, number=len(self._elements))
         at.holder = at if tag in BLOCK_TAGS else parent.holder
         at.container = at if tag in CONTAINER_TAGS else parent.container
         at.furniture = tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(names)
-        at.header = tag == "header" or "header" in names and tag not in HEADINGS
+        is_header = tag == "header" or "header" in names and tag not in HEADINGS
+        at.header = is_header and (parent.article or ARTICLE_NAMES.isdisjoint(names))
         at.link = parent.link and tag not in ENDED_BY or tag == "a" and "href" in attrs
         at.article = parent.article or tag == "article" or attrs.get("itemprop") == "articleBody"
         at.main = parent.main or tag == "main" or attrs.get("role") == "main"

@@ -53,7 +53,7 @@ def extract_main_text(pages: DataFrame, stop_words: Iterable[str] | None = None)
 
 def main_text(html: str, stop_words: frozenset[str]) -> str:
     blocks = [block for block in text_blocks(html) if not block.is_furniture]
-    article = _declared_article(blocks)
+    article = _declared_article(blocks) or _titled_section(blocks)
     blocks = article or blocks
     labels = [label_alone(block, stop_words, in_article=bool(article)) for block in blocks]
     labels = inherit_labels(blocks, labels)
@@ -113,7 +113,7 @@ def _last_decided(labelled: list[tuple[TextBlock, str]]) -> Iterator[Neighbour]:
 
 
 def _declared_article(blocks: list[TextBlock]) -> list[TextBlock]:
-    """The title and the blocks in article elements, or else in the main one, unless mere teasers."""
+    """The title and the blocks in article elements, or else the main one, unless mere teasers."""
     page_chars = sum(len(block.text) for block in blocks)
     for is_inside in (lambda at: at.article, lambda at: at.main):
         inside = [block for block in blocks if is_inside(block.element)]
@@ -124,5 +124,22 @@ def _declared_article(blocks: list[TextBlock]) -> list[TextBlock]:
     return []
 
 
+def _titled_section(blocks: list[TextBlock]) -> list[TextBlock]:
+    """The blocks of the least element with the title and a fair share of the text, if not all."""
+    titles = [block.element for block in blocks if block.element.tag == "h1"]
+    if len(titles) != 1:
+        return []
+    page_chars = sum(len(block.text) for block in blocks if block.link_density <= MAX_LINK_DENSITY)
+    section = titles[0]
+    while section.parent and section.parent.parent:
+        section, inner = section.parent, section
+        if section.chars > max(inner.chars, MIN_ARTICLE_SHARE * page_chars):
+            inside = [block for block in blocks if section.holds(block.element)]
+            sizes = [len(block.text) for block in inside if not block.is_heading]
+            if sum(sizes) > (MIN_ARTICLE_SHARE if len(sizes) > 2 else 0.5) * page_chars:
+                return inside if len(inside) < len(blocks) else []
+    return []
+
+
 def _is_paragraph(block: TextBlock) -> bool:
     return block.element.tag == "p" and block.text.endswith(SENTENCE_ENDS)

@@ -46,8 +46,16 @@ def test_what_surrounds_an_article_is_left_out(around, tag):
 
 
 def test_short_blocks_inherit_from_their_nearest_decided_neighbours():
-    parts = ["Log in", LINKS, "Sections", LINKS, FIRST, "Photo: a boat", SECOND, LINKS, "© Site", "Top"]
-    assert blocks("".join(f"<div>{part}</div>" for part in parts)) == [FIRST, "Photo: a boat", SECOND]
+    article = [FIRST, "Photo: a boat", SECOND]
+    parts = ["Log in", LINKS, "Sections", LINKS, *article, LINKS, "© Site", "Top"]
+    assert blocks("".join(f"<div>{part}</div>" for part in parts)) == article
+
+
+def test_unnamed_prose_outside_the_titled_section_goes():
+    title = '<div class="post-header"><h1>Flood</h1></div>'
+    section = f"<div>{title}<div><p>{FIRST}<p>Short<p>{SECOND}</div></div>"
+    page = f"<body><div>{OTHER}</div><div>{section}<div><p>{OTHER}<p>{OTHER}</div></div></body>"
+    assert blocks(page) == ["Flood", FIRST, "Short", SECOND]
 
 
 def test_keywords_without_stop_words_go_unless_they_are_in_the_article():
@@ -69,7 +77,7 @@ def test_furniture_inside_an_article_goes_and_a_wrapper_does_not():
         ("", [""]),
         (LINKS, [""]),
         ("plain text", ["plain text"]),
-        ("<p> caf&eacute; &amp;lt;\n\t&#128512;&nbsp;un<b>broken</b> </p>", ["café &lt; 😀 unbroken"]),
+        ("<p> caf&eacute; &amp;lt;\n\t&#128512;&nbsp;un<b>cut</b> </p>", ["café &lt; 😀 uncut"]),
         ("<P>one<br>line<br> <br/>two<p><b>three<p>1 < 2", ["one line", "two", "three", "1 < 2"]),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></b>", ["a", "b", "c"]),
         ('<p>cut <![bogus]> off</p><a href="/nev', ["cut off"]),
