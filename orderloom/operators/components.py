@@ -18,17 +18,22 @@ from orderloom.sources.folders import materialize
 
 MIN_LINKS_PER_TASK = 5_000
 MAX_LINKS_PER_TASK = 500_000
+COMBINED_LINKS_PER_TASK = 100_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, with_roots: bool = True) -> DataFrame:
     """For edges between the ids in two columns of one type, each linked `node` and its `root`.
 
-    The root is the component's lowest id; text sorts by code point. Loops link nothing.
+    The root is the component's lowest id; text sorts by code point. Loops link nothing. A root
+    is listed as a node too, unless `with_roots` is off.
     """
     spark, ends = edges.sparkSession, edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(links.where("node != root").distinct(), "components")
-    while True:
+    links = materialize(links.where("node != root"), "components")
+    # Joining what lies together costs no shuffle, and is all that a small graph needs.
+    tasks = links.count() // COMBINED_LINKS_PER_TASK + 1
+    links = materialize(_join_within_tasks(links.coalesce(tasks)), "components")
+    while tasks > 1 and not _are_stars(links):
         sketches = F.count("*"), key_sketch(["node"]), key_sketch(["root"])
         [(count, nodes, roots)] = for_sketching(links).agg(*sketches).collect()
         hot_nodes = HotKeys.from_sketch(spark, ["node"], nodes)
@@ -36,8 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         salt = F.pmod(F.hash("root"), hot_nodes.slices())
         by_node = links.repartition(_task_count(spark, count), "node", salt)
         links = materialize(_join_within_tasks(by_node), "components")
-        if _are_stars(links):
-            return links.union(links.select("root", "root").distinct())
+    return links.union(links.select("root", "root").distinct()) if with_roots else links
 
 
 def _task_count(spark: SparkSession, links: int) -> int:
@@ -49,11 +53,17 @@ def _task_count(spark: SparkSession, links: int) -> int:
 def _join_within_tasks(links: DataFrame) -> DataFrame:
     """Link each node to the lowest one that the links of its partition connect it with."""
 
-    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
+    def in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        portion = []
+        for batch in batches:
+            portion.append(batch)
+            if sum(map(len, portion)) >= 2 * MAX_LINKS_PER_TASK:
+                yield join_up(pa.Table.from_batches(portion))
+                portion = []
+        if portion:
+            yield join_up(pa.Table.from_batches(portion))
+
+    def join_up(table: pa.Table) -> pa.RecordBatch:
         ids = pc.unique(pa.chunked_array(table["node"].chunks + table["root"].chunks)).sort()
         high, low = (pc.index_in(table[end], ids).to_numpy() for end in ("node", "root"))
         root = np.arange(len(ids))
@@ -63,9 +73,9 @@ def _join_within_tasks(links: DataFrame) -> DataFrame:
             while (root[root] != root).any():
                 root = root[root]
         linked = np.flatnonzero(root != np.arange(len(ids)))
-        yield pa.record_batch({"node": ids.take(linked), "root": ids.take(root[linked])})
+        return pa.record_batch({"node": ids.take(linked), "root": ids.take(root[linked])})
 
-    return links.mapInArrow(join_up, links.schema.toNullable())
+    return links.mapInArrow(in_portions, links.schema.toNullable())
 
 
 def _skip_to_lower_roots(links: DataFrame, hot_roots: HotKeys) -> DataFrame:

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from orderloom.operators import claims as claims_module
 from orderloom.operators.bloom import build_filter, surely_absent
 from orderloom.operators.claims import refused_batches
 from orderloom.operators.components import connected_components
@@ -108,8 +109,10 @@ def test_percentiles_are_the_values_at_their_ranks(spark, values):
     assert bag(found) == bag([("g", len(values), sum(values), *expected)])
 
 
-def test_components_of_a_long_chain_two_hubs_and_a_loop(spark, monkeypatch):
-    monkeypatch.setattr("orderloom.operators.components.MAX_LINKS_PER_TASK", 40)
+@pytest.mark.parametrize("per_task", [40, 1_000])
+def test_components_of_a_long_chain_two_hubs_and_a_loop(spark, monkeypatch, per_task):
+    monkeypatch.setattr("orderloom.operators.components.COMBINED_LINKS_PER_TASK", per_task)
+    monkeypatch.setattr("orderloom.operators.components.MAX_LINKS_PER_TASK", per_task)
     rng = random.Random(4)
     chain = [f"c{rng.random()}" for _ in range(200)] + ["\uff5e", "😀"]
     edges = [*zip(chain, chain[1:]), *zip(chain[1:9], chain), ("loop", "loop"), ("😁", "\uffee")]
@@ -139,6 +142,23 @@ def test_claims_are_settled_as_if_one_batch_came_after_another(spark, monkeypatc
     assert bag(found) == bag(refused)
 
 
+@pytest.mark.parametrize("sendings, rivals", [(3, 0), (10, 0), (3, 60)])
+def test_a_large_batch_sent_again_and_again_fills_no_task(spark, monkeypatch, sendings, rivals):
+    settle, range_sizes = claims_module._settle_ranges, [0]
+
+    def measured(claims):
+        range_sizes.extend(size for _, size in claims.groupBy("range").count().collect())
+        return settle(claims)
+
+    monkeypatch.setattr(claims_module, "CLAIMS_PER_RANGE", 20)
+    monkeypatch.setattr(claims_module, "_settle_ranges", measured)
+    large = spark.range(5_000 * sendings).selectExpr("id div 5000 batch", "string(id % 5000) key")
+    small = spark.range(rivals).selectExpr(f"id + {sendings}", "string(id)")
+    refused = refused_batches(large.union(small))
+    assert bag(refused) == bag([batch] for batch in range(1, sendings + rivals))
+    assert 0 < max(range_sizes) <= (20 if rivals else sendings)
+
+
 def test_the_bloom_filter_knows_all_its_ids_and_few_others(spark):
     ids = spark.range(60_000).selectExpr("id AS n", "md5(string(id)) AS id")
     bloom = build_filter(ids.where("n < 30000"), "id")
