@@ -59,9 +59,11 @@ def _grouped(docs: DataFrame, row: Column, shingle_words: int, percent: int) ->
     rows = docs.select(row, F.col("doc_id").cast("long").alias("doc_id"), digest, text)
     search = _Search(rows, shingle_words, percent)
 
-    nodes = _with_roots(search.nodes.drop("sketch"), search.components())
+    components = search.components()
+    nodes = _with_roots(search.nodes.drop("sketch"), components)
     first_ids = nodes.groupBy("root").agg(F.min("doc_id").alias("first_id"))
-    nodes = save(lookup(nodes, first_ids, ["root"], "node").drop("doc_id", "node"), "groups")
+    nodes = lookup(nodes, first_ids, ["root"], "node", hot=find_hot_keys(components, ["root"]))
+    nodes = nodes.drop("doc_id", "node")
     component_id = F.when(F.col("size") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
     return lookup(rows, nodes, ["digest"], "doc_id").withColumns(
         {"component_id": component_id, "kept": component_id.eqNullSafe(F.col("doc_id"))}
@@ -95,11 +97,11 @@ class _Search:
         buckets = members.groupBy("bucket").agg(leader, F.min("size").alias("least"))
         led = lookup(members, buckets, ["bucket"], "node", "inner", hot)
         led = save(led.where("least <= reach AND size <= other.reach"), "leaders")
-        components = connected_components(self._links(led))
+        components = connected_components(self._links(led), with_roots=False)
 
         placed = save(_with_roots(led.where("NOT crowded").drop("other"), components), "placed")
         more = self._links(_across_components(placed, hot))
-        return components if more.isEmpty() else connected_components(components.union(more))
+        return connected_components(components.union(more), with_roots=False)
 
     def _shared_bands(self) -> DataFrame:
         """The nodes in each `bucket` of several, and whether it is `crowded`."""
