@@ -27,12 +27,18 @@ SCANS = "array<struct<start: int, sizes: array<int>>>"
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, overlap: int = 256
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    chunk_chars: int = 32_768,
+    overlap: int = 256,
+    packed: bool = False,
+    and_decode: bool = False,
 ) -> DataFrame:
     """Add the `token_ids` of each whole text, without special tokens, and their number `n_tokens`.
 
-    A null text has none. Rows are independent of each other, and neither `chunk_chars` nor
-    `overlap` affects the ids.
+    The ids are an array or, if `packed`, little-endian 32-bit integers as in a training file. With
+    `and_decode`, the same pass adds what `decode` would. A null text has no ids. Rows are
+    independent of each other, and neither `chunk_chars` nor `overlap` affects the ids.
     """
     if chunk_chars < 1 or overlap < 0:
         raise ValueError("chunks need at least one character, and cannot leave gaps")
@@ -45,17 +51,24 @@ def encode(
         pieces = _cut(texts, np.concatenate(sizes)).dictionary_encode()
         ids = vocabulary.encode(pieces.dictionary).take(pieces.indices)
         per_text = np.diff(ids.offsets.to_numpy()[bounds_of([len(own) for own in sizes])])
-        return lists(ids.flatten(), per_text)
-
+        ids = lists(ids.flatten(), per_text)
+        return structs(
+            token_ids=_packed(ids) if packed else ids,
+            n_tokens=per_text.astype(np.int64),
+            **({"decoded": vocabulary.decode(ids)} if and_decode else {}),
+        )
+
+    results = {"token_ids": "binary" if packed else "array<int>", "n_tokens": "long"}
+    results |= {"decoded": "binary"} if and_decode else {}
     text = F.make_valid_utf8(text_or_empty()).alias("text")
     key = F.struct(F.xxhash64("doc_id"), F.md5(text)).alias("key")
-    rows = docs.select(carried(docs.columns, ["token_ids", "n_tokens"]), key, text)
+    rows = docs.select(carried(docs.columns, results), key, text)
     is_long = F.length("text") > chunk_chars
     short = rows.where(~is_long).withColumn("scans", F.array().cast(SCANS))
     long = rows.where(is_long).join(_scan_chunks(rows.where(is_long), chunk_chars, overlap), "key")
-    ids = sliced_udf(stitch_and_encode, "array<int>")(F.col("text"), F.col("scans"))
-    encoded = short.unionByName(long).select("row", ids.alias("token_ids"))
-    return encoded.select("row.*", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"))
+    udf = sliced_udf(stitch_and_encode, ", ".join(map(" ".join, results.items())))
+    encoded = short.unionByName(long).select("row", udf(F.col("text"), F.col("scans")).alias("new"))
+    return encoded.select("row.*", "new.*")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -115,3 +128,8 @@ def _cut(texts: pa.Array, sizes: np.ndarray) -> pa.BinaryArray:
     data, _ = flat_bytes(texts)
     character_starts = np.append(data & 0xC0 != 0x80, True).nonzero()[0]
     return binaries(data, np.diff(character_starts[bounds_of(sizes)]))
+
+
+def _packed(ids: pa.ListArray) -> pa.BinaryArray:
+    data = ids.flatten().to_numpy().astype("<u4").view(np.uint8)
+    return binaries(data, 4 * ids.value_lengths().to_numpy())

@@ -6,14 +6,10 @@
 `pages.parquet`      page_id, url, html
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm import bpe
-from orderloom.llm.batches import sliced_udf
 from orderloom.llm.decontamination import find_contamination
 from orderloom.llm.frames import in_fold
 from orderloom.llm.html_extraction import extract_main_text
@@ -84,17 +80,12 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Digests of each document's token ids, as little-endian 32-bit integers, and of their bytes."""
-
-    def digests(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    vocabulary = Vocabulary.load()
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), vocabulary), vocabulary).select(
+    """Digests of each document's packed token ids, and of the bytes that they decode to."""
+    encoded = bpe.encode(_texts(spark, data_dir), Vocabulary.load(), packed=True, and_decode=True)
+    return encoded.select(
         "doc_id",
         "n_tokens",
-        sliced_udf(digests, "string")(F.col("token_ids")).alias("ids_sha256"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
