@@ -10,6 +10,7 @@ from orderloom.functions.measures import IS_LOW
 from orderloom.functions.text import words
 from orderloom.models.features import SEED
 from orderloom.operators.ranking import top_per_group
+from orderloom.session import union_all
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.folders import materialize
 from orderloom.tables import REVIEWS
@@ -20,6 +21,8 @@ WORDS_PER_TOPIC = 5
 MIN_WORD_LENGTH = 3
 HASH_BUCKETS = 1 << 15
 PASSES = 20
+USUAL_WORD_SHARE = 0.05
+MAX_USUAL_WORDS = 100
 NO_WORDS = "(no words)"
 MESSAGES_PER_TASK = 1_000_000
 
@@ -34,25 +37,44 @@ def find_topics(reviews: DataFrame, topics: int = TOPICS, language: str = LANGUA
 
     A message often mixes several complaints, so the model is latent Dirichlet allocation and not a
     clustering. Words are hashed, so none is left out, and the fit makes several passes over all
-    messages. Topics count from 0. Messages without any word beyond stop words form one more, which
-    is numbered `topics` and called "(no words)".
+    messages. A rare theme can end up inside a large topic, so the messages that have none of their
+    topic's usual words get a second fit. Main topics count from 0, and those rarer ones from
+    `topics`. Messages without any word beyond stop words form topic -1, called "(no words)".
     """
     with_message = reviews.where(F.isnotnull("review_comment_message"))
     messages = _with_terms(with_message, with_message.count(), language)
-    worded, columns = messages.where(F.size("terms") > 0), messages.drop("terms").columns
-    wordless = messages.where(F.size("terms") == 0).select(
-        *columns,
-        F.lit(topics).alias("topic"),
-        F.lit(NO_WORDS).alias("topic_words"),
-        F.lit(1.0).alias("topic_share"),
+    wordless = messages.where(F.size("terms") == 0).withColumns(
+        {"topic": F.lit(-1), "topic_words": F.lit(NO_WORDS), "topic_share": F.lit(1.0)}
     )
-    if worded.isEmpty():
-        return wordless
+    found, rest = [wordless], messages.where(F.size("terms") > 0)
+    for first_topic in (0, topics):
+        if rest.isEmpty():
+            break
+        assigned = _described(_assigned(rest, topics), topics)
+        is_settled = F.col("is_typical") | F.lit(first_topic > 0)
+        settled = assigned.where(is_settled).withColumn("topic", F.col("topic") + first_topic)
+        found.append(settled.drop("is_typical"))
+        rest = assigned.where(~is_settled).select(messages.columns)
+    return union_all(found).drop("terms")
 
+
+def _with_terms(reviews: DataFrame, total: int, language: str) -> DataFrame:
+    """Save each message's distinct words, spread over all cores, as training is compute-bound."""
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords(language))), " ")
+    terms = F.array_except(words(F.col("review_comment_message"), MIN_WORD_LENGTH), stop_words)
+    messages = reviews.select("review_id", "order_id", "review_score", terms.alias("terms"))
+    tasks = max(reviews.sparkSession.sparkContext.defaultParallelism, total // MESSAGES_PER_TASK)
+    spread = messages.repartition(tasks, "review_id")
+    return materialize(spread.sortWithinPartitions("review_id"), "messages")
+
+
+def _assigned(messages: DataFrame, topics: int) -> DataFrame:
+    """Fit topics, and save each message with its main `topic` and `topic_share`."""
     hasher = HashingTF(numFeatures=HASH_BUCKETS, inputCol="terms", outputCol="features")
+    hashed = hasher.transform(messages)
     # For the sake of rare themes, a topic's prior adds up to just one word, and a topic that few
     # messages use is not made less likely.
-    model = LDA(
+    learner = LDA(
         k=topics,
         seed=SEED,
         maxIter=PASSES,
@@ -60,32 +82,24 @@ def find_topics(reviews: DataFrame, topics: int = TOPICS, language: str = LANGUA
         learningOffset=1e-6,
         topicConcentration=1 / HASH_BUCKETS,
         optimizeDocConcentration=False,
-    ).fit(hasher.transform(worded))
-    shares = vector_to_array(F.col("topicDistribution"))
-    assigned = model.transform(hasher.transform(worded)).select(
-        *messages.columns,
-        (F.array_position(shares, F.array_max(shares)) - 1).cast("int").alias("topic"),
-        F.round(F.array_max(shares), 4).alias("topic_share"),
     )
-    assigned = materialize(assigned, "topics")
-    named = assigned.withColumn("topic_words", F.lit(_names(assigned, topics))[F.col("topic")])
-    return named.select(wordless.columns).union(wordless)
-
-
-def _with_terms(reviews: DataFrame, total: int, language: str) -> DataFrame:
-    """Save each message's distinct words, spread over all cores, as training is compute-bound."""
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords(language))), " ")
-    terms = F.array_except(words(F.col("review_comment_message"), MIN_WORD_LENGTH), stop_words)
-    messages = reviews.select("review_id", "order_id", "review_score", terms.alias("terms"))
-    tasks = max(reviews.sparkSession.sparkContext.defaultParallelism, total // MESSAGES_PER_TASK)
-    spread = messages.repartition(tasks, "review_id")
-    return materialize(spread.sortWithinPartitions("review_id"), "messages")
+    shares = vector_to_array(F.col("topicDistribution"))
+    topic = (F.array_position(shares, F.array_max(shares)) - 1).cast("int").alias("topic")
+    share = F.round(F.array_max(shares), 4).alias("topic_share")
+    mixed = learner.fit(hashed).transform(hashed)
+    return materialize(mixed.select(*messages.columns, topic, share), "topics")
 
 
-def _names(assigned: DataFrame, topics: int) -> list[str]:
-    """The leading words of each topic, a message counting by the topic's share of it."""
+def _described(assigned: DataFrame, topics: int) -> DataFrame:
+    """Add the leading words of each message's topic, and whether it has any of the usual ones."""
+    sizes = dict(assigned.groupBy("topic").sum("topic_share").collect())
     uses = assigned.select("topic", "topic_share", F.explode("terms").alias("word"))
     weights = uses.groupBy("topic", "word").agg(F.round(F.sum("topic_share"), 4).alias("weight"))
-    leading = top_per_group(weights, ["topic"], "word", "weight", WORDS_PER_TOPIC).collect()
-    leading.sort(key=lambda row: row.place)
-    return [", ".join(row.word for row in leading if row.topic == topic) for topic in range(topics)]
+    leading = top_per_group(weights, ["topic"], "word", "weight", MAX_USUAL_WORDS).collect()
+    usual = [[] for _ in range(topics)]
+    for topic, word, weight, place in sorted(leading, key=lambda row: row.place):
+        if place == 1 or weight >= USUAL_WORD_SHARE * sizes[topic]:
+            usual[topic].append(word)
+    own = F.split(F.lit([" ".join(listed) for listed in usual])[F.col("topic")], " ")
+    name = F.array_join(F.slice(own, 1, WORDS_PER_TOPIC), ", ")
+    return assigned.withColumns({"topic_words": name, "is_typical": F.arrays_overlap("terms", own)})
