@@ -25,6 +25,7 @@ from orderloom.llm.arrays import equal_runs
 from orderloom.llm.batches import slices
 from orderloom.llm.frames import save, text_or_empty
 from orderloom.session import union_all
+from orderloom.sources.folders import Location
 
 BLOCK_BYTES_SETTING = "spark.orderloom.llm.blockBytes"
 SHARD_RECORDS_SETTING = "spark.orderloom.llm.shardRecords"
@@ -53,19 +54,17 @@ class Layout:
     def pack(self, sender: int, receivers: np.ndarray | int, **values: np.ndarray) -> pa.Table:
         """Parcels of records that come in ascending order of their receivers.
 
-        The first bytes of all values are stored together, then the second ones, and so on, which
-        makes small and sorted integers nearly free.
+        The first bytes of all values are stored together, then the second ones, and so on up to the
+        last that is ever used. That makes small and sorted integers nearly free.
         """
-        planes = [
-            np.ascontiguousarray(values[name], dtype).view(np.uint8).reshape(-1, dtype.itemsize).T
-            for name, dtype in self.fields.items()
-        ]
-        receivers = np.broadcast_to(receivers, planes[0].shape[1])
+        fields = [_byte_planes(np.asarray(values[name], kind)) for name, kind in self.fields.items()]
+        widths = bytes(map(len, fields))
+        receivers = np.broadcast_to(receivers, fields[0].shape[1])
         starts, sizes = equal_runs(receivers)
         compress = zstandard.ZstdCompressor(level=1).compress
         payloads = [
-            compress(b"".join(field[:, start : start + size].tobytes() for field in planes))
-            for start, size in zip(starts, sizes)
+            compress(b"".join([widths, *(plane[start:end] for field in fields for plane in field)]))
+            for start, end in zip(starts, starts + sizes)
         ]
         return pa.table(
             {
@@ -78,22 +77,21 @@ class Layout:
 
     def unpack(self, parcels: pa.Table) -> Records:
         """The records of this kind, each with its `sender`, in ascending order of senders."""
-        width = sum(dtype.itemsize for dtype in self.fields.values())
-        decompress = zstandard.ZstdDecompressor().decompress
-        found = sorted(
-            (row["sender"], row["payload"]) for row in parcels.to_pylist() if row["kind"] == self.kind
-        )
-        parts = [np.frombuffer(decompress(data), np.uint8).reshape(width, -1) for _, data in found]
-        senders = np.array([sender for sender, _ in found], np.int64)
-        records = Records(sender=senders.repeat([part.shape[1] for part in parts]))
-        first = 0
-        for name, dtype in self.fields.items():
-            field = np.empty((len(records.sender), dtype.itemsize), np.uint8)
-            if parts:
-                np.concatenate([p[first : first + dtype.itemsize] for p in parts], 1, out=field.T)
-            setattr(records, name, field.view(dtype).ravel())
-            first += dtype.itemsize
-        return records
+        own = (row for row in parcels.to_pylist() if row["kind"] == self.kind)
+        senders, parts = [], {name: [] for name in self.fields}
+        for row in sorted(own, key=lambda row: row["sender"]):
+            content = np.frombuffer(zstandard.decompress(row["payload"]), np.uint8)
+            widths = content[: len(self.fields)].tolist()
+            planes = iter(content[len(self.fields) :].reshape(sum(widths), -1))
+            count = (len(content) - len(widths)) // sum(widths)
+            senders.append(np.full(count, row["sender"]))
+            for (name, dtype), width in zip(self.fields.items(), widths):
+                cells = np.zeros((count, dtype.itemsize), np.uint8)
+                for place in range(width):
+                    cells[:, place] = next(planes)
+                parts[name].append(cells.view(dtype).ravel())
+        fields = {name: _joined(parts[name], dtype) for name, dtype in self.fields.items()}
+        return Records(sender=_joined(senders, np.int64), **fields)
 
     def among(self, parcels: DataFrame) -> DataFrame:
         return parcels.where(F.col("kind") == self.kind)
@@ -125,8 +123,8 @@ def per_shard(work: Callable[[int, pa.Table], pa.Table], *parcels: DataFrame) ->
     return union_all(parcels).groupBy("receiver").applyInArrow(on_group, PARCEL_SCHEMA)
 
 
-def save_parcels(parcels: DataFrame, purpose: str) -> DataFrame:
-    return save(parcels, purpose, LARGE_ROWS)
+def save_parcels(parcels: DataFrame, where: str | Location) -> DataFrame:
+    return save(parcels, where, LARGE_ROWS)
 
 
 class Block(NamedTuple):
@@ -199,6 +197,16 @@ class Corpus:
         return self.per_block(beside_rows, *inputs, schema=schema).select("row.*", *results.names)
 
 
+def _byte_planes(values: np.ndarray) -> np.ndarray:
+    used_bits = int(values.view(f"u{values.itemsize}").max(initial=1)).bit_length()
+    cells = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize)
+    return np.stack([cells[:, place] for place in range((used_bits + 7) // 8)])
+
+
+def _joined(parts: list[np.ndarray], dtype: np.dtype) -> np.ndarray:
+    return np.concatenate(parts) if parts else np.empty(0, dtype)
+
+
 def _regrouped(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     waiting, size = [], 0
     for batch in batches:

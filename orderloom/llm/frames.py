@@ -6,18 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.session import SETTINGS_LOCK, settings
-from orderloom.sources.folders import scratch_folder
+from orderloom.sources.folders import Location, scratch_folder
 
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def save(rows: DataFrame, purpose: str, options: dict[str, str] | None = None) -> DataFrame:
-    """Write rows to the shared scratch folder and read them back.
+def save(rows: DataFrame, where: str | Location, options: dict[str, str] | None = None) -> DataFrame:
+    """Write rows to a shared scratch folder, given or new and named for a purpose, and read them.
 
     The table outlives any executor, so the shuffle files that led to it are released at once.
     """
     spark = rows.sparkSession
-    path = (scratch_folder(spark, purpose) / "rows").path
+    folder = scratch_folder(spark, where) if isinstance(where, str) else where
+    path = (folder / "rows").path
     with SETTINGS_LOCK, settings(spark, FREE_SHUFFLE_FILES):
         rows.write.options(**{"compression": "zstd", **(options or {})}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -34,6 +34,7 @@ from orderloom.llm.bigram_counts import (
 from orderloom.llm.blocks import Block, Corpus, Layout, Records, per_shard, save_parcels
 from orderloom.llm.frames import carried
 from orderloom.llm.seating import draw_tables, keyed_gamma
+from orderloom.sources.folders import scratch_folder, short_lived_folder
 
 RESULTS = (
     "text string, held_out boolean, n_tokens long, n_known long, train_tokens long, "
@@ -55,9 +56,13 @@ class PitmanYor(NamedTuple):
     discount: float
     strength: float
 
+    def opening_weight(self, tables: np.ndarray | int) -> np.ndarray | float:
+        """The weight of a new table in a restaurant with so many tables."""
+        return self.strength + self.discount * tables
+
     def predict(self, dish_customers, dish_tables, customers, tables, parent) -> np.ndarray:
         """The probability that the next customer orders a dish, given its parent probability."""
-        opens_table = (self.strength + self.discount * tables) * parent
+        opens_table = self.opening_weight(tables) * parent
         joins_table = dish_customers - self.discount * dish_tables
         return (joins_table + opens_table) / (self.strength + customers)
 
@@ -86,19 +91,25 @@ def score_documents(
     corpus = Corpus.of(docs, carried(docs.columns, results.names), trains)
     routing = Routing.of(corpus)
     vocabulary = count_words(corpus, routing)
-    counts = count_pairs(corpus, routing, vocabulary)
-    dishes = counts.where(F.col("kind") != HOLDERS.kind)
+    scores_folder = scratch_folder(docs.sparkSession, "pair-scores")
+    with short_lived_folder(docs.sparkSession, "sampler"):
+        counts = count_pairs(corpus, routing, vocabulary)
+        chain, states = _sweep(_Chain(context_prior, parent_prior, seed), counts, burn_in + samples)
+        scores = per_shard(partial(chain.predict, samples), counts, *states[-samples - 1 :])
+        scores = save_parcels(scores, scores_folder)
+    add_up = partial(_document_scores, routing, chain.totals[0])
+    return corpus.per_document(add_up, results, vocabulary, scores)
 
-    chain, states = _Chain(context_prior, parent_prior, seed, ()), []
-    for _ in range(1 + burn_in + samples):
+
+def _sweep(chain: _Chain, counts: DataFrame, sweeps: int) -> tuple[_Chain, list[DataFrame]]:
+    """Seat all customers, then reseat them so many times. Gives the saved state after each."""
+    dishes, states = counts.where(F.col("kind") != HOLDERS.kind), []
+    for sweep in range(1 + sweeps):
         tallies = per_shard(chain.reseat_contexts, dishes, *states[-1:])
         swept = save_parcels(per_shard(chain.reseat_parent, tallies), "seating")
-        states.append(_state(len(chain.totals)).among(swept))
+        states.append(_state(sweep).among(swept))
         chain = chain._replace(totals=(*chain.totals, TOTALS.add_up(swept)))
-
-    scores = per_shard(partial(chain.predict, samples), counts, *states[-samples - 1 :])
-    add_up = partial(_document_scores, routing, chain.totals[0])
-    return corpus.per_document(add_up, results, vocabulary, scores)
+    return chain, states
 
 
 def _state(sweep: int) -> Layout:
@@ -116,7 +127,7 @@ class _Chain(NamedTuple):
     context: PitmanYor
     parent: PitmanYor
     seed: int
-    totals: tuple[Records, ...]
+    totals: tuple[Records, ...] = ()
 
     def reseat_contexts(self, shard: int, inbox: pa.Table) -> pa.Table:
         ids, pairs = WORDS.unpack(inbox).id, PAIRS.unpack(inbox)
@@ -135,6 +146,7 @@ class _Chain(NamedTuple):
         ids, id_of = factorize(tallies.id)
         state = Records(**{n: sums(id_of, getattr(tallies, n), len(ids)) for n in WORD_COUNTS})
         state.parent_tables = self._parent_tables(sweep, shard, state.parent_customers)
+        masses = self._parent_masses(sweep, ids, state.parent_customers, state.parent_tables)
         totals = TOTALS.pack(
             shard,
             shard,
@@ -142,7 +154,7 @@ class _Chain(NamedTuple):
             words=[np.count_nonzero(state.parent_customers)],
             customers=[state.parent_customers.sum()],
             tables=[state.parent_tables.sum()],
-            mass=[self._parent_masses(sweep, ids, state).sum()],
+            mass=[masses.sum()],
         )
         replies = {name: values[id_of] for name, values in vars(state).items()}
         return pa.concat_tables([totals, _state(sweep).pack(shard, tallies.sender, **replies)])
@@ -167,17 +179,27 @@ class _Chain(NamedTuple):
     def _context_tables(
         self, sweep: int, shard: int, inbox: pa.Table, ids: np.ndarray, pairs: Records
     ) -> np.ndarray:
-        """Draw the parent's distribution and each restaurant's auxiliary, then the tables."""
+        """Draw the parent's distribution and each restaurant's auxiliary, then the tables.
+
+        Only a dish with several customers has a choice, so only the words of those need a draw.
+        """
+        tables, shared = np.minimum(pairs.count, 1), (pairs.count > 1).nonzero()[0]
         if not sweep:
-            return np.minimum(pairs.count, 1)
+            return tables
         state, totals = _state(sweep - 1).unpack(inbox), self.totals[sweep - 1]
-        unseated = self._random(sweep, 0).gamma(self.parent.strength + self.parent.discount * totals.tables)
-        parent = self._parent_masses(sweep - 1, ids, state) + unseated / (totals.words + 1)
-        parent /= totals.mass + unseated
-        discount, strength = self.context
-        auxiliary = keyed_gamma(strength / discount + state.tables, ids, self._key(sweep, 1))
-        weights = discount * auxiliary[pairs.context] * parent[pairs.word]
-        return draw_tables(pairs.count, weights, discount, self._random(sweep, 2, shard))
+        words, word_of = factorize(pairs.word[shared])
+        in_parent = state.parent_customers[words], state.parent_tables[words]
+        masses = self._parent_masses(sweep - 1, ids[words], *in_parent)
+        rest = self._random(sweep, 0).gamma(self.parent.opening_weight(totals.tables))
+        parent = (masses + rest / (totals.words + 1)) / (totals.mass + rest)
+
+        discount, (contexts, context_of) = self.context.discount, factorize(pairs.context[shared])
+        shapes = self.context.opening_weight(state.tables[contexts]) / discount
+        auxiliary = keyed_gamma(shapes, ids[contexts], self._key(sweep, 1))
+        weights = discount * auxiliary[context_of] * parent[word_of]
+        random = self._random(sweep, 2, shard)
+        tables[shared] = draw_tables(pairs.count[shared], weights, discount, random)
+        return tables
 
     def _parent_tables(self, sweep: int, shard: int, customers: np.ndarray) -> np.ndarray:
         if not sweep:
@@ -187,10 +209,11 @@ class _Chain(NamedTuple):
         weights = np.full(len(customers), discount * auxiliary / (totals.words + 1))
         return draw_tables(customers, weights, discount, self._random(sweep, 4, shard))
 
-    def _parent_masses(self, sweep: int, ids: np.ndarray, state: Records) -> np.ndarray:
+    def _parent_masses(
+        self, sweep: int, ids: np.ndarray, customers: np.ndarray, tables: np.ndarray
+    ) -> np.ndarray:
         """The seated words' parts of a Dirichlet draw of the parent, not yet normalised."""
-        shapes = state.parent_customers - self.parent.discount * state.parent_tables
-        return keyed_gamma(shapes, ids, self._key(sweep, 5))
+        return keyed_gamma(customers - self.parent.discount * tables, ids, self._key(sweep, 5))
 
     def _random(self, sweep: int, stream: int, shard: int = 0) -> np.random.Generator:
         return np.random.default_rng([self.seed, sweep, stream, shard])
