@@ -115,7 +115,8 @@ def _scan_chunks(rows: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
         sizes = [pre_token_sizes(chunk) for chunk in chunks.to_pylist()]
         return lists(np.concatenate(sizes), [len(own) for own in sizes])
 
-    chunk = rf"(?s)(?=(.{{1,{chunk_chars + overlap}}})).{{1,{chunk_chars}}}"
+    # The repeats are possessive, or Java would recurse at each character beyond 16 bits.
+    chunk = rf"(?s)(?=(.{{1,{chunk_chars + overlap}}}+)).{{1,{chunk_chars}}}+"
     chunks = rows.select("key", F.posexplode(F.regexp_extract_all("text", F.lit(chunk), 1)))
     start = (F.col("pos") * chunk_chars).alias("start")
     sizes = sliced_udf(scan, "array<int>")(F.col("col")).alias("sizes")

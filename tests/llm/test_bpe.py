@@ -34,7 +34,7 @@ def test_stitched_chunks_give_the_boundaries_of_one_scan(text, chunk, overlap):
 
 def test_short_and_long_pieces_merge_by_rank(vocabulary, expected_ids):
     rng = random.Random(1)
-    pieces = ["".join(rng.choices(letters, k=n)) for n in range(1, 150) for letters in ("a", "theé")]
+    pieces = ["".join(rng.choices(pool, k=n)) for n in range(1, 150) for pool in ("a", "theé")]
     found = vocabulary.encode(pa.array(pieces).cast(pa.binary()))
     assert found.to_pylist() == [expected_ids(piece) for piece in pieces]
 
@@ -48,6 +48,12 @@ def test_odd_texts_round_trip_in_any_chunks(spark, vocabulary, expected_ids, chu
     )
 
 
+def test_a_long_text_of_alternating_character_widths(spark, vocabulary, expected_ids):
+    text = "a😀" * 40_000
+    [found] = bpe.encode(documents(spark, [(1, text)]), vocabulary).collect()
+    assert found.token_ids == expected_ids(text)
+
+
 def test_decoding_gives_raw_bytes_and_null_for_unknown_ids(spark, vocabulary):
     lists = [[[vocabulary.ranks[b"\xc3"]]], [None], [[-1]], [[0, 10**6]], [[None]]]
     found = bpe.decode(small_frame(spark, lists, "token_ids array<int>"), vocabulary)
