@@ -9,11 +9,12 @@ exact prefix filter, which loses no link. To compare is to estimate the similari
 and, unless that rules the pair out, to confirm it on the full sets of shingles.
 """
 
+from collections.abc import Iterable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm import hyperminhash
@@ -21,10 +22,13 @@ from orderloom.llm.arrays import owners
 from orderloom.llm.batches import binaries, flat_bytes, lists, sliced_udf, structs
 from orderloom.llm.frames import carried, save, text_or_empty
 from orderloom.llm.shingles import prefix_buckets, shingle_hashes, shingle_set
+from orderloom.llm.text_counts import SPACE
 from orderloom.operators.components import connected_components
 from orderloom.operators.skew import HotKeys, find_hot_keys, lookup
 
 RESULTS = ("n_shingles", "component_id", "kept")
+# Joining on the id's hash too leaves the other copies of a text spread over all tasks.
+ONE_COPY = ["digest", "copy"]
 MAX_BUCKET_NODES = 8
 # A pair is ruled out if its estimate is this many standard errors below the threshold.
 ESTIMATE_MARGIN = 6
@@ -37,10 +41,19 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     `kept`, whether that is the row's own id. A text that is null or has no words links to nothing.
     A null id is the smallest only where there is no other, and repeated rows get equal results.
     """
-    if shingle_words < 1 or not 0 < percent <= 100:
-        raise ValueError("shingles need a word, and the similarity is from 1 to 100 percent")
-    grouped = _grouped(docs, carried(docs.columns, RESULTS), shingle_words, percent)
-    return grouped.select("row.*", F.col("size").alias("n_shingles"), "component_id", "kept")
+    rows = _keyed(docs, RESULTS)
+    search = _Search(rows, shingle_words, percent)
+    components = search.components()
+    nodes = _with_roots(search.nodes, components)
+    first_ids = nodes.groupBy("root").agg(F.min("doc_id").alias("first_id"))
+    nodes = lookup(nodes, first_ids, ["root"], "node", hot=find_hot_keys(components, ["root"]))
+    component_id = F.when(F.col("size") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
+    return lookup(rows, nodes.select("digest", "size", "first_id"), ["digest"], "copy").select(
+        "row.*",
+        F.col("size").alias("n_shingles"),
+        component_id.alias("component_id"),
+        component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -48,46 +61,46 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
     Of several rows with a group's smallest id, one with the smallest text digest stays.
     """
-    kept = _grouped(docs, carried(docs.columns, ()), shingle_words, percent).where("kept")
-    chosen = kept.groupBy("root", "doc_id").agg(F.min_by("row", "digest").alias("row"))
-    return chosen.select("row.*")
-
-
-def _grouped(docs: DataFrame, row: Column, shingle_words: int, percent: int) -> DataFrame:
-    text = text_or_empty().cast("binary").alias("text")
-    digest = F.unhex(F.sha2(text, 256)).substr(1, 16).alias("digest")
-    rows = docs.select(row, F.col("doc_id").cast("long").alias("doc_id"), digest, text)
+    rows = _keyed(docs, ())
     search = _Search(rows, shingle_words, percent)
-
-    components = search.components()
-    nodes = _with_roots(search.nodes.drop("sketch"), components)
-    first_ids = nodes.groupBy("root").agg(F.min("doc_id").alias("first_id"))
-    nodes = lookup(nodes, first_ids, ["root"], "node", hot=find_hot_keys(components, ["root"]))
-    nodes = nodes.drop("doc_id", "node")
-    component_id = F.when(F.col("size") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
-    return lookup(rows, nodes, ["digest"], "doc_id").withColumns(
-        {"component_id": component_id, "kept": component_id.eqNullSafe(F.col("doc_id"))}
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
+    firsts = _with_roots(search.nodes, search.components()).groupBy("root").agg(first)
+    firsts = firsts.select("first.digest", F.xxhash64("first.doc_id").alias("copy"), "root")
+    has_words = F.col("text").cast("string").rlike(f"[^{SPACE}]").alias("has_words")
+    placed = rows.select("row", *ONE_COPY, has_words).join(firsts, ONE_COPY, "left")
+    kept = placed.where("root IS NOT NULL OR NOT has_words")
+    return kept.dropDuplicates(ONE_COPY).select("row.*")
+
+
+def _keyed(docs: DataFrame, results: Iterable[str]) -> DataFrame:
+    doc_id, text = F.col("doc_id").cast("long"), text_or_empty().cast("binary")
+    return docs.select(
+        carried(docs.columns, results),
+        doc_id.alias("doc_id"),
+        text.alias("text"),
+        F.unhex(F.sha2(text, 256)).substr(1, 16).alias("digest"),
+        F.xxhash64(doc_id).alias("copy"),
     )
 
 
 class _Search:
-    """The search for links between the distinct texts of rows with `doc_id`, `digest` and `text`."""
+    """The search for links between the distinct texts of `_keyed` rows."""
 
     def __init__(self, rows: DataFrame, shingle_words: int, percent: int):
+        if shingle_words < 1 or not 0 < percent <= 100:
+            raise ValueError("shingles need a word, and the similarity is from 1 to 100 percent")
         self.shingle_words, self.percent = shingle_words, percent
         sketch = sliced_udf(partial(_sketches, shingle_words), "size long, sketch binary")
         sketched = rows.select("doc_id", "digest", sketch(F.col("text")).alias("set"))
-        nodes = sketched.groupBy("digest", "set.size", "set.sketch").agg(F.min("doc_id").alias("doc_id"))
+        copies = sketched.groupBy("digest", "set.size", "set.sketch")
+        nodes = copies.agg(F.min("doc_id").alias("doc_id"))
         self.nodes = save(nodes.withColumn("node", F.monotonically_increasing_id()), "sketches")
         self.banded = save(self._shared_bands(), "bands")
 
-        # Joining on the id too leaves the other copies of a text spread over all tasks.
         crowded = self.banded.groupBy("node").agg(F.max("crowded").alias("crowded"))
-        first_copy = F.xxhash64("doc_id").alias("copy")
-        wanted = self.nodes.join(crowded, "node").select("*", first_copy)
-        texts = rows.select("digest", first_copy, "text").join(wanted, ["digest", "copy"])
-        texts = texts.select("node", "crowded", "size", "sketch", "text").distinct()
-        self.suspects = save(texts, "suspects")
+        wanted = self.nodes.join(crowded, "node").withColumn("copy", F.xxhash64("doc_id"))
+        texts = rows.select(*ONE_COPY, "text").join(wanted, ONE_COPY).dropDuplicates(ONE_COPY)
+        self.suspects = save(texts.select("node", "crowded", "size", "sketch", "text"), "suspects")
 
     def components(self) -> DataFrame:
         """The `root` of each linked `node`."""
@@ -128,7 +141,7 @@ class _Search:
     def _links(self, met: DataFrame) -> DataFrame:
         """The similar pairs among members and the `other` member that each of them has met."""
         possible = met.where("node != other.node AND size <= other.reach AND other.size <= reach")
-        pairs = save(possible.select(F.col("other.node"), "node").toDF("a", "b").distinct(), "pairs")
+        pairs = save(possible.selectExpr("other.node AS a", "node AS b").distinct(), "pairs")
         if pairs.isEmpty():
             return pairs
         hot = {end: find_hot_keys(pairs, [end]) for end in "ab"}
@@ -137,7 +150,8 @@ class _Search:
             (["text"], partial(_are_similar, self.shingle_words, self.percent)),
         ):
             for end, other_end in ("ba", "ab"):
-                values = self.suspects.select("node", *columns).toDF(end, *(c + end for c in columns))
+                renamed = [name + end for name in columns]
+                values = self.suspects.select("node", *columns).toDF(end, *renamed)
                 pairs = lookup(pairs, values, [end], other_end, "inner", hot[end])
             arguments = (F.col(name + end) for name in columns for end in "ab")
             pairs = pairs.where(sliced_udf(test, "boolean")(*arguments)).select("a", "b")
@@ -156,7 +170,8 @@ def _across_components(members: DataFrame, hot: HotKeys) -> DataFrame:
     other = F.struct("node", "size", "reach", "root", "refiltered").alias("other")
     outsiders = members.where("root != largest").select("bucket", other)
     met = lookup(members, outsiders, ["bucket"], "node", "inner", hot)
-    return met.where("(root = largest OR root > other.root) AND NOT (refiltered AND other.refiltered)")
+    once = met.where("root = largest OR root > other.root")
+    return once.where("NOT (refiltered AND other.refiltered)")
 
 
 def _with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
