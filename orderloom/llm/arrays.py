@@ -1,7 +1,6 @@
 """NumPy building blocks for ragged data, runs and hashes."""
 
 import numpy as np
-import pyarrow as pa
 
 ODD_CONSTANTS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
@@ -70,14 +69,22 @@ def minima(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     return least
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """`argsort` for integers from 0 on, several times faster: places ride in the values' low bits."""
+    place_bits = len(values).bit_length()
+    lost_bits = max(int(values.max(initial=0)).bit_length() + place_bits - 63, 0)
+    leading = (values >> lost_bits).astype(np.int64) << place_bits
+    order = np.sort(leading | np.arange(len(values))) & ((1 << place_bits) - 1)
+    return order[values[order].argsort(kind="stable")] if lost_bits else order
+
+
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in ascending order, and the place of each value among them."""
-    encoded = pa.array(values).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy()
-    order = distinct.argsort()
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    return distinct[order], place[encoded.indices.to_numpy()]
+    """The distinct ones of integers from 0 on, ascending, and the place of each among them."""
+    order = stable_order(values)
+    ordered, place = values[order], np.empty_like(order)
+    firsts, counts = equal_runs(ordered)
+    place[order] = owners(counts)
+    return ordered[firsts], place
 
 
 def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:

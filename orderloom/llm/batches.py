@@ -12,37 +12,49 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import bounds_of, equal_runs
+from orderloom.llm.arrays import ODD_CONSTANTS, bounds_of, equal_runs, scramble
 
 SLICE_BYTES = 4 << 20
 ROW_BYTES = 256
+LOAD_BYTES = 8
+LONG_WORD_BYTES = 64
 
 
 class Words(NamedTuple):
     """The words of some texts: runs of bytes other than ASCII white space."""
 
-    distinct: pa.BinaryArray
-    index: np.ndarray
+    data: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
     per_text: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, lower: bool = False) -> Words:
-        """Split texts without nulls. `index` has each word's place in `distinct`, in text order."""
-        strings = texts.cast(pa.binary()).view(pa.string())
-        split = pc.ascii_split_whitespace(pc.ascii_lower(strings) if lower else strings)
-        parts = split.flatten().view(pa.binary())
-        is_word = pc.binary_length(parts).to_numpy() > 0
-        per_text = np.diff(bounds_of(is_word)[split.offsets.to_numpy()])
-        words = parts.filter(pa.array(is_word)).dictionary_encode()
-        return cls(words.dictionary, words.indices.to_numpy(), per_text)
+        """Split texts without nulls, optionally with A to Z in lower case."""
+        spaced = pc.binary_join_element_wise(texts.cast(pa.binary()), b"", b" " * LOAD_BYTES)
+        data, sizes = flat_bytes(pc.ascii_lower(spaced.view(pa.string())) if lower else spaced)
+        in_word = (data != ord(" ")) & (data - ord("\t") > ord("\r") - ord("\t"))
+        starts, ends = np.diff(in_word, prepend=False).nonzero()[0].reshape(-1, 2).T.copy()
+        return cls(data, starts, ends - starts, np.diff(starts.searchsorted(bounds_of(sizes))))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, in text order."""
-        return byte_hashes(self.distinct.to_pylist())[self.index]
-
-
-def byte_hashes(values: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
+        """A 64-bit hash of each word. All but long words are mixed side by side, a load at a time."""
+        loads = np.ndarray(max(len(self.data) - LOAD_BYTES + 1, 0), "<u8", self.data, strides=1)
+        hashes = self.sizes.astype(np.uint64) * ODD_CONSTANTS[0]
+        for word in (self.sizes > LONG_WORD_BYTES).nonzero()[0]:
+            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] :][: self.sizes[word]])
+        unfinished = (self.sizes <= LONG_WORD_BYTES).nonzero()[0]
+        for offset in range(0, LONG_WORD_BYTES, LOAD_BYTES):
+            surplus = offset + LOAD_BYTES - self.sizes[unfinished]
+            part = loads[self.starts[unfinished] + offset] << (8 * surplus.clip(0)).view(np.uint64)
+            hashes[unfinished] = scramble(hashes[unfinished] ^ part)
+            unfinished = unfinished[surplus < 0]
+        return hashes
+
+    def take(self, chosen: np.ndarray) -> pa.BinaryArray:
+        """The words at some places."""
+        steps = np.diff(np.stack([self.starts, self.starts + self.sizes], axis=1).ravel(), prepend=0)
+        return binaries(self.data, steps).take(2 * chosen + 1)
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

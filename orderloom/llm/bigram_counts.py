@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orderloom.llm import arrays
-from orderloom.llm.batches import Words, byte_hashes
+from orderloom.llm.batches import Words
 from orderloom.llm.blocks import (
     BYTES_PER_WORD,
     Block,
@@ -25,7 +25,7 @@ from orderloom.llm.blocks import (
     shard_of,
 )
 
-END = b""
+END_KEY = 0
 # A word may bring its shard at most this share of a shard's usual load.
 MAX_WORD_LOAD = 0.01
 
@@ -50,8 +50,7 @@ class Tokens(NamedTuple):
     @classmethod
     def of(cls, block: Block) -> Tokens:
         words = Words.of(block.texts, lower=True)
-        keys, key_of = arrays.factorize(byte_hashes([*words.distinct.to_pylist(), END]))
-        index = np.insert(key_of[words.index], words.per_text.cumsum(), key_of[-1])
+        keys, index = arrays.factorize(np.insert(words.hashes(), words.per_text.cumsum(), END_KEY))
         row_of = arrays.owners(words.per_text + 1)
         return cls(keys, index, row_of, np.asarray(block.extras.field("trains"))[row_of])
 
@@ -83,7 +82,7 @@ class Routing(NamedTuple):
         both = arrays.scramble(context).view(np.int64) ^ word
         key = np.where(known.count[rarer] > self.frequent, both, known.id[rarer])
         shards = shard_of(arrays.scramble(key), self.pair_shards)
-        order = np.sort((shards << 32) | np.arange(len(shards))) & 0xFFFFFFFF
+        order = arrays.stable_order(shards)
         place = np.empty_like(order)
         place[order] = np.arange(len(order))
         return shards[order], context[order], word[order], place[pair_of]

@@ -41,6 +41,14 @@ class LanguageModel(NamedTuple):
     log_probabilities: np.ndarray
 
 
+class _LetterWords(NamedTuple):
+    """The words that have letters, reduced to those, in lower case and between spaces."""
+
+    distinct: pa.StringArray
+    index: np.ndarray
+    per_text: np.ndarray
+
+
 def learn_languages(docs: DataFrame) -> LanguageModel:
     """Count the n-grams of all texts by their `lang`. Rows without either teach nothing."""
     labelled = docs.where("lang IS NOT NULL").select(_text(), F.col("lang").cast("string"))
@@ -122,7 +130,7 @@ def _fit_shares(
     return shares, np.add.reduceat(np.log(mixed), firsts, dtype=np.float64)
 
 
-def _segment_likelihoods(words: Words, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _segment_likelihoods(words: _LetterWords, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Likelihoods relative to each segment's best, and the segments of each text that has any."""
     data, sizes = flat_bytes(words.distinct)
     by_byte = sum(model.take(buckets, axis=0) for buckets in _gram_buckets(data, sizes))
@@ -163,14 +171,15 @@ def _gram_buckets(data: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
         yield ((grams * np.uint32(0x9E3779B1)) >> (32 - BUCKET_BITS)) * (room >= length)
 
 
-def _letter_words(texts: pa.Array) -> Words:
-    """The words that have letters, reduced to those, in lower case and between spaces."""
+def _letter_words(texts: pa.Array) -> _LetterWords:
     words = Words.of(texts)
-    letters = pc.replace_substring_regex(words.distinct.view(pa.string()), r"\PL+", "")
-    counted = (pc.binary_length(letters).to_numpy() > 0)[words.index]
+    keys, index = arrays.factorize(words.hashes())
+    distinct = words.take(arrays.minima(index, np.arange(len(index)), len(keys)))
+    letters = pc.replace_substring_regex(distinct.view(pa.string()), r"\PL+", "")
+    counted = (pc.binary_length(letters).to_numpy() > 0)[index]
     per_text = np.diff(arrays.bounds_of(counted)[arrays.bounds_of(words.per_text)])
     padded = pc.binary_join_element_wise("", pc.utf8_lower(letters), "", " ")
-    return Words(padded.view(pa.binary()), words.index[counted], per_text)
+    return _LetterWords(padded, index[counted], per_text)
 
 
 def _text() -> Column:

@@ -95,7 +95,7 @@ class _Level:
         """The windows of `longer` words that begin and end with a repeated window."""
         words = Words.of(block.texts)
         starts, _, key_of = self._windows(words, inbox)
-        repeated = np.zeros(len(words.index), bool)
+        repeated = np.zeros(len(words.starts), bool)
         repeated[starts] = VERDICTS.unpack(inbox).repeated[key_of]
         starts = arrays.window_starts(words.per_text, longer)
         both = repeated[starts] & repeated[starts + longer - self.length]
@@ -124,7 +124,7 @@ class _Level:
         removed = arrays.covered(starts[~is_first], self.length, len(row_of))
         span_rows, span_starts, span_sizes = arrays.true_runs(removed, words.per_text)
         n_removed = arrays.sums(span_rows, span_sizes, rows)
-        kept = lists(words.distinct.take(words.index[~removed]), words.per_text - n_removed)
+        kept = lists(words.take((~removed).nonzero()[0]), words.per_text - n_removed)
         spans = structs(start=span_starts, length=span_sizes)
         return {
             "text": pc.binary_join(kept, b" ").view(pa.string()),
@@ -148,8 +148,8 @@ def _ids(block: Block) -> np.ndarray:
 
 def _find_repeated(shard: int, inbox: pa.Table) -> pa.Table:
     seen = SIGHTINGS.unpack(inbox)
-    _, key_of, blocks = np.unique(seen.key, return_inverse=True, return_counts=True)
-    return VERDICTS.pack(shard, seen.sender, repeated=seen.twice | (blocks[key_of] > 1))
+    _, key_of = arrays.factorize(seen.key)
+    return VERDICTS.pack(shard, seen.sender, repeated=seen.twice | (np.bincount(key_of) > 1)[key_of])
 
 
 def _find_first(shard: int, inbox: pa.Table) -> pa.Table:
