@@ -70,7 +70,7 @@ def minima(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
 
 
 def stable_order(values: np.ndarray) -> np.ndarray:
-    """`argsort` for integers from 0 on, several times faster: places ride in the values' low bits."""
+    """`argsort` for integers from 0 on, but faster: places ride in the values' low bits."""
     place_bits = len(values).bit_length()
     lost_bits = max(int(values.max(initial=0)).bit_length() + place_bits - 63, 0)
     leading = (values >> lost_bits).astype(np.int64) << place_bits

@@ -38,11 +38,12 @@ class Words(NamedTuple):
         return cls(data, starts, ends - starts, np.diff(starts.searchsorted(bounds_of(sizes))))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word. All but long words are mixed side by side, a load at a time."""
+        """A 64-bit hash of each word. All but long words are mixed side by side, in loads."""
         loads = np.ndarray(max(len(self.data) - LOAD_BYTES + 1, 0), "<u8", self.data, strides=1)
         hashes = self.sizes.astype(np.uint64) * ODD_CONSTANTS[0]
         for word in (self.sizes > LONG_WORD_BYTES).nonzero()[0]:
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] :][: self.sizes[word]])
+            start = self.starts[word]
+            hashes[word] = xxhash.xxh3_64_intdigest(self.data[start : start + self.sizes[word]])
         unfinished = (self.sizes <= LONG_WORD_BYTES).nonzero()[0]
         for offset in range(0, LONG_WORD_BYTES, LOAD_BYTES):
             surplus = offset + LOAD_BYTES - self.sizes[unfinished]
@@ -53,8 +54,9 @@ class Words(NamedTuple):
 
     def take(self, chosen: np.ndarray) -> pa.BinaryArray:
         """The words at some places."""
-        steps = np.diff(np.stack([self.starts, self.starts + self.sizes], axis=1).ravel(), prepend=0)
-        return binaries(self.data, steps).take(2 * chosen + 1)
+        edges = np.stack([self.starts, self.starts + self.sizes], axis=1).ravel()
+        gaps_and_words = binaries(self.data, np.diff(edges, prepend=0))
+        return gaps_and_words.take(2 * chosen + 1)
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

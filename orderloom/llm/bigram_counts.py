@@ -115,7 +115,8 @@ def reply_to_holders(reply: Layout, shard: int, inbox: pa.Table, **by_pair: np.n
 def _word_uses(shards: int, block: Block, _: pa.Table) -> pa.Table:
     tokens = Tokens.of(block)
     counts = np.bincount(tokens.index[tokens.trains], minlength=len(tokens.keys))
-    return WORD_USES.pack(block.number, shard_of(tokens.keys, shards), key=tokens.keys, count=counts)
+    owners = shard_of(tokens.keys, shards)
+    return WORD_USES.pack(block.number, owners, key=tokens.keys, count=counts)
 
 
 def _number_words(shard: int, inbox: pa.Table) -> pa.Table:

@@ -57,7 +57,7 @@ class Layout:
         The first bytes of all values are stored together, then the second ones, and so on up to the
         last that is ever used. That makes small and sorted integers nearly free.
         """
-        fields = [_byte_planes(np.asarray(values[name], kind)) for name, kind in self.fields.items()]
+        fields = [_byte_planes(np.asarray(values[name], self.fields[name])) for name in self.fields]
         widths = bytes(map(len, fields))
         receivers = np.broadcast_to(receivers, fields[0].shape[1])
         starts, sizes = equal_runs(receivers)
@@ -155,7 +155,8 @@ class Corpus:
             text_or_empty().cast("binary").alias("text"), F.struct(*extras).alias("extras")
         )
         packed = rows.mapInArrow(pack, "text_bytes long, content binary")
-        blocks = save(packed.withColumn("block", F.monotonically_increasing_id()), "blocks", LARGE_ROWS)
+        numbered = packed.withColumn("block", F.monotonically_increasing_id())
+        blocks = save(numbered, "blocks", LARGE_ROWS)
         [(text_bytes,)] = blocks.agg(F.sum("text_bytes")).collect()
         return cls(blocks.drop("text_bytes"), rows.schema["extras"].dataType, text_bytes or 0)
 

@@ -30,7 +30,7 @@ def find_contamination(
     Tokens are runs of letters and digits, in any case. A text is contaminated if `window`
     consecutive tokens of an item stand in it with at most `substitutions` of them replaced, or cut
     off by the text's ends. A shorter item must stand in it whole and unchanged, and one of under
-    `min_tokens` proves nothing. With the default masks, window and substitutions, no case is missed.
+    `min_tokens` proves nothing. With the default masks, window and substitutions, none is missed.
 
     `overlaps` has an entry for each alignment: the `item_id`, and the `start` (from 0) and `length`
     in the text's tokens of the stretch from its first such window to its last. Equal items count as

@@ -11,7 +11,7 @@ from orderloom.sources.folders import Location, scratch_folder
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def save(rows: DataFrame, where: str | Location, options: dict[str, str] | None = None) -> DataFrame:
+def save(rows: DataFrame, where: str | Location, options: dict | None = None) -> DataFrame:
     """Write rows to a shared scratch folder, given or new and named for a purpose, and read them.
 
     The table outlives any executor, so the shuffle files that led to it are released at once.
@@ -34,7 +34,7 @@ def text_or_empty(name: str = "text") -> Column:
 
 
 def carried(names: Iterable[str], results: Iterable[str]) -> Column:
-    """The columns that no result replaces, as a struct `row`, where no working column hides them."""
+    """The columns that no result replaces, as a struct `row`, apart from working columns."""
     replaced = {name.lower() for name in results}
     return F.struct(*(column(name) for name in names if name.lower() not in replaced)).alias("row")
 

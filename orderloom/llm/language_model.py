@@ -78,11 +78,11 @@ def score_documents(
 ) -> DataFrame:
     """Learn from all whole texts that are not `held_out` (null: not), and score every text.
 
-    Adds `held_out`; `n_tokens` and those seen in training, `n_known`; all `train_tokens`; the text's
-    log10 probability under add-one word counts, `base_score`, and under the model, `score`; and the
-    model's `perplexity`. A null text becomes empty: the end token alone. Each repeated row counts in training,
-    and equal texts get equal scores. Without training text, every token is the one unknown word,
-    and both scores are 0. The draws depend on `seed` and on the number of shards.
+    Adds `held_out`; `n_tokens` and those seen in training, `n_known`; all `train_tokens`; the log10
+    probability under add-one word counts, `base_score`, and under the model, `score`; and the
+    model's `perplexity`. A null text becomes empty, which is the end token alone. Each repeated row
+    counts in training, and equal texts get equal scores. Without training text, every token is the
+    one unknown word, and both scores are 0. The draws depend on `seed` and the number of shards.
     """
     if samples < 1 or not all(0 < d < 1 and s > 0 for d, s in (context_prior, parent_prior)):
         raise ValueError("a sample, discounts between 0 and 1 and positive strengths are needed")

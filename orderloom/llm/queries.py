@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's languages, learned from four fifths of them so that the rest can be checked."""
+    """Each document's languages, learned from four fifths of them; the rest are held out."""
     held_out = in_fold(5, 0)
     model = learn_languages(read_table(spark, data_dir, "documents").where(~held_out))
     return identify_languages(_texts(spark, data_dir), model).select(

@@ -73,8 +73,8 @@ def _draw_for_many(
 ) -> np.ndarray:
     """The first customer's table, plus a binomial number of others with the right two moments.
 
-    Seatings have the generating function exp(weight × (1 - (1 - z)^discount) / discount). Its saddle
-    point solves weight × z × (1 - z)^(discount - 1) = customers, here in the log odds of z.
+    Seatings have the generating function exp(weight × (1 - (1 - z)^discount) / discount). Its
+    saddle point solves weight × z × (1 - z)^(discount - 1) = customers, here in the log odds of z.
     """
     others = customers - 1
     target = np.log(others / weights)

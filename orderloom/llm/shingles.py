@@ -44,8 +44,8 @@ def prefix_buckets(nodes: DataFrame, length: int, percent: int) -> DataFrame:
     """Buckets such that any two (`node`, `text`) of at least this similarity share one.
 
     With shingles ordered from rare to frequent, similar sets share one among the first few of each
-    (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Each row has such
-    a shingle as `bucket`, the set's `size`, and the `rest` of the set from that shingle on.
+    (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Each row has
+    such a shingle as `bucket`, the set's `size`, and the `rest` of the set from that shingle on.
     """
     corpus = Corpus.of(nodes, F.col("node"))
     shards = corpus.shards_for(corpus.text_bytes / BYTES_PER_WORD)

@@ -28,7 +28,9 @@ from orderloom.llm.blocks import (
 )
 from orderloom.llm.frames import carried
 
-RESULTS = "text string, n_words long, n_removed long, spans array<struct<start: long, length: long>>"
+RESULTS = (
+    "text string, n_words long, n_removed long, spans array<struct<start: long, length: long>>"
+)
 LAST_ID = np.iinfo(np.int64).max
 
 CANDIDATES = Layout("candidates", start=np.int32)
@@ -149,7 +151,8 @@ def _ids(block: Block) -> np.ndarray:
 def _find_repeated(shard: int, inbox: pa.Table) -> pa.Table:
     seen = SIGHTINGS.unpack(inbox)
     _, key_of = arrays.factorize(seen.key)
-    return VERDICTS.pack(shard, seen.sender, repeated=seen.twice | (np.bincount(key_of) > 1)[key_of])
+    in_several_blocks = np.bincount(key_of) > 1
+    return VERDICTS.pack(shard, seen.sender, repeated=seen.twice | in_several_blocks[key_of])
 
 
 def _find_first(shard: int, inbox: pa.Table) -> pa.Table:

@@ -19,6 +19,7 @@ def form_counts(text: Column, words: Column) -> Column:
     """A struct of counts of a text's words, kinds of characters and lines."""
     marks = F.regexp_replace(text, rf"[{SPACE}\p{{Ll}}]+", "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
 
     def counts(marks: Column, lines: Column) -> Column:
         named = {
@@ -28,7 +29,7 @@ def form_counts(text: Column, words: Column) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_lines": F.size(lines),
             "n_ended_lines": F.size(F.filter(lines, _ends_a_sentence)),
-            "n_distinct_words": F.size(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))),
+            "n_distinct_words": F.size(F.array_distinct(hashes)),
             "n_lone_marks": _matches(text, r" \p{Punct}+(?= )"),
             "n_capitals": _matches(marks, r"\p{Lu}"),
             "n_digits": _matches(marks, r"\p{N}"),

@@ -1,4 +1,4 @@
-"""A byte-level BPE vocabulary: merging the bytes of pre-tokens into ids, and ids back into bytes."""
+"""A byte-level BPE vocabulary: from the bytes of pre-tokens to ids, and from ids back to bytes."""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ SYLLABLES = {
     "de": "ch sch ung keit ber ein ver ge zu lich tz pf ä ö ü ß".split(),
     "ru": "ст но то на ен ов ни ра во ко жи щу".split(),
 }
-STOP_WORDS = {"en": "the of and to".split(), "de": "der die und den".split(), "ru": "и в не".split()}
+STOP_WORDS = {"en": "the of and to", "de": "der die und den", "ru": "и в не"}
 
 # Names that the operators use for their own work, which an input may have too.
 WORKING_NAMES = (
@@ -22,8 +22,10 @@ def prose(rng, words, lang="en"):
     """Lines of sentences with so many words in all."""
 
     def word(place):
-        is_stop_word = rng.random() < 0.3
-        made = rng.choice(STOP_WORDS[lang]) if is_stop_word else "".join(rng.choices(SYLLABLES[lang], k=3))
+        if rng.random() < 0.3:
+            made = rng.choice(STOP_WORDS[lang].split())
+        else:
+            made = "".join(rng.choices(SYLLABLES[lang], k=3))
         ends = place % 10 == 9 or place == words - 1
         return (made.title() if place % 10 == 0 else made) + "." * ends + " \n"[place % 40 == 39]
 

@@ -41,7 +41,8 @@ def test_reworded_passages_equal_brute_force(spark, many_blocks, monkeypatch, ma
     items = [prose(rng, 25) for _ in range(3)]
     passages = [edited(rng, rng.choice(items), rng.randrange(10)) for _ in range(100)]
     texts = [f"{prose(rng, n % 5)} {text} {prose(rng, n % 7)}" for n, text in enumerate(passages)]
-    found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    docs = documents(spark, enumerate(texts))
+    found = find_contamination(docs, benchmark(spark, enumerate(items)))
     expected = [any(holds_a_window_of(text, item) for item in items) for text in texts]
     assert 20 < sum(expected) < 90
     assert bag(found.select("doc_id", "contaminated")) == bag(enumerate(expected))

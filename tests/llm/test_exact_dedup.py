@@ -1,7 +1,7 @@
 """Suffix-array and substring deduplication against brute force."""
 
-import hashlib
 import random
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -78,7 +78,8 @@ def test_a_cut_through_a_character_leaves_valid_text(spark):
 def test_a_passage_in_every_text_crowds_no_suffix_array(spark):
     rng = random.Random(3)
     passage = prose(rng, 60)
-    docs = documents(spark, ((n, f"{prose(rng, 30)} {passage} {prose(rng, 30)}") for n in range(900)))
+    texts = (f"{prose(rng, 30)} {passage} {prose(rng, 30)}" for _ in range(900))
+    docs = documents(spark, enumerate(texts))
     pieces = pieces_by_home(Corpus.of(docs, docs.doc_id), 200).select("home", "piece").distinct()
     assert max(size for _, size in pieces.groupBy("home").count().collect()) < 90
 
@@ -101,8 +102,9 @@ def test_each_length_is_at_most_twice_the_one_before():
 
 def test_the_suffix_array_job_on_a_generated_corpus(spark, corpus_dir):
     ids, texts, *_ = zip(*parquet_rows(corpus_dir, "documents"))
+    cuts = brute_force.without_repeated_bytes(texts, 200)
     expected = [
-        (i, len(text.encode()), sum(n for _, n in spans), len(spans), hashlib.sha256(kept).hexdigest())
-        for i, text, (kept, spans) in zip(ids, texts, brute_force.without_repeated_bytes(texts, 200))
+        (i, len(text.encode()), sum(n for _, n in spans), len(spans), sha256(kept).hexdigest())
+        for i, text, (kept, spans) in zip(ids, texts, cuts)
     ]
     assert bag(queries.suffix_array_dedup(spark, corpus_dir)) == bag(expected)

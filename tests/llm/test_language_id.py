@@ -31,7 +31,8 @@ def test_planted_proportions_are_recovered(spark, model):
     texts = [" ".join(prose(rng, int(900 * s), lang) for lang, s in m.items()) for m in mixtures]
     for row, mixture in zip(identified(spark, model, texts), mixtures):
         assert dict(row.languages) == pytest.approx(mixture, abs=0.02)
-        assert (row.lang_pred, row.score) == row.languages[0] == max(row.languages, key=lambda s: s[1])
+        assert (row.lang_pred, row.score) == row.languages[0]
+        assert row.lang_pred == max(mixture, key=mixture.get)
 
 
 def test_the_penalty_keeps_a_stray_phrase_from_adding_a_language(spark, model):

@@ -60,7 +60,8 @@ def test_groups_equal_those_of_all_pairs(spark, many_blocks, words, percent):
 def test_the_prefix_filter_loses_no_similar_pair(spark, many_blocks):
     texts = hard_texts()
     buckets = {node: set() for node in texts}
-    for row in prefix_buckets(documents(spark, texts.items()).toDF("node", "text"), 4, 80).collect():
+    nodes = documents(spark, texts.items()).toDF("node", "text")
+    for row in prefix_buckets(nodes, 4, 80).collect():
         buckets[row.node].add(row.bucket)
     sets = {node: shingles_of(text, 4) for node, text in texts.items()}
     for one, other in combinations(sets, 2):

@@ -33,7 +33,7 @@ OPERATORS = {
     "quality_probability": classified,
     "kept": group_near_duplicates,
     "n_tokens": lambda docs: bpe.decode(bpe.encode(docs, Vocabulary.load()), Vocabulary.load()),
-    "contaminated": lambda docs: find_contamination(docs, docs.selectExpr("doc_id item_id", "text")),
+    "contaminated": lambda docs: find_contamination(docs, docs.withColumn("item_id", docs.doc_id)),
     "perplexity": lambda docs: score_documents(docs, F.col("doc_id") > 9, burn_in=0, samples=1),
     "n_chars": extract_main_text,
 }
