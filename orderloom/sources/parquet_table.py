@@ -11,7 +11,6 @@ stream batches harmless. Nothing is ever deleted. A table needs a single writer,
 that renames folders atomically, as HDFS and object stores with a hierarchical namespace do.
 """
 
-from bisect import bisect
 from collections.abc import Sequence
 from uuid import uuid4
 
@@ -32,7 +31,7 @@ class ParquetTable:
         self.root = root
         self.schema = schema
         self.base = base
-        self._seen_version = 0
+        self._seen_version: int | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -127,16 +126,13 @@ class ParquetTable:
         return [*map(self.find, kept), *(current / name for name in current.names())]
 
     def _current_version(self) -> int:
-        """Versions have no gaps, so a search finds the newest without listing them all."""
-
-        def is_absent(version: int) -> bool:
-            return not self._version_folder(version).exists()
-
-        step = 1
-        while not is_absent(self._seen_version + step):
-            step *= 2
-        newer = range(self._seen_version + 1, self._seen_version + step)
-        self._seen_version = newer.start - 1 + bisect(newer, False, key=is_absent)
+        """Versions are listed until there is one. Then only newer ones are looked for."""
+        if self._seen_version is None:
+            if not (newest := self.root.last_match("v*")):
+                return 0
+            self._seen_version = int(newest.name[1:])
+        while self._version_folder(self._seen_version + 1).exists():
+            self._seen_version += 1
         return self._seen_version
 
     def _version_folder(self, version: int) -> Location:
