@@ -11,24 +11,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.frames import carried, let, save, text_or_empty, with_fields
-from orderloom.llm.text_counts import form_counts, ratio, word_variety, words_of
+from orderloom.llm.frames import carried, save, text_or_empty
+from orderloom.llm.text_classifier import TextClassifier, described
 from orderloom.operators.skew import lookup
-from orderloom.session import cached
 
 OUTPUTS = ("evidence", "host_posterior", "path_posterior", "probability")
 PATH = ["host", "path"]
 
-L1_PENALTY = 0.002
-MAX_ITERATIONS = 30
-TRAINING_TASKS = 6
 LEAST_PROBABILITY = 1e-6
 # The bounds of a prior's weight, in documents. At the upper one, groups do not differ at all.
 MIN_STRENGTH, MAX_STRENGTH = 1.0, 1e15
@@ -47,14 +39,16 @@ def classify_documents(
     path: Column,
     targets: Sequence[str] = ("quality",),
     max_examples: int = 10_000,
+    max_terms: int = 300,
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """For each target, a column of `labels` with 0 or 1 by `doc_id`, add four probabilities of 1.
 
-    They are `<target>_evidence` from the text alone, `<target>_host_posterior` from the host's other
-    paths, `<target>_path_posterior` from that and the path's other documents, and the combined
-    `<target>_probability`. The regression is fitted on at most `max_examples` labelled ids, chosen
-    by hash; all else covers every document. `keep` limits the input columns that pass through.
+    They are `<target>_evidence` from the text alone, `<target>_host_posterior` from the host's
+    other paths, `<target>_path_posterior` from that and the path's other documents, and the
+    combined `<target>_probability`. The regression is fitted on at most `max_examples` labelled
+    ids, chosen by hash, with at most `max_terms` word features; all else covers every document.
+    `keep` limits the input columns that pass through.
 
     Null labels teach nothing, and an id's repeated labels vote, a tie giving 1. Unless both classes
     have examples, the evidence is the smoothed share of ones. A null host or path is the empty one,
@@ -63,9 +57,19 @@ def classify_documents(
     results = [f"{target}_{output}" for target in targets for output in OUTPUTS]
     site = (F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in zip(PATH, (host, path)))
     rows = docs.select(carried(keep or docs.columns, results), *site, text_or_empty().alias("text"))
-    scored = _with_evidence(rows, _examples(docs, labels, targets, max_examples), len(targets))
-    numbered = scored.select("row", *PATH, "evidence", F.monotonically_increasing_id().alias("number"))
-    combined = shrink_to_sites(save(numbered, "evidence"), len(targets))
+    examples = save(described(_examples(docs, labels, targets, max_examples)), "examples")
+
+    def evidence(target: int) -> Column:
+        labelled = examples.withColumn("label", F.col("labels")[target]).dropna(subset="label")
+        return _clamped(TextClassifier.fit(labelled, max_terms).probability())
+
+    scored = described(rows).select(
+        "row",
+        *PATH,
+        F.array(*map(evidence, range(len(targets)))).alias("evidence"),
+        F.monotonically_increasing_id().alias("number"),
+    )
+    combined = shrink_to_sites(save(scored, "evidence"), len(targets))
     outputs = (F.col(output)[target] for target in range(len(targets)) for output in OUTPUTS)
     return combined.select("row.*", *(output.alias(name) for output, name in zip(outputs, results)))
 
@@ -110,7 +114,8 @@ def shrink_to_sites(scored: DataFrame, targets: int) -> DataFrame:
 
     paths = lookup(paths, hosts, ["host"], "path")
     paths = paths.select(*PATH, "n", "total", each("host_posterior", host_posterior))
-    placed = lookup(scored, paths, PATH, "number").select("*", each("path_posterior", path_posterior))
+    placed = lookup(scored, paths, PATH, "number")
+    placed = placed.select("*", each("path_posterior", path_posterior))
     return placed.select("*", each("probability", probability))
 
 
@@ -159,82 +164,13 @@ class SitePrior(NamedTuple):
 def _examples(docs: DataFrame, labels: DataFrame, targets: Sequence[str], limit: int) -> DataFrame:
     """A `text` and its array of `labels` for at most `limit` ids, which bounds the broadcast."""
     votes = (F.round(F.avg((F.col(target) != 0).cast("double"))) for target in targets)
-    voted = labels.join(docs, "doc_id", "left_semi").groupBy("doc_id").agg(F.array(*votes).alias("labels"))
+    known = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
+    voted = known.groupBy("doc_id").agg(F.array(*votes).alias("labels"))
     chosen = voted.where(F.exists("labels", F.isnotnull)).orderBy(F.xxhash64("doc_id")).limit(limit)
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("doc_id", "labels").agg(F.max("text").alias("text")).drop("doc_id")
 
 
-def _with_evidence(rows: DataFrame, examples: DataFrame, targets: int) -> DataFrame:
-    """Fit a regression per target on the form of the texts and the words in them, and apply it."""
-    examples = save(_described(examples), "examples")
-    # Under the penalty, a word in fewer examples could not get a weight anyway.
-    least = max(2, L1_PENALTY * examples.count())
-    uses = examples.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    terms = sorted(term for term, _ in uses.where(F.col("count") >= least).collect())
-    vectorizer = PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(["", *terms], "terms", "term_flags", binary=True),
-            VectorAssembler(inputCols=[*_form_features(), "term_flags"], outputCol="features"),
-        ]
-    )
-    rows = vectorizer.transform(_described(rows))
-    vectors = vectorizer.transform(examples).select("labels", "features").repartition(TRAINING_TASKS)
-    evidence = []
-    with cached(vectors):
-        for target in range(targets):
-            known = vectors.withColumn("label", F.col("labels")[target]).dropna(subset="label")
-            [(count, ones)] = known.agg(F.count("*"), F.count_if(F.col("label") == 1)).collect()
-            if 0 < ones < count:
-                rows = _regression(f"probability{target}").fit(known).transform(rows)
-                evidence.append(vector_to_array(F.col(f"probability{target}"))[1])
-            else:
-                evidence.append(F.lit((ones + 1) / (count + 2)))
-    return rows.withColumn("evidence", F.array(*map(_clamped, evidence)))
-
-
-def _regression(output: str) -> LogisticRegression:
-    return LogisticRegression(
-        maxIter=MAX_ITERATIONS,
-        regParam=L1_PENALTY,
-        elasticNetParam=1.0,
-        standardization=False,
-        probabilityCol=output,
-        predictionCol="",
-        rawPredictionCol="",
-    )
-
-
-def _described(rows: DataFrame) -> DataFrame:
-    """The rows with their form features and `terms` in place of the `text`."""
-    text = F.col("text")
-    counted = with_fields(rows, let(words_of(text), lambda words: form_counts(text, words)))
-    features = (F.coalesce(value, F.lit(0.0)).alias(name) for name, value in _form_features().items())
-    terms = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0).alias("terms")
-    return counted.select(*rows.drop("text").columns, *features, terms)
-
-
-def _form_features() -> dict[str, Column]:
-    """Rates on a logarithmic scale, so that one penalty suits them all."""
-    rates = {
-        "symbols": ratio("n_symbols", "n_words"),
-        "lone_marks": ratio("n_lone_marks", "n_words"),
-        "exclamations": ratio("n_exclamations", "n_words"),
-        "non_letters": ratio("n_non_letters", "word_chars"),
-        "capitals": ratio("n_capitals", "word_chars"),
-        "digits": ratio("n_digits", "word_chars"),
-        "repeated_lines": ratio("n_dup_lines", "n_lines"),
-        "open_lines": 1 - ratio("n_ended_lines", "n_lines"),
-        "distinct_words": ratio("n_distinct_words", "n_words"),
-    }
-    return {
-        **{name: F.log1p(100 * rate) for name, rate in rates.items()},
-        "length": F.log1p("n_words"),
-        "word_length": F.log1p(ratio("word_chars", "n_words")),
-        "word_variety": F.log1p(word_variety()),
-    }
-
-
 def _shrunk(total: Column, count: Column, prior: Column, strength: float) -> Column:
     return _clamped((total + strength * prior) / (count + strength))
 
