@@ -1,24 +1,29 @@
-"""The command line: `python -m orderloom load | report | import | run | list`."""
+"""The command line: `python -m orderloom load | report | archive | compact | import | run | list`."""
 
 import argparse
 import logging
 import sys
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.jobs import named_jobs
 from orderloom.plans.load import audit_frame, load_exports
 from orderloom.plans.reports import standard_reports
+from orderloom.plans.upkeep import archive_orders
 from orderloom.session import session_builder
 from orderloom.sources.csv_records import UnreadableExport
 from orderloom.sources.dataset import Dataset
+from orderloom.sources.parquet_table import TARGET_FILE_BYTES
 from orderloom.sources.sql_store import SETTINGS_PREFIX, JdbcSettings, SqlStore
 from orderloom.sources.store import ParquetStore, Store
 from orderloom.tables import TABLES, Table
 
 SHOWN_ROWS = 100
 
+log = logging.getLogger(__name__)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 1 if a load or an import failed."""
@@ -38,7 +43,7 @@ def _load(options: argparse.Namespace) -> int:
         paths,
         options.run_id,
         numbered=options.numbered,
-        time_pattern=options.time_pattern,
+        time_patterns=options.time_pattern,
         preview=options.preview,
     )
     if options.database:
@@ -51,6 +56,22 @@ def _report(options: argparse.Namespace) -> int:
     return _deliver(standard_reports(_store(_session(), options)), options)
 
 
+def _archive(options: argparse.Namespace) -> int:
+    store, archive = (ParquetStore(_session(), root) for root in (options.store, options.to))
+    for table, rows in archive_orders(store, archive, options.before).items():
+        log.info("%s: %d rows moved", table.name, rows)
+    return 0
+
+
+def _compact(options: argparse.Namespace) -> int:
+    store = ParquetStore(_session(), options.store)
+    for table in map(store.table, TABLES):
+        for folder in table.merge_small_files(options.file_bytes):
+            log.info("the Parquet files in %s are replaced and can be expired", folder)
+        log.info("%s: %d files", table.root.name, table.file_count())
+    return 0
+
+
 def _import(options: argparse.Namespace) -> int:
     paths = _csv_paths(options)
     data = Dataset(_session(), options.data_dir)
@@ -58,7 +79,7 @@ def _import(options: argparse.Namespace) -> int:
         for table, path in paths.items():
             data.import_csv(path, table, options.role, options.time_pattern)
     except UnreadableExport as error:
-        logging.getLogger(__name__).error("%s", error)
+        log.error("%s", error)
         return 1
     return 0
 
@@ -108,7 +129,12 @@ def _parser() -> argparse.ArgumentParser:
     files, target, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     for table in TABLES:
         files.add_argument(f"--{table.name}", metavar="CSV", help="a file, folder or glob")
-    files.add_argument("--time-pattern", help="a layout besides ISO, as in 'dd/MM/yyyy[ HH:mm]'")
+    files.add_argument(
+        "--time-pattern",
+        action="append",
+        default=[],
+        help="a layout besides ISO, as in 'dd/MM/yyyy[ HH:mm]'; may be repeated",
+    )
     either = target.add_mutually_exclusive_group(required=True)
     either.add_argument("--store", metavar="DIR", help="the root of a Parquet store")
     either.add_argument("--jdbc", action="store_true", help=f"the database in {SETTINGS_PREFIX}.*")
@@ -130,6 +156,13 @@ def _parser() -> argparse.ArgumentParser:
         "--no-preview", dest="preview", action="store_false", help="log no profile or first records"
     )
     command(_report, "give the five standard reports on a store", target, output)
+    archive = command(_archive, "move old orders with their payments and reviews to an archive")
+    archive.add_argument("--to", metavar="DIR", required=True, help="the root of the archive")
+    archive.add_argument("--before", metavar="TIME", required=True, type=datetime.fromisoformat)
+    compact = command(_compact, "merge the small files of a store's tables")
+    compact.add_argument("--file-bytes", metavar="N", type=int, default=TARGET_FILE_BYTES)
+    for upkeep in (archive, compact):
+        upkeep.add_argument("--store", metavar="DIR", required=True, help="a Parquet store's root")
     importing = command(_import, "add CSV files to a data folder, for the named jobs", files)
     importing.add_argument("role", choices=("export", "resent"))
     importing.add_argument("data_dir")

@@ -48,11 +48,15 @@ def parse_date(name: str) -> Column:
 
 
 def to_iso(name: str, pattern: str) -> Column:
-    """A time in a Spark datetime pattern without a zone as ISO text; any other field as it is."""
+    """A time in a Spark datetime pattern without a zone as ISO text; null for any other field.
+
+    The year must lie between 1 and 9999 and carry no sign, although Spark would read one.
+    """
     moment = F.try_to_timestamp(F.concat(F.lit("Z "), F.trim(name)), F.lit(f"X {pattern}"))
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
     iso = F.timestamp_add("MICROSECOND", F.unix_micros(moment), epoch).cast("string")
-    return F.coalesce(iso, name)
+    is_unsigned = F.regexp_count(name, F.lit("[+-]")) <= pattern.count("+") + pattern.count("-")
+    return F.when(is_unsigned, F.regexp_substr(iso, F.lit(r"^(?!0000)\d{4}-.*")))
 
 
 def parse_integer(name: str) -> Column:

@@ -4,7 +4,7 @@ Cleaned numbers have wider types than the store, so that a value beyond a limit
 instead of overflowing. `to_stored_types` narrows them once they are known to fit.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -26,6 +26,7 @@ from orderloom.tables import (
 )
 
 BAD_NUMBER = "bad_number"
+TIMES_RECOVERED = "times_recovered"
 
 _PARSERS = {
     TEXT: fields.parse_text,
@@ -89,6 +90,26 @@ def as_read(records: DataFrame, table: Table) -> DataFrame:
     return records.withColumns({f.name: parsers[f.data_type](f.name) for f in table.fields})
 
 
+def recover_times(records: DataFrame, table: Table, patterns: Sequence[str]) -> DataFrame:
+    """Rewrite unreadable raw times as ISO text by the first Spark datetime pattern that they fit.
+
+    A time that is readable as it is never changes. `times_recovered` counts a row's rewritten ones.
+    """
+    if isinstance(patterns, str):
+        raise TypeError(f"give a list of patterns, such as [{patterns!r}]")
+    if not (patterns and table.time_fields):
+        return records.withColumn(TIMES_RECOVERED, F.lit(0))
+
+    def recovered(field: Field) -> Column:
+        readings = (fields.to_iso(field.name, pattern) for pattern in patterns)
+        return F.when(is_unreadable(field), F.coalesce(*readings))
+
+    found = F.col(TIMES_RECOVERED)
+    times = {f.name: F.coalesce(found[n], f.name) for n, f in enumerate(table.time_fields)}
+    tried = records.withColumn(TIMES_RECOVERED, F.array(*map(recovered, table.time_fields)))
+    return tried.withColumns({**times, TIMES_RECOVERED: F.size(F.array_compact(found))})
+
+
 def with_raw(records: DataFrame, table: Table) -> DataFrame:
     """Add a struct `raw` with the record as it came, for rows that may have to be set aside."""
     return records.withColumn("raw", F.struct(ROW_POS, *table.columns))

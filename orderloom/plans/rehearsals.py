@@ -22,6 +22,9 @@ from orderloom.sources.sql_store import JdbcSettings, SqlStore
 from orderloom.sources.store import ParquetStore, Store
 from orderloom.tables import ORDERS, PAYMENTS, REVIEWS, ROW_POS, TABLES, TEXT, Field, Table
 
+# The layouts besides ISO in which the shop's senders write times.
+DECLARED_LAYOUTS = ("dd/MM/yyyy HH:mm", "yyyy-MM-dd HH:mm", "yyyy/MM/dd")
+
 
 class _Stopped(Exception):
     """Ends a load on purpose, to rehearse its restart."""
@@ -89,6 +92,33 @@ def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def etl_declared_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole load with further time layouts declared, and audit what they recover.
+
+    The counts of times, duplicates and orphans cover all records as read. `time_total` adds up the
+    times and dates in each table afterwards as seconds since 1970, so a misread day shows in it.
+    """
+    data = Dataset(spark, data_dir)
+    store = data.clone_store()
+    audits = load_exports(store, export_files(data), numbered=True, time_patterns=DECLARED_LAYOUTS)
+
+    def time_total(table: Table) -> DataFrame:
+        seconds = sum((F.zeroifnull(_control_value(f)) for f in table.time_fields), F.lit(0))
+        total = F.zeroifnull(F.sum(seconds.cast("decimal(28,0)")))
+        return store.read(table).agg(total.alias("time_total"))
+
+    return audit_frame(store, audits).join(per_entity(time_total), "entity").selectExpr(
+        "entity",
+        "outcome",
+        "times_recovered",
+        "times_bad",
+        "duplicates_as_read AS duplicates_before",
+        "orphans_as_read AS orphans_before",
+        "rows_appended",
+        "time_total",
+    )
+
+
 def etl_then_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do a first-time run: create empty tables, load the export, and give the five reports."""
     store, database = new_database(spark)

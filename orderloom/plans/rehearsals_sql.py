@@ -5,8 +5,10 @@ from orderloom.operators.cleaning_sql import (
     cleaned,
     is_first,
     key,
+    parsed,
     stored_columns,
     union,
+    unreadable,
 )
 from orderloom.plans.reports_sql import STANDARD_REPORTS
 from orderloom.tables import TABLES, TEXT, Field, Table
@@ -75,6 +77,47 @@ def _controlled(table: Table, field: Field) -> str:
         FROM after_{table.name}"""
 
 
+def _recovered(field: Field) -> str:
+    text = f"trim({field.name}, ' ')"
+    as_iso = {
+        r"(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d)": r"\3-\2-\1 \4:00",
+        r"(\d{4}-\d\d-\d\d \d\d:\d\d)": r"\1:00",
+        r"(\d{4})/(\d\d)/(\d\d)": r"\1-\2-\3",
+    }
+    cases = " ".join(
+        f"WHEN regexp_full_match({text}, '{shape}') THEN regexp_replace({text}, '{shape}', '{iso}')"
+        for shape, iso in as_iso.items()
+    )
+    return f"CASE {cases} ELSE {field.name} END AS {field.name}"
+
+
+def _with_layouts(table: Table) -> str:
+    columns = ", ".join(_recovered(f) if f in table.time_fields else f.name for f in table.fields)
+    return f"""declared_{table.name} AS (SELECT row_pos, {columns} FROM export_{table.name}),
+               clean_{table.name} AS {cleaned("declared", table)}"""
+
+
+def _layout_audit(table: Table) -> str:
+    name, times = table.name, table.time_fields
+    bad = " + ".join(["0", *(f"{unreadable(field)}::INT" for field in times)])
+    bad_before, bad_after = (
+        f"(SELECT coalesce(sum({bad}), 0)::BIGINT FROM {source}_{name})"
+        for source in ("export", "declared")
+    )
+    as_read = ", ".join(parsed(table.field(column)) for column in table.key)
+    duplicates = f"(SELECT count(*) - count(DISTINCT row({as_read})) FROM export_{name})"
+    orphans = f"(SELECT count(*) FROM clean_{name} ANTI JOIN after_orders USING (order_id))"
+    seconds = " + ".join(["0", *(f"coalesce(epoch({field.name})::BIGINT, 0)" for field in times)])
+    return f"""
+        SELECT entity, outcome, IF(was_read, {bad_before} - {bad_after}, NULL) AS times_recovered,
+               IF(was_read, {bad_after}, NULL) AS times_bad,
+               IF(was_read, {duplicates}, NULL) AS duplicates_before,
+               IF(was_read, {orphans if table.parent else 0}, NULL) AS orphans_before,
+               rows_appended,
+               (SELECT coalesce(sum({seconds}), 0)::DECIMAL(38,0) FROM after_{name}) AS time_total
+        FROM after_audit WHERE entity = '{name}'"""
+
+
 _AFTER_LOAD = f"WITH {_CLEANED}, {_load('stored', 'after')}"
 _AFTER_SEPARATE_LOADS = f"WITH {_CLEANED}, {_load('stored', 'after', stops=False)}"
 _EMPTY_TABLES = ", ".join(
@@ -95,6 +138,9 @@ SELECT entity, outcome, IF(was_read, n_read, NULL) AS rows_read,
        IF(was_read, n_firsts - n_batch, NULL) AS orphans_removed, rows_appended, rows_stored
 FROM after_audit"""
 
+ETL_DECLARED_LAYOUTS = f"""WITH {", ".join(map(_with_layouts, TABLES))}, {_load("stored", "after")}
+{union(map(_layout_audit, TABLES))}"""
+
 ETL_THEN_REPORTS = f"{AFTER_FIRST_LOAD} {STANDARD_REPORTS.replace('stored_', 'after_')}"
 
 ETL_RERUN_REFUSED = f"""{_AFTER_LOAD}, {_load("after", "again")}

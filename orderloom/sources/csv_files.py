@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions import csv_text
-from orderloom.functions.fields import to_iso
 from orderloom.operators.cleaning import has_bad_number
 from orderloom.operators.running import BLOCK, total_before, with_running
 from orderloom.sources.csv_records import UnreadableExport, line_chunks, listed_files, record_chunks
 from orderloom.sources.folders import materialize
-from orderloom.tables import DATE, ROW_POS, TIME, Table
+from orderloom.tables import ROW_POS, Table
 
 FAULT = "csv_fault"
 RECORD_FAULTS = ("long_record", "bad_number")
@@ -37,19 +36,12 @@ def write_csv(records: DataFrame, path: str) -> None:
     ).csv(path)
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    table: Table,
-    numbered: bool = False,
-    time_pattern: str | None = None,
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: Table, numbered: bool = False) -> DataFrame:
     """The records in a file, folder or glob as raw text fields, with `row_pos` and `csv_fault`.
 
     Every file binds its columns by its own header. `row_pos` orders records by file name and then
-    by place in the file; if `numbered`, the files carry it as a column of their own. Times in a
-    `time_pattern`, such as `dd/MM/yyyy[ HH:mm]`, are rewritten as ISO text. `csv_fault` is null,
-    `long_record` or `bad_number`. Raises `UnreadableExport` for a fault of a whole file.
+    by place in the file; if `numbered`, the files carry it as a column of their own. `csv_fault`
+    is null, `long_record` or `bad_number`. Raises `UnreadableExport` for a fault of a whole file.
     """
     position_column = [ROW_POS] if numbered else []
     allowed, required = position_column + table.columns, position_column + table.required_columns
@@ -63,9 +55,6 @@ def read_csv(
     chunks = materialize(line_chunks(lines), "csv-chunks")
     chunks = record_chunks(chunks, listed_files(lines), file_fault)
     records = csv_text.bound_records(chunks, allowed)
-    if time_pattern:
-        times = (field.name for field in table.fields if field.data_type in (TIME, DATE))
-        records = records.withColumns({name: to_iso(name, time_pattern) for name in times})
 
     place = F.struct("file", "split", "part", "number")
     position = F.col(ROW_POS).try_cast("bigint") if numbered else place

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.operators.cleaning import TIMES_RECOVERED, recover_times
 from orderloom.sources.csv_files import FAULT, number_records, read_csv
 from orderloom.sources.csv_records import UnreadableExport, line_chunks, listed_files
 from orderloom.sources.folders import Location, materialize, scratch_folder
@@ -64,16 +65,17 @@ class Dataset:
         return ParquetStore(self.spark, scratch_folder(self.spark, "store").path, base)
 
     def import_csv(
-        self, path: str, table: Table, role: str, time_pattern: str | None = None
+        self, path: str, table: Table, role: str, time_patterns: Sequence[str] = ()
     ) -> None:
         """Add CSV files as the folder's `export` or `resent` table, which must not exist yet.
 
         Bad numbers stay, for the checks to find. A record with surplus fields cannot be kept whole.
         """
-        records = number_records(read_csv(self.spark, path, table, time_pattern=time_pattern))
+        records = number_records(read_csv(self.spark, path, table))
         if not records.where(F.col(FAULT) == "long_record").isEmpty():
             raise UnreadableExport("long_record", path)
-        records.drop(FAULT).write.parquet(self._path(f"{role}_{table.name}"))
+        records = recover_times(records, table, time_patterns)
+        records.drop(FAULT, TIMES_RECOVERED).write.parquet(self._path(f"{role}_{table.name}"))
 
     def _stored_paths(self, table: Table) -> list[str]:
         if self._is_store(table):

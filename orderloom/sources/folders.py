@@ -68,6 +68,10 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self} to {target}")
 
+    def remove_file(self) -> None:
+        """Delete one file that this run wrote. A folder with content is refused."""
+        self._file_system.delete(self._hadoop_path, False)
+
     def write_text(self, text: str, overwrite: bool = False) -> None:
         """Create a small file, which must not exist yet unless `overwrite` is set."""
         stream = self._file_system.create(self._hadoop_path, overwrite)

@@ -7,11 +7,12 @@
     root/_versions/<batch>     the version that holds a batch, once a newer version exists
 
 The batch's name is the durable record that it was committed, which makes reruns and replayed
-stream batches harmless. Nothing is ever deleted. A table needs a single writer, and a file system
-that renames folders atomically, as HDFS and object stores with a hierarchical namespace do.
+stream batches harmless. Files of earlier runs are never deleted. A table needs a single writer,
+and a file system that renames folders atomically, as HDFS and hierarchical object stores do.
 """
 
 from collections.abc import Sequence
+from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from orderloom.session import small_frame
 from orderloom.sources.folders import Location, as_glob
 
 MAX_BATCHES = 24
+TARGET_FILE_BYTES = 128 << 20
 BASE = "_base"
 
 
@@ -32,6 +34,7 @@ class ParquetTable:
         self.schema = schema
         self.base = base
         self._seen_version: int | None = None
+        self._own_files: dict[str, list[Location]] = {}
 
     @property
     def columns(self) -> list[str]:
@@ -60,6 +63,10 @@ class ParquetTable:
         """The names of the batches that make up the current version."""
         return [folder.name for folder in self._batch_folders()]
 
+    def file_count(self) -> int:
+        """The number of data files that a reader opens."""
+        return len(self.read().inputFiles())
+
     def find(self, batch: str) -> Location | None:
         """The folder of a batch that was ever published."""
         folder, note = self.current_folder() / _checked(batch), self.root / "_versions" / batch
@@ -82,6 +89,17 @@ class ParquetTable:
         if not self.find(batch):
             self.publish(self.stage(rows), batch)
 
+    def append_batches(self, rows: DataFrame, named_by: str) -> None:
+        """Write rows in one pass, then `append` them as the batches that a column names."""
+        staged = self._new_staging_folder()
+        rows.write.partitionBy(named_by).parquet(staged.path)
+        for part in staged.names():
+            batch = part.removeprefix(f"{named_by}=")
+            if not self.find(batch):
+                written, folder = (staged / part).names(), self.current_folder() / batch
+                self.publish(staged / part, batch)
+                self._own_files[batch] = [folder / name for name in written]
+
     def replace(self, rows: DataFrame, batch: str) -> None:
         """Swap all rows for new ones, unless a batch of that name was published before."""
         if not self.find(batch):
@@ -99,10 +117,35 @@ class ParquetTable:
         merged = len(folders) // 2 + 1
         while merged < len(sizes) and sizes[merged] <= sum(sizes[:merged]):
             merged += 1
-        kept = [*names[merged:], *{BASE}.intersection(self._kept())]
+        kept = [*names[merged:], *self._kept_base()]
         rows = self.read_batches(names[:merged], extra_schema)
         self._start_version(rows, f"merged-{uuid4().hex}", kept)
 
+    def merge_small_files(self, file_bytes: int = TARGET_FILE_BYTES) -> list[Location]:
+        """Rewrite the batches whose files average under half of `file_bytes` at about that size.
+
+        Readers switch to the new files by one rename. After it, the replaced files that this very
+        object wrote in `append_batches` are removed. Returns the other replaced batches, whose
+        data files are for the table's owner to expire.
+        """
+        if file_bytes <= 0:
+            raise ValueError(f"files need a positive size, not {file_bytes}")
+        shapes = {folder: (len(folder.names()), folder.size()) for folder in self._batch_folders()}
+        small = [folder for folder, (n, size) in shapes.items() if size < n * file_bytes / 2]
+        wanted = max(ceil(sum(shapes[folder][1] for folder in small) / file_bytes), 1)
+        if sum(shapes[folder][0] for folder in small) <= wanted:
+            return []
+        rows = self.read_batches([folder.name for folder in small])
+        has_enough_tasks = rows.rdd.getNumPartitions() >= wanted
+        rows = rows.coalesce(wanted) if has_enough_tasks else rows.repartition(wanted)
+        kept = [folder.name for folder in shapes if folder not in small]
+        self._start_version(rows, f"merged-{uuid4().hex}", [*kept, *self._kept_base()])
+        left_behind = [folder for folder in small if folder.name not in self._own_files]
+        for folder in small:
+            for file in self._own_files.pop(folder.name, []):
+                file.remove_file()
+        return left_behind
+
     def gather(self) -> None:
         """Bring all rows into `current_folder`, if a compaction left some in earlier versions."""
         if set(self._kept()) - {BASE}:
@@ -121,6 +164,9 @@ class ParquetTable:
         note = self._version_folder(version) / "_kept"
         return note.read_text().split() if note.exists() else [] if version else [BASE]
 
+    def _kept_base(self) -> list[str]:
+        return [BASE] if BASE in self._kept() else []
+
     def _batch_folders(self) -> list[Location]:
         current, kept = self.current_folder(), (name for name in self._kept() if name != BASE)
         return [*map(self.find, kept), *(current / name for name in current.names())]

@@ -58,6 +58,11 @@ class Table:
     def required_columns(self) -> list[str]:
         return [field.name for field in self.fields if field.required]
 
+    @property
+    def time_fields(self) -> list[Field]:
+        """The fields that hold a time or a date."""
+        return [field for field in self.fields if field.data_type in (TIME, DATE)]
+
     @property
     def linking_columns(self) -> list[str]:
         """The columns of the primary key and of the parent's key."""

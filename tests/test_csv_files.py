@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.operators.cleaning import blank_missing
+from orderloom.operators.cleaning import blank_missing, recover_times
 from orderloom.session import settings
 from orderloom.sources import csv_records
 from orderloom.sources.csv_files import FAULT, number_records, read_csv, write_csv
@@ -167,7 +167,8 @@ def test_a_time_pattern_is_read_besides_iso(spark, tmp_path, unusual_session):
     times = ["02/01/2018 10:00", "15/10/2017 00:30", "03/01/2018", "2018-01-04", "31/02/2018"]
     lines = [",".join(REVIEWS.required_columns), *(f"r,o,5,{time}" for time in times)]
     (tmp_path / "reviews.csv").write_text("\n".join(lines))
-    records = read_csv(spark, str(tmp_path), REVIEWS, time_pattern="dd/MM/yyyy[ HH:mm]")
+    records = read_csv(spark, str(tmp_path), REVIEWS)
+    records = recover_times(records, REVIEWS, ["dd/MM/yyyy[ HH:mm]"])
     converted = ["2018-01-02 10:00:00", "2017-10-15 00:30:00", "2018-01-03 00:00:00"]
     assert [row[5] for row in in_order(records, REVIEWS)] == converted + times[3:]
 
