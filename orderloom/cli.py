@@ -1,4 +1,4 @@
-"""The command line: `python -m orderloom load | report | archive | compact | import | run | list`."""
+"""The commands of `python -m orderloom`: load, report, archive, compact, import, run and list."""
 
 import argparse
 import logging

@@ -1,12 +1,16 @@
 """Single steps and checks against hand-written results. The faulty records are made up."""
 
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from orderloom.plans import steps
+from orderloom.plans.consistency import double_charge_suspects
 from orderloom.plans.profiling import export_lateness
+from orderloom.plans.rehearsals import backup_round_trip
+from orderloom.plans.satisfaction import review_answer_times
 from orderloom.sources.store import ParquetStore
 from tests import odd_data
 from tests.helpers import bag, order
@@ -16,6 +20,12 @@ PAYMENT_RECORDS = [
     (2, "o1", "0", "slip", "1", "50.00"),
     (3, "o1", "NA", "card", None, ""),
 ]
+NEW_YEAR = datetime(2018, 1, 1)
+
+
+def stored_review(review_id, order_id="o1", score=5, title=None, wait=None):
+    answered = None if wait is None else NEW_YEAR + timedelta(seconds=wait)
+    return review_id, order_id, score, title, None, date(2018, 1, 1), answered
 
 
 def test_only_missing_numbers_are_filled(spark, tmp_path):
@@ -41,6 +51,32 @@ def test_a_late_repeat_changes_no_lateness(spark, tmp_path):
     assert bag(lateness) == bag([(0, 3, 0), (3, 1, 2)])
 
 
+def test_only_equal_positive_charges_of_one_order_are_suspects(spark, tmp_path):
+    charges = [("o1", "card", 1, "9.90")] * 3
+    charges += [("o1", "card", 2, "9.90"), ("o2", "card", 1, "9.90")]
+    charges += [("o1", "voucher", 1, "5.00"), ("o1", "card", 1, "0.00")] * 2
+    rows = [(key, n, *how, Decimal(value)) for n, (key, *how, value) in enumerate(charges, 1)]
+    suspects = double_charge_suspects(spark, odd_data.write(tmp_path, stored_payments=rows))
+    assert bag(suspects) == bag([("o1", "card", 1, Decimal("9.90"), 3, 1, Decimal("19.80"))])
+
+
+def test_unanswered_reviews_have_no_answer_time(spark, tmp_path):
+    rows = [stored_review(f"r{n}", wait=n * 60) for n in range(11)]
+    rows += [stored_review("a"), stored_review("b", score=1), stored_review("c", score=2, wait=7)]
+    times = review_answer_times(spark, odd_data.write(tmp_path, stored_reviews=rows))
+    assert bag(times) == bag([(5, 11, 300, 540), (2, 1, 7, 7)])
+
+
+def test_a_backup_restores_neither_orphans_nor_texts_that_read_as_missing(spark, tmp_path):
+    orders = [("o1", "c1", "delivered", NEW_YEAR, None, None, None, NEW_YEAR)]
+    reviews = [stored_review("a", title='a "b",\nc'), stored_review("b", title="NA")]
+    reviews += [stored_review("c", order_id="unknown")]
+    data_dir = odd_data.write(tmp_path, stored_orders=orders, stored_reviews=reviews)
+    assert bag(backup_round_trip(spark, data_dir)) == bag(
+        [("orders", "loaded", 1, 1), ("payments", "empty", 0, 0), ("reviews", "loaded", 3, 1)]
+    )
+
+
 def test_the_created_tables_are_read_from_the_catalog(spark, data_dirs, monkeypatch):
     monkeypatch.setattr(ParquetStore, "register", lambda store, database: None)
     with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
