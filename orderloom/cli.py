@@ -60,6 +60,8 @@ def _archive(options: argparse.Namespace) -> int:
     store, archive = (ParquetStore(_session(), root) for root in (options.store, options.to))
     for table, rows in archive_orders(store, archive, options.before).items():
         log.info("%s: %d rows moved", table.name, rows)
+    if options.database:
+        store.register(options.database)
     return 0
 
 
@@ -69,6 +71,8 @@ def _compact(options: argparse.Namespace) -> int:
         for folder in table.merge_small_files(options.file_bytes):
             log.info("the Parquet files in %s are replaced and can be expired", folder)
         log.info("%s: %d files", table.root.name, table.file_count())
+    if options.database:
+        store.register(options.database)
     return 0
 
 
@@ -163,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("--file-bytes", metavar="N", type=int, default=TARGET_FILE_BYTES)
     for upkeep in (archive, compact):
         upkeep.add_argument("--store", metavar="DIR", required=True, help="a Parquet store's root")
+        upkeep.add_argument("--database", help="point this catalog database at the new files")
     importing = command(_import, "add CSV files to a data folder, for the named jobs", files)
     importing.add_argument("role", choices=("export", "resent"))
     importing.add_argument("data_dir")

@@ -69,7 +69,9 @@ def in_batches(spark, rows, batches):
 
 def test_children_follow_their_order_and_a_second_run_moves_nothing(shop, archive, unusual_session):
     roots = ["--store", shop.root.path, "--to", archive.root.path]
-    assert main(["archive", *roots, "--before", "2018-01-01"]) == 0
+    shop.register("archived_shop")
+    assert main(["archive", *roots, "--before", "2018-01-01", "--database", "archived_shop"]) == 0
+    assert bag(shop.spark.table("archived_shop.orders").select("order_id")) == bag([["new"]])
     assert not any(archive_orders(shop, archive, CUTOFF).values())
     assert order_ids(archive) == [["old"], ["old"], ["old"]]
     assert order_ids(shop) == [["new"], ["OLD", "new"], ["new"]]
