@@ -126,7 +126,7 @@ class ParquetTable:
 
         Readers switch to the new files by one rename. After it, the replaced files that this very
         object wrote in `append_batches` are removed. Returns the other replaced batches, whose
-        data files are for the table's owner to expire.
+        data files are for the table's owner to expire. The new files have no extra columns.
         """
         if file_bytes <= 0:
             raise ValueError(f"files need a positive size, not {file_bytes}")
