@@ -7,7 +7,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from orderloom.functions.measures import mean_score
 from orderloom.operators.cleaning import clean, sound_rows
@@ -125,9 +124,10 @@ class ReviewReports(LiveReport):
 class StatusReport(LiveReport):
     """Stored orders per status, under raw corrections that arrive in any order.
 
-    The stream's state gets the stored statuses once, and then knows each order's newest version. A
-    change counts one order less for the status left, and one more for the one entered. This needs
-    the state both before and after a batch, which no built-in aggregate gives.
+    The stream's state gets the stored statuses once, and then lists each order's versions with the
+    time of their batch. That tells the newest one both before and after a batch, without a call to
+    Python per order. A change counts one order less for the status left, and one more for the one
+    entered.
     """
 
     schema = "order_status string, status_count bigint"
@@ -148,19 +148,16 @@ class StatusReport(LiveReport):
             for frame in frames:
                 yield frame.sort_values(ROW_POS).drop_duplicates("order_id", keep="last")
 
-        def moves(_, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            known = [tuple(state.get)] if state.exists else []
-            newest = max([*known, *(tuple(row[1:]) for frame in frames for row in frame.values)])
-            state.update(newest)
-            changes = [(newest[1], 1), *((status, -1) for _, status in known)]
-            yield pd.DataFrame(changes, columns=["order_status", "status_count"])
-
+        reduced = records.mapInPandas(newest_only, records.schema.toNullable())
+        version = F.struct(ROW_POS, "order_status", F.current_timestamp().alias("batch_time"))
+        timed = reduced.select("order_id", version.alias("version"))
+        orders = timed.groupBy("order_id").agg(F.collect_list("version").alias("versions"))
+        earlier = "filter(versions, version -> version.batch_time != current_timestamp())"
+        moves = f"stack(2, array_max(versions), 1L, array_max({earlier}), -1L)"
         return (
-            records.mapInPandas(newest_only, records.schema.toNullable())
-            .groupBy("order_id")
-            .applyInPandasWithState(
-                moves, self.schema, f"{ROW_POS} bigint, order_status string", "update", "NoTimeout"
-            )
+            orders.selectExpr(f"{moves} AS (version, status_count)")
+            .where("version IS NOT NULL")
+            .select("version.order_status", "status_count")
         )
 
     def _combine(self, entries: DataFrame) -> DataFrame:

@@ -115,6 +115,24 @@ def test_an_older_correction_that_comes_later_moves_no_order(spark, folder):
         assert dict(job.report.read().collect()) == expected
 
 
+def test_statuses_move_in_a_built_in_aggregate_that_touches_only_corrected_orders(spark, folder):
+    stored = spark.range(2_000).selectExpr("'o' || id AS order_id", "'created' AS order_status")
+    job, inbox = live_reports.StatusReport(folder / "job", stored), Inbox(folder, ORDERS)
+    options = StreamOptions((folder / "progress").path, state_partitions=2)
+    for files, touched, expected in [
+        ({10: "approved", 30: "shipped"}, 2_001, "shipped"),
+        ({20: "invoiced", 40: "canceled", 50: "delivered"}, 2, "delivered"),
+        ({45: "canceled"}, 2, "delivered"),
+    ]:
+        for position, status in files.items():
+            inbox.drop(position, order("o1", status), order("new", status))
+        query = job.start(inbox.stream, options)
+        query.awaitTermination()
+        assert dict(job.report.read().collect()) == {"created": 1_999, expected: 2}
+        [state] = query.lastProgress.stateOperators
+        assert (state.operatorName, state.numRowsUpdated) == ("stateStoreSave", touched)
+
+
 @pytest.mark.parametrize("reviews_first", [True, False])
 def test_a_review_and_its_order_meet_whichever_comes_first(folder, reviews_first):
     matcher = matching.ReviewMatcher(folder / "job")
