@@ -55,9 +55,12 @@ def split_files(files: DataFrame) -> DataFrame:
     """Cut files of a known entity into chunks of `records`; every file has at least `chunk` 0."""
     last_chunk = f"int(greatest(size(records) - 2, 0) div {CHUNK_RECORDS})"
     one_chunk = f"slice(records, 2 + n * {CHUNK_RECORDS}, {CHUNK_RECORDS})"
+    # Exploding one element makes the cutting run in tasks. Spark would otherwise cut files held in
+    # memory while it plans, where jobs that run at once overwrite each other's lambda variables.
+    records = F.explode_outer(F.array(csv_text.split_records("content")))
     return (
         files.where(F.col("entity").isin([table.name for table in TABLES]))
-        .withColumn("records", csv_text.split_records("content"))
+        .withColumn("records", records)
         .select(
             "file_id",
             "delivery_id",

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from orderloom.plans import deliveries
-from orderloom.session import settings, small_frame
+from orderloom.session import settings, side_by_side, small_frame
 from orderloom.sources import csv_records, inbox
 from orderloom.sources.dataset import INBOX_SCHEMA, Dataset
 from orderloom.streaming.landing import LandingZone, stream_inbox_landing
@@ -89,6 +89,19 @@ def test_a_refused_delivery_frees_its_keys_and_a_rerun_changes_nothing(spark, st
         assert store.read(ORDERS).count() == 6
 
 
+def test_jobs_that_run_at_once_cut_files_held_in_memory_alike(spark, monkeypatch):
+    monkeypatch.setattr(inbox, "CHUNK_RECORDS", 1)
+    header, line = ",".join(ORDERS.required_columns), "o{}-{},c,new,2018-01-01,2018-02-01".format
+    records = {n: [line(n, chunk) for chunk in range(5)] for n in range(500)}
+    files = [(n, n, "orders", "\n".join([header, *records[n]])) for n in records]
+    expected = bag((n, header, *record) for n in records for record in enumerate(records[n]))
+    chunks = inbox.split_files(small_frame(spark, files, INBOX_SCHEMA))
+    as_text = "file_id", "array_join(header, ',')", "chunk", "array_join(records, ';')"
+    for _ in range(3):
+        found = side_by_side(spark, lambda _: bag(chunks.selectExpr(*as_text)), range(4))
+        assert list(found.values()) == [expected] * 4
+
+
 def test_files_in_a_watched_folder_land_once_or_are_set_aside(spark, folder, tmp_path):
     zone, options = LandingZone(folder / "zone"), StreamOptions((folder / "progress").path)
     for delivery, change in [("7", ()), ("8", ("55.10", "junk")), ("drafts", ())]:
